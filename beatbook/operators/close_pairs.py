@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from beatbook.functions.places import squared_length
@@ -112,9 +112,12 @@ def _sweep_boxes(visitors: DataFrame, residents: DataFrame, bands: Bands) -> Dat
             }
         )
 
+    def grouped(side: DataFrame) -> GroupedData:
+        # Both sides stem from one table, and a cogroup cannot tell shared columns apart.
+        return side.toDF(*side.columns).groupBy(*_BOX, "home")
+
     residents = residents.withColumn("home", F.explode(F.sequence(F.lit(0), F.lit(8))))
-    groups = visitors.groupBy(*_BOX, "home").cogroup(residents.groupBy(*_BOX, "home"))
-    return groups.applyInArrow(sweep, _HALVES)
+    return grouped(visitors).cogroup(grouped(residents)).applyInArrow(sweep, _HALVES)
 
 
 def count_close_pairs(

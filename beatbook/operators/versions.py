@@ -51,15 +51,16 @@ def newest_per_id(versions: DataFrame) -> DataFrame:
 
 
 def newer_than_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The newest arrived row of each id, if it beats the one row that is stored for that id.
+    """The newest arrived row of each id, if it beats the version that is stored for that id.
 
-    The column `stored` holds the beaten row, null for a new id. The stored table is first narrowed
+    The column `stored` holds a beaten row, null for a new id. The stored table is first narrowed
     to the arrived ids, so a batch of ordinary size scans it but does not shuffle it.
     """
     touched = join_lookup(stored, arrived.select("id").distinct(), ["id"], "left_semi")
+    beaten = touched.dropDuplicates(["id"]).select("id", F.struct("*").alias("stored"))
     return (
         newest_per_id(arrived)
-        .join(touched.select("id", F.struct("*").alias("stored")), "id", "left")
+        .join(beaten, "id", "left")
         .where(F.col("stored").isNull() | (F.col("version") > F.col("stored.version")))
     )
 

@@ -22,7 +22,6 @@ from beatbook.sources.csv_files import union_extracts
 from beatbook.sources.urls import fetch_extracts
 
 FILE_NAME = "export.csv"
-_ONE_TASK_BYTES = 32 * 1024 * 1024
 
 
 def write_single_file(rows: DataFrame, target: str) -> str:
@@ -80,8 +79,10 @@ def _copy_into_place(spark: SparkSession, sizes: dict[str, int], file: str) -> N
     copied.write.format("noop").mode("overwrite").save()
 
 
-def read_single_file(spark: SparkSession, file: str, columns: list[str]) -> DataFrame:
+def read_single_file(
+    spark: SparkSession, file: str, columns: list[str], one_task_bytes: int = 32 * 1024 * 1024
+) -> DataFrame:
     """Read an export back as text columns; a large one is read in parallel pieces."""
-    if sum(storage.list_folder(spark, file).values()) > _ONE_TASK_BYTES:
+    if sum(storage.list_folder(spark, file).values()) > one_task_bytes:
         return fetch_extracts(spark, [file], columns).select(*columns)
     return union_extracts(spark, [file], text_schema(columns), header=True, **LOSSLESS_READ)

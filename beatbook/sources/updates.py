@@ -36,5 +36,6 @@ def arrival_batches(updates: DataFrame, batches: int = BATCHES) -> dict[str, Dat
     """
     number = batch_no(updates, "received_at", batches)
     checksum = F.sum(F.xxhash64("update_id").cast("decimal(38, 0)"))
-    names = updates.groupBy(number).agg(F.md5(F.concat_ws(" ", F.count("*"), checksum)))
+    numbered = updates.withColumn("batch", number)
+    names = numbered.groupBy("batch").agg(F.md5(F.concat_ws(" ", F.count("*"), checksum)))
     return {name: updates.where(number == batch) for batch, name in sorted(names.collect())}
