@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatbook.functions import ColumnOrName, as_column
-from beatbook.functions.text import non_empty
 
 # RFC 4180 quoting: a quote is escaped by doubling it, and a backslash means nothing.
 DOUBLED_QUOTES = {"quote": '"', "escape": '"'}
@@ -30,13 +29,6 @@ def split_fields(line: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(pattern), 1)
 
 
-def unquote(field: Column) -> Column:
-    """The value of a field from `split_fields`; null if it is empty."""
-    inner = F.regexp_extract(field, rf'^"({_QUOTED_TEXT})', 1)
-    unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
-    return non_empty(F.when(field.startswith('"'), unescaped).otherwise(field))
-
-
 def ends_in_quotes(line: ColumnOrName, *, starts_in_quotes: bool) -> Column:
     """Whether a quoted field is still open at the end of a line."""
     line = as_column(line)

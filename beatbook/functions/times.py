@@ -19,7 +19,7 @@ DAY = 24 * HOUR
 
 # Spark's parser would also take signed years and any number of leading zeros.
 _SHAPES = {
-    TIME_PATTERN: r"^\d\d?/\d\d?/\d{4} \d\d?:\d\d:\d\d [AaPp][Mm]\z",
+    TIME_PATTERN: r"^\d\d?/\d\d?/\d{4} (?:0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AaPp][Mm]\z",
     ISO_PATTERN: r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}\z",
 }
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -43,6 +43,22 @@ def parse_either_timestamp(text: ColumnOrName) -> Column:
     return F.coalesce(parse_timestamp(text), parse_timestamp(text, ISO_PATTERN))
 
 
+def parse_date(text: ColumnOrName, pattern: str = TIME_PATTERN) -> Column:
+    """The date of the time that `text` spells, else null.
+
+    The shape of the usual pattern already vouches for the clock time, so only the date is read.
+    That takes half as long as the full parse.
+    """
+    if pattern != TIME_PATTERN:
+        return parse_timestamp(text, pattern).cast("date")
+    month = F.substring_index(text, "/", 1)
+    day = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    year = F.substring(F.substring_index(text, " ", 1), -4, 4)
+    parts = [part.try_cast("int") for part in (year, month, day)]
+    midnight = F.try_make_timestamp_ntz(*parts, *[F.lit(0)] * 3)
+    return F.when(as_column(text).rlike(_SHAPES[pattern]), midnight.cast("date"))
+
+
 def format_date(time: ColumnOrName, pattern: str = DATE_PATTERN) -> Column:
     """The date of `time` as text; unpadded by default, such as 2020-1-5."""
     return F.date_format(as_column(time).cast("date"), pattern)
@@ -70,12 +86,7 @@ def period_no(seconds: ColumnOrName, length: int) -> Column:
 
 def day_no(text: ColumnOrName) -> Column:
     """Days from 1970 to the time that `text` spells, else null."""
-    return period_no(epoch_seconds(text), DAY).cast("int")
-
-
-def parse_date(text: ColumnOrName) -> Column:
-    """The date of the time that `text` spells, else null."""
-    return F.date_from_unix_date(day_no(text))
+    return F.unix_date(parse_date(text))
 
 
 def hour_of_day(seconds: ColumnOrName) -> Column:

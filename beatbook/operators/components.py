@@ -21,9 +21,12 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return materialize(ordered.where("a != b").distinct(), "edges")
 
 
-def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_parents(edges: DataFrame, pass_no: int) -> DataFrame:
+    """The first pass prefers small nodes, which at once folds every star around its first node."""
+
     def priority(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("node"))
+        rank = F.xxhash64(node, F.lit(pass_no)) if pass_no else F.col(node)
+        return F.struct(rank.alias("rank"), F.col(node).alias("node"))
 
     best = F.least(priority("a"), priority("b")).alias("best")
     return (
@@ -59,7 +62,7 @@ def connected_components(edges: DataFrame, in_memory_edges: int = IN_MEMORY_EDGE
     edges = _simple_edges(edges)
     passes = []
     while edges.count() > in_memory_edges:
-        parents = materialize(_choose_parents(edges, seed=len(passes)), "parents")
+        parents = materialize(_choose_parents(edges, len(passes)), "parents")
         edges = _simple_edges(relabel(relabel(edges, "a", parents), "b", parents))
         passes.append(parents)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.numbers import coerce_join_key
 from beatbook.functions.places import format_location
-from beatbook.functions.times import TIME_PATTERN, format_date, parse_timestamp
+from beatbook.functions.times import TIME_PATTERN, format_date, parse_date
 from beatbook.operators.skew import join_lookup
 from beatbook.schemas import FIELDS, FILE_SCHEMAS, PUBLISHED_COLUMNS, WAREHOUSE_NAMES
 
@@ -47,7 +47,7 @@ def project_output(
 ) -> DataFrame:
     """`keep` and the eight published columns that come from a renamed incident record."""
     rebuilt = {
-        "Date": format_date(parse_timestamp("Date", time_pattern)),
+        "Date": format_date(parse_date("Date", time_pattern)),
         "Location": format_location("Latitude", "Longitude"),
     }
     own = [name for name in PUBLISHED_COLUMNS if name != "COMMUNITY"]

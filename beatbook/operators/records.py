@@ -5,96 +5,125 @@ scanned under both assumptions, that it starts outside quotes and that it starts
 the pieces' summaries then tells which assumption holds and how many records came before.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.csv_text import ends_in_quotes
+from beatbook.operators.skew import join_lookup
+from beatbook.workspace import materialize
 
+_EMPTY_LINES = ["", "\r"]
+_ASSUMPTIONS = {"if_outside": False, "if_inside": True}
+_FINDINGS = "struct<begins_quoted: boolean, ends_quoted: boolean, records: bigint>"
 
-def _with_entry_state(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Add whether each step, a line or a piece, begins in quotes.
+
+def _quote_states(steps: pa.RecordBatch | pa.Table, first: bool) -> np.ndarray:
+    """Whether quotes are open before each step, a line or a whole piece, and after the last.
 
     A step ends in quotes if `open_from_outside` or `open_from_inside` says so, depending on how it
-    began. So it either keeps the state, flips it, or sets it whatever it was. `quoted_if_outside`
-    and `quoted_if_inside` give the answer for the two states that the first step may begin in.
+    began. So it either keeps the state, flips it, or sets it whatever it was.
     """
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
-    flipped = F.col("flipped")
-    last_set = F.last(F.when(from_outside == from_inside, from_outside != flipped), True)
-    return (
-        steps.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(earlier) % 2 == 1)
-        .withColumn("last_set", last_set.over(earlier))
-        .withColumns(
-            {
-                "quoted_if_outside": F.coalesce("last_set", F.lit(False)) != flipped,
-                "quoted_if_inside": F.coalesce("last_set", F.lit(True)) != flipped,
-            }
-        )
+    from_outside, from_inside = (
+        np.append(first, steps[name]) for name in ("open_from_outside", "open_from_inside")
     )
-
-
-def _ends_open(begins_quoted: Column) -> Column:
-    return F.when(begins_quoted, F.col("open_from_inside")).otherwise(F.col("open_from_outside"))
-
-
-def _begins_record(begins_quoted: Column) -> Column:
-    return ~begins_quoted & ~F.col("line_text").isin("", "\r")
+    flipped = np.logical_xor.accumulate(from_outside & ~from_inside)
+    sets_state = from_outside == from_inside
+    last_set = np.maximum.accumulate(np.where(sets_state, np.arange(len(flipped)), 0))
+    return from_outside[last_set] ^ flipped[last_set] ^ flipped
+
+
+def _split_at_pieces(batch: pa.RecordBatch, key: list[str]) -> Iterator[pa.RecordBatch]:
+    ends = sorted({end for name in key for end in pc.run_end_encode(batch[name]).run_ends.tolist()})
+    return (batch[start:end] for start, end in zip([0, *ends], ends))
+
+
+def _scan_pieces(file_key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each line the `first_line` of its piece, and the findings under both assumptions."""
+    key = [file_key, "piece"]
+    stretches = (lines for batch in batches for lines in _split_at_pieces(batch, key))
+    for _, piece in groupby(stretches, lambda lines: [lines[name][0] for name in key]):
+        first_line = None
+        reached = {name: (quoted, 0) for name, quoted in _ASSUMPTIONS.items()}
+        for lines in piece:
+            first_line = lines["line_no"][0] if first_line is None else first_line
+            scanned = lines.select([*key, "line_no", "line_bytes"])
+            scanned = scanned.append_column("first_line", pa.repeat(first_line, len(lines)))
+            for name, (quoted, records) in reached.items():
+                states = _quote_states(lines, quoted)
+                so_far = records + np.cumsum(~states[:-1] & np.asarray(lines["has_text"]))
+                reached[name] = states[-1], so_far[-1]
+                findings = {"begins_quoted": states[:-1], "ends_quoted": states[1:], "records": so_far}
+                scanned = scanned.append_column(name, pa.record_batch(findings).to_struct_array())
+            yield scanned
 
 
 def _piece_starts(scanned: DataFrame, file_key: str) -> DataFrame:
     """For each piece, whether it begins in quotes and how many records began before it."""
-    outside, inside = F.col("quoted_if_outside"), F.col("quoted_if_inside")
-    pieces = scanned.groupBy(file_key, "piece").agg(
-        F.max_by(_ends_open(outside), "line_no").alias("open_from_outside"),
-        F.max_by(_ends_open(inside), "line_no").alias("open_from_inside"),
-        F.count_if(_begins_record(outside)).alias("records_if_outside"),
-        F.count_if(_begins_record(inside)).alias("records_if_inside"),
-    )
-    in_file = Window.partitionBy(file_key).orderBy("piece")
-    records = F.when(outside, F.col("records_if_inside")).otherwise(F.col("records_if_outside"))
-    return _with_entry_state(pieces, in_file).select(
-        file_key,
-        "piece",
-        outside.alias("piece_quoted"),
-        (F.sum(records).over(in_file) - records).alias("records_before"),
+
+    def chain(pieces: pa.Table) -> pa.Table:
+        pieces = pieces.sort_by([("piece", "ascending"), ("first_line", "ascending")])
+        quoted = _quote_states(pieces, False)[:-1]
+        records = np.where(quoted, pieces["records_if_inside"], pieces["records_if_outside"])
+        columns = [pieces[file_key], pieces["first_line"], quoted, np.cumsum(records) - records]
+        return pa.table(columns, [file_key, "first_line", "piece_quoted", "records_before"])
+
+    schema = f"{file_key} bigint, first_line bigint, piece_quoted boolean, records_before bigint"
+    return (
+        scanned.groupBy(file_key, "piece", "first_line")
+        .agg(
+            F.max_by("if_outside.ends_quoted", "line_no").alias("open_from_outside"),
+            F.max_by("if_inside.ends_quoted", "line_no").alias("open_from_inside"),
+            F.max("if_outside.records").alias("records_if_outside"),
+            F.max("if_inside.records").alias("records_if_inside"),
+        )
+        .groupBy(file_key)
+        .applyInArrow(chain, schema)
     )
 
 
 def assemble_records(lines: DataFrame, file_key: str) -> DataFrame:
-    """`file_key`, `record_no` from 1 and `record_text` for the lines that `read_lines` gives.
+    """`file_key`, `record_no` from 1 and `record_text` for lines that come from `read_lines`.
 
-    Empty lines between records are skipped. Only the records that span lines are shuffled again.
+    Empty lines between records are skipped. The files are read once, and only the records that
+    span lines are shuffled.
     """
-    piece = [file_key, "piece"]
-    in_piece = Window.partitionBy(*piece).orderBy("line_no")
-    judged = lines.repartition(*piece).withColumns(
-        {
-            "open_from_outside": ends_in_quotes("line_text", starts_in_quotes=False),
-            "open_from_inside": ends_in_quotes("line_text", starts_in_quotes=True),
-        }
+    judged = lines.select(
+        file_key,
+        "piece",
+        "line_no",
+        F.col("line_text").cast("binary").alias("line_bytes"),
+        (~F.col("line_text").isin(_EMPTY_LINES)).alias("has_text"),
+        ends_in_quotes("line_text", starts_in_quotes=False).alias("open_from_outside"),
+        ends_in_quotes("line_text", starts_in_quotes=True).alias("open_from_inside"),
     )
-    scanned = _with_entry_state(judged, in_piece)
-
-    quoted = F.when(F.col("piece_quoted"), F.col("quoted_if_inside")).otherwise(
-        F.col("quoted_if_outside")
+    schema = (
+        f"{file_key} bigint, piece string, line_no bigint, line_bytes binary, first_line bigint, "
+        f"if_outside {_FINDINGS}, if_inside {_FINDINGS}"
     )
-    so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    record_no = F.col("records_before") + F.count_if(_begins_record(quoted)).over(so_far)
-    placed = scanned.join(_piece_starts(scanned, file_key), piece, "left").withColumns(
+    scanned = materialize(judged.mapInArrow(partial(_scan_pieces, file_key), schema), "lines")
+    starts = materialize(_piece_starts(scanned, file_key), "piece-starts")
+
+    found = F.when(F.col("piece_quoted"), F.col("if_inside")).otherwise(F.col("if_outside"))
+    placed = join_lookup(scanned, starts, [file_key, "first_line"]).withColumns(
         {
-            "record_no": record_no,
-            "is_whole": _begins_record(quoted) & ~_ends_open(quoted),
-            "is_part": quoted | _ends_open(quoted),
+            "text": F.col("line_bytes").cast("string"),
+            "record_no": F.col("records_before") + found["records"],
+            "is_part": found["begins_quoted"] | found["ends_quoted"],
         }
     )
-
-    parts = F.sort_array(F.collect_list(F.struct("piece", "line_no", "line_text")))
+    parts = F.sort_array(F.collect_list(F.struct("piece", "line_no", "text")))
     rejoined = (
         placed.where("is_part")
         .groupBy(file_key, "record_no")
-        .agg(F.array_join(parts["line_text"], "\n").alias("line_text"))
+        .agg(F.array_join(parts["text"], "\n").alias("text"))
     )
-    whole = placed.where("is_whole").select(*rejoined.columns)
-    text = F.rtrim("line_text", F.lit("\r")).alias("record_text")
-    return whole.union(rejoined).select(file_key, "record_no", text)
+    whole = placed.where(~F.col("is_part") & ~F.col("text").isin(_EMPTY_LINES))
+    text = F.rtrim("text", F.lit("\r")).alias("record_text")
+    return whole.select(*rejoined.columns).union(rejoined).select(file_key, "record_no", text)

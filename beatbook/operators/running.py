@@ -32,15 +32,15 @@ def with_slices(rows: DataFrame, slices: Sequence[Column]) -> tuple[DataFrame, l
     return rows.withColumns(columns), list(columns)
 
 
-def hot_slices(probe: DataFrame, keys: Sequence[str], slices: Sequence[Column]) -> list[Column]:
+def hot_slices(sample: DataFrame, keys: Sequence[str], slices: Sequence[Column]) -> list[Column]:
     """`slices`, applied only to hot groups and only as finely as it takes to cool them.
 
-    All other groups stay in one piece and cost a plain window. `probe` is sampled for hot groups:
-    it may be the rows themselves, or anything cheaper that is distributed like them.
+    All other groups stay in one piece and cost a plain window. Hot groups are found in `sample`,
+    which is a `sample_of` the rows or of anything cheaper that is distributed like them.
     """
     needed = []
     for piece in slices:
-        sliced, names = with_slices(probe, needed)
+        sliced, names = with_slices(sample, needed)
         hot = find_hot_keys(sliced.dropna(subset=[*keys, *names]), [*keys, *names])
         if not hot:
             break

@@ -35,14 +35,15 @@ class HotKeys:
         return F.xxhash64(*self.keys).isin(list(self.hashes))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys that alone fill half a shuffle partition, so at most two for every partition.
+def sample_of(rows: DataFrame) -> DataFrame:
+    """A sample in which to look for hot keys. It steers where rows go, never what a job returns."""
+    return rows.sample(_setting(rows, SAMPLE_FRACTION), seed=1)
 
-    They are estimated from a sample, which only steers where rows go and never what a job returns.
-    """
-    sample = rows.select(*keys).sample(_setting(rows, SAMPLE_FRACTION), seed=1)
+
+def find_hot_keys(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys that alone would fill half a shuffle partition, so at most two per partition."""
     hits = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    half_partition = hits.agg(F.sum("count") / (2 * shuffle_partitions(rows.sparkSession)))
+    half_partition = hits.agg(F.sum("count") / (2 * shuffle_partitions(sample.sparkSession)))
     hot = hits.where(F.col("count") >= F.greatest(half_partition.scalar(), F.lit(_MIN_SAMPLE_HITS)))
     return HotKeys(keys, [row.hash for row in hot.collect()])
 
@@ -61,7 +62,7 @@ def join_spread(
     `hot` where the keys can be sampled more cheaply than by evaluating `rows`.
     """
     if hot is None:
-        hot = find_hot_keys(rows, on)
+        hot = find_hot_keys(sample_of(rows), on)
     if not hot:
         return rows.join(lookup, list(on), how)
     salts = F.when(hot.matches(), 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)

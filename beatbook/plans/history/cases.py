@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.text import fold_label, non_empty
 from beatbook.operators.components import connected_components, relabel
-from beatbook.operators.skew import find_hot_keys, join_spread
+from beatbook.operators.skew import find_hot_keys, join_spread, sample_of
 from beatbook.operators.versions import repeated_values
 from beatbook.sources.tables import load
 from beatbook.workspace import materialize
@@ -19,8 +19,9 @@ def _first_rows(incidents: DataFrame) -> DataFrame:
     for key in ("id", "case"):
         first = f"first_of_{key}"
         shared = repeated_values(keyed, key, first)
+        hot = find_hot_keys(sample_of(keyed), [key])
         rows = (
-            join_spread(rows, shared, [key], "left", hot=find_hot_keys(keyed, [key]))
+            join_spread(rows, shared, [key], "left", hot)
             .withColumn(first, F.when(F.col(key).isNotNull(), F.coalesce(first, "row_no")))
             .drop(key)
         )

@@ -7,6 +7,7 @@ from beatbook.functions.text import fold_label, is_set
 from beatbook.functions.times import timestamp_of
 from beatbook.operators.rows import select_usable
 from beatbook.operators.running import hot_slices, running, time_slices, with_slices
+from beatbook.operators.skew import sample_of
 from beatbook.operators.versions import all_versions
 from beatbook.sinks.tables import store
 from beatbook.sources.tables import load_all
@@ -23,7 +24,7 @@ def version_history(incidents: DataFrame, updates: DataFrame) -> DataFrame:
         .groupBy("id", "time")
         .agg(F.max_by("state", "version").alias("state"))
     )
-    needed = hot_slices(versions.withColumn("time", time), ["id"], time_slices("time"))
+    needed = hot_slices(sample_of(versions.select("id")), ["id"], time_slices("time"))
     states, slices = with_slices(states, needed)
     in_time = (["id"], slices, ["time"])
 

@@ -7,8 +7,8 @@ from beatbook.functions.csv_text import (
     count_of,
     field_by_parity,
     field_count_by_parity,
+    parse_record,
     split_fields,
-    unquote,
 )
 from beatbook.functions.numbers import strict_int
 from beatbook.functions.times import parse_either_timestamp
@@ -47,16 +47,19 @@ def bind_by_header(lines: DataFrame, columns: dict[str, str] = NAMED_COLUMNS) ->
         .agg(F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header"))
         .select("download_id", "header_id", F.array(*places).cast("array<int>").alias("places"))
     )
-    records = join_lookup(lines, materialize(headers, "headers"), ["download_id"]).where(
-        F.col("line_id") > F.col("header_id")
-    )
+    headers = materialize(headers, "headers")
+    (width,) = headers.agg(F.max(F.array_max("places"))).first()
+    record = parse_record("line_text", text_schema(f"_{place}" for place in range(width or 1)))
     values = (
-        unquote(F.get("fields", F.col("places")[number] - 1)).alias(name)
+        F.get("fields", F.col("places")[number] - 1).alias(name)
         for number, name in enumerate(columns)
     )
-    return select_usable(
-        records, "line_id", "download_id", "places", fields=split_fields("line_text")
-    ).select("line_id", "download_id", *values)
+    records = join_lookup(lines, headers, ["download_id"]).where("line_id > header_id")
+    return (
+        select_usable(records, "line_id", "download_id", "places", record=record)
+        .withColumn("fields", F.array("record.*"))
+        .select("line_id", "download_id", *values)
+    )
 
 
 def read_extracts_by_header(spark: SparkSession, data_dir: str) -> DataFrame:

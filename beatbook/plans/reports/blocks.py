@@ -1,6 +1,6 @@
 """Reports by street block."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from beatbook.functions.text import clean_label
@@ -13,6 +13,7 @@ from beatbook.operators.running import (
     with_range_slices,
     with_slices,
 )
+from beatbook.operators.skew import find_hot_keys, sample_of
 from beatbook.sources.tables import load
 
 _TIE_SLICES = 65_536
@@ -40,49 +41,68 @@ def block_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return concentration(load(spark, data_dir, "incidents"))
 
 
-def _event(delay: int, step: int) -> Column:
-    """`tick` counts half seconds, so a second's steps come before that second's readings."""
-    tick = 2 * (F.col("time") + delay) + int(step == 0)
-    return F.struct(tick.alias("tick"), F.lit(step).alias("step"))
+def _timed_records(incidents: DataFrame) -> DataFrame:
+    return select_usable(incidents, "row_no", "primary_type", "block", time=epoch_seconds("date_text"))
 
 
-def repeat_intervals(incidents: DataFrame, days: int = 30) -> DataFrame:
-    """For each record, the gap to the last earlier one on its block, and the number of recent ones.
+def _look_back_by_window(records: DataFrame, seconds: int) -> DataFrame:
+    """A recent count is the difference of two growing frames; a sliding one would be quadratic."""
+
+    def until(back: int, *keys: str) -> WindowSpec:
+        in_time = Window.partitionBy("block", *keys).orderBy("time")
+        return in_time.rangeBetween(Window.unboundedPreceding, -back)
+
+    def recent(counted: str, *keys: str) -> Column:
+        count = F.count(counted)
+        return count.over(until(1, *keys)) - count.over(until(seconds + 1, *keys))
+
+    return records.withColumns(
+        {"previous_time": F.max("time").over(until(1)), "prior": recent("block")}
+    ).withColumn("prior_same_type", recent("primary_type", "primary_type"))
+
 
-    A record steps its block's count up just after it happens and down `days` later, and reads the
-    count when it happens. A running total of the steps takes linear time however busy a block is,
-    where a sliding frame would recount it for every row.
+def _events(records: DataFrame, seconds: int) -> DataFrame:
+    """A record reads its block's count, steps it up a second later, and down after `seconds`.
+
+    `tick` counts half seconds, so that a second's steps come before that second's readings.
     """
-    records = select_usable(
-        incidents,
-        "row_no",
-        "primary_type",
-        block=clean_label("block"),
-        time=epoch_seconds("date_text"),
+    life = (
+        f"named_struct('tick', 2 * (time + {delay}) + {int(step == 0)}, 'step', {step})"
+        for delay, step in ((0, 0), (1, 1), (seconds + 1, -1))
     )
-    life = F.array(_event(0, 0), _event(1, 1), _event(days * DAY + 1, -1))
-    probe = incidents.withColumns(
-        {"block": clean_label("block"), "time": epoch_seconds("date_text")}
-    ).select("row_no", "block", F.inline(life))
+    return records.selectExpr("*", f"inline(array({', '.join(life)}))")
+
+
+def _look_back_in_slices(records: DataFrame, sample: DataFrame, seconds: int) -> DataFrame:
+    """The same as running totals of `_events`, which can be cut anywhere, even within a second."""
     finer_and_finer = [*time_slices("tick"), F.col("tick"), F.hash("row_no") % _TIE_SLICES]
     events, slices = with_slices(
-        records.select("*", F.inline(life)), hot_slices(probe, ["block"], finer_and_finer)
+        _events(records, seconds), hot_slices(_events(sample, seconds), ["block"], finer_and_finer)
     )
-
     step = F.col("step")
-    any_type = running(
-        events,
-        ["block"],
-        slices,
-        ["tick"],
-        totals={"prior": step},
-        previous={"previous_time": F.when(step > 0, F.col("time"))},
-    )
-    typed_step = F.when(F.col("primary_type").isNotNull(), step)
-    same_type = running(
-        any_type, ["block", "primary_type"], slices, ["tick"], totals={"prior_same_type": typed_step}
-    )
-    return same_type.where(step == 0).select(
+    previous = {"previous_time": F.when(step > 0, F.col("time"))}
+    events = running(events, ["block"], slices, ["tick"], totals={"prior": step}, previous=previous)
+    same_type = {"prior_same_type": F.when(F.col("primary_type").isNotNull(), step)}
+    events = running(events, ["block", "primary_type"], slices, ["tick"], totals=same_type)
+    return events.where(step == 0)
+
+
+def repeat_intervals(incidents: DataFrame, days: int = 30) -> DataFrame:
+    """For each record, the gap to the last earlier one on its block, and how many were recent.
+
+    An ordinary block is one window partition. A hot one is spread over many tasks.
+    """
+    incidents = incidents.withColumn("block", clean_label("block")).dropna(subset=["block"])
+    hot = find_hot_keys(sample_of(incidents), ["block"])
+    records = _look_back_by_window(_timed_records(incidents.where(~hot.matches())), days * DAY)
+    if hot:
+        busy = _look_back_in_slices(
+            _timed_records(incidents.where(hot.matches())),
+            _timed_records(sample_of(incidents)),
+            days * DAY,
+        )
+        records = records.union(busy.select(*records.columns))
+    return records.select(
         "row_no",
         "block",
         timestamp_of("time").alias("occurred_at"),

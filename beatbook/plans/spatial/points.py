@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from beatbook.functions.places import point
 from beatbook.functions.text import clean_label
 from beatbook.operators.enrich import numbered_areas
+from beatbook.operators.medians import exact_medians
 from beatbook.operators.polygons import locate
-from beatbook.operators.rows import count_by, select_usable
-from beatbook.operators.running import hot_slices, running, with_slices
+from beatbook.operators.rows import select_usable
 from beatbook.operators.skew import join_spread
 from beatbook.sources.tables import load, load_all
 
-_AXES = ("latitude", "longitude")
+_AXES = ["latitude", "longitude"]
 
 
 def located_incidents(incidents: DataFrame, areas: DataFrame) -> DataFrame:
@@ -36,30 +36,20 @@ def locate_points_in_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_points(placed: DataFrame) -> DataFrame:
-    """For each `block`, the number of `donors` with a `point` and its exact median on each axis.
-
-    A value is a middle one if neither the donors below it nor those above it are a majority.
-    """
-    donors = select_usable(placed, block=F.col("block"), point=F.col("point"))
-    values = donors.select("block", "point.*").unpivot("block", list(_AXES), "axis", "value")
-    group = ["block", "axis"]
-    finer_and_finer = [F.floor(F.col("value") * scale) for scale in (1e3, 1e6, 1e10, 1e14)]
-    counted, slices = with_slices(
-        count_by(values, *group, "value", name="equal"), hot_slices(values, group, finer_and_finer)
-    )
-    counted = running(counted, group, slices, ["value"], totals={"below": "equal"})
-    counted = running(counted, group, slices, ["value"], totals={"above": "equal"}, descending=True)
+    """For each `block`, the number of `donors` with a `point` and their median on each axis."""
+    donors = placed.dropna().select("block", "point.*")
+    medians = exact_medians(donors.unpivot("block", _AXES, "axis", "value"), ["block", "axis"])
     return (
-        counted.withColumn("donors", F.col("below") + F.col("equal") + F.col("above"))
-        .where(2 * F.greatest("below", "above") <= F.col("donors"))
-        .groupBy("block", "donors")
-        .agg(*(F.avg(F.when(F.col("axis") == axis, F.col("value"))).alias(axis) for axis in _AXES))
+        medians.groupBy("block", F.col("values").alias("donors"))
+        .pivot("axis", _AXES)
+        .agg(F.max("median"))
     )
 
 
 def imputed_points(incidents: DataFrame) -> DataFrame:
     """For each record without a point, the median point of its block, if the block has any."""
     placed = incidents.select("row_no", clean_label("block").alias("block"), point().alias("point"))
+    placed = materialize(placed, "block-points")
     missing = placed.where(F.col("point").isNull()).drop("point")
     return join_spread(missing, median_points(placed), ["block"], "left").select(
         "row_no", F.zeroifnull("donors").alias("donors"), *_AXES

@@ -16,7 +16,6 @@ from beatbook.functions.csv_text import parse_record
 from beatbook.operators.records import assemble_records
 from beatbook.schemas import INCIDENT_FIELDS, text_schema
 from beatbook.sources.web import read_web_lines
-from beatbook.workspace import materialize
 
 _WEB_SCHEMES = ("http", "https", "data")
 
@@ -30,13 +29,9 @@ class Extract:
     url: str
 
 
-def _is_web(url: str) -> bool:
-    return urlsplit(url).scheme in _WEB_SCHEMES
-
-
 def read_lines(spark: SparkSession, url: str) -> DataFrame:
     """The lines at a URL as `line_text`; sorting by `piece` and `line_no` gives file order."""
-    if _is_web(url):
+    if urlsplit(url).scheme in _WEB_SCHEMES:
         return read_web_lines(spark, url)
     lines = spark.read.text(url, lineSep="\n", recursiveFileLookup=True)
     return lines.selectExpr(
@@ -60,11 +55,9 @@ def fetch_extracts(
     header and is dropped; `row_no` counts the others from 1. Quoted line breaks stay in the value.
     """
     numbered = urls.items() if isinstance(urls, Mapping) else enumerate(urls)
-    files = []
-    for number, url in numbered:
-        lines = read_lines(spark, url).withColumn(key, F.lit(number).cast("long"))
-        # A web file may change between two reads, so it is fetched once.
-        files.append(materialize(lines, "fetched") if _is_web(url) else lines)
+    files = [
+        read_lines(spark, url).selectExpr("*", f"{number:d}L AS {key}") for number, url in numbered
+    ]
     if not files:
         no_lines = f"piece string, line_no bigint, line_text string, {key} bigint"
         files.append(spark.createDataFrame([], no_lines))

@@ -1,6 +1,8 @@
 """The general operators against brute force, on inputs that force their distributed paths."""
 
+import math
 import random
+import statistics
 from collections import Counter
 from itertools import combinations
 
@@ -13,9 +15,10 @@ from beatbook.operators.components import connected_components
 from beatbook.operators.forest import trace_roots
 from beatbook.operators.heavy_hitters import heavy_hitters
 from beatbook.operators.latest_nearby import latest_nearby
+from beatbook.operators.medians import exact_medians
 from beatbook.operators.polygons import locate
 from beatbook.operators.running import hot_slices, integer_slices, running, with_slices
-from beatbook.operators.skew import find_hot_keys, join_lookup, join_spread
+from beatbook.operators.skew import find_hot_keys, join_lookup, join_spread, sample_of
 from tests.compare import assert_rows, rows_of
 from tests.made_up import frame
 
@@ -26,9 +29,9 @@ def _skewed(spark, rows: int):
 
 def test_only_heavy_keys_are_hot(spark):
     rows = _skewed(spark, 300_000)
-    hot = find_hot_keys(rows, ["key"])
+    hot = find_hot_keys(sample_of(rows), ["key"])
     assert_rows(rows.where(hot.matches()).select("key").distinct(), [(0,)])
-    assert not find_hot_keys(rows, ["id"])
+    assert not find_hot_keys(sample_of(rows), ["id"])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -77,6 +80,25 @@ def test_running_equals_a_loop(spark, strained, descending, only_hot):
     assert_rows(scanned.select("place", "total", "last"), expected)
 
 
+@pytest.mark.parametrize("max_sorted", [0, 10_000])
+def test_medians_equal_sorting(spark, max_sorted):
+    dice = random.Random(5)
+    groups = {size: [dice.uniform(-1, 1) for _ in range(size)] for size in range(1, 7)}
+    groups[7] = [36.2 + dice.randrange(-50, 50) * 1e-15 * 10 ** dice.randrange(12) for _ in range(999)]
+    groups[8] = [0.0, -0.0, 1.0, 1.0]
+    for edge in range(9, 200):
+        groups[edge] = [math.nextafter(edge * 1e-4, toward) for toward in (0, edge * 1e-4, 1, 1)]
+    rows = [(key, value) for key, values in groups.items() for value in values]
+    medians = exact_medians(frame(spark, "key int, value double", rows), ["key"], max_sorted=max_sorted)
+    assert rows_of(medians) == rows_of(
+        frame(
+            spark,
+            "key int, median double, values bigint",
+            [(key, statistics.median(values), len(values)) for key, values in groups.items()],
+        )
+    )
+
+
 def test_the_row_limit_cuts_each_extract_alone(spark):
     rows = spark.range(330_000).selectExpr("id * 3 AS row_no", "bigint(id % 33 = 0) AS source_id")
     kept = cap_rows_per_source(rows).groupBy("source_id", "source_rows")
