@@ -14,7 +14,7 @@ from beatbook.functions.numbers import strict_int
 from beatbook.functions.times import parse_either_timestamp
 from beatbook.operators.rows import select_usable
 from beatbook.operators.skew import join_lookup
-from beatbook.schemas import INCIDENT_FIELDS, INCIDENTS
+from beatbook.schemas import INCIDENT_FIELDS, INCIDENTS, text_schema
 from beatbook.sinks.tables import store
 from beatbook.sources.downloads import DownloadLog
 from beatbook.sources.tables import load
