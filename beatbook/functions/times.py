@@ -51,12 +51,10 @@ def parse_date(text: ColumnOrName, pattern: str = TIME_PATTERN) -> Column:
     """
     if pattern != TIME_PATTERN:
         return parse_timestamp(text, pattern).cast("date")
-    month = F.substring_index(text, "/", 1)
-    day = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
-    year = F.substring(F.substring_index(text, " ", 1), -4, 4)
-    parts = [part.try_cast("int") for part in (year, month, day)]
-    midnight = F.try_make_timestamp_ntz(*parts, *[F.lit(0)] * 3)
-    return F.when(as_column(text).rlike(_SHAPES[pattern]), midnight.cast("date"))
+    year = F.substring(F.substring_index(text, "/", -1), 1, 4)
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    day = F.concat_ws("-", year, month_and_day).try_cast("date")
+    return F.when(as_column(text).rlike(_SHAPES[pattern]), day)
 
 
 def format_date(time: ColumnOrName, pattern: str = DATE_PATTERN) -> Column:

@@ -1,60 +1,96 @@
 """Counting the pairs of points that are close in space and time, exactly and in linear time.
 
-Equal points are merged into weights, and the rest are sorted into boxes of space and time. A box
-with few points is joined with the points in its reach, which costs each of those a bounded number
-of comparisons. A crowded box is never paired out: it is summed along its rows of whole feet, so
-that a point needs two lookups per row however many points lie there.
+Equal points are merged into weights, and the rest are sorted into boxes of space and time. A point
+in a quiet box is compared with the points of the quiet boxes around it, whose number is bounded. A
+crowded box is never paired out: it is summed along its rows of whole feet, so that a point needs
+two lookups per row however many points lie there. No pair ever becomes a row.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from beatbook.functions.places import squared_length
+from beatbook.functions.times import period_no
 from beatbook.operators.grid import CELL, with_cell, with_cells_in_reach
 from beatbook.operators.rows import count_by
 from beatbook.operators.skew import join_lookup
+from beatbook.operators.tiles import Tiling
 from beatbook.workspace import materialize
 
 CROWDED_BOX = 2048
 
 _BOX = ["kind", *CELL, "period"]
-_POINT = ["x", "y", "day", "weight"]
-# Pairs within one day are met from both ends, so every pair is counted as two halves.
+_POINT = ["x", "y", "time", "weight"]
+# Some pairs are met from both ends, so every pair is counted as two halves.
 _HALVES = "kind string, max_feet int, max_days int, halves bigint"
 
 
 @dataclass(frozen=True)
 class Bands:
-    """Rising upper limits of distance and of date difference. Both begin with 0."""
+    """Rising upper limits of distance and of date difference."""
 
     feet: Sequence[int] = (0, 400, 800)
     days: Sequence[int] = (0, 7, 14)
 
-
-def _band(value: Column, limits: Sequence[int], power: int = 1) -> Column:
-    return F.coalesce(*(F.when(value <= limit**power, limit) for limit in limits))
+    @property
+    def tiling(self) -> Tiling:
+        return Tiling(ring=1, span=self.days[-1])
+
+    @property
+    def box_days(self) -> int:
+        return 2 * self.days[-1] or 1
+
+
+def _as_rows(kinds: pa.Array, halves: np.ndarray, bands: Bands) -> pa.RecordBatch:
+    """One row for each count in an array by kind, band of feet and band of days."""
+    kind, feet, days = np.nonzero(halves)
+    return pa.record_batch(
+        {
+            "kind": kinds.take(kind),
+            "max_feet": np.array(bands.feet, np.int32)[feet],
+            "max_days": np.array(bands.days, np.int32)[days],
+            "halves": halves[kind, feet, days],
+        }
+    )
 
 
-def _join_boxes(visitors: DataFrame, residents: DataFrame, bands: Bands) -> DataFrame:
-    others = residents.withColumnsRenamed({name: f"other_{name}" for name in _POINT})
-    distance = squared_length(F.col("other_x") - F.col("x"), F.col("other_y") - F.col("y"))
-    days = F.col("other_day") - F.col("day")
-    halves = F.col("weight") * F.col("other_weight") * F.when(days == 0, 1).otherwise(2)
-    return (
-        visitors.join(others, _BOX)
-        .where(days.between(0, bands.days[-1]) & (distance <= bands.feet[-1] ** 2))
-        .select(
-            "kind",
-            _band(distance, bands.feet, power=2).alias("max_feet"),
-            _band(days, bands.days).alias("max_days"),
-            halves.alias("halves"),
-        )
-    )
+def _compare_quiet_points(bands: Bands, points: pa.RecordBatch) -> pa.RecordBatch:
+    """The half pairs that the points which are due make with themselves and with earlier ones."""
+    x, y, day, weight, key, arrival = (points[n].to_numpy() for n in [*_POINT, "key", "arrival"])
+    kinds = points["kind"].dictionary_encode()
+    kind = kinds.indices.to_numpy()
+    halves = np.zeros((len(kinds.dictionary), len(bands.feet), len(bands.days)), np.int64)
+    squared_limits = np.square(bands.feet)
+
+    due = np.flatnonzero(points["is_due"])
+    sought = (bands.tiling.steps[:, None] + key[due]).ravel()
+    first = np.searchsorted(key, sought - bands.days[-1])
+    candidates = np.searchsorted(key, sought, "right") - first
+    fewest_first = np.argsort(candidates, kind="stable")
+    askers = np.tile(due, len(bands.tiling.steps))[fewest_first]
+    first, candidates = first[fewest_first], candidates[fewest_first]
+
+    for nth in range(candidates.max(initial=0)):
+        left = slice(np.searchsorted(candidates, nth, "right"), None)
+        own, other = askers[left], first[left] + nth
+        squared = (x[own] - x[other]) ** 2 + (y[own] - y[other]) ** 2
+        near = np.flatnonzero(squared <= squared_limits[-1])
+        own, other = own[near], other[near]
+        feet = np.searchsorted(squared_limits, squared[near])
+        days = np.searchsorted(bands.days, day[own] - day[other])
+        met = weight[own] * weight[other] * (1 + np.sign(arrival[own] - arrival[other]))
+        np.add.at(halves.ravel(), np.ravel_multi_index((kind[own], feet, days), halves.shape), met)
+    return _as_rows(kinds.dictionary, halves, bands)
+
+
+def _among_quiet_boxes(points: DataFrame, bands: Bands) -> DataFrame:
+    compare = partial(_compare_quiet_points, bands)
+    return bands.tiling.look_back(points, compare, _HALVES, tie_order=["x", "y"])
 
 
 def _spots(row: np.ndarray, along: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,8 +99,8 @@ def _spots(row: np.ndarray, along: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return packed >> 32, packed & 0xFFFFFFFF, spot
 
 
-def _sweep_box(visitors: pa.Table, residents: pa.Table, bands: Bands) -> np.ndarray:
-    """The half pairs that one box's residents make with its visitors, by band of feet and days."""
+def _sum_crowded_box(visitors: pa.Table, residents: pa.Table, bands: Bands) -> np.ndarray:
+    """The weight of one box's residents times that of its visitors, by band of feet and days."""
     x, y, day, weight = (residents[name].to_numpy() for name in _POINT)
     from_x, from_y, from_day, from_weight = (visitors[name].to_numpy() for name in _POINT)
     if len(np.unique(x)) < len(np.unique(y)):
@@ -77,7 +113,8 @@ def _sweep_box(visitors: pa.Table, residents: pa.Table, bands: Bands) -> np.ndar
     before = np.zeros((len(x) + 1, days + 1), np.int64)
     before[spot + 1, day - first_day + 1] = weight
     before = before.cumsum(axis=0).cumsum(axis=1)
-    day_ends = [np.clip(from_day + limit - first_day + 1, 0, days) for limit in (-1, *bands.days)]
+    limits = np.array(bands.days)[:, None]
+    since, until = (np.clip(from_day - first_day + step, 0, days) for step in (-limits, limits + 1))
     rows, row_starts = np.unique(y, return_index=True)
 
     within = []
@@ -89,35 +126,38 @@ def _sweep_box(visitors: pa.Table, residents: pa.Table, bands: Bands) -> np.ndar
             left = np.searchsorted(x[start:stop], from_x[near] - half_chord)
             right = np.searchsorted(x[start:stop], from_x[near] + half_chord + 1)
             in_disc[near] += before[start + right] - before[start + left]
-        within.append([from_weight @ in_disc[from_spot, end] for end in day_ends])
+        within.append((in_disc[from_spot, until] - in_disc[from_spot, since]) @ from_weight)
+    return np.diff(np.diff(within, axis=1, prepend=0), axis=0, prepend=0)
 
-    halves = 2 * np.diff(np.diff(within, axis=1), axis=0, prepend=0)
-    halves[:, 0] //= 2
-    return halves
 
+def _around_crowded_boxes(points: DataFrame, crowded: DataFrame, bands: Bands) -> DataFrame:
+    """The half pairs with an end in a crowded box.
 
-def _sweep_boxes(visitors: DataFrame, residents: DataFrame, bands: Bands) -> DataFrame:
-    """Visitors are taken one home cell at a time, so the size of a cell bounds both sides."""
+    A box's visitors are taken one home cell at a time, so the size of a cell bounds both sides.
+    """
+    reach, span = bands.feet[-1], bands.days[-1]
+    periods = (period_no(F.col("time") + lag, bands.box_days) for lag in (-span, span))
+    # A quiet point is never visited in return, so it brings both halves.
+    halves = F.col("weight") * F.when(F.col("is_crowded"), 1).otherwise(2)
+    home = F.col("cell_x") % 3 * 3 + F.col("cell_y") % 3
+    travelling = points.withColumns({"home": home, "weight": halves}).withColumn(
+        "period", F.explode(F.sequence(*periods))
+    )
+    in_reach = with_cells_in_reach(travelling, reach, reach)
+    visitors = join_lookup(in_reach, crowded, _BOX, "left_semi")
+    residents = points.where("is_crowded").selectExpr("*", "explode(sequence(0, 8)) AS home")
 
-    def sweep(key: tuple, visiting: pa.Table, resident: pa.Table) -> pa.Table:
-        halves = np.zeros((len(bands.feet), len(bands.days)), np.int64)
+    def meet(visiting: pa.Table, resident: pa.Table) -> pa.Table:
+        met = np.zeros((1, len(bands.feet), len(bands.days)), np.int64)
         if len(visiting):
-            halves = _sweep_box(visiting, resident, bands)
-        return pa.table(
-            {
-                "kind": pa.repeat(key[0], halves.size),
-                "max_feet": np.repeat(bands.feet, len(bands.days)).astype(np.int32),
-                "max_days": np.tile(bands.days, len(bands.feet)).astype(np.int32),
-                "halves": halves.ravel(),
-            }
-        )
+            met[0] = _sum_crowded_box(visiting, resident, bands)
+        return pa.Table.from_batches([_as_rows(resident["kind"][:1].combine_chunks(), met, bands)])
 
     def grouped(side: DataFrame) -> GroupedData:
         # Both sides stem from one table, and a cogroup cannot tell shared columns apart.
         return side.toDF(*side.columns).groupBy(*_BOX, "home")
 
-    residents = residents.withColumn("home", F.explode(F.sequence(F.lit(0), F.lit(8))))
-    return grouped(visitors).cogroup(grouped(residents)).applyInArrow(sweep, _HALVES)
+    return grouped(visitors).cogroup(grouped(residents)).applyInArrow(meet, _HALVES)
 
 
 def count_close_pairs(
@@ -127,27 +167,20 @@ def count_close_pairs(
 
     `points` has a text `kind`, positive whole feet `x` and `y` as bigint, and a `day` number.
     """
-    reach, span = bands.feet[-1], bands.days[-1]
-    period_days = 2 * span or 1
-    weighted = materialize(count_by(points, "kind", "x", "y", "day", name="weight"), "points")
-    day = F.col("day")
-    residents = with_cell(weighted, reach).withColumn("period", F.floor(day / period_days))
-    periods = F.sequence("period", F.floor((day + span) / period_days))
-    home = F.col("cell_x") % 3 * 3 + F.col("cell_y") % 3
-    visitors = with_cells_in_reach(
-        residents.withColumn("home", home).withColumn("period", F.explode(periods)), reach, reach
+    merged = count_by(points, "kind", "x", "y", F.col("day").alias("time"), name="weight")
+    boxed = with_cell(materialize(merged, "points"), bands.feet[-1]).withColumn(
+        "period", period_no("time", bands.box_days)
     )
-
-    sizes = count_by(residents, *_BOX, name="points")
-    crowded = materialize(sizes.where(F.col("points") > crowded_box).select(*_BOX), "crowded")
+    boxes = boxed.groupBy(*_BOX).agg((F.count("*") > crowded_box).alias("is_crowded"))
+    crowded = materialize(boxes.where("is_crowded"), "crowded-boxes")
     if crowded.isEmpty():
-        met = _join_boxes(visitors, residents, bands)
+        met = _among_quiet_boxes(boxed, bands)
     else:
-        quiet = (join_lookup(side, crowded, _BOX, "left_anti") for side in (visitors, residents))
-        busy = (join_lookup(side, crowded, _BOX, "left_semi") for side in (visitors, residents))
-        met = _join_boxes(*quiet, bands).union(_sweep_boxes(*busy, bands))
+        marked = join_lookup(boxed, crowded, _BOX, "left")
+        quiet = _among_quiet_boxes(marked.where("is_crowded IS NULL"), bands)
+        met = quiet.union(_around_crowded_boxes(marked, crowded, bands))
 
-    met_itself = weighted.select("kind", F.lit(0), F.lit(0), -F.col("weight"))
+    met_itself = boxed.select("kind", F.lit(bands.feet[0]), F.lit(bands.days[0]), -F.col("weight"))
     return (
         met.union(met_itself)
         .groupBy("kind", "max_feet", "max_days")

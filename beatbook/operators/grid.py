@@ -20,6 +20,16 @@ def occupied_cells(incidents: DataFrame, side: int = CELL_FEET) -> DataFrame:
     return count_by(with_cell(select_usable(incidents, **position()), side), *CELL)
 
 
+def cell_is_in_reach(side: int, reach: int) -> Column:
+    """Whether a row's `cell_x` and `cell_y` come within `reach` feet of its `x` and `y`."""
+
+    def gap(axis: str) -> Column:
+        offset = F.col(axis) - F.col(f"cell_{axis}").cast("long") * side
+        return F.greatest(-offset, offset - (side - 1), F.lit(0))
+
+    return squared_length(gap("x"), gap("y")) <= reach * reach
+
+
 def with_cells_in_reach(rows: DataFrame, side: int, reach: int) -> DataFrame:
     """One copy of each row for every cell that comes within `reach` feet of its `x` and `y`."""
 
@@ -27,12 +37,8 @@ def with_cells_in_reach(rows: DataFrame, side: int, reach: int) -> DataFrame:
         feet = F.col(axis)
         return F.explode(F.sequence(cell_no(feet - reach, side), cell_no(feet + reach, side)))
 
-    def gap(axis: str) -> Column:
-        offset = F.col(axis) - F.col(f"cell_{axis}").cast("long") * side
-        return F.greatest(-offset, offset - (side - 1), F.lit(0))
-
     copies = rows.withColumn("cell_x", cells("x")).withColumn("cell_y", cells("y"))
-    return copies.where(squared_length(gap("x"), gap("y")) <= reach * reach)
+    return copies.where(cell_is_in_reach(side, reach))
 
 
 def with_touching_cells(cells: DataFrame) -> DataFrame:

@@ -7,54 +7,72 @@ event however dense the events are.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.functions.places import cell_no, squared_length
+from beatbook.functions.places import squared_length
 from beatbook.functions.times import period_no
-from beatbook.operators.grid import CELL, with_cell, with_cells_in_reach
+from beatbook.operators.grid import CELL, cell_is_in_reach, with_cell
 from beatbook.operators.skew import join_spread
+from beatbook.operators.tiles import Tiling
 from beatbook.workspace import materialize
 
-_SPOT = ["kind", "x", "y", "time"]
-_PERIODS_PER_SPAN = 4
+_SPOT = ["time", "x", "y", "kind"]
+_OFFER = (
+    "time bigint, x bigint, y bigint, kind string, row_no bigint, "
+    "cell_x int, cell_y int, next_time bigint"
+)
+_NEVER = 2**62
+
+
+def _find_next_events(
+    tiling: Tiling, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Going back in time, find for each spot the next event in each of the cells around it."""
+    later = []
+    for batch in batches:
+        held = pa.concat_batches([*later, batch])
+        key = tiling.keys(held)
+        local = np.flatnonzero(held["is_local"])
+        moments, first = np.unique(key[local], return_index=True)
+        moment_rows = local[first]
+
+        offering = np.flatnonzero(batch["row_no"].is_valid()) + len(held) - len(batch)
+        sought = tiling.steps[:, None] + key[offering]
+        following = np.searchsorted(moments, sought, "right")
+        step, offer = np.nonzero(np.append(moments, _NEVER)[following] - sought <= tiling.span)
+        spots = held.select([*_SPOT, "row_no"]).take(offering[offer])
+        reached = held.select([*CELL, "time"]).take(moment_rows[following[step, offer]])
+        names = [*spots.column_names, *CELL, "next_time"]
+        yield pa.record_batch(spots.columns + reached.columns, names)
+
+        # The next batch may begin at a cell's earliest time so far, and then needs the one after.
+        cell = moments // tiling.keys_per_cell
+        place_in_cell = np.arange(len(cell)) - np.searchsorted(cell, cell)
+        in_last_tile = moments >= key[-1] - held["key_in_tile"][-1].as_py()
+        later = [held.take(moment_rows[in_last_tile & (place_in_cell < 2)])]
 
 
 def _offers(spots: DataFrame, side: int, feet: int, seconds: int) -> DataFrame:
     """Each spot as `offer`, for every cell in reach, with the `time` of that cell's next event.
 
-    The search for the next event runs within short periods. A period learns of later ones from
-    their first event, which is copied back to it.
+    A period learns of the next one from each cell's first event there, which is copied back to it.
     """
-    length = math.ceil(seconds / _PERIODS_PER_SPAN)
-    spots = spots.withColumn("period", period_no("time", length))
-    place = ["kind", *CELL, "period"]
-
-    at_home = (F.col("cell_x") == cell_no("x", side)) & (F.col("cell_y") == cell_no("y", side))
-    visits = with_cells_in_reach(spots, side, feet).withColumn("is_local", at_home)
-    periods_before = F.sequence(F.col("period") - _PERIODS_PER_SPAN, F.col("period") - 1)
-    copied_back = (
-        with_cell(spots, side)
-        .groupBy(*place)
-        .agg(F.min("time").alias("time"), F.lit(True).alias("is_local"))
-        .withColumn("period", F.explode(periods_before))
-    )
-    later = (
-        Window.partitionBy(*place)
-        .orderBy(F.desc("time"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
+    tiling = Tiling(ring=math.ceil(feet / side), span=seconds, spans_per_period=1)
+    spots = with_cell(spots, side).withColumn("period", period_no("time", tiling.period_length))
+    period_before = (F.col("period") - 1).alias("period")
+    copied_back = spots.groupBy("kind", *CELL, period_before).agg(F.min("time").alias("time"))
+    events = spots.unionByName(copied_back, allowMissingColumns=True)
+    offer = F.struct("x", "y", "time", "row_no").alias("offer")
     return (
-        visits.unionByName(copied_back, allowMissingColumns=True)
-        .withColumn("next_time", F.min(F.when(F.col("is_local"), F.col("time"))).over(later))
-        .where(F.col("row_no").isNotNull() & (F.col("next_time") - F.col("time") <= seconds))
-        .select(
-            "kind",
-            *CELL,
-            F.col("next_time").alias("time"),
-            F.struct("x", "y", "time", "row_no").alias("offer"),
-        )
+        tiling.sweep(events, [F.desc("time")], partial(_find_next_events, tiling), _OFFER)
+        .where(cell_is_in_reach(side, feet))
+        .select("kind", *CELL, F.col("next_time").alias("time"), offer)
     )
 
 
@@ -70,7 +88,7 @@ def latest_nearby(events: DataFrame, feet: int, seconds: int) -> DataFrame:
     distance = squared_length(F.col("offer.x") - F.col("x"), F.col("offer.y") - F.col("y"))
     best = F.min(F.struct((-F.col("offer.time")).alias("age"), "offer.row_no"))
     parents = (
-        join_spread(askers, _offers(spots, side, feet, seconds), ["kind", *CELL, "time"])
+        join_spread(askers, _offers(spots, side, feet, seconds), ["time", *CELL, "kind"])
         .where(distance <= feet * feet)
         .groupBy(*_SPOT)
         .agg(best["row_no"].alias("parent_row_no"))

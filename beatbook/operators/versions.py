@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from beatbook.functions import ColumnOrName
 from beatbook.functions.times import epoch_seconds
-from beatbook.operators.skew import join_lookup
 
 VERSION_TYPE = "struct<updated: bigint, is_update: boolean, serial: bigint>"
 
@@ -53,14 +52,13 @@ def newest_per_id(versions: DataFrame) -> DataFrame:
 def newer_than_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The newest arrived row of each id, if it beats the version that is stored for that id.
 
-    The column `stored` holds a beaten row, null for a new id. The stored table is first narrowed
-    to the arrived ids, so a batch of ordinary size scans it but does not shuffle it.
+    The column `stored` holds the beaten row, null for a new id; an id with several stored rows
+    comes once for each. A `stored` table that is bucketed by id is scanned but not moved or sorted.
     """
-    touched = join_lookup(stored, arrived.select("id").distinct(), ["id"], "left_semi")
-    beaten = touched.dropDuplicates(["id"]).select("id", F.struct("*").alias("stored"))
     return (
         newest_per_id(arrived)
-        .join(beaten, "id", "left")
+        .hint("shuffle_hash")
+        .join(stored.select("id", F.struct("*").alias("stored")), "id", "left")
         .where(F.col("stored").isNull() | (F.col("version") > F.col("stored.version")))
     )
 

@@ -49,8 +49,8 @@ class MergedIncidents:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        fields = text_schema(INCIDENT_FIELDS, "community_area").toDDL()
-        schema = f"{fields}, outcome string, version {VERSION_TYPE}"
+        fields = text_schema(_FIELDS_AFTER_ID, "community_area").toDDL()
+        schema = f"id string NOT NULL, {fields}, outcome string, version {VERSION_TYPE}"
         self._table = KeyedTable(spark, path, schema, keys=["id"])
 
     def create(self, incidents: DataFrame) -> None:
@@ -94,8 +94,8 @@ class PublishedIncidents:
     """
 
     def __init__(self, spark: SparkSession, path: str, areas: DataFrame):
-        columns = text_schema(PUBLISHED_COLUMNS).toDDL()
-        schema = f"{columns}, deleted boolean, version {VERSION_TYPE}"
+        columns = text_schema(PUBLISHED_COLUMNS[1:]).toDDL()
+        schema = f"ID string NOT NULL, {columns}, deleted boolean, version {VERSION_TYPE}"
         self._table = KeyedTable(spark, path, schema, keys=["ID"])
         self._names = numbered_areas(areas, "COMMUNITY").withColumn("deleted", F.lit(False))
 
@@ -120,7 +120,7 @@ class PublishedIncidents:
             return
         stored = self._table.read().select("ID", "version")
         winners = newer_than_stored(self._versions(updates, is_update=True), stored)
-        self._table.upsert(batch, self._with_names(winners))
+        self._table.upsert(batch, self._with_names(winners.drop("stored").distinct()))
 
     def read(self) -> DataFrame:
         return self._table.read().where(~F.col("deleted")).select(*PUBLISHED_COLUMNS)

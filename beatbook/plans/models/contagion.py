@@ -8,7 +8,7 @@ A *band* is a reach, the same cell or a touching one, with a span of days. Its e
 number of incidents that far back and that far away, per cell and day of the band. `offspring` is
 then how many further incidents one incident triggers in the band.
 
-Exposures are window sums, so no two incidents are ever paired. The fit is by maximum likelihood:
+Exposures are running sums, so no two incidents are ever paired. The fit is by maximum likelihood:
 in each pass, tasks solve for their cells' backgrounds and add up the derivatives for one Newton
 step on the few offspring numbers.
 """
@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.places import position
@@ -27,6 +27,7 @@ from beatbook.functions.times import day_no
 from beatbook.operators.grid import CELL, with_cell, with_touching_cells
 from beatbook.operators.rows import count_by
 from beatbook.operators.skew import join_lookup
+from beatbook.operators.tiles import Tiling
 from beatbook.operators.versions import first_reports
 from beatbook.sinks.tables import store, write_overwrite
 from beatbook.sources.tables import load
@@ -43,9 +44,13 @@ class Band(NamedTuple):
         return self.last_day - self.first_day + 1
 
 
-_CELLS_IN_REACH = {"same_cell": 1, "touching_cell": 8}
-BANDS = tuple(Band(reach, *days) for reach in _CELLS_IN_REACH for days in ((1, 3), (4, 7), (8, 14)))
+BANDS = tuple(
+    Band(reach, *days)
+    for reach in ("same_cell", "touching_cell")
+    for days in ((1, 3), (4, 7), (8, 14))
+)
 
+_TILING = Tiling(ring=1, span=max(band.last_day for band in BANDS))
 _SEASON_DAYS = 28
 # Every background and offspring number is credited this many incidents, which keeps it above 0.
 _PRIOR_INCIDENTS = 0.01
@@ -61,6 +66,24 @@ class ContagionModel:
     converged: bool
 
 
+def _measure_exposures(cell_days: pa.RecordBatch) -> pa.RecordBatch:
+    """The exposure in each band of the days that are due, as differences of a running count."""
+    key = cell_days["key"].to_numpy()
+    before = np.append(0, np.cumsum(cell_days["incidents"]))
+    due = cell_days.filter(cell_days["is_due"])
+    steps = _TILING.steps
+
+    def exposure(band: Band) -> np.ndarray:
+        cells = steps[(steps == 0) == (band.reach == "same_cell"), None] + due["key"].to_numpy()
+        since = before[np.searchsorted(key, cells - band.last_day)]
+        until = before[np.searchsorted(key, cells - band.first_day, "right")]
+        return (until - since).mean(axis=0) / band.days
+
+    values = np.column_stack([exposure(band) for band in BANDS]).ravel()
+    exposures = pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(BANDS)), values)
+    return due.select([*CELL, "day", "incidents"]).append_column("exposures", exposures)
+
+
 def _cell_histories(counts: DataFrame, first: int, last: int, total: int) -> DataFrame:
     """One row per cell with its `days` that had incidents, which the calendar bounds in number."""
     period = F.floor((F.col("day") - first) / _SEASON_DAYS).alias("period")
@@ -70,21 +93,11 @@ def _cell_histories(counts: DataFrame, first: int, last: int, total: int) -> Dat
         .agg(F.sum("incidents").alias("in_period"))
         .select("period", (F.col("in_period") / total / length).alias("season"))
     )
-    in_time = Window.partitionBy(*CELL).orderBy("day")
-
-    def exposure(band: Band) -> Column:
-        earlier = F.sum(band.reach).over(in_time.rangeBetween(-band.last_day, -band.first_day))
-        return F.zeroifnull(earlier) / (band.days * _CELLS_IN_REACH[band.reach])
-
-    own = F.col("is_own").cast("int")
-    exposed = (
-        with_touching_cells(counts)
-        .withColumn("same_cell", F.col("incidents") * own)
-        .withColumn("touching_cell", F.col("incidents") * (1 - own))
-        .withColumn("exposures", F.array(*map(exposure, BANDS)))
-        .where("is_own")
-        .withColumn("period", period)
-    )
+    exposed = _TILING.look_back(
+        counts.selectExpr("*", "day AS time", "0 AS kind"),
+        _measure_exposures,
+        "cell_x int, cell_y int, day int, incidents bigint, exposures array<double>",
+    ).withColumn("period", period)
     days = F.collect_list(F.struct("incidents", "season", "exposures")).alias("days")
     return join_lookup(exposed, seasons, ["period"]).groupBy(*CELL).agg(days)
 
@@ -93,7 +106,8 @@ def _observed_parents(counts: DataFrame, last: int) -> np.ndarray:
     """For each band, the incidents whose offspring in it would fall before the data ends."""
 
     def observed(band: Band) -> Column:
-        days = F.least(F.greatest(last - F.col("day") - band.first_day + 1, F.lit(0)), F.lit(band.days))
+        days_left = last - F.col("day") - band.first_day + 1
+        days = F.least(F.greatest(days_left, F.lit(0)), F.lit(band.days))
         return F.zeroifnull(F.sum(F.col("incidents") * days / band.days))
 
     return np.array(counts.agg(*map(observed, BANDS)).first())
@@ -168,8 +182,11 @@ def _divide_incidents(histories: DataFrame, offspring: np.ndarray, years: float)
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cells in batches:
             fit = _CellFit(cells, offspring)
-            counted = cells.select(CELL).append_column("incidents", pa.array(fit.incidents, "int64"))
-            yield counted.append_column("background_incidents", pa.array(fit.explained))
+            yield (
+                cells.select(CELL)
+                .append_column("incidents", pa.array(fit.incidents, "int64"))
+                .append_column("background_incidents", pa.array(fit.explained))
+            )
 
     schema = "cell_x int, cell_y int, incidents bigint, background_incidents double"
     triggered = F.greatest(F.col("incidents") - F.col("background_incidents"), F.lit(0))
@@ -187,7 +204,8 @@ def fit_contagion(incidents: DataFrame, cell_feet: int = 500) -> ContagionModel:
     columns = {**position(), "day": day_no("date_text")}
     events = first_reports(incidents.withColumns(columns), *columns).dropna()
     counts = materialize(count_by(with_cell(events, cell_feet), *CELL, "day"), "cell-days")
-    first, last, total = counts.agg(F.min("day"), F.max("day"), F.sum("incidents")).fillna(1).first()
+    extent = counts.agg(F.min("day"), F.max("day"), F.sum("incidents"))
+    first, last, total = extent.fillna(1).first()
 
     histories = materialize(_cell_histories(counts, first, last, total), "cell-histories")
     offspring, converged = _fit_offspring(histories, _observed_parents(counts, last))
@@ -203,5 +221,6 @@ def fit_contagion_model(spark: SparkSession, data_dir: str, folder: str | None =
     """Fit the model, store it as `folder/kernel` and `folder/cells`, and return the cells."""
     folder = folder or new_folder(spark, "contagion")
     model = fit_contagion(load(spark, data_dir, "incidents"))
-    write_overwrite(model.kernel.withColumn("converged", F.lit(model.converged)), f"{folder}/kernel")
+    kernel = model.kernel.withColumn("converged", F.lit(model.converged))
+    write_overwrite(kernel, f"{folder}/kernel")
     return store(model.cells, f"{folder}/cells", "contagion")

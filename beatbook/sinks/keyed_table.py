@@ -1,66 +1,63 @@
-"""A Parquet table that takes upserts in batches, at a cost that follows the batch, not the table.
+"""A Parquet table that takes upserts in batches, and writes and shuffles only the batch.
 
 Each batch adds one folder, which appears whole or not at all. A folder holds either all rows of the
 table or only the new rows of the keys that changed. Reading lays the changes over the last full
-folder, and every so often the result is written as a new full folder to keep reads short.
+folder, and every so often the result is written as a new full folder to keep reads short. All these
+folders share one bucket layout, so the stored rows stay where they are in every join on the key.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from beatbook import storage
+from beatbook.session import shuffle_partitions
+from beatbook.sinks.buckets import Buckets
 from beatbook.sinks.folders import create_folder
 
 _FULL, _CHANGES = "full", "changes"
 
 
 class _Layer(NamedTuple):
-    path: str
     number: int
+    buckets: int
     kind: str
     batch: str
 
+    @classmethod
+    def parse(cls, folder: str) -> "_Layer":
+        number, buckets, kind, batch = folder.split("-", 3)
+        return cls(int(number), int(buckets), kind, batch)
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """The table in the folder `path`. A key may be null, and may own several rows."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType | str
-    keys: Sequence[str]
-    compact_after: int = 32
+    @property
+    def folder(self) -> str:
+        return f"{self.number:09d}-{self.buckets}-{self.kind}-{self.batch}"
 
-    def _layers(self) -> list[_Layer]:
-        layers = []
-        for name in storage.list_folder(self.spark, self.path):
-            number, kind, batch = name.split("-", 2)
-            layers.append(_Layer(f"{self.path}/{name}", int(number), kind, batch))
-        return layers
 
-    def _live_layers(self) -> list[_Layer]:
-        layers = self._layers()
-        last_full = max((layer.number for layer in layers if layer.kind == _FULL), default=0)
-        return [layer for layer in layers if layer.number >= last_full]
-
-    @cached_property
-    def _fields(self) -> StructType:
-        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-
-    def _scan(self, layers: Sequence[_Layer]) -> DataFrame:
-        schema = StructType([*self._fields, StructField("_layer", IntegerType())])
-        return self.spark.read.schema(schema).parquet(*(layer.path for layer in layers))
-
-    def _add(self, kind: str, batch: str, rows: DataFrame) -> None:
-        number = max((layer.number + 1 for layer in self._layers()), default=0)
-        layer = rows.select(*self._fields.names, F.lit(number).alias("_layer"))
-        create_folder(self.spark, f"{self.path}/{number:09d}-{kind}-{batch}", layer.write.parquet)
+class KeyedTable:
+    """The table in the folder `path`, with the columns of the DDL text `schema`.
+
+    A key may own several rows. It may also be null, but only keys that `schema` declares NOT NULL
+    are joined by bucket. A full folder gets as many buckets as the session has shuffle partitions.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_after: int = 32,
+    ):
+        self._spark = spark
+        self._path = storage.qualify(spark, path)
+        self._schema = StructType.fromDDL(f"{schema}, _layer int")
+        self._keys = keys
+        self._compact_after = compact_after
 
     def has(self, batch: str) -> bool:
         """Whether a batch of this name has been applied."""
@@ -71,9 +68,10 @@ class KeyedTable:
         layers = self._live_layers()
         rows = self._scan(layers)
         if len(layers) > 1:
-            changed = self._scan(layers[1:]).groupBy(*self.keys).agg(F.max("_layer").alias("_last"))
-            same_key = [rows[key].eqNullSafe(changed[key]) for key in self.keys]
-            rows = rows.join(changed, [*same_key, F.col("_layer") < F.col("_last")], "left_anti")
+            last = F.max("_layer").alias("_last")
+            changed = self._scan(layers[1:]).groupBy(*self._keys).agg(last)
+            outdated = [*self._same_key(rows, changed), F.col("_layer") < F.col("_last")]
+            rows = rows.join(changed.hint("shuffle_hash"), outdated, "left_anti")
         return rows.drop("_layer")
 
     def written_by(self, batch: str) -> DataFrame:
@@ -90,5 +88,36 @@ class KeyedTable:
         """Replace all rows of the keys in `rows`, unless this batch has been applied."""
         if not self.has(batch):
             self._add(_CHANGES, batch, rows)
-        if len(self._live_layers()) > self.compact_after:
+        if len(self._live_layers()) > self._compact_after:
             self._add(_FULL, f"compacted-{batch}", self.read())
+
+    def _layers(self) -> list[_Layer]:
+        return [_Layer.parse(name) for name in storage.list_folder(self._spark, self._path)]
+
+    def _live_layers(self) -> list[_Layer]:
+        layers = self._layers()
+        last_full = max((layer.number for layer in layers if layer.kind == _FULL), default=0)
+        return [layer for layer in layers if layer.number >= last_full]
+
+    def _same_key(self, left: DataFrame, right: DataFrame) -> list[Column]:
+        return [
+            left[key].eqNullSafe(right[key])
+            if self._schema[key].nullable
+            else left[key] == right[key]
+            for key in self._keys
+        ]
+
+    def _scan(self, layers: Sequence[_Layer]) -> DataFrame:
+        if not layers:
+            return self._spark.read.schema(self._schema).parquet()
+        numbers = ",".join(f"{layer.number:09d}" for layer in layers)
+        layout = Buckets(self._keys, layers[0].buckets)
+        return layout.read(self._spark, f"{self._path}/{{{numbers}}}-*", self._schema)
+
+    def _add(self, kind: str, batch: str, rows: DataFrame) -> None:
+        last = max(self._layers(), default=None)
+        buckets = last.buckets if last and kind == _CHANGES else shuffle_partitions(self._spark)
+        layer = _Layer(last.number + 1 if last else 0, buckets, kind, batch)
+        numbered = rows.withColumn("_layer", F.lit(layer.number)).select(*self._schema.names)
+        write = partial(Buckets(self._keys, buckets).write, numbered)
+        create_folder(self._spark, f"{self._path}/{layer.folder}", write)

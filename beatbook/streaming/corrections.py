@@ -14,6 +14,8 @@ from beatbook.workspace import new_folder
 
 _GROUP = ["community_area", "primary_type"]
 _STATE_TYPE = "struct<community_area: int, primary_type: string, arrested: boolean>"
+_NEWEST = f"id string NOT NULL, version {VERSION_TYPE}, state {_STATE_TYPE}, former {_STATE_TYPE}"
+_COUNTS = "community_area int, primary_type string, incidents bigint, arrests bigint"
 
 
 def _contributions(changes: DataFrame, state: str, sign: int) -> DataFrame:
@@ -33,10 +35,8 @@ class CorrectedCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        states = f"id string, version {VERSION_TYPE}, state {_STATE_TYPE}, former {_STATE_TYPE}"
-        counts = "community_area int, primary_type string, incidents bigint, arrests bigint"
-        self._newest = KeyedTable(spark, f"{folder}/newest", states, keys=["id"])
-        self._counts = KeyedTable(spark, f"{folder}/counts", counts, keys=_GROUP)
+        self._newest = KeyedTable(spark, f"{folder}/newest", _NEWEST, keys=["id"])
+        self._counts = KeyedTable(spark, f"{folder}/counts", _COUNTS, keys=_GROUP)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         state = F.struct(*_GROUP, is_set("arrest").alias("arrested")).alias("state")

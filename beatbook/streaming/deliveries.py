@@ -20,6 +20,8 @@ from beatbook.streaming.job import StreamJob, upsert_into
 from beatbook.streaming.replay import replay
 from beatbook.workspace import new_folder
 
+_ENTRY = "id string NOT NULL, first_seen timestamp_ntz, last_seen timestamp_ntz, deliveries bigint"
+
 
 def stream_snapshots(spark: SparkSession, inbox: str, **options: str | int) -> DataFrame:
     """The lines of the incident files that appear under `inbox`, with their `started_at`."""
@@ -33,8 +35,7 @@ class DeliveryRegister(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "id string, first_seen timestamp_ntz, last_seen timestamp_ntz, deliveries bigint"
-        self._register = KeyedTable(spark, f"{folder}/register", schema, keys=["id"])
+        self._register = KeyedTable(spark, f"{folder}/register", _ENTRY, keys=["id"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         seen = (

@@ -14,6 +14,8 @@ from beatbook.workspace import new_folder
 
 QUIET_SECONDS = 72 * HOUR
 
+_SLOT = "block string NOT NULL, slot bigint NOT NULL, first bigint, last bigint, messages bigint"
+
 
 class BlockSessions(StreamJob):
     """Keeps `folder/slots`, from which the sessions of each block follow.
@@ -25,8 +27,7 @@ class BlockSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "block string, slot bigint, first bigint, last bigint, messages bigint"
-        self._slots = KeyedTable(spark, f"{folder}/slots", schema, keys=["block", "slot"])
+        self._slots = KeyedTable(spark, f"{folder}/slots", _SLOT, keys=["block", "slot"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         reports = select_usable(

@@ -41,6 +41,11 @@ def strained(configure):
     configure(STRAINED)
 
 
+@pytest.fixture
+def tiny_batches(configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -136,15 +136,18 @@ def test_roots_are_found_however_the_chains_are_scattered(spark, strained):
 
 
 def _scattered(dice: random.Random) -> tuple[int, int]:
-    """Positions on a lattice, so that exact ties and distances of exactly 800 feet are common."""
-    step = dice.choice([1, 80, 160])
-    return 1 + step * dice.randrange(2000 // step), 1 + step * dice.randrange(1500 // step)
+    """Positions on a lattice, so that exact ties and distances of exactly 800 feet are common.
+
+    They lie at the edge of the grid and around two corners at which four tiles meet.
+    """
+    step, corner = dice.choice([1, 80, 160]), dice.choice([1, 5600, 8300])
+    return tuple(corner + step * dice.randrange(feet // step) for feet in (2000, 1500))
 
 
 @pytest.mark.parametrize("crowded_box", [0, 25, 10_000])
-def test_close_pairs_equal_all_pairs(spark, crowded_box):
+def test_close_pairs_equal_all_pairs(spark, tiny_batches, crowded_box):
     dice, bands = random.Random(4), Bands()
-    points = [(dice.choice("aab"), *_scattered(dice), dice.randrange(-30, 40)) for _ in range(600)]
+    points = [(dice.choice("aab"), *_scattered(dice), dice.randrange(-30, 40)) for _ in range(1800)]
     points += [points[0]] * 200 + [("a", 900, dice.randrange(1, 900), 3) for _ in range(100)]
     expected = Counter()
     for (kind, x, y, day), (other_kind, other_x, other_y, other_day) in combinations(points, 2):
@@ -159,11 +162,11 @@ def test_close_pairs_equal_all_pairs(spark, crowded_box):
 
 
 @pytest.mark.parametrize("moments", [3, 60, 3000])
-def test_latest_nearby_equals_a_full_search(spark, moments):
+def test_latest_nearby_equals_a_full_search(spark, tiny_batches, moments):
     dice = random.Random(moments)
     events = [
         (row_no, dice.choice("aab"), *_scattered(dice), 10 * dice.randrange(moments) - 100)
-        for row_no in dice.sample(range(5000), 700)
+        for row_no in dice.sample(range(5000), 2100)
     ]
     expected = []
     for row_no, kind, x, y, time in events:
