@@ -61,7 +61,7 @@ def _report(failures: dict[Extract, Exception]) -> int:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Fetch extracts into the raw zone. Exits with 1 if any kept its old copy."""
-    return _report(ingest(spark, args.extract, args.raw_root))
+    return _report(ingest(spark, args.extract, args.raw_root, gated=args.gate))
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,7 +71,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> int:
     """Ingest, then publish. Exits with 1 if any extract kept its old copy."""
-    run = run_daily(spark, args.extract, args.raw_root, args.target, **_read_options(args))
+    options = _read_options(args)
+    run = run_daily(spark, args.extract, args.raw_root, args.target, gated=args.gate, **options)
     return _report(run.failures)
 
 
@@ -122,6 +123,9 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument(
             "--extract", required=True, action="append", type=_extract, metavar="DATASET:NUMBER:URL"
         )
+        each.add_argument(
+            "--gate", action="store_true", help="refuse empty, shrunken and misshapen downloads"
+        )
     for each in (publishes, daily):
         each.add_argument("--target", required=True, help=_TARGET_HELP)
         each.add_argument("--time-pattern", default=TIME_PATTERN, help="how the files write times")

@@ -4,10 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from beatbook.functions import ColumnOrName, as_column
-from beatbook.functions.numbers import digits_int, plain_decimal
+from beatbook.functions.numbers import digits_int
 
 SQUARE_FEET_PER_MILE = 5280 * 5280
 
+# Checking the range on the text spares the conversion to a number, which costs more than the match.
+_UP_TO_90 = r"^-?0*(?:[1-8]?\d(?:\.\d++)?|90(?:\.0++)?)\z"
+_UP_TO_180 = r"^-?0*(?:(?:\d|1[0-7])?\d(?:\.\d++)?|180(?:\.0++)?)\z"
+
 
 def format_location(
     latitude: ColumnOrName, longitude: ColumnOrName, null_token: str = "None"
@@ -17,11 +21,16 @@ def format_location(
     return F.concat_ws(",", *sides)
 
 
-def point(latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude") -> Column:
-    """A struct of `latitude` and `longitude` in degrees; null unless both lie on the globe."""
-    north, east = plain_decimal(latitude), plain_decimal(longitude)
-    on_globe = (F.abs(north) <= 90) & (F.abs(east) <= 180)
-    return F.when(on_globe, F.struct(north.alias("latitude"), east.alias("longitude")))
+def has_point() -> Column:
+    """Whether a record's `latitude` and `longitude` are plain decimals on the globe; never null."""
+    on_globe = F.col("latitude").rlike(_UP_TO_90) & F.col("longitude").rlike(_UP_TO_180)
+    return F.coalesce(on_globe, F.lit(False))
+
+
+def point() -> Column:
+    """A struct of a record's `latitude` and `longitude` in degrees; null unless it `has_point`."""
+    degrees = (F.col(axis).try_cast("double").alias(axis) for axis in ("latitude", "longitude"))
+    return F.when(has_point(), F.struct(*degrees))
 
 
 def grid_feet(text: ColumnOrName) -> Column:

@@ -33,40 +33,58 @@ def _utc_instant(text: ColumnOrName, pattern: str) -> Column:
     return F.when(text.rlike(_SHAPES[pattern]), instant) if pattern in _SHAPES else instant
 
 
-def parse_timestamp(text: ColumnOrName, pattern: str = TIME_PATTERN) -> Column:
-    """The zoneless timestamp that `text` spells in `pattern`, else null."""
-    return timestamp_of(F.unix_micros(_utc_instant(text, pattern)), "MICROSECOND")
+def _seconds_into_day(text: ColumnOrName) -> Column:
+    """The clock time that ends a text in the usual pattern. Bytes are cheaper to cut than text."""
+    ending = as_column(text).cast("binary")
+    hour, minute, second, half = (
+        F.substring(ending, start, 2).cast("string") for start in (-11, -8, -5, -2)
+    )
+    hours = hour.try_cast("int") % 12 + F.when(F.ascii(half).isin(*b"Pp"), 12).otherwise(0)
+    return hours * HOUR + minute.try_cast("int") * 60 + second.try_cast("int")
 
 
-def parse_either_timestamp(text: ColumnOrName) -> Column:
-    """Like `parse_timestamp`, but also accepts the ISO times of the newer layout."""
-    return F.coalesce(parse_timestamp(text), parse_timestamp(text, ISO_PATTERN))
+def year_text(text: ColumnOrName) -> Column:
+    """The four digits of the year, for a text that is known to be in the usual pattern."""
+    return F.substring(F.substring_index(text, "/", -1), 1, 4)
 
 
 def parse_date(text: ColumnOrName, pattern: str = TIME_PATTERN) -> Column:
-    """The date of the time that `text` spells, else null.
+    """The date of the time that `text` spells in `pattern`, else null.
 
-    The shape of the usual pattern already vouches for the clock time, so only the date is read.
-    That takes half as long as the full parse.
+    Nearly every job reads the usual pattern for every record. Its shape says where the numbers
+    stand, so they are cut out directly, in half the time that Spark's general parser takes.
     """
     if pattern != TIME_PATTERN:
         return parse_timestamp(text, pattern).cast("date")
-    year = F.substring(F.substring_index(text, "/", -1), 1, 4)
     month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
-    day = F.concat_ws("-", year, month_and_day).try_cast("date")
+    day = F.concat_ws("-", year_text(text), month_and_day).try_cast("date")
     return F.when(as_column(text).rlike(_SHAPES[pattern]), day)
 
 
+def epoch_seconds(text: ColumnOrName, pattern: str = TIME_PATTERN) -> Column:
+    """Seconds from 1970 to the time that `text` spells in `pattern`, else null."""
+    if pattern != TIME_PATTERN:
+        return F.unix_seconds(_utc_instant(text, pattern))
+    return day_no(text).cast("long") * DAY + _seconds_into_day(text)
+
+
+def parse_timestamp(text: ColumnOrName, pattern: str = TIME_PATTERN) -> Column:
+    """The zoneless timestamp that `text` spells in `pattern`, else null."""
+    if pattern != TIME_PATTERN:
+        return timestamp_of(F.unix_micros(_utc_instant(text, pattern)), "MICROSECOND")
+    return timestamp_of(epoch_seconds(text))
+
+
+def parse_either_timestamp(text: ColumnOrName) -> Column:
+    """Like `parse_timestamp`, but also accepts the ISO times of the newer layout."""
+    return F.coalesce(parse_timestamp(text), parse_timestamp(text, ISO_PATTERN))
+
+
 def format_date(time: ColumnOrName, pattern: str = DATE_PATTERN) -> Column:
     """The date of `time` as text; unpadded by default, such as 2020-1-5."""
     return F.date_format(as_column(time).cast("date"), pattern)
 
 
-def epoch_seconds(text: ColumnOrName, pattern: str = TIME_PATTERN) -> Column:
-    """Seconds from 1970 to the time that `text` spells, else null."""
-    return F.unix_seconds(_utc_instant(text, pattern))
-
-
 def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds from 1970 to a zoneless timestamp."""
     return ((as_column(time) - F.expr(_EPOCH)).cast("decimal(18, 6)") * MICROS).cast("long")

@@ -19,7 +19,7 @@ def cap_rows_per_source(rows: DataFrame, order_by: str = "row_no", n: int = ROW_
     """
     sliced, slices = with_slices(rows, integer_slices(F.col(order_by).cast("long")))
     piece = ["source_id", slices[-1]]
-    sizes = count_by(sliced, "source_id", *slices, name="slice_rows")
+    sizes = materialize(count_by(sliced, "source_id", *slices, name="slice_rows"), "slice-sizes")
     starts = running(
         sizes, ["source_id"], slices[:-1], slices[-1:], totals={"rows_before": "slice_rows"}
     )

@@ -21,7 +21,7 @@ _BATCHES_IN_MEMORY = 200
 
 
 def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each `node`, the farthest `ancestor` in sight, the `hops` to it, and if it is the root."""
+    """For each `node`, the farthest `ancestor` in sight, the `hops` to it, and if it is a root."""
     while held := list(islice(batches, _BATCHES_IN_MEMORY)):
         links = pa.concat_batches(held)
         own = np.arange(len(links))

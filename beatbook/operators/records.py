@@ -59,8 +59,10 @@ def _scan_pieces(file_key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                 states = _quote_states(lines, quoted)
                 so_far = records + np.cumsum(~states[:-1] & np.asarray(lines["has_text"]))
                 reached[name] = states[-1], so_far[-1]
-                findings = {"begins_quoted": states[:-1], "ends_quoted": states[1:], "records": so_far}
-                scanned = scanned.append_column(name, pa.record_batch(findings).to_struct_array())
+                findings = pa.record_batch(
+                    {"begins_quoted": states[:-1], "ends_quoted": states[1:], "records": so_far}
+                )
+                scanned = scanned.append_column(name, findings.to_struct_array())
             yield scanned
 
 

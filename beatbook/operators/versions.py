@@ -1,15 +1,18 @@
 """Choosing among the several records that carry one incident id.
 
-Every choice is an aggregate, so the copies of an id collapse before they are shuffled.
+Every task keeps only its own best record of an id before anything is shuffled, so an id with
+countless copies overloads no task.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions import ColumnOrName
 from beatbook.functions.times import epoch_seconds
+from beatbook.operators.skew import join_lookup
+from beatbook.workspace import materialize
 
 VERSION_TYPE = "struct<updated: bigint, is_update: boolean, serial: bigint>"
 
@@ -43,10 +46,34 @@ def all_versions(
     )
 
 
+def _first_per_id(rows: DataFrame, order: Column) -> DataFrame:
+    """Spark applies a limit on a window's rank in every task before the shuffle, too."""
+    place = F.row_number().over(Window.partitionBy("id").orderBy(order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
 def newest_per_id(versions: DataFrame) -> DataFrame:
     """The row with the greatest `version` for each id."""
-    newest = F.max_by(F.struct(*versions.drop("id").columns), "version").alias("newest")
-    return versions.groupBy("id").agg(newest).select("id", "newest.*")
+    return _first_per_id(versions, F.desc("version"))
+
+
+def current_records(incidents: DataFrame) -> DataFrame:
+    """The newest extract row of each id with its number of `copies`. Rows without an id all stay.
+
+    The winners are found from three columns, and only for the few ids that repeat. Whole records
+    are then merely filtered: never sorted, and shuffled only if those ids outgrow a broadcast.
+    """
+    contests = (
+        versioned(incidents, [], is_update=False)
+        .groupBy("id")
+        .agg(F.max("version")["serial"].alias("winner"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    return (
+        join_lookup(incidents, materialize(contests, "repeated-ids"), ["id"], "left")
+        .where(F.col("row_no") == F.coalesce("winner", "row_no"))
+        .select(*incidents.columns, F.coalesce("copies", F.lit(1)).alias("copies"))
+    )
 
 
 def newer_than_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
@@ -65,12 +92,8 @@ def newer_than_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
 def first_reports(incidents: DataFrame, *columns: str) -> DataFrame:
     """`id`, `row_no` and `columns` of the row with the smallest `row_no` for each id."""
-    return (
-        incidents.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.min(F.struct("row_no", *columns)).alias("first"))
-        .select("id", "first.*")
-    )
+    reports = incidents.where(F.col("id").isNotNull()).select("id", "row_no", *columns)
+    return _first_per_id(reports, F.asc("row_no"))
 
 
 def repeated_values(rows: DataFrame, key: str, first: str) -> DataFrame:

@@ -12,36 +12,27 @@ from beatbook.workspace import materialize
 
 
 def _first_rows(incidents: DataFrame) -> DataFrame:
-    """For each `row_no`, the first row with its id and the first with its case number, if any."""
+    """For each `row_no`, the first row with its id and with its case number, if they are shared."""
     case = F.when(F.col("case_number").rlike(r"\d"), fold_label("case_number"))
     keyed = incidents.select("row_no", non_empty("id").alias("id"), case.alias("case"))
-    rows = keyed
+    rows = keyed.withColumn("has_id", F.col("id").isNotNull())
     for key in ("id", "case"):
-        first = f"first_of_{key}"
-        shared = repeated_values(keyed, key, first)
+        shared = repeated_values(keyed, key, f"first_of_{key}")
         hot = find_hot_keys(sample_of(keyed), [key])
-        rows = (
-            join_spread(rows, shared, [key], "left", hot)
-            .withColumn(first, F.when(F.col(key).isNotNull(), F.coalesce(first, "row_no")))
-            .drop(key)
-        )
+        rows = join_spread(rows, shared, [key], "left", hot).drop(key)
     return rows
 
 
-def case_groups(incidents: DataFrame) -> DataFrame:
-    """For each record, the first row, the size and the number of ids of its connected group.
-
-    Records with one id merge by aggregation. Only a case number that bridges ids makes an edge, so
-    the graph is far smaller than the table.
-    """
-    firsts = materialize(_first_rows(incidents), "first-rows")
-    bridges = firsts.selectExpr("first_of_id AS a", "first_of_case AS b").dropna()
-    anchored = firsts.select(
+def _linked_groups(linked: DataFrame) -> DataFrame:
+    """The records of one id are one node, so only a case number that bridges ids makes an edge."""
+    id_node = F.when(F.col("has_id"), F.coalesce("first_of_id", "row_no"))
+    bridges = linked.select(id_node.alias("a"), F.col("first_of_case").alias("b")).dropna()
+    anchored = linked.select(
         "row_no",
-        F.coalesce("first_of_id", "first_of_case", "row_no").alias("group"),
-        (F.col("first_of_id") == F.col("row_no")).alias("brings_id"),
+        F.coalesce(id_node, "first_of_case").alias("group"),
+        (id_node == F.col("row_no")).alias("brings_id"),
     )
-    members = relabel(anchored, "group", connected_components(bridges))
+    members = materialize(relabel(anchored, "group", connected_components(bridges)), "members")
     groups = members.groupBy("group").agg(
         F.min("row_no").alias("group_row_no"),
         F.count("*").alias("group_rows"),
@@ -50,6 +41,19 @@ def case_groups(incidents: DataFrame) -> DataFrame:
     return join_spread(members.select("row_no", "group"), groups, ["group"]).drop("group")
 
 
+def case_groups(incidents: DataFrame) -> DataFrame:
+    """For each record, the first row, the size and the number of ids of its connected group.
+
+    Most records share nothing with any other. They are groups of their own and skip the graph.
+    """
+    firsts = materialize(_first_rows(incidents), "first-rows")
+    is_alone = F.coalesce("first_of_id", "first_of_case").isNull()
+    alone = firsts.where(is_alone).selectExpr(
+        "row_no", "row_no AS group_row_no", "1L AS group_rows", "bigint(has_id) AS group_ids"
+    )
+    return alone.unionByName(_linked_groups(firsts.where(~is_alone)))
+
+
 def link_case_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the records that are linked, however indirectly, by an id or a case number."""
     return case_groups(load(spark, data_dir, "incidents"))

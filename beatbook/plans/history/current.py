@@ -7,9 +7,9 @@ from beatbook.operators.enrich import as_file_layout, numbered_areas, project_ou
 from beatbook.operators.skew import join_lookup
 from beatbook.operators.versions import (
     VERSION_TYPE,
+    current_records,
     newer_than_stored,
     newest_per_id,
-    version,
     versioned,
 )
 from beatbook.schemas import INCIDENT_FIELDS, INCIDENTS, PUBLISHED_COLUMNS, text_schema
@@ -22,21 +22,6 @@ _INITIAL = "initial"
 _FIELDS_AFTER_ID = INCIDENT_FIELDS[1:]
 
 
-def current_records(incidents: DataFrame) -> DataFrame:
-    """The newest record of each id with its number of `copies`. Records without an id all stay."""
-    newest = (
-        incidents.where(F.col("id").isNotNull())
-        .withColumn("version", version(is_update=False))
-        .groupBy("id")
-        .agg(
-            F.max_by(F.struct(*incidents.columns), "version").alias("record"),
-            F.count("*").alias("copies"),
-        )
-        .select("record.*", "copies")
-    )
-    return newest.union(incidents.where(F.col("id").isNull()).withColumn("copies", F.lit(1)))
-
-
 def deduplicate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the overlapping extracts to one current record per incident id."""
     return current_records(load(spark, data_dir, "incidents"))
@@ -55,7 +40,9 @@ class MergedIncidents:
 
     def create(self, incidents: DataFrame) -> None:
         """Store the extracts' records, unless that has been done."""
-        newest = newest_per_id(versioned(incidents, _FIELDS_AFTER_ID, is_update=False))
+        if self._table.has(_INITIAL):
+            return
+        newest = versioned(current_records(incidents), _FIELDS_AFTER_ID, is_update=False)
         self._table.overwrite(_INITIAL, newest.withColumn("outcome", F.lit("kept")))
 
     def merge(self, batch: str, updates: DataFrame) -> None:

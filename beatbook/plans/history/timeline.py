@@ -57,7 +57,9 @@ def reclassifications(incidents: DataFrame, updates: DataFrame) -> DataFrame:
     return (
         all_versions(incidents, updates, [state.alias("state")])
         .groupBy("id")
-        .agg(F.min_by("state", "version").alias("first"), F.max_by("state", "version").alias("last"))
+        .agg(
+            F.min_by("state", "version").alias("first"), F.max_by("state", "version").alias("last")
+        )
         .groupBy(F.col("first.type").alias("first_type"), F.col("last.type").alias("last_type"))
         .agg(
             F.count("*").alias("incident_ids"),

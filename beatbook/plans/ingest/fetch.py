@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.operators.skew import join_lookup
+from beatbook.plans.ingest.gate import check_replacement
 from beatbook.schemas import INCIDENT_FIELDS, INCIDENTS
 from beatbook.sinks.folders import VersionedFolder
 from beatbook.sinks.raw_zone import RawZone
@@ -22,13 +23,13 @@ _log = logging.getLogger(__name__)
 
 
 def ingest(
-    spark: SparkSession, extracts: Iterable[Extract], raw_root: str
+    spark: SparkSession, extracts: Iterable[Extract], raw_root: str, *, gated: bool = False
 ) -> dict[Extract, Exception]:
     """Replace each extract's copy with the lines at its URL, and return the fetches that failed.
 
     Every extract is a Spark job of its own, so a failure keeps that extract's old copy and stops no
-    other. An extract that is listed several times is fetched in that order. Content is not checked:
-    an empty file clears the copy.
+    other. An extract that is listed several times is fetched in that order. Content is checked only
+    if the ingest is `gated`; otherwise even an empty file replaces the copy.
     """
     zone = RawZone(spark, raw_root)
     zone.create()
@@ -37,12 +38,17 @@ def ingest(
         attempts.setdefault(zone.extract(extract.dataset, extract.source_id), []).append(extract)
     failures = {}
 
+    def fetch(extract: Extract, in_place: str, staged: str) -> None:
+        _copy_lines(spark, extract.url, staged)
+        if gated:
+            check_replacement(spark, extract.dataset, staged, in_place)
+
     def refresh(copy: VersionedFolder) -> None:
         for extract in attempts[copy]:
             try:
-                copy.replace(partial(_copy_lines, spark, extract.url))
+                copy.replace(partial(fetch, extract, copy.path))
             except Exception as error:
-                _log.warning("could not fetch %s: %s", extract.url, str(error).partition("\n")[0])
+                _log.warning("could not ingest %s: %s", extract.url, str(error).partition("\n")[0])
                 failures[extract] = error
 
     with ThreadPoolExecutor(PARALLEL_EXTRACTS) as pool:
@@ -58,23 +64,34 @@ def _copy_lines(spark: SparkSession, url: str, folder: str) -> None:
     lines.select("piece", "line_text").write.partitionBy("piece").text(folder)
 
 
+def _replay_days(spark: SparkSession, log: DownloadLog, raw_root: str, *, gated: bool) -> DataFrame:
+    zone = RawZone(spark, raw_root)
+    zone.create()
+    for extracts in log.serve_by_day().values():
+        ingest(spark, extracts, raw_root, gated=gated)
+    return zone.lines()
+
+
 def ingest_daily_extracts(
     spark: SparkSession, data_dir: str, raw_root: str | None = None
 ) -> DataFrame:
     """Replay the download log day by day into a raw zone, and return the lines it ends up with."""
-    raw_root = raw_root or new_folder(spark, "raw")
-    zone = RawZone(spark, raw_root)
-    zone.create()
-    runs = DownloadLog.load(spark, data_dir).serve_by_day(new_folder(spark, "downloads"))
-    for extracts in runs.values():
-        ingest(spark, extracts, raw_root)
-    return zone.lines()
+    log = DownloadLog.load(spark, data_dir)
+    return _replay_days(spark, log, raw_root or new_folder(spark, "raw"), gated=False)
+
+
+def ingest_gated_extracts(
+    spark: SparkSession, data_dir: str, raw_root: str | None = None
+) -> DataFrame:
+    """Replay the daily ingest, but let no empty, shrunken or misshapen download replace a copy."""
+    log = DownloadLog.load(spark, data_dir)
+    return _replay_days(spark, log, raw_root or new_folder(spark, "raw"), gated=True)
 
 
 def fetch_extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered text records of every succeeded incident download, read from its own URL."""
     log = DownloadLog.load(spark, data_dir).of(INCIDENTS).succeeded()
-    urls = {item.download_id: item.url for item in log.serve(new_folder(spark, "downloads"))}
+    urls = {item.download_id: item.url for item in log.serve()}
     records = fetch_extracts(spark, urls, key="download_id")
     sources = log.downloads.select("download_id", "source_id")
     return join_lookup(records, sources, ["download_id"]).select(
@@ -85,5 +102,5 @@ def fetch_extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_latest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered text records that each incident extract's URL last delivered."""
     log = DownloadLog.load(spark, data_dir).of(INCIDENTS).latest()
-    urls = {item.source_id: item.url for item in log.serve(new_folder(spark, "downloads"))}
+    urls = {item.source_id: item.url for item in log.serve()}
     return fetch_extracts(spark, urls)

@@ -33,15 +33,14 @@ def refresh_landed_incidents(
     raw_root = raw_root or new_folder(spark, "raw")
     land_raw_zone(load(spark, data_dir, "incidents"), raw_root, INCIDENTS)
     log = DownloadLog.load(spark, data_dir).of(INCIDENTS).latest()
-    urls = {item.source_id: item.url for item in log.serve(new_folder(spark, "downloads"))}
+    urls = {item.source_id: item.url for item in log.serve()}
     refresh_raw_zone(fetch_extracts(spark, urls), raw_root, INCIDENTS, fetched=urls)
     return RawZone(spark, raw_root).records(INCIDENTS)
 
 
 def scan_latest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of each extract's latest incident file, under the 30 header names."""
-    folder = new_folder(spark, "incident-files")
-    DownloadLog.load(spark, data_dir).of(INCIDENTS).latest().write_files(folder)
+    folder = DownloadLog.load(spark, data_dir).of(INCIDENTS).latest().write_files()
     return scan_incidents(spark, folder, lineSep="\n")
 
 
@@ -52,15 +51,14 @@ def scan_incident_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_area_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every area file that was delivered, as a folder of leftovers would give."""
-    folder = new_folder(spark, "area-files")
-    DownloadLog.load(spark, data_dir).of(AREAS).succeeded().write_files(folder)
+    folder = DownloadLog.load(spark, data_dir).of(AREAS).succeeded().write_files()
     return scan_areas(spark, folder, lineSep="\n")
 
 
 def union_incident_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """All succeeded incident downloads as one table; a record is there once per delivery."""
     log = DownloadLog.load(spark, data_dir).of(INCIDENTS).succeeded()
-    paths = [download.url for download in log.serve(new_folder(spark, "downloads"))]
+    paths = [download.url for download in log.serve()]
     return rename_columns(union_extracts(spark, paths, lineSep="\n"))
 
 

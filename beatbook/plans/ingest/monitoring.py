@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatbook.operators.cap import ROW_CAP
+from beatbook.plans.ingest.gate import content_verdict
 from beatbook.schemas import AREAS, HEADERS, INCIDENTS
 from beatbook.sources.downloads import EXTRACT_KEY, DownloadLog, in_download_order
 
@@ -25,14 +26,7 @@ def download_verdicts(log: DownloadLog, row_cap: int = ROW_CAP) -> DataFrame:
     """For each download, the first reason not to let it replace a good copy, else 'ok'."""
     lines = F.col("line_count")
     earlier = in_download_order().rowsBetween(Window.unboundedPreceding, -1)
-    verdict = (
-        F.when(~F.col("succeeded"), "failed")
-        .when(lines == 0, "empty")
-        .when(~F.col("has_header"), "wrong_header")
-        .when(lines == 1, "header_only")
-        .when(2 * lines < F.col("earlier_max"), "shrunk")
-        .otherwise("ok")
-    )
+    verdict = F.when(F.col("succeeded"), content_verdict(F.col("earlier_max"))).otherwise("failed")
     return (
         measure_downloads(log)
         .withColumn("earlier_max", F.max(F.when(F.col("succeeded"), lines)).over(earlier))

@@ -1,27 +1,13 @@
-WITH measured AS (
-    SELECT downloads.*, count(line_id) AS line_count, arg_min(line_text, line_id) AS first_line
-    FROM downloads LEFT JOIN download_lines USING (download_id)
-    GROUP BY ALL
-)
 SELECT download_id, dataset, source_id, line_count,
     max(line_count) FILTER (succeeded) OVER (
         PARTITION BY dataset, source_id ORDER BY started_at, download_id
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_max,
     CASE WHEN NOT succeeded THEN 'failed'
         WHEN line_count = 0 THEN 'empty'
-        WHEN first_line <> CASE dataset
-            WHEN 'incidents' THEN
-                'ID,Case Number,Date,Block,IUCR,Description,Primary Type,Location Description,'
-                || 'Arrest,Domestic,Beat,District,Ward,Community Area,FBI Code,X Coordinate,'
-                || 'Y Coordinate,Year,Updated On,Latitude,Longitude,Location,'
-                || 'Historical Wards 2003-2015,Zip Codes,Community Areas,Census Tracts,Wards,'
-                || 'Boundaries - ZIP Codes,Police Districts,Police Beats'
-            ELSE 'the_geom,PERIMETER,AREA,COMAREA,COMAREA_ID,AREA_NUMBA,COMMUNITY,AREA_NUM_1,'
-                || 'SHAPE_AREA,SHAPE_LEN'
-            END THEN 'wrong_header'
+        WHEN NOT has_header THEN 'wrong_header'
         WHEN line_count = 1 THEN 'header_only'
         WHEN line_count < earlier_max / 2 THEN 'shrunk'
         ELSE 'ok'
     END AS verdict,
     dataset = 'incidents' AND line_count - 1 >= 300000 AS at_cap
-FROM measured
+FROM measured_downloads

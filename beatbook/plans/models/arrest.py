@@ -2,9 +2,9 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ from beatbook.workspace import materialize, new_folder
 
 FEATURES = ["offense_class", "offense_code", "premises", "district", "domestic", "watch"]
 
-_HASHED_FEATURES = 2**16
+# Only the commonest traits get a weight of their own, which bounds the size of the model.
+_MAX_TRAITS = 2**16
 _PRIOR_VARIANCE = 0.5
 _LEAST_CHANCE = 1e-6
 
@@ -43,10 +44,16 @@ def labelled_reports(incidents: DataFrame) -> DataFrame:
     )
 
 
+def _with_traits(reports: DataFrame) -> DataFrame:
+    """Add `traits`, the `FEATURES` as words such as 'district=7'. A missing value is one, too."""
+    words = (F.concat_ws("=", F.lit(name), name) for name in FEATURES)
+    return reports.withColumn("traits", F.array(*words))
+
+
 def fit_arrest_model(reports: DataFrame) -> PipelineModel:
     """Fit on the distinct feature combinations, weighted by their counts.
 
-    The optimizer's many passes then read a table that stops growing once every combination has
+    The optimizer's passes then read a table that stops growing once every combination has
     occurred. One featureless example of each outcome is the prior that keeps the intercept finite.
     """
     prior = reports.sparkSession.range(0, 2, numPartitions=1).selectExpr(
@@ -56,12 +63,7 @@ def fit_arrest_model(reports: DataFrame) -> PipelineModel:
     examples = materialize(counted.unionByName(prior, allowMissingColumns=True), "examples")
     (total_weight,) = examples.agg(F.sum("weight")).first()
 
-    hasher = FeatureHasher(
-        numFeatures=_HASHED_FEATURES,
-        inputCols=FEATURES,
-        categoricalCols=FEATURES,
-        outputCol="features",
-    )
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
     regression = LogisticRegression(
         weightCol="weight",
         regParam=1 / (_PRIOR_VARIANCE * total_weight),
@@ -69,15 +71,16 @@ def fit_arrest_model(reports: DataFrame) -> PipelineModel:
         maxIter=50,
         tol=1e-4,
     )
-    labelled = hasher.transform(examples).withColumn("label", F.col("arrested").cast("double"))
-    return PipelineModel([hasher, regression.fit(labelled)])
+    labelled = _with_traits(examples).withColumn("label", F.col("arrested").cast("double"))
+    return Pipeline(stages=[encoder, regression]).fit(labelled)
 
 
 def score_arrests(model: PipelineModel, reports: DataFrame) -> DataFrame:
     """Each report's outcome beside its predicted `probability`, which is never quite 0 or 1."""
     chance = vector_to_array("probability")[1]
     bounded = _LEAST_CHANCE + (1 - 2 * _LEAST_CHANCE) * chance
-    return model.transform(reports).select("row_no", "arrested", bounded.alias("probability"))
+    scored = model.transform(_with_traits(reports))
+    return scored.select("row_no", "arrested", bounded.alias("probability"))
 
 
 def predict_arrest(

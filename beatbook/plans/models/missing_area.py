@@ -41,7 +41,7 @@ def _with_clues(records: DataFrame, *kept: str) -> DataFrame:
             **position(),
         }
     )
-    degrees = (F.floor(F.col(f"point.{axis}") / _CELL_DEGREES) for axis in ("latitude", "longitude"))
+    degrees = (F.floor(F.col("point")[axis] / _CELL_DEGREES) for axis in ("latitude", "longitude"))
     clues = F.array(
         _clue("city"),
         *(_clue(name, F.col(name)) for name in ("block", "beat", "district", "ward")),
@@ -53,7 +53,7 @@ def _with_clues(records: DataFrame, *kept: str) -> DataFrame:
 
 
 def fit_area_model(records: DataFrame) -> DataFrame:
-    """For each `clue`, its commonest `area` and, as its `vote`, the smoothed odds that it is right."""
+    """For each `clue`, its commonest `area` and, as its `vote`, the odds that this is right."""
     counts = count_by(_with_clues(records, "community_area"), "clue", "community_area")
     right, seen = F.max("incidents"), F.sum("incidents")
     return counts.groupBy("clue").agg(
@@ -63,7 +63,7 @@ def fit_area_model(records: DataFrame) -> DataFrame:
 
 
 def predict_areas(model: DataFrame, records: DataFrame) -> DataFrame:
-    """Each record's `row_no` and `community_area`, with the `predicted_area` that its clues elect."""
+    """Each record's `row_no` and `community_area`, and the `predicted_area` its clues elect."""
     record = ["row_no", "community_area"]
     return (
         join_lookup(_with_clues(records, *record), model, ["clue"], "left")

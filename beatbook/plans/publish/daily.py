@@ -26,13 +26,15 @@ def run_daily(
     extracts: Iterable[Extract],
     raw_root: str,
     target: str,
+    *,
+    gated: bool = False,
     **options: str | bool,
 ) -> DailyRun:
     """Refresh `extracts`, then publish the whole raw zone. A failed extract's old copy is used.
 
     Both stages can be repeated, so a stopped run is simply started again.
     """
-    failures = ingest(spark, extracts, raw_root)
+    failures = ingest(spark, extracts, raw_root, gated=gated)
     return DailyRun(publish(spark, raw_root, target, **options), failures)
 
 
@@ -64,7 +66,7 @@ def catch_up(
 def ingest_and_publish(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Fetch each extract's last succeeded download into `folder/raw` and publish `folder/table`."""
     folder = folder or new_folder(spark, "daily")
-    extracts = DownloadLog.load(spark, data_dir).latest().serve(new_folder(spark, "downloads"))
+    extracts = DownloadLog.load(spark, data_dir).latest().serve()
     return run_daily(spark, extracts, f"{folder}/raw", f"{folder}/table", lineSep="\n").table
 
 
@@ -73,7 +75,7 @@ def republish_after_each_run(
 ) -> DataFrame:
     """Replay every daily run with a publish after each; return what each left in the table."""
     folder = folder or new_folder(spark, "daily")
-    runs = DownloadLog.load(spark, data_dir).serve_by_day(new_folder(spark, "downloads"))
+    runs = DownloadLog.load(spark, data_dir).serve_by_day()
     return catch_up(
         spark, runs, f"{folder}/raw", f"{folder}/table", f"{folder}/ledger", lineSep="\n"
     )

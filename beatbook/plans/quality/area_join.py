@@ -1,16 +1,19 @@
 """Where the area join loses incidents, and where it multiplies them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.functions.numbers import coerce_join_key
+from beatbook.functions.csv_text import parse_record
+from beatbook.functions.numbers import coerce_join_key, strict_int
 from beatbook.functions.text import non_empty
-from beatbook.functions.times import epoch_seconds
+from beatbook.functions.times import parse_date
 from beatbook.operators.enrich import numbered_areas
 from beatbook.operators.rows import count_by
 from beatbook.operators.skew import join_lookup
+from beatbook.schemas import INCIDENT_FIELDS, INCIDENTS, text_schema
 from beatbook.sinks.tables import store
-from beatbook.sources.tables import load_all
+from beatbook.sources.downloads import DownloadLog
+from beatbook.sources.tables import load, load_all
 
 
 def _fan_out(areas: DataFrame) -> DataFrame:
@@ -47,6 +50,32 @@ def audit_area_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_key_audit(*load_all(spark, data_dir, "incidents", "areas"))
 
 
+def incident_key_audit(lines: DataFrame, areas: DataFrame) -> DataFrame:
+    """One row per spelling of the area key in incident lines, with its number and its `outcome`.
+
+    The scan reads an incident's key more strictly than the join reads an area's. So besides
+    'matched' and 'lost' there is 'recoverable': dropped today, though it plainly names an area.
+    """
+    spelling = parse_record("line_text", text_schema(INCIDENT_FIELDS))["community_area"]
+    outcome = (
+        F.when(F.col("fan_out").isNull(), "lost")
+        .when(strict_int("key_text").isNull(), "recoverable")
+        .otherwise("matched")
+    )
+    return (
+        count_by(lines, spelling.alias("key_text"), name="line_count")
+        .withColumn("area_number", coerce_join_key("key_text"))
+        .join(_fan_out(areas).toDF("area_number", "fan_out"), "area_number", "left")
+        .select("key_text", "area_number", "line_count", outcome.alias("outcome"))
+    )
+
+
+def audit_incident_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the delivered incident lines spell their area key, and which spellings cost rows."""
+    lines = DownloadLog.load(spark, data_dir).of(INCIDENTS).succeeded().delivered_lines()
+    return incident_key_audit(lines, load(spark, data_dir, "areas"))
+
+
 def unjoined_incidents(incidents: DataFrame, areas: DataFrame) -> DataFrame:
     """The whole records that match no area, with the `reason`."""
     reason = F.when(F.col("community_area").isNull(), "null_key").otherwise("unknown_area")
@@ -66,26 +95,29 @@ def quarantine_unjoined_rows(
 
 def publish_balance(incidents: DataFrame, areas: DataFrame) -> DataFrame:
     """Per extract, how its rows divide into dropped and matched, and what the matched become."""
-    checked = incidents.select(
-        "row_no",
-        "source_id",
-        "community_area",
-        epoch_seconds("date_text").isNull().alias("no_date"),
-        (non_empty("latitude").isNull() | non_empty("longitude").isNull()).alias("no_location"),
+    no_location = non_empty("latitude").isNull() | non_empty("longitude").isNull()
+    by_area = incidents.groupBy("source_id", "community_area").agg(
+        F.count("*").alias("rows"),
+        F.count_if(parse_date("date_text").isNull()).alias("no_date"),
+        F.count_if(no_location).alias("no_location"),
     )
     has_key = F.col("community_area").isNotNull()
     copies = F.zeroifnull("fan_out")
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+
     return (
-        join_lookup(checked, _fan_out(areas), ["community_area"], "left")
+        by_area.join(_fan_out(areas), "community_area", "left")
         .groupBy("source_id")
         .agg(
-            F.count("*").alias("input_rows"),
-            F.count_if(~has_key).alias("null_key_rows"),
-            F.count_if(has_key & (copies == 0)).alias("unmatched_rows"),
-            F.count_if(copies > 0).alias("matched_rows"),
-            F.sum(copies).alias("published_rows"),
-            F.sum(copies * F.col("no_date").cast("int")).alias("null_date_rows"),
-            F.sum(copies * F.col("no_location").cast("int")).alias("no_location_rows"),
+            F.sum("rows").alias("input_rows"),
+            rows_where(~has_key).alias("null_key_rows"),
+            rows_where(has_key & (copies == 0)).alias("unmatched_rows"),
+            rows_where(copies > 0).alias("matched_rows"),
+            F.sum(copies * F.col("rows")).alias("published_rows"),
+            F.sum(copies * F.col("no_date")).alias("null_date_rows"),
+            F.sum(copies * F.col("no_location")).alias("no_location_rows"),
         )
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.text import fingerprint
 from beatbook.operators.rows import count_by
+from beatbook.operators.skew import join_lookup
 from beatbook.schemas import INCIDENT_FIELDS
 from beatbook.sources.tables import load
 from beatbook.workspace import materialize
@@ -14,22 +15,35 @@ def _sharing_patterns(incidents: DataFrame) -> DataFrame:
     """How many `ids` lie in exactly these `sources`, with equal records in these `equal_groups`.
 
     Ids collapse into a handful of patterns before any two extracts are compared. The sets hold
-    extract numbers only, so they do not grow with the copies of an id.
+    extract numbers only, so they do not grow with the copies of an id. Most ids lie in one extract
+    and are merely counted.
     """
-    record = fingerprint(F.to_json(F.struct(*INCIDENT_FIELDS)))
-    groups = F.col("groups")
-    per_id = (
+    first, last = F.min("source_id"), F.max("source_id")
+    spans = (
         incidents.where(F.col("id").isNotNull())
-        .groupBy("id", record)
+        .groupBy("id")
+        .agg(first.alias("source_id"), (first != last).alias("is_shared"))
+        .withColumn("id", F.when(F.col("is_shared"), F.col("id")))
+    )
+    census = materialize(count_by(spans, "id", "source_id", name="ids"), "shared-ids")
+    unshared = census.where(F.col("id").isNull()).selectExpr("array(source_id) AS sources", "ids")
+
+    record = fingerprint(F.to_json(F.struct(*INCIDENT_FIELDS))).alias("record")
+    records = incidents.select("row_no", "source_id", "id", record)
+    groups = F.col("groups")
+    shared = (
+        join_lookup(records, census.select("id"), ["id"], "left_semi")
+        .groupBy("id", "record")
         .agg(F.sort_array(F.collect_set("source_id")).alias("holders"))
         .groupBy("id")
         .agg(F.sort_array(F.collect_set("holders")).alias("groups"))
-        .select(
+        .groupBy(
             F.sort_array(F.array_distinct(F.flatten(groups))).alias("sources"),
             F.filter(groups, lambda holders: F.size(holders) > 1).alias("equal_groups"),
         )
+        .agg(F.count("*").alias("ids"))
     )
-    return count_by(per_id, "sources", "equal_groups", name="ids")
+    return shared.unionByName(unshared, allowMissingColumns=True)
 
 
 def _source_pairs(rows: DataFrame) -> DataFrame:
@@ -56,7 +70,7 @@ def overlap_matrix(incidents: DataFrame) -> DataFrame:
             F.sum(F.when(agree, F.col("ids"))).alias("identical_ids"),
         )
     )
-    sizes = patterns.select(F.explode("sources").alias("source"), "ids").groupBy("source").sum("ids")
+    sizes = patterns.withColumn("source", F.explode("sources")).groupBy("source").sum("ids")
     extracts = incidents.select("source_id").distinct()
     pairs = _source_pairs(extracts.agg(F.sort_array(F.collect_list("source_id")).alias("sources")))
     in_both = F.col("shared_ids")

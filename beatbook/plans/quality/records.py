@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.functions.places import point
+from beatbook.functions.places import has_point
 from beatbook.functions.text import non_empty, parse_flag
-from beatbook.functions.times import format_date, parse_timestamp
+from beatbook.functions.times import epoch_seconds, year_text
 from beatbook.operators.rows import commonest, count_by
 from beatbook.operators.skew import join_spread
 from beatbook.operators.versions import repeated_values
@@ -18,21 +18,25 @@ from beatbook.sources.tables import load
 
 def column_profiles(incidents: DataFrame, columns: Sequence[str] = INCIDENT_FIELDS) -> DataFrame:
     """Exact statistics per extract and column, all from one count of each distinct value."""
-    as_text = incidents.selectExpr("source_id", *(f"CAST(`{name}` AS string)" for name in columns))
-    cells = as_text.unpivot("source_id", list(columns), "column_name", "value")
+    numbered = ", ".join(f"{number}, string(`{name}`)" for number, name in enumerate(columns))
+    stacked = f"stack({len(columns)}, {numbered}) AS (column_no, value)"
+    cells = incidents.selectExpr("source_id", stacked)
     value, rows = F.col("value"), F.col("rows")
+    statistics = {
+        "total_rows": F.sum(rows),
+        "null_rows": F.sum(F.when(value.isNull(), rows).otherwise(0)),
+        "blank_rows": F.sum(F.when(F.trim(value) == "", rows).otherwise(0)),
+        "distinct_values": F.count(value),
+        "max_length": F.max(F.length(value)),
+        "top_value": commonest(value, rows),
+        "top_rows": F.max(F.when(value.isNotNull(), rows).otherwise(0)),
+    }
+    column_name = F.lit(list(columns))[F.col("column_no")].alias("column_name")
     return (
-        count_by(cells, "source_id", "column_name", "value", name="rows")
-        .groupBy("source_id", "column_name")
-        .agg(
-            F.sum(rows).alias("total_rows"),
-            F.sum(F.when(value.isNull(), rows).otherwise(0)).alias("null_rows"),
-            F.sum(F.when(F.trim(value) == "", rows).otherwise(0)).alias("blank_rows"),
-            F.count(value).alias("distinct_values"),
-            F.max(F.length(value)).alias("max_length"),
-            commonest(value, rows).alias("top_value"),
-            F.max(F.when(value.isNotNull(), rows).otherwise(0)).alias("top_rows"),
-        )
+        count_by(cells, "column_no", "source_id", "value", name="rows")
+        .groupBy("column_no", "source_id")
+        .agg(*(statistic.alias(name) for name, statistic in statistics.items()))
+        .select("source_id", column_name, *statistics)
     )
 
 
@@ -43,15 +47,15 @@ def profile_incident_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _single_record_rules() -> dict[str, Column]:
     """When a record breaks each rule that can be checked without looking at other records."""
-    occurred = F.col("occurred_at")
-    same_year = F.col("year_text").eqNullSafe(format_date(occurred, "yyyy"))
+    occurred = F.col("occurred")
+    same_year = F.col("year_text").eqNullSafe(year_text("date_text"))
     return {
         "missing_id": non_empty("id").isNull(),
         "bad_date": occurred.isNull(),
         "year_mismatch": occurred.isNotNull() & ~same_year,
-        "updated_before_date": parse_timestamp("updated_on") < occurred,
+        "updated_before_date": epoch_seconds("updated_on") < occurred,
         "bad_flag": parse_flag("arrest").isNull() | parse_flag("domestic").isNull(),
-        "bad_point": point().isNull(),
+        "bad_point": ~has_point(),
     }
 
 
@@ -59,7 +63,7 @@ def rule_breaches(incidents: DataFrame) -> DataFrame:
     """One row per record and rule that it breaks. Only the ids are shuffled."""
     verdicts = (F.when(broken, name) for name, broken in _single_record_rules().items())
     alone = (
-        incidents.withColumn("occurred_at", parse_timestamp("date_text"))
+        incidents.withColumn("occurred", epoch_seconds("date_text"))
         .select("row_no", F.explode(F.array(*verdicts)).alias("rule_name"), "source_id")
         .dropna(subset=["rule_name"])
     )

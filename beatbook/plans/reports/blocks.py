@@ -42,7 +42,8 @@ def block_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _timed_records(incidents: DataFrame) -> DataFrame:
-    return select_usable(incidents, "row_no", "primary_type", "block", time=epoch_seconds("date_text"))
+    time = epoch_seconds("date_text")
+    return select_usable(incidents, "row_no", "primary_type", "block", time=time)
 
 
 def _look_back_by_window(records: DataFrame, seconds: int) -> DataFrame:

@@ -7,7 +7,7 @@ from beatbook.functions.numbers import digits_int, plain_decimal
 from beatbook.functions.places import SQUARE_FEET_PER_MILE
 from beatbook.functions.text import is_set
 from beatbook.functions.times import parse_date
-from beatbook.operators.enrich import join_areas, numbered_areas
+from beatbook.operators.enrich import drop_null_keys, join_areas, numbered_areas
 from beatbook.operators.rows import count_by, select_usable, sums
 from beatbook.sources.tables import load, load_all
 
@@ -98,7 +98,7 @@ def area_incident_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crosswalk(incidents: DataFrame) -> DataFrame:
     """For each ward and area that overlap, the share that the overlap has of either's incidents."""
-    placed = select_usable(incidents, ward=digits_int("ward"), community_area=F.col("community_area"))
+    placed = select_usable(drop_null_keys(incidents), "community_area", ward=digits_int("ward"))
     return count_by(placed, "ward", "community_area").withColumns(
         {
             "share_of_ward": F.col("incidents") / _total_of("ward"),

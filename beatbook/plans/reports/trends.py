@@ -23,7 +23,7 @@ WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday",
 
 
 def monthly_trend(incidents: DataFrame) -> DataFrame:
-    """Every month of every offense class, with its year to date and the same month a year before."""
+    """Every month of every offense class, with its year to date and that month a year before."""
     dated = select_usable(incidents, "primary_type", day=parse_date("date_text"))
     month_no = (F.year("day") * 12 + F.month("day") - 1).alias("month")
     months = fill_periods(count_by(dated, "primary_type", month_no), ["primary_type"], "month")

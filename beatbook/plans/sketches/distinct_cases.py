@@ -23,7 +23,7 @@ def case_sketches(incidents: DataFrame) -> DataFrame:
 
 
 def case_totals(sketches: DataFrame) -> DataFrame:
-    """Estimates per area and extract, per area, per extract and overall, from the sketches alone."""
+    """Estimates per area and extract, with all subtotals, from the sketches alone."""
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return sketches.cube(*_GROUP).agg(*sums("incident_rows"), estimate.alias("approx_cases"))
 

@@ -30,7 +30,8 @@ def getis_ord_scores(cells: DataFrame) -> DataFrame:
     ).scalar()
     near, all_cells = F.col("near_cells"), F.col("city.cells")
     excess = F.col("near_incidents") - F.col("city.mean") * near
-    spread = F.col("city.deviation") * F.sqrt(F.try_divide(near * (all_cells - near), all_cells - 1))
+    variance_factor = F.try_divide(near * (all_cells - near), all_cells - 1)
+    spread = F.col("city.deviation") * F.sqrt(variance_factor)
     scored = neighborhoods.withColumn("city", city)
     return scored.withColumn("z_score", F.try_divide(excess, spread)).drop("city")
 

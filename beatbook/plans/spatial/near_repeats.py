@@ -41,5 +41,5 @@ def offense_chains(incidents: DataFrame, feet: int = 800, days: int = 7) -> Data
 
 
 def near_repeat_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace series of like offenses, each within 800 feet and a week of the last, to their start."""
+    """Trace series of like offenses, each within 800 feet and a week of the last, to the start."""
     return offense_chains(load(spark, data_dir, "incidents"))

@@ -19,9 +19,15 @@ _SCHEMA = "center_no int, center_x double, center_y double, incidents bigint, me
 
 def _assign(spots: DataFrame, centers: Centers) -> DataFrame:
     """Add the nearest `center_no`, from 1; the smallest on a tie."""
-    distances = ", ".join(f"pow(x - {x!r}D, 2) + pow(y - {y!r}D, 2)" for x, y in centers)
-    return spots.selectExpr("*", f"array({distances}) AS distances").selectExpr(
-        *spots.columns, "int(array_position(distances, array_min(distances))) AS center_no"
+    squares = {
+        f"to_{number}": f"(x - {x!r}D) * (x - {x!r}D) + (y - {y!r}D) * (y - {y!r}D)"
+        for number, (x, y) in enumerate(centers, 1)
+    }
+    cases = " ".join(f"WHEN {name} THEN {number}" for number, name in enumerate(squares, 1))
+    return (
+        spots.selectExpr("*", *(f"{square} AS {name}" for name, square in squares.items()))
+        .selectExpr("*", f"least(double('inf'), {', '.join(squares)}) AS nearest")
+        .selectExpr(*spots.columns, f"CASE nearest {cases} END AS center_no")
     )
 
 
@@ -48,7 +54,7 @@ def place_centers(incidents: DataFrame, bases: int = 12, steps: int = 10) -> Dat
         if centers == before:
             break
 
-    center_x, center_y = (F.element_at(F.lit(list(axis)), F.col("center_no")) for axis in zip(*centers))
+    center_x, center_y = (F.lit(list(axis))[F.col("center_no") - 1] for axis in zip(*centers))
     feet = F.hypot(F.col("x") - center_x, F.col("y") - center_y) * F.col("incidents")
     unserved = incidents.sparkSession.range(1, len(centers) + 1, numPartitions=1)
     return (

@@ -1,5 +1,8 @@
 """The Spark session of the command line. Library functions use whatever session they are given."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
@@ -7,11 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.app.name": "beatbook",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Streams remember one entry per message or incident, which outgrows the executor heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A task writes to only a few extracts or years, so it need not sort its rows by folder first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 
@@ -21,6 +21,19 @@ def build_session() -> SparkSession:
     return SparkSession.builder.config(conf=settings).getOrCreate()
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those `settings` that the session has not chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle of this session starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

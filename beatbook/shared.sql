@@ -64,6 +64,21 @@ download_lines AS (
     UNION ALL
     SELECT * FROM downloads JOIN area_lines USING (download_id) WHERE dataset = 'areas'
 ),
+measured_downloads AS (
+    SELECT downloads.*, count(line_id) AS line_count,
+        arg_min(line_text = CASE downloads.dataset
+            WHEN 'incidents' THEN
+                'ID,Case Number,Date,Block,IUCR,Description,Primary Type,Location Description,'
+                || 'Arrest,Domestic,Beat,District,Ward,Community Area,FBI Code,X Coordinate,'
+                || 'Y Coordinate,Year,Updated On,Latitude,Longitude,Location,'
+                || 'Historical Wards 2003-2015,Zip Codes,Community Areas,Census Tracts,Wards,'
+                || 'Boundaries - ZIP Codes,Police Districts,Police Beats'
+            ELSE 'the_geom,PERIMETER,AREA,COMAREA,COMAREA_ID,AREA_NUMBA,COMMUNITY,AREA_NUM_1,'
+                || 'SHAPE_AREA,SHAPE_LEN'
+            END, line_id) AS has_header
+    FROM downloads LEFT JOIN download_lines USING (download_id)
+    GROUP BY ALL
+),
 delivered_fields AS (
     SELECT *,
         download_id IN (SELECT download_id FROM latest_downloads) AS is_latest,

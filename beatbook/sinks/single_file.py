@@ -9,12 +9,14 @@ import csv
 import io
 import shutil
 from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook import storage
+from beatbook.functions.csv_text import count_of
 from beatbook.schemas import text_schema
 from beatbook.sinks.folders import VersionedFolder
 from beatbook.sinks.raw_zone import LOSSLESS_READ, LOSSLESS_WRITE
@@ -82,7 +84,15 @@ def _copy_into_place(spark: SparkSession, sizes: dict[str, int], file: str) -> N
 def read_single_file(
     spark: SparkSession, file: str, columns: list[str], one_task_bytes: int = 32 * 1024 * 1024
 ) -> DataFrame:
-    """Read an export back as text columns; a large one is read in parallel pieces."""
-    if sum(storage.list_folder(spark, file).values()) > one_task_bytes:
-        return fetch_extracts(spark, [file], columns).select(*columns)
-    return union_extracts(spark, [file], text_schema(columns), header=True, **LOSSLESS_READ)
+    """Read an export back as text columns; a large one is read in parallel pieces.
+
+    Spark can split it at any line unless a value holds a line break, which shows as a line with an
+    odd number of quotes. Only then must the records be put together across lines.
+    """
+    read = partial(union_extracts, spark, [file], text_schema(columns), header=True)
+    if sum(storage.list_folder(spark, file).values()) <= one_task_bytes:
+        return read(**LOSSLESS_READ)
+    lines = spark.read.text(file, lineSep="\n")
+    if lines.where(count_of('"', "value") % 2 == 1).count() == 0:
+        return read(lineSep="\n")
+    return fetch_extracts(spark, [file], columns).select(*columns)

@@ -13,7 +13,7 @@ from beatbook.sinks.folders import VERSIONS, VersionedFolder, create_folder
 from beatbook.workspace import new_folder
 
 CATALOG_PREFIX = "table:"
-FILE_FORMATS = ("parquet", "orc", "csv", "json", "text")
+FILE_FORMATS = ("parquet", "orc", "avro", "csv", "json", "xml", "text")
 
 
 def write_overwrite(
@@ -28,6 +28,7 @@ def write_overwrite(
     Any other `format` than Spark's file formats is taken for a warehouse connector, which gets
     `target` and `options` as they are and commits in its own way.
     """
+    format = format.lower()
     writer = rows.write.format(format).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -14,6 +14,7 @@ from beatbook.operators.skew import join_lookup
 from beatbook.schemas import AREAS, DATASETS, INCIDENTS
 from beatbook.sources.tables import load_all
 from beatbook.sources.urls import Extract
+from beatbook.workspace import scratch_folder
 
 EXTRACT_KEY = ("dataset", "source_id")
 _MAX_SERVED_DOWNLOADS = 100_000
@@ -69,8 +70,9 @@ class DownloadLog:
         key = ["dataset", "download_id"]
         return join_lookup(self.lines, self.downloads.select(*key, *columns), key)
 
-    def write_files(self, folder: str) -> None:
-        """Write the lines of each download, in order, as the files of `folder/download_id=N`."""
+    def write_files(self) -> str:
+        """A scratch folder with each download's lines, in order, as files in `download_id=N`."""
+        folder = scratch_folder(self.lines.sparkSession, "downloads")
         (
             self.delivered_lines()
             .repartitionByRange("download_id", "line_id")
@@ -79,14 +81,15 @@ class DownloadLog:
             .write.partitionBy("download_id")
             .text(folder)
         )
+        return folder
 
-    def serve(self, folder: str) -> list[ServedDownload]:
-        """Give each download a URL under `folder`, oldest first. A failed one's leads nowhere."""
+    def serve(self) -> list[ServedDownload]:
+        """Give each download a URL, oldest first. A failed one's leads nowhere."""
         known = self._where(F.col("dataset").isin(*DATASETS))
         attempts = known.downloads.take(_MAX_SERVED_DOWNLOADS + 1)
         if len(attempts) > _MAX_SERVED_DOWNLOADS:
             raise ValueError("the download log is too long to replay at once; split it by date")
-        known.succeeded().write_files(folder)
+        folder = known.succeeded().write_files()
 
         served = []
         for row in sorted(attempts, key=lambda row: (row.started_at, row.download_id)):
@@ -97,9 +100,9 @@ class DownloadLog:
             served.append(ServedDownload(row.dataset, row.source_id, url, row.download_id, day))
         return served
 
-    def serve_by_day(self, folder: str) -> dict[date, list[ServedDownload]]:
+    def serve_by_day(self) -> dict[date, list[ServedDownload]]:
         """`serve`, grouped into daily runs in date order."""
         runs = {}
-        for download in self.serve(folder):
+        for download in self.serve():
             runs.setdefault(download.run_date, []).append(download)
         return runs

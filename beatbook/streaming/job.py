@@ -9,8 +9,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from beatbook.session import with_defaults
 from beatbook.sinks.keyed_table import KeyedTable
 
+# Streams remember one entry per message or incident, which would outgrow the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """One or more streaming queries, and the tables that they maintain under `folder`."""
@@ -34,7 +44,8 @@ class StreamJob(ABC):
             queries = []
             for name, writer in self.writers(stream).items():
                 writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-                queries.append((writer.trigger(**trigger) if trigger else writer).start())
+                with with_defaults(self.spark, STATE_ON_DISK):
+                    queries.append((writer.trigger(**trigger) if trigger else writer).start())
                 stops.callback(queries[-1].stop)
             yield queries
 

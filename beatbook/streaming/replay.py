@@ -15,7 +15,7 @@ def replay(
     write_batches: Callable[[str], None],
     open_stream: Callable[[SparkSession, str], DataFrame],
 ) -> DataFrame:
-    """Deliver the subfolders that `write_batches` writes one by one, and return the job's result."""
+    """Deliver the subfolders that `write_batches` writes one by one; return the job's result."""
     spark = job.spark
     waiting, inbox = f"{job.folder}/waiting", f"{job.folder}/inbox"
     write_batches(waiting)

@@ -24,13 +24,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{storage.unique_name(label)}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused path for intermediate files, which are removed when the application ends."""
+    return f"{storage.session_folder(spark, shared_root(spark), label)}/files"
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to shared storage and read them back.
 
     Later steps can then use them several times without recomputing them, and losing an executor
-    loses nothing. The files last until the application ends.
+    loses nothing.
     """
     spark = rows.sparkSession
-    folder = f"{storage.session_folder(spark, shared_root(spark), label)}/rows"
+    folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -62,7 +62,8 @@ def area_line(**fields) -> str:
 
 
 _START = datetime(2021, 12, 20)
-_ODD_TEXT = ["", " ", "  padded ", 'say "hi", twice', "back\\", '\\"', "two\nlines", "été 🚓", "#1"]
+_CLASSES = ["THEFT", "FRAUD", "ARSON", "AFFRAY", "NOISE", "LITTER"]
+_ODD_TEXT = ["", " ", "  padded ", 'say "hi", ok', "back\\", '\\"', "two\nlines", "été 🚓", "#1"]
 _ODD_TIMES = [
     "",
     "03/13/2022 02:30:00 AM",
@@ -111,7 +112,7 @@ def _record(dice: random.Random) -> dict:
         "year_text": str(time.year),
         "block": hot_or("MAIN ST", f"{dice.randrange(40)}XX SIDE ST"),
         "iucr": hot_or("0486", dice.choice(["0486", "0820", "141A"])),
-        "primary_type": hot_or("THEFT", dice.choice("THEFT FRAUD ARSON AFFRAY NOISE LITTER".split())),
+        "primary_type": hot_or("THEFT", dice.choice(_CLASSES)),
         "arrest": dice.choice(["true", "false"]),
         "domestic": dice.choice(["true", "false"]),
         "district": f"{dice.randrange(4):03d}",
@@ -134,10 +135,11 @@ def _square(x: float, y: float, side: float) -> str:
     return "(" + ", ".join(f"{east} {north}" for east, north in corners) + ")"
 
 
+_TWO_ISLANDS = f"MULTIPOLYGON(({_square(2.1, 2.1, 2)}),({_square(7.1, 0.1, 1)}))"
 _AREAS = [
     ("1", "ONE", 1, "27878400", f"MULTIPOLYGON (({_square(0.1, 0.1, 3)}, {_square(1.1, 1.1, 1)}))"),
     ("1", "ONE", 1, "27878400.00", f"MULTIPOLYGON (({_square(0.1, 0.1, 0.5)}))"),
-    ("02", "TWO, UPPER", 3, "-5", f"MULTIPOLYGON(({_square(2.1, 2.1, 2)}),({_square(7.1, 0.1, 1)}))"),
+    ("02", "TWO, UPPER", 3, "-5", _TWO_ISLANDS),
     ("+3", "", None, "1e5", "MULTIPOLYGON (((4.1 0.1, 6.5 0.3, 5.2 4.4, 5.1 1.2, 4.1 0.1)))"),
     (" 4 ", None, 4, None, "MULTIPOLYGON (((0 0, 9 0, 9 9, 0"),
     ("5.", "ONE", 5, "100.5", "MULTIPOLYGON EMPTY"),
@@ -213,7 +215,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
 
     updates = []
     for update_id in range(400):
-        wait = timedelta(hours=6 * dice.randrange(160), microseconds=dice.choice([0, 0, 1, 999_999]))
+        wait = timedelta(hours=6 * dice.randrange(160))
+        wait += timedelta(microseconds=dice.choice([0, 0, 1, 999_999]))
         arrival = dice.choice([_START, datetime(2022, 3, 1, 2, 30)]) + wait
         message = {"update_id": update_id, "received_at": arrival, "source_id": 0, **_record(dice)}
         updates += [message] * (150 if update_id == 5 else dice.choice([1, 1, 1, 2]))

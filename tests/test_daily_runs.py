@@ -90,7 +90,8 @@ def test_header_only_files_publish_an_empty_table(spark, serve, raw, target):
 
 
 def test_a_mistyped_raw_zone_does_not_empty_the_table(spark, serve, raw, target):
-    run_daily(spark, [serve(INCIDENTS, 0, _incident("1")), serve(AREAS, 0, _area("7", "A"))], raw, target)
+    extracts = [serve(INCIDENTS, 0, _incident("1")), serve(AREAS, 0, _area("7", "A"))]
+    run_daily(spark, extracts, raw, target)
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         publish(spark, raw + "-typo", target)
     assert spark.read.parquet(target).count() == 1
@@ -113,6 +114,27 @@ def test_each_extract_fails_or_succeeds_alone(spark, serve, raw, tmp_path):
     assert _stored_ids(spark, raw) == [(0, "old"), (1, "old"), (3, "new"), (4, "old")]
 
 
+def test_the_gate_keeps_good_copies_from_bad_downloads(spark, serve, raw, tmp_path):
+    old = [_incident("old")] * 5
+    assert not ingest(spark, [serve(INCIDENTS, n, *old) for n in range(5)], raw, gated=True)
+    (tmp_path / "empty.csv").touch()
+    # A made-up error page, which a server sent in place of the file.
+    (tmp_path / "error.csv").write_text(f"<html>\n{HEADERS[INCIDENTS]}\n" * 9)
+    downloads = [
+        Extract(INCIDENTS, 0, str(tmp_path / "empty.csv")),
+        Extract(INCIDENTS, 1, str(tmp_path / "error.csv")),
+        serve(INCIDENTS, 2),
+        serve(INCIDENTS, 3, _incident("new")),
+        serve(INCIDENTS, 4, _incident("new"), _incident("new")),
+    ]
+
+    failures = ingest(spark, downloads, raw, gated=True)
+
+    verdicts = {extract.source_id: str(error) for extract, error in failures.items()}
+    assert verdicts == {0: "empty", 1: "wrong_header", 2: "header_only", 3: "shrunk"}
+    assert set(_stored_ids(spark, raw)) == {*((n, "old") for n in range(4)), (4, "new")}
+
+
 def test_a_copy_keeps_its_lines_in_order(spark, configure, serve, raw):
     configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"})
     lines = [f' "{number}\r' if number % 7 else "" for number in range(600)]
@@ -122,7 +144,9 @@ def test_a_copy_keeps_its_lines_in_order(spark, configure, serve, raw):
     assert stored == [HEADERS[INCIDENTS], *lines]
 
 
-@pytest.mark.parametrize(("step", "published"), [("0/ready", "old"), ("raw/incidents/source_id=0", "new")])
+@pytest.mark.parametrize(
+    ("step", "published"), [("0/ready", "old"), ("raw/incidents/source_id=0", "new")]
+)
 def test_a_stopped_ingest_leaves_one_whole_copy(spark, serve, raw, target, step, published):
     ingest(spark, [serve(INCIDENTS, 0, _incident("old")), serve(AREAS, 0, _area("7", "A"))], raw)
     new = [serve(INCIDENTS, 0, _incident("new"))]

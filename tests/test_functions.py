@@ -7,6 +7,7 @@ import pytest
 from beatbook.functions import csv_text, numbers, places, text, times
 from beatbook.schemas import text_schema
 from tests import made_up
+from tests.compare import assert_rows
 
 
 @pytest.fixture
@@ -54,9 +55,25 @@ def test_times_do_not_depend_on_the_session(check, configure, zone, ansi):
     skipped_by_daylight_saving = "03/08/2020 02:30:00 AM"
     check(times.parse_timestamp("v"), {skipped_by_daylight_saving: datetime(2020, 3, 8, 2, 30)})
     check(times.epoch_seconds("v"), {skipped_by_daylight_saving: 1583634600})
-    check(
-        times.epoch_micros("v"), {datetime(2020, 3, 8, 2, 30, 0, 7): 1583634600000007}, "timestamp_ntz"
-    )
+    micros = {datetime(2020, 3, 8, 2, 30, 0, 7): 1583634600000007}
+    check(times.epoch_micros("v"), micros, "timestamp_ntz")
+
+
+def test_times_are_read_as_in_the_standard_library(check):
+    dice, cases = random.Random(8), {}
+    for _ in range(5000):
+        month, day, hour = (
+            f"{dice.randrange(limit):0{dice.randrange(1, 3)}d}" for limit in (14, 33, 14)
+        )
+        year = dice.choice([7, 1582, 1900, 1969, 2000, 2023, 2024, 9999])
+        clock = f"{hour}:{dice.randrange(60):02d}:{dice.randrange(60):02d}"
+        spelled = f"{month}/{day}/{year:04d} {clock} {dice.choice(['AM', 'PM', 'am', 'pM'])}"
+        try:
+            time = datetime.strptime(spelled, "%m/%d/%Y %I:%M:%S %p")
+            cases[spelled] = (time - datetime(1970, 1, 1)).total_seconds()
+        except ValueError:
+            cases[spelled] = None
+    check(times.epoch_seconds("v"), cases)
 
 
 def test_other_time_patterns(check):
@@ -95,8 +112,8 @@ def test_other_numbers_are_read_strictly(check):
 
 def test_locations_keep_their_text_and_name_missing_sides(spark):
     sides = [("41.80", "-87.6"), (None, "-87.6"), ("41.8", None), (None, None), ("", "x")]
-    rows = made_up.frame(spark, "a string, b string", sides).select(places.format_location("a", "b"))
-    assert [row[0] for row in rows.collect()] == [
+    rows = made_up.frame(spark, "a string, b string", sides)
+    assert [row[0] for row in rows.select(places.format_location("a", "b")).collect()] == [
         "41.80,-87.6",
         "None,-87.6",
         "41.8,None",
@@ -105,6 +122,21 @@ def test_locations_keep_their_text_and_name_missing_sides(spark):
     ]
 
 
+def test_points_are_plain_decimals_on_the_globe(spark):
+    decimals = [
+        f"{sign}{whole}{fraction}"
+        for sign in ("", "-", "00", "-0")
+        for whole in range(201)
+        for fraction in ("", ".000", ".001")
+    ]
+    sides = [(number, "1") for number in decimals] + [("1", number) for number in decimals]
+    expected = [(float(north), float(east)) for north, east in sides]
+    sides += [(junk, "1") for junk in (None, "", "-", "1.", ".5", "+1", " 1", "1\n", "1e1", "NaN")]
+    rows = made_up.frame(spark, "latitude string, longitude string", sides)
+    points = rows.select(places.point().alias("point")).dropna().select("point.*")
+    assert_rows(points, [(n, e) for n, e in expected if abs(n) <= 90 and abs(e) <= 180])
+
+
 def test_labels_and_codes(check):
     check(text.clean_label("v"), {" straße ": "STRASSE", "\tx": "\tX", "  ": None, None: None})
     check(text.offense_code("v"), {" 86a": "086A", "12345": "12345", " ": None})

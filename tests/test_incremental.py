@@ -10,7 +10,6 @@ from beatbook.cli import main
 from beatbook.functions.times import epoch_micros
 from beatbook.plans.history.current import MergedIncidents, PublishedIncidents
 from beatbook.schemas import INCIDENTS
-from beatbook.session import DEFAULT_SETTINGS
 from beatbook.sources.downloads import DownloadLog
 from beatbook.sources.tables import load
 from beatbook.sources.updates import arrival_batches, stream_updates
@@ -18,6 +17,7 @@ from beatbook.streaming.corrections import CorrectedCounts
 from beatbook.streaming.counts import DailyAreaCounts, SlidingDistrictCounts
 from beatbook.streaming.deliveries import DeliveryRegister
 from beatbook.streaming.follow_ups import ArrestFollowUps
+from beatbook.streaming.job import STATE_ON_DISK
 from beatbook.streaming.publish import PublishUpdates
 from beatbook.streaming.sessions import BlockSessions
 from tests.compare import ask, assert_matches_sql, assert_rows
@@ -41,7 +41,9 @@ def _build(kind, spark, folder, data_dir):
     ("kind", "statement"),
     [(MergedIncidents, "merge_incident_updates"), (PublishedIncidents, "incremental_publish")],
 )
-def test_merges_in_any_order_and_after_a_stop(spark, messy_dir, tmp_path, scrambled, kind, statement):
+def test_merges_in_any_order_and_after_a_stop(
+    spark, messy_dir, tmp_path, scrambled, kind, statement
+):
     table = _build(kind, spark, tmp_path, messy_dir)
     table.create(load(spark, messy_dir, "incidents"))
     table.merge("one", scrambled[0])
@@ -83,7 +85,9 @@ def _forget_last_commit(folder: Path) -> None:
         (ArrestFollowUps, "stream_arrest_follow_up"),
     ],
 )
-def test_streams_resume_without_loss_or_repeat(spark, messy_dir, tmp_path, scrambled, kind, statement):
+def test_streams_resume_without_loss_or_repeat(
+    spark, messy_dir, tmp_path, scrambled, kind, statement
+):
     inbox = str(tmp_path / "inbox")
     for batch in scrambled:
         batch.write.mode("append").parquet(inbox)
@@ -117,8 +121,7 @@ def test_a_stop_between_the_two_writes_of_a_batch(
     assert_matches_sql(job.result(), messy_dir, statement)
 
 
-def test_snapshot_files_are_counted_once_across_runs(spark, configure, messy_dir, tmp_path):
-    configure({name: value for name, value in DEFAULT_SETTINGS.items() if "streaming" in name})
+def test_snapshot_files_are_counted_once_across_runs(spark, messy_dir, tmp_path):
     log = DownloadLog.load(spark, messy_dir).of(INCIDENTS).succeeded()
     lines = log.delivered_lines("started_at").withColumn("started", epoch_micros("started_at"))
     inbox = str(tmp_path / "inbox")
@@ -127,4 +130,16 @@ def test_snapshot_files_are_counted_once_across_runs(spark, configure, messy_dir
         files.write.mode("append").partitionBy("started").text(inbox)
         main(["stream", "deliveries", "--inbox", inbox, "--folder", str(tmp_path)], spark)
         _forget_last_commit(tmp_path)
-    assert_matches_sql(DeliveryRegister(spark, str(tmp_path)).result(), messy_dir, "stream_raw_files")
+    register = DeliveryRegister(spark, str(tmp_path))
+    assert_matches_sql(register.result(), messy_dir, "stream_raw_files")
+
+
+def test_stream_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path, scrambled):
+    inbox = str(tmp_path / "inbox")
+    scrambled[0].write.parquet(inbox)
+    job = SlidingDistrictCounts(spark, str(tmp_path))
+    with job.running(stream_updates(spark, inbox)) as (query,):
+        query.processAllAvailable()
+        states = query.lastProgress.stateOperators
+    assert states and all("rocksdbPutCount" in state.customMetrics for state in states)
+    assert not any(spark.conf.get(name, None) for name in STATE_ON_DISK)

@@ -52,8 +52,9 @@ def test_arrest_model_beats_each_class_rate(spark, data_dir, tmp_path):
     assert len(scored) == len(held_out) == len(predictions)
     assert (scored.arrested == scored.label).all()
     rates = scored.kind.map(past.groupby("kind").label.mean()).fillna(past.label.mean())
-    assert _area_under_curve(scored.label, scored.probability) > _area_under_curve(scored.label, rates)
-    assert _log_loss(scored.label, scored.probability) < _log_loss(scored.label, past.label.mean())
+    labels = scored.label
+    assert _area_under_curve(labels, scored.probability) > _area_under_curve(labels, rates)
+    assert _log_loss(labels, scored.probability) < _log_loss(labels, past.label.mean())
     assert PipelineModel.load(str(tmp_path / "model")).stages
 
 
@@ -76,7 +77,8 @@ def test_weekly_forecasts_hold_up_against_last_years_mean(spark, data_dir):
         """SELECT community_area, DATE '2023-10-02' + 7 * ahead::INTEGER,
             count(*) FILTER (age BETWEEN 7 * ahead AND 7 * ahead + 6),
             count(*) FILTER (age BETWEEN -364 AND -1) / 52
-        FROM (SELECT community_area, occurred_on - DATE '2023-10-02' AS age, unnest(range(13)) AS ahead
+        FROM (SELECT community_area, occurred_on - DATE '2023-10-02' AS age,
+                unnest(range(13)) AS ahead
             FROM reports WHERE community_area IS NOT NULL)
         GROUP BY community_area, ahead HAVING min(age) < 0""",
     ).merge(forecasts.toPandas(), how="outer")
@@ -112,10 +114,12 @@ def test_predicted_areas_beat_each_beats_commonest(spark, data_dir):
         data_dir,
         "row_no beat area trains",
         """SELECT row_no, beat, community_area,
-            coalesce(community_area IS NOT NULL AND year(occurred_at) < 2023, false) FROM reports""",
+            coalesce(community_area IS NOT NULL AND year(occurred_at) < 2023, false)
+        FROM reports""",
     )
     past, others = rows[rows.trains], rows[~rows.trains]
-    scored = others.merge(predict_missing_area(spark, data_dir).toPandas(), on="row_no", how="outer")
+    predictions = predict_missing_area(spark, data_dir).toPandas()
+    scored = others.merge(predictions, on="row_no", how="outer")
 
     assert len(scored) == len(others) and scored.predicted_area.isin(past.area).all()
     by_beat = scored.beat.map(past.groupby("beat").area.agg(lambda areas: areas.mode().min()))
@@ -197,7 +201,8 @@ def test_contagion_model_accounts_for_every_incident(spark, request, tmp_path, t
 
 def test_contradictory_records_rank_above_merely_rare_ones(spark):
     rows = [
-        {"iucr": f"010{n % 4}", "primary_type": "AB"[n % 2], "beat": f"{n % 6}", "district": f"{n % 3}"}
+        {"iucr": f"010{n % 4}", "primary_type": "AB"[n % 2]}
+        | {"beat": f"{n % 6}", "district": f"{n % 3}"}
         for n in range(600)
     ]
     # Made-up faults: a beat in the wrong district and a code with the wrong class.

@@ -84,12 +84,15 @@ def test_running_equals_a_loop(spark, strained, descending, only_hot):
 def test_medians_equal_sorting(spark, max_sorted):
     dice = random.Random(5)
     groups = {size: [dice.uniform(-1, 1) for _ in range(size)] for size in range(1, 7)}
-    groups[7] = [36.2 + dice.randrange(-50, 50) * 1e-15 * 10 ** dice.randrange(12) for _ in range(999)]
+    groups[7] = [
+        36.2 + dice.randrange(-50, 50) * 1e-15 * 10 ** dice.randrange(12) for _ in range(999)
+    ]
     groups[8] = [0.0, -0.0, 1.0, 1.0]
     for edge in range(9, 200):
         groups[edge] = [math.nextafter(edge * 1e-4, toward) for toward in (0, edge * 1e-4, 1, 1)]
     rows = [(key, value) for key, values in groups.items() for value in values]
-    medians = exact_medians(frame(spark, "key int, value double", rows), ["key"], max_sorted=max_sorted)
+    table = frame(spark, "key int, value double", rows)
+    medians = exact_medians(table, ["key"], max_sorted=max_sorted)
     assert rows_of(medians) == rows_of(
         frame(
             spark,
@@ -180,12 +183,14 @@ def test_latest_nearby_equals_a_full_search(spark, tiny_batches, moments):
         expected.append((row_no, min(candidates, default=(None, None))[1]))
 
     table = frame(spark, "row_no bigint, kind string, x bigint, y bigint, time bigint", events)
-    assert_rows(latest_nearby(table, feet=800, seconds=250).select("row_no", "parent_row_no"), expected)
+    linked = latest_nearby(table, feet=800, seconds=250)
+    assert_rows(linked.select("row_no", "parent_row_no"), expected)
 
 
 def test_points_in_holes_islands_and_overlaps(spark):
+    outline, hole = "(0 0, 9 0, 9 9, 0 9, 0 0)", "(2 2, 6 2, 6 6, 2 6, 2 2)"
     shapes = [
-        (5, "MULTIPOLYGON (((0 0, 9 0, 9 9, 0 9, 0 0), (2 2, 6 2, 6 6, 2 6, 2 2)), ((3 3, 5 3, 4 5)))"),
+        (5, f"MULTIPOLYGON (({outline}, {hole}), ((3 3, 5 3, 4 5)))"),
         (2, "multipolygon(((8 8,1.2e1 8,12 12,10 9,8 12,8 8)))"),
         (1, "MULTIPOLYGON (((0 0, 9 0, 9 nine, 0 0)))"),
         (0, None),
@@ -202,7 +207,8 @@ def test_points_in_holes_islands_and_overlaps(spark):
         (170.0, -80.0, None),
     ]
     points = frame(spark, "longitude double, latitude double", expected)
-    assert_rows(locate(points, frame(spark, "label int, geometry string", shapes * 2), "area"), expected)
+    listed_twice = frame(spark, "label int, geometry string", shapes * 2)
+    assert_rows(locate(points, listed_twice, "area"), expected)
 
 
 def test_heavy_hitters_keep_their_guarantee(spark):

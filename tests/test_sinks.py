@@ -19,12 +19,14 @@ from tests.faults import Stopped, failing_rows, stop_before_rename_to
 
 
 def _awkward_text(dice: random.Random) -> str:
-    return "".join(dice.choices(["a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "é", "﻿"], k=3))
+    return "".join(dice.choices('a ,"\\\n\r\t#é\ufeff', k=3))
 
 
 @pytest.fixture(params=["folder", "catalog"])
 def target(request, tmp_path):
-    return str(tmp_path / "t") if request.param == "folder" else f"table:{request.function.__name__}"
+    if request.param == "folder":
+        return str(tmp_path / "t")
+    return f"table:{request.function.__name__}"
 
 
 def test_overwrite_replaces_the_whole_table(spark, target):
@@ -74,8 +76,9 @@ def test_whatever_a_target_held_is_kept_as_an_earlier_version(spark, tmp_path):
 
 def test_landed_values_come_back_unchanged(spark, tmp_path):
     dice = random.Random(3)
+    fields = ("id", "block", "police_beats")
     rows = [
-        {"source_id": number % 3, **{n: _awkward_text(dice) for n in ("id", "block", "police_beats")}}
+        {"source_id": number % 3, **{name: _awkward_text(dice) for name in fields}}
         for number in range(3000)
     ]
     rows += [{"description": 'long, "text"\n' * 20_000, "community_area": -7}, {}]
@@ -132,9 +135,10 @@ def test_export_is_one_standard_csv_file(spark, tmp_path, export_folder):
     assert_rows(single_file.read_single_file(spark, file, rows.columns), values)
 
 
-def test_large_export_is_read_back_in_pieces(spark, configure, tmp_path):
+@pytest.mark.parametrize("line_break", ["\n", "_"])
+def test_large_export_is_read_back_in_pieces(spark, configure, tmp_path, line_break):
     dice = random.Random(5)
-    values = [(str(number), _awkward_text(dice)) for number in range(500)]
+    values = [(str(number), _awkward_text(dice).replace("\n", line_break)) for number in range(500)]
     rows = made_up.frame(spark, "n string, text string", values)
     file = single_file.write_single_file(rows, str(tmp_path / "export"))
     configure({"spark.sql.files.maxPartitionBytes": "512"})

@@ -63,7 +63,8 @@ def test_records_stay_whole_wherever_a_file_is_cut(spark, configure, tmp_path, l
         records = ["", '"head\ner",b', '"' + "longer than a piece\n" * 12 + '",x']
         for _ in range(150):
             values = ["".join(dice.choices('ab,"\n\n\\', k=dice.randrange(5))) for _ in range(4)]
-            records.append(dice.choice([made_up.csv_record(values[: dice.randrange(2, 5)])] * 9 + [""]))
+            record = made_up.csv_record(values[: dice.randrange(2, 5)])
+            records.append(dice.choice([record] * 9 + [""]))
         content = line_end.join(records) + line_end
         (tmp_path / f"{source_id}.csv").write_bytes(content.encode())
         urls.append((tmp_path / f"{source_id}.csv").as_uri())
