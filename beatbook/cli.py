@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from beatbook.functions.times import TIME_PATTERN
-from beatbook.jobs import find_jobs
+from beatbook.jobs import find_jobs, has_destination
 from beatbook.plans.ingest.fetch import ingest
 from beatbook.plans.publish.daily import run_daily
 from beatbook.plans.publish.table import publish
@@ -49,8 +49,20 @@ def _extract(text: str) -> Extract:
     raise argparse.ArgumentTypeError(f"expected incidents:NUMBER:URL or areas:NUMBER:URL: {text}")
 
 
-def _read_options(args: argparse.Namespace) -> dict[str, str | bool]:
-    return {"time_pattern": args.time_pattern, **(LOSSLESS_READ if args.multi_line else {})}
+def _option(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE: {text}")
+    return name, value
+
+
+def _publish_options(args: argparse.Namespace) -> dict:
+    return {
+        "write_options": {"format": args.format, **dict(args.write_option)},
+        "time_pattern": args.time_pattern,
+        **(LOSSLESS_READ if args.multi_line else {}),
+        **dict(args.read_option),
+    }
 
 
 def _report(failures: dict[Extract, Exception]) -> int:
@@ -66,12 +78,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Overwrite the published table from the raw zone."""
-    publish(spark, args.raw_root, args.target, **_read_options(args))
+    publish(spark, args.raw_root, args.target, **_publish_options(args))
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> int:
     """Ingest, then publish. Exits with 1 if any extract kept its old copy."""
-    options = _read_options(args)
+    options = _publish_options(args)
     run = run_daily(spark, args.extract, args.raw_root, args.target, gated=args.gate, **options)
     return _report(run.failures)
 
@@ -89,11 +101,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job = _STREAM_JOBS[args.job](spark, args.folder, *needs)
     open_stream = stream_snapshots if args.job == "deliveries" else stream_updates
     job.catch_up(open_stream(spark, args.inbox, maxFilesPerTrigger=args.files_per_batch))
+    if args.output:
+        write_overwrite(job.result(), args.output)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job over the stored tables, and show or store its result."""
-    result = find_jobs()[args.job](spark, args.data_dir)
+    destination = [args.destination] if args.destination else []
+    result = find_jobs()[args.job](spark, args.data_dir, *destination)
     if args.output:
         write_overwrite(result, args.output)
     else:
@@ -130,6 +145,11 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--target", required=True, help=_TARGET_HELP)
         each.add_argument("--time-pattern", default=TIME_PATTERN, help="how the files write times")
         each.add_argument("--multi-line", action="store_true", help="values may hold line breaks")
+        each.add_argument("--format", default="parquet", help="a file format or a connector's name")
+        for name, user in (("--read-option", "the CSV reader"), ("--write-option", "the writer")):
+            each.add_argument(
+                name, action="append", default=[], type=_option, help=f"NAME=VALUE for {user}"
+            )
 
     export = command("export", _export)
     export.add_argument("--table", required=True, help=_TARGET_HELP)
@@ -141,11 +161,13 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--folder", required=True, help="the job's tables and checkpoints")
     stream.add_argument("--raw-root", help="the raw zone with the areas; for publish only")
     stream.add_argument("--files-per-batch", type=int, default=10_000)
+    stream.add_argument("--output", help=f"where to copy the result so far: {_TARGET_HELP}")
 
     run = command("run", _run)
     run.add_argument("job", choices=find_jobs(), metavar="JOB")
     run.add_argument("--data-dir", required=True, help="the folder of the stored tables")
-    run.add_argument("--output", help=_TARGET_HELP)
+    run.add_argument("--destination", help="where a job that writes keeps its tables or model")
+    run.add_argument("--output", help=f"where to store the result: {_TARGET_HELP}")
     return parser
 
 
@@ -157,4 +179,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     if args.action is _stream and args.job == "publish" and not args.raw_root:
         parser.error("stream publish needs --raw-root")
+    if args.action is _run and args.destination and not has_destination(find_jobs()[args.job]):
+        parser.error(f"{args.job} takes no --destination; store its result with --output")
     return args.action(spark or build_session(), args) or 0

@@ -29,3 +29,8 @@ def find_jobs() -> dict[str, Job]:
             module = importlib.import_module(found.name)
             jobs |= {name: job for name, job in vars(module).items() if _is_job(job, module)}
     return jobs
+
+
+def has_destination(job: Job) -> bool:
+    """Whether a job takes, as its third argument, the place to which it writes."""
+    return len(inspect.signature(job).parameters) > 2

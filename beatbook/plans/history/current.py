@@ -40,7 +40,7 @@ class MergedIncidents:
 
     def create(self, incidents: DataFrame) -> None:
         """Store the extracts' records, unless that has been done."""
-        if self._table.has(_INITIAL):
+        if self._table.exists():
             return
         newest = versioned(current_records(incidents), _FIELDS_AFTER_ID, is_update=False)
         self._table.overwrite(_INITIAL, newest.withColumn("outcome", F.lit("kept")))
@@ -98,6 +98,8 @@ class PublishedIncidents:
 
     def create(self, incidents: DataFrame) -> None:
         """Publish the extracts' records, unless that has been done."""
+        if self._table.exists():
+            return
         newest = newest_per_id(self._versions(incidents, is_update=False))
         self._table.overwrite(_INITIAL, self._with_names(newest))
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.places import position
 from beatbook.functions.times import day_no
-from beatbook.operators.grid import CELL, with_cell, with_touching_cells
+from beatbook.operators.grid import CELL, with_cell
 from beatbook.operators.rows import count_by
 from beatbook.operators.skew import join_lookup
 from beatbook.operators.tiles import Tiling

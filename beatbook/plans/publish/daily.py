@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from datetime import date
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,11 +28,12 @@ def run_daily(
     target: str,
     *,
     gated: bool = False,
-    **options: str | bool,
+    **options: Any,
 ) -> DailyRun:
     """Refresh `extracts`, then publish the whole raw zone. A failed extract's old copy is used.
 
-    Both stages can be repeated, so a stopped run is simply started again.
+    Both stages can be repeated, so a stopped run is simply started again. `options` are those
+    of `publish`.
     """
     failures = ingest(spark, extracts, raw_root, gated=gated)
     return DailyRun(publish(spark, raw_root, target, **options), failures)
@@ -44,7 +45,7 @@ def catch_up(
     raw_root: str,
     target: str,
     ledger: str,
-    **options: str | bool,
+    **options: Any,
 ) -> DataFrame:
     """Do the daily runs that `ledger` does not record yet, in date order, and return the ledger.
 

@@ -1,5 +1,7 @@
 """The main job: from the raw zone to the nine-column table that analysts query."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +33,20 @@ def enrich_raw_zone(
     )
 
 
-def publish(spark: SparkSession, raw_root: str, target: str, **options: str | bool) -> DataFrame:
-    """Overwrite `target` with `enrich_raw_zone`, and return the table as it was written."""
-    write_overwrite(enrich_raw_zone(spark, raw_root, **options), target)
-    return read_table(spark, target, text_schema(PUBLISHED_COLUMNS))
+def publish(
+    spark: SparkSession,
+    raw_root: str,
+    target: str,
+    write_options: Mapping[str, str] | None = None,
+    **read_options: str | bool,
+) -> DataFrame:
+    """Overwrite `target` with `enrich_raw_zone`, and return the table as it was written.
+
+    The table is Parquet unless `write_options` name another `format`, such as a warehouse's.
+    """
+    write_options = write_options or {}
+    write_overwrite(enrich_raw_zone(spark, raw_root, **read_options), target, **write_options)
+    return read_table(spark, target, text_schema(PUBLISHED_COLUMNS), **write_options)
 
 
 def publish_incident_table(

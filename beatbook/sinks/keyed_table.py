@@ -59,6 +59,10 @@ class KeyedTable:
         self._keys = keys
         self._compact_after = compact_after
 
+    def exists(self) -> bool:
+        """Whether any batch has been applied."""
+        return bool(self._layers())
+
     def has(self, batch: str) -> bool:
         """Whether a batch of this name has been applied."""
         return any(layer.batch == batch for layer in self._layers())

@@ -68,14 +68,23 @@ def _provider(spark: SparkSession, name: str) -> str:
     return {row.col_name: row.data_type for row in details.collect()}.get("Provider", "").lower()
 
 
-def read_table(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame:
-    """Read a catalog table or a Parquet folder that `write_overwrite` wrote."""
+def read_table(
+    spark: SparkSession,
+    target: str,
+    schema: StructType | None = None,
+    format: str = "parquet",
+    **options: str | bool,
+) -> DataFrame:
+    """Read what `write_overwrite` wrote with the same `target`, `format` and `options`."""
+    reader = spark.read.format(format).options(**options)
+    if format.lower() not in FILE_FORMATS:
+        return reader.load(target)
     if target.startswith(CATALOG_PREFIX):
         return spark.table(target.removeprefix(CATALOG_PREFIX))
     folder = VersionedFolder.at(spark, target).current()
     if schema is None:
-        return spark.read.parquet(folder)
-    return spark.read.schema(schema).parquet(folder).select(*schema.names)
+        return reader.load(folder)
+    return reader.schema(schema).load(folder).select(*schema.names)
 
 
 def store(

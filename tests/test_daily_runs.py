@@ -1,6 +1,7 @@
 """Ingest and publish from URLs to table, including failures and restarts."""
 
 import gzip
+import json
 from datetime import date
 
 import pytest
@@ -15,6 +16,7 @@ from beatbook.sources.urls import Extract, read_lines
 from tests import made_up
 from tests.compare import assert_rows
 from tests.faults import Stopped, stop_before_rename_to
+from tests.warehouse import warehouse_connector
 
 
 @pytest.fixture
@@ -194,3 +196,22 @@ def test_command_line_lists_and_runs_jobs(spark, sample_dir, target, capsys):
     assert "reconcile_publish: Account for" in capsys.readouterr().out
     main(["run", "reconcile_publish", "--data-dir", sample_dir, "--output", target], spark)
     assert "published_rows" in spark.read.parquet(target).columns
+
+
+def test_command_line_tells_a_job_where_to_write(spark, sample_dir, target):
+    arguments = ["--data-dir", sample_dir, "--destination", target]
+    main(["run", "quarantine_unjoined_rows", *arguments], spark)
+    assert {"description", "reason"} <= set(spark.read.parquet(target).columns)
+    with pytest.raises(SystemExit):
+        main(["run", "reconcile_publish", *arguments], spark)
+
+
+def test_command_line_publishes_through_a_connector(spark, serve, raw, tmp_path):
+    spark.dataSource.register(warehouse_connector())
+    ingest(spark, [serve(AREAS, 0, _area("7", "SEVEN"))], raw)
+    command = ["publish", "--raw-root", raw, "--target", "city.incidents", "--format", "warehouse"]
+    for id in ("old", "new"):
+        ingest(spark, [serve(INCIDENTS, 0, _incident(id))], raw)
+        assert main([*command, "--write-option", f"home={tmp_path}"], spark) == 0
+    (row,) = json.loads((tmp_path / "city.incidents").read_text())
+    assert (row["ID"], row["COMMUNITY"]) == ("new", "SEVEN")

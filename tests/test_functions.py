@@ -74,6 +74,7 @@ def test_times_are_read_as_in_the_standard_library(check):
         except ValueError:
             cases[spelled] = None
     check(times.epoch_seconds("v"), cases)
+    check(times.day_no("v"), {key: value and value // times.DAY for key, value in cases.items()})
 
 
 def test_other_time_patterns(check):

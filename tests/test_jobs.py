@@ -5,6 +5,7 @@ import pytest
 from beatbook.equivalents import jobs_with_sql
 from beatbook.jobs import find_jobs
 from tests.compare import assert_matches_sql
+from tests.plans import assert_scalable, recorded_writes
 
 JOBS = find_jobs()
 
@@ -20,7 +21,18 @@ def test_matches_sql_on_the_sample_tables(spark, sample_dir, job):
 
 @pytest.mark.parametrize("job", jobs_with_sql())
 def test_matches_sql_on_messy_tables_without_broadcasts(spark, strained, messy_dir, job):
-    assert_matches_sql(JOBS[job](spark, messy_dir), messy_dir, job)
+    with recorded_writes() as written:
+        result = JOBS[job](spark, messy_dir)
+    assert_scalable(*written, result)
+    assert_matches_sql(result, messy_dir, job)
+
+
+@pytest.mark.parametrize("job", sorted(set(JOBS) - set(jobs_with_sql())))
+def test_models_and_sketches_cope_with_messy_tables(spark, strained, messy_dir, job):
+    with recorded_writes() as written:
+        result = JOBS[job](spark, messy_dir)
+    assert_scalable(*written, result)
+    assert result.collect()
 
 
 @pytest.mark.parametrize("job", JOBS)
