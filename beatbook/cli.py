@@ -14,7 +14,7 @@ from beatbook.plans.publish.daily import run_daily
 from beatbook.plans.publish.table import publish
 from beatbook.schemas import AREAS, DATASETS
 from beatbook.session import build_session
-from beatbook.sinks.raw_zone import LOSSLESS_READ, RawZone
+from beatbook.sinks.raw_zone import RawZone
 from beatbook.sinks.single_file import write_single_file
 from beatbook.sinks.tables import read_table, write_overwrite
 from beatbook.sources.csv_files import scan_areas
@@ -60,7 +60,7 @@ def _publish_options(args: argparse.Namespace) -> dict:
     return {
         "write_options": {"format": args.format, **dict(args.write_option)},
         "time_pattern": args.time_pattern,
-        **(LOSSLESS_READ if args.multi_line else {}),
+        "whole_records": args.multi_line,
         **dict(args.read_option),
     }
 

@@ -14,6 +14,7 @@ SAMPLE_FRACTION = "spark.beatbook.hotKeySampleFraction"
 _DEFAULTS = {BROADCAST_BYTES: 64 * 1024 * 1024, SAMPLE_FRACTION: 0.01}
 
 _MIN_SAMPLE_HITS = 50
+_SALTS_PER_PARTITION = 4
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -58,16 +59,19 @@ def join_spread(
     """An inner, left, semi or anti join that deals the rows of each hot key out over all tasks.
 
     The matches of those keys in `lookup` are copied to every task. A row's task follows from its
-    values, so a retried stage sends it to the same place. The keys must have equal types. Pass
-    `hot` where the keys can be sampled more cheaply than by evaluating `rows`.
+    values and the partition it comes from, so exact copies are spread too, and a retried task sends
+    each row to the same place. The keys must have equal types. Pass `hot` where the keys can be
+    sampled more cheaply than by evaluating `rows`.
     """
     if hot is None:
         hot = find_hot_keys(sample_of(rows), on)
     if not hot:
         return rows.join(lookup, list(on), how)
-    salts = F.when(hot.matches(), 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
+    last_salt = F.when(hot.matches(), salts - 1).otherwise(0)
+    dealt = rows.withColumn("_salt", F.when(hot.matches(), salt).otherwise(0))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 

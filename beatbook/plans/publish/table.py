@@ -17,20 +17,28 @@ from beatbook.workspace import new_folder
 
 
 def enrich_raw_zone(
-    spark: SparkSession, raw_root: str, time_pattern: str = TIME_PATTERN, **csv_options: str | bool
+    spark: SparkSession,
+    raw_root: str,
+    time_pattern: str = TIME_PATTERN,
+    whole_records: bool = False,
+    **csv_options: str | bool,
 ) -> DataFrame:
     """The published rows of all files in the raw zone.
 
-    Each line is one record unless `csv_options` say otherwise. Files that `land_raw_zone` wrote
-    need `LOSSLESS_READ`, because their values may hold line breaks.
+    By default each line is one record. If quoted values hold line breaks, ask for `whole_records`,
+    which reads standard CSV only. Files that `land_raw_zone` wrote never end within a record, so
+    for them the faster `csv_options` of `LOSSLESS_READ` do the same.
     """
     zone = RawZone(spark, raw_root)
     zone.settle()
-    return enrich_incidents(
-        scan_incidents(spark, zone.folder(INCIDENTS), **csv_options),
-        scan_areas(spark, zone.folder(AREAS), **csv_options),
-        time_pattern=time_pattern,
-    )
+    if not whole_records:
+        incidents = scan_incidents(spark, zone.folder(INCIDENTS), **csv_options)
+        areas = scan_areas(spark, zone.folder(AREAS), **csv_options)
+    elif csv_options:
+        raise ValueError(f"whole records are read without CSV options: {sorted(csv_options)}")
+    else:
+        incidents, areas = zone.whole_records(INCIDENTS), zone.whole_records(AREAS)
+    return enrich_incidents(incidents, areas, time_pattern=time_pattern)
 
 
 def publish(

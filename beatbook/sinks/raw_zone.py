@@ -5,14 +5,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from beatbook import storage
 from beatbook.functions.csv_text import DOUBLED_QUOTES
 from beatbook.functions.files import folder_number
+from beatbook.functions.numbers import strict_int
 from beatbook.operators.enrich import as_file_layout
 from beatbook.schemas import DATASETS, FIELDS, FILE_SCHEMAS
 from beatbook.sinks.folders import VERSIONS, VersionedFolder
 from beatbook.sources.csv_files import union_extracts
+from beatbook.sources.urls import fetch_extracts
 
 # CSV options under which values keep their spaces, quotes, backslashes and line breaks.
 LOSSLESS_WRITE = {
@@ -73,6 +76,19 @@ class RawZone:
         )
         return rows.select(folder_number("source_id"), "*").toDF("source_id", *FIELDS[dataset])
 
+    def whole_records(self, dataset: str) -> DataFrame:
+        """The records of all copies in file layout, also those whose values hold line breaks.
+
+        The ingest may cut a copy into files at any line, even in the middle of such a record, so a
+        copy's files are read as one text.
+        """
+        source_ids = _source_ids(self.spark, self.folder(dataset))
+        copies = [self.extract(dataset, source_id).path for source_id in source_ids]
+        schema = FILE_SCHEMAS[dataset]
+        records = fetch_extracts(self.spark, copies or [self.folder(dataset)], schema.names)
+        integers = (field.name for field in schema if field.dataType == IntegerType())
+        return records.select(*schema.names).withColumns({n: strict_int(n) for n in integers})
+
 
 def _source_ids(spark: SparkSession, folder: str) -> list[int]:
     return [int(name.removeprefix("source_id=")) for name in storage.list_folder(spark, folder)]

@@ -1,7 +1,8 @@
 """Extracts read straight from their URLs, in parallel pieces.
 
 A URL names a file on a web server or on any file system that Spark can reach. On a file system it
-may also name a folder, whose files in name order make up the extract.
+may also name a folder, whose files in name order make up the extract. A URL with `{offset}` and
+`{limit}` in it is fetched page by page.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.csv_text import parse_record
 from beatbook.operators.records import assemble_records
 from beatbook.schemas import INCIDENT_FIELDS, text_schema
-from beatbook.sources.web import read_web_lines
+from beatbook.sources.web import is_paged, read_web_lines
 
 _WEB_SCHEMES = ("http", "https", "data")
 
@@ -31,7 +32,7 @@ class Extract:
 
 def read_lines(spark: SparkSession, url: str) -> DataFrame:
     """The lines at a URL as `line_text`; sorting by `piece` and `line_no` gives file order."""
-    if urlsplit(url).scheme in _WEB_SCHEMES:
+    if urlsplit(url).scheme in _WEB_SCHEMES or is_paged(url):
         return read_web_lines(spark, url)
     lines = spark.read.text(url, lineSep="\n", recursiveFileLookup=True)
     return lines.selectExpr(

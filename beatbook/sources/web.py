@@ -1,10 +1,11 @@
-"""Fetching a file from a web server in byte ranges, one range per task."""
+"""Fetching a file from a web server in pieces, one per task: byte ranges or pages of records."""
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from http.client import HTTPResponse
-from itertools import groupby
+from itertools import groupby, islice
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
@@ -12,8 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 RANGE_BYTES = 128 * 1024 * 1024
+PAGE_RECORDS = 300_000
 TIMEOUT_SECONDS = 300
 _BATCH_BYTES = 8 * 1024 * 1024
+_MAX_PAGES = 2**22
+_MAX_PAGE_BYTES = 2**40
 _PARTIAL_CONTENT = 206
 
 
@@ -27,11 +31,11 @@ class WebFile:
     range_bytes: int = RANGE_BYTES
 
     @property
-    def ranges(self) -> int:
+    def pieces(self) -> int:
         return max(1, math.ceil((self.size or 0) / self.range_bytes))
 
     def _open(self, offset: int) -> HTTPResponse:
-        if self.ranges == 1:
+        if self.pieces == 1:
             return urlopen(Request(self.url), timeout=TIMEOUT_SECONDS)
         headers = {"Range": f"bytes={offset}-", "If-Range": self.edition}
         response = urlopen(Request(self.url, headers=headers), timeout=TIMEOUT_SECONDS)
@@ -40,10 +44,10 @@ class WebFile:
             raise OSError(f"{self.url} changed while it was being fetched")
         return response
 
-    def lines(self, range_no: int) -> Iterator[tuple[int, bytes]]:
+    def lines(self, piece_no: int) -> Iterator[tuple[int, bytes]]:
         """Offset and bytes of each line that begins in a range, even if it ends beyond it."""
-        start = range_no * self.range_bytes
-        end = start + self.range_bytes if range_no + 1 < self.ranges else math.inf
+        start = piece_no * self.range_bytes
+        end = start + self.range_bytes if piece_no + 1 < self.pieces else math.inf
         first_byte = offset = max(start - 1, 0)
         with self._open(first_byte) as response:
             for line in response:
@@ -72,12 +76,49 @@ def describe(url: str, range_bytes: int = RANGE_BYTES) -> WebFile:
     return WebFile(url)
 
 
-def _line_batches(file: WebFile, range_no: int) -> Iterator[pa.RecordBatch]:
-    for _, batch in groupby(file.lines(range_no), key=lambda line: line[0] // _BATCH_BYTES):
+@dataclass(frozen=True)
+class PagedFile:
+    """A CSV file that an API hands out in pages, each under the same header line.
+
+    `url` has `{offset}` and `{limit}` for a page's first record and size. It must ask for a fixed
+    order, or pages may overlap.
+    """
+
+    url: str
+    page_records: int = PAGE_RECORDS
+
+    def _page(self, page_no: int, limit: int) -> Iterator[tuple[int, bytes]]:
+        return WebFile(self.url.format(offset=page_no * self.page_records, limit=limit)).lines(0)
+
+    def _is_empty(self, page_no: int) -> bool:
+        return not any(line.strip() for _, line in islice(self._page(page_no, 1), 1, None))
+
+    @property
+    def pieces(self) -> int:
+        """The number of pages, found by asking for single records in a binary search."""
+        empty = 1
+        while not self._is_empty(empty):
+            empty *= 2
+            if empty > _MAX_PAGES:
+                raise OSError(f"{self.url} has records at every offset")
+        return bisect_left(range(empty), True, lo=empty // 2 + 1, key=self._is_empty)
+
+    def lines(self, piece_no: int) -> Iterator[tuple[int, bytes]]:
+        """Position and bytes of each line of a page. Only the first page keeps its header."""
+        lines = islice(self._page(piece_no, self.page_records), min(piece_no, 1), None)
+        return ((piece_no * _MAX_PAGE_BYTES + offset, line) for offset, line in lines)
+
+
+def is_paged(url: str) -> bool:
+    return "{offset}" in url
+
+
+def _line_batches(file: WebFile | PagedFile, piece_no: int) -> Iterator[pa.RecordBatch]:
+    for _, batch in groupby(file.lines(piece_no), key=lambda line: line[0] // _BATCH_BYTES):
         offsets, lines = zip(*batch)
         yield pa.record_batch(
             {
-                "piece": pa.repeat(f"{range_no:010d}", len(lines)),
+                "piece": pa.repeat(f"{piece_no:010d}", len(lines)),
                 "line_no": pa.array(offsets, pa.int64()),
                 "line_bytes": pa.array(lines, pa.binary()),
             }
@@ -85,16 +126,17 @@ def _line_batches(file: WebFile, range_no: int) -> Iterator[pa.RecordBatch]:
 
 
 def read_web_lines(spark: SparkSession, url: str) -> DataFrame:
-    """`piece`, `line_no` and `line_text` of a web file. Without ranges it comes as one stream."""
-    file = describe(url)
+    """`piece`, `line_no` and `line_text` of a web file, fetched by as many tasks as it allows."""
+    file = PagedFile(url) if is_paged(url) else describe(url)
+    pieces = file.pieces
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for range_no in batch["id"].to_pylist():
-                yield from _line_batches(file, range_no)
+            for piece_no in batch["id"].to_pylist():
+                yield from _line_batches(file, piece_no)
 
     return (
-        spark.range(0, file.ranges, numPartitions=file.ranges)
+        spark.range(0, pieces, numPartitions=pieces)
         .mapInArrow(fetch, "piece string, line_no bigint, line_bytes binary")
         .selectExpr("piece", "line_no", "CAST(line_bytes AS string) AS line_text")
     )

@@ -62,7 +62,9 @@ class CorrectedCounts(StreamJob):
         return self._counts.read()
 
 
-def stream_corrected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_corrected_counts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Incidents and arrests per area and offense class, each id counted in its newest version."""
-    job = CorrectedCounts(spark, new_folder(spark, "corrected-counts"))
+    job = CorrectedCounts(spark, folder or new_folder(spark, "corrected-counts"))
     return replay_updates(job, data_dir, "id", "updated_on", "arrest", *_GROUP)

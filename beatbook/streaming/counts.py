@@ -54,9 +54,11 @@ class DailyAreaCounts(StreamJob):
         return self.spark.read.schema(TABLE_SCHEMAS["incident_updates"]).parquet(self._untimed)
 
 
-def stream_daily_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_area_counts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Daily event-time counts per area, with messages over a week late counted apart."""
-    job = DailyAreaCounts(spark, new_folder(spark, "daily-area-counts"))
+    job = DailyAreaCounts(spark, folder or new_folder(spark, "daily-area-counts"))
     return replay_updates(job, data_dir, *INCIDENT_FIELDS)
 
 
@@ -87,7 +89,9 @@ class SlidingDistrictCounts(StreamJob):
         return self._counts.read()
 
 
-def stream_sliding_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_district_counts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Monitor the flow of reports per district in sliding 24-hour windows."""
-    job = SlidingDistrictCounts(spark, new_folder(spark, "sliding-district-counts"))
+    job = SlidingDistrictCounts(spark, folder or new_folder(spark, "sliding-district-counts"))
     return replay_updates(job, data_dir, "district", "domestic")

@@ -53,7 +53,7 @@ class DeliveryRegister(StreamJob):
         return self._register.read()
 
 
-def stream_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_raw_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the succeeded incident downloads as arriving CSV files into the register."""
     log = DownloadLog.load(spark, data_dir).of(INCIDENTS).succeeded()
     files = log.delivered_lines("started_at").select(
@@ -61,5 +61,5 @@ def stream_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
         batch_no(log.downloads, "started_at").alias("batch"),
         epoch_micros("started_at").alias("started"),
     )
-    job = DeliveryRegister(spark, new_folder(spark, "deliveries"))
+    job = DeliveryRegister(spark, folder or new_folder(spark, "deliveries"))
     return replay(job, files.write.partitionBy("batch", "started").text, stream_snapshots)

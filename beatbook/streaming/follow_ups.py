@@ -95,7 +95,9 @@ class ArrestFollowUps(StreamJob):
         return self._pairs.read().drop("batch")
 
 
-def stream_arrest_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_arrest_follow_up(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Pair streamed reports without an arrest with messages that announce one within two weeks."""
-    job = ArrestFollowUps(spark, new_folder(spark, "arrest-follow-ups"))
+    job = ArrestFollowUps(spark, folder or new_folder(spark, "arrest-follow-ups"))
     return replay_updates(job, data_dir, "id", "primary_type", "arrest")

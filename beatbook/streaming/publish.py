@@ -32,8 +32,10 @@ class PublishUpdates(StreamJob):
         return self.spark.read.schema(schema).parquet(self._table)
 
 
-def stream_publish_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_publish_updates(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Enrich each arriving record and append it to a table exactly once."""
     areas = load(spark, data_dir, "areas")
-    job = PublishUpdates(spark, new_folder(spark, "published-updates"), areas)
+    job = PublishUpdates(spark, folder or new_folder(spark, "published-updates"), areas)
     return replay_updates(job, data_dir, *INCIDENT_FIELDS)

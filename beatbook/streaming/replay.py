@@ -3,28 +3,39 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from beatbook import storage
+from beatbook.sinks.folders import create_folder
 from beatbook.sources.tables import load
 from beatbook.sources.updates import batch_no, stream_updates
 from beatbook.streaming.job import StreamJob
 
 
+def _wait_for(queries: list[StreamingQuery]) -> None:
+    for query in queries:
+        query.processAllAvailable()
+
+
 def replay(
     job: StreamJob,
     write_batches: Callable[[str], None],
     open_stream: Callable[[SparkSession, str], DataFrame],
 ) -> DataFrame:
-    """Deliver the subfolders that `write_batches` writes one by one; return the job's result."""
+    """Deliver the subfolders that `write_batches` writes one by one; return the job's result.
+
+    A replay that was stopped goes on where it was when it is called again with the job's folder.
+    """
     spark = job.spark
     waiting, inbox = f"{job.folder}/waiting", f"{job.folder}/inbox"
-    write_batches(waiting)
+    if not storage.exists(spark, waiting):
+        create_folder(spark, waiting, write_batches)
     storage.make_folder(spark, inbox)
     with job.running(open_stream(spark, inbox)) as queries:
+        _wait_for(queries)
         for batch in storage.list_folder(spark, waiting):
             storage.rename(spark, f"{waiting}/{batch}", f"{inbox}/{batch}")
-            for query in queries:
-                query.processAllAvailable()
+            _wait_for(queries)
     return job.result()
 
 

@@ -61,7 +61,9 @@ class BlockSessions(StreamJob):
         )
 
 
-def stream_block_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_block_sessions(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Group each block's arriving reports into flare-ups separated by three quiet days."""
-    job = BlockSessions(spark, new_folder(spark, "block-sessions"))
+    job = BlockSessions(spark, folder or new_folder(spark, "block-sessions"))
     return replay_updates(job, data_dir, "block", "date_text")

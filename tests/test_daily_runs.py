@@ -94,8 +94,9 @@ def test_header_only_files_publish_an_empty_table(spark, serve, raw, target):
 def test_a_mistyped_raw_zone_does_not_empty_the_table(spark, serve, raw, target):
     extracts = [serve(INCIDENTS, 0, _incident("1")), serve(AREAS, 0, _area("7", "A"))]
     run_daily(spark, extracts, raw, target)
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        publish(spark, raw + "-typo", target)
+    for whole_records in (False, True):
+        with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+            publish(spark, raw + "-typo", target, whole_records=whole_records)
     assert spark.read.parquet(target).count() == 1
 
 
@@ -146,6 +147,17 @@ def test_a_copy_keeps_its_lines_in_order(spark, configure, serve, raw):
     assert stored == [HEADERS[INCIDENTS], *lines]
 
 
+def test_records_that_the_ingest_cut_in_two_are_published_whole(
+    spark, configure, serve, raw, target
+):
+    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"})
+    records = [_incident(str(n), primary_type="ONE\n" * 9) for n in range(50)]
+    extracts = [serve(INCIDENTS, 0, *records), serve(AREAS, 0, _area("7", "TWO\nLINES"))]
+    table = run_daily(spark, extracts, raw, target, whole_records=True).table
+    expected = [(str(n), "ONE\n" * 9, "TWO\nLINES") for n in range(50)]
+    assert_rows(table.select("ID", "primary_type", "COMMUNITY"), expected)
+
+
 @pytest.mark.parametrize(
     ("step", "published"), [("0/ready", "old"), ("raw/incidents/source_id=0", "new")]
 )

@@ -19,7 +19,7 @@ from beatbook.streaming.deliveries import DeliveryRegister
 from beatbook.streaming.follow_ups import ArrestFollowUps
 from beatbook.streaming.job import STATE_ON_DISK
 from beatbook.streaming.publish import PublishUpdates
-from beatbook.streaming.sessions import BlockSessions
+from beatbook.streaming.sessions import BlockSessions, stream_block_sessions
 from tests.compare import ask, assert_matches_sql, assert_rows
 from tests.faults import Stopped, stop_before_rename_to
 
@@ -121,6 +121,14 @@ def test_a_stop_between_the_two_writes_of_a_batch(
     assert_matches_sql(job.result(), messy_dir, statement)
 
 
+def test_a_stopped_replay_goes_on_where_it_was(spark, messy_dir, tmp_path):
+    with stop_before_rename_to("inbox/batch=2"), pytest.raises(Stopped):
+        stream_block_sessions(spark, messy_dir, str(tmp_path))
+    for _ in range(2):
+        sessions = stream_block_sessions(spark, messy_dir, str(tmp_path))
+        assert_matches_sql(sessions, messy_dir, "stream_block_sessions")
+
+
 def test_snapshot_files_are_counted_once_across_runs(spark, messy_dir, tmp_path):
     log = DownloadLog.load(spark, messy_dir).of(INCIDENTS).succeeded()
     lines = log.delivered_lines("started_at").withColumn("started", epoch_micros("started_at"))

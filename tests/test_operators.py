@@ -48,6 +48,14 @@ def test_spread_join_balances_its_tasks(spark, strained, configure):
     assert max(sizes) < 1.5 * sum(sizes) / 8
 
 
+def test_spread_join_splits_exact_copies(spark, strained, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    copies = spark.range(0, 6400, numPartitions=64).selectExpr("id div 6400 AS key")
+    joined = join_spread(copies, spark.range(1000).toDF("key"), ["key"])
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6400 and max(sizes) < 6400 / 3
+
+
 @pytest.mark.parametrize("descending", [False, True])
 @pytest.mark.parametrize("only_hot", [False, True])
 def test_running_equals_a_loop(spark, strained, descending, only_hot):

@@ -116,8 +116,8 @@ def site(monkeypatch):
     return fake
 
 
-def _all_lines(file: web.WebFile) -> list[bytes]:
-    return [line for number in range(file.ranges) for _, line in file.lines(number)]
+def _all_lines(file: web.WebFile | web.PagedFile) -> list[bytes]:
+    return [line for number in range(file.pieces) for _, line in file.lines(number)]
 
 
 @pytest.mark.parametrize("range_bytes", [1, 2, 3, 6, 7, 20, 1000])
@@ -128,7 +128,7 @@ def test_byte_ranges_hold_every_line_once(site, range_bytes):
 def test_a_server_without_ranges_is_read_as_one_stream(site):
     site.answers_head = False
     file = web.describe(site.URL, range_bytes=5)
-    assert file.ranges == 1
+    assert file.pieces == 1
     assert _all_lines(file) == site.content.split(b"\n")
 
 
@@ -143,3 +143,31 @@ def test_a_cut_transfer_fails(site):
     site.withheld_bytes = 4
     with pytest.raises(OSError, match="ended early"):
         _all_lines(web.describe(site.URL))
+
+
+def _paged_site(folder, records: list[str], offsets: range, page_records: int) -> str:
+    """Write the pages that a made-up API would answer with as files, and return their URL."""
+    for number, offset in enumerate(offsets):
+        page = records[number * page_records :][:page_records]
+        for limit in (1, offsets.step):
+            (folder / f"{offset}-{limit}.csv").write_text("".join(["a,b\n", *page[:limit]]))
+    return folder.as_uri() + "/{offset}-{limit}.csv"
+
+
+@pytest.mark.parametrize("size", [0, 1, 3, 4, 6, 7, 12, 13, 20])
+def test_pages_hold_every_record_once_under_one_header(tmp_path, size):
+    records = [f"{number},x\n" for number in range(size)]
+    file = web.PagedFile(_paged_site(tmp_path, records, range(0, 30, 3), 3), page_records=3)
+    assert _all_lines(file) == "".join(["a,b\n", *records]).encode().splitlines()
+
+
+def test_pages_are_fetched_by_tasks_and_numbered_as_one_file(spark, tmp_path):
+    records = [f'{number},"x\ny"\n' for number in range(1, 6)]
+    url = _paged_site(tmp_path, records, range(0, 5 * web.PAGE_RECORDS, web.PAGE_RECORDS), 2)
+    expected = [(0, number, str(number), "x\ny") for number in range(1, 6)]
+    assert_rows(fetch_extracts(spark, [url], columns=["a", "b"]), expected)
+
+
+def test_an_api_that_ignores_the_offset_fails(site):
+    with pytest.raises(OSError, match="every offset"):
+        _all_lines(web.PagedFile(site.URL + "?skip={offset}"))
