@@ -34,17 +34,18 @@ def _middle_buckets(values: DataFrame, keys: Sequence[str], bucket: Column) -> D
 def exact_medians(
     values: DataFrame,
     keys: Sequence[str],
-    bucket_widths: Sequence[float] = (1e-4, 1e-9, 1e-14),
+    bucket_bits: Sequence[int] = (14, 30, 46),
     max_sorted: int = 100_000,
 ) -> DataFrame:
     """The `median` of the double `value` for each of the `keys`, and the number of `values`.
 
     With an even number it is the mean of the middle two. `values` may hold no nulls, and is read
-    once for each of the `bucket_widths` needed; the default ones suit coordinates in degrees.
+    once for each histogram needed. A histogram keeps as many binary places as `bucket_bits` says,
+    so that a fine bucket never straddles two coarse ones. The defaults suit coordinates in degrees.
     """
     candidates = values.withColumns({"below": F.lit(0), "above": F.lit(0)})
-    for width in bucket_widths:
-        bucket = F.floor(F.col("value") / width)
+    for bits in bucket_bits:
+        bucket = F.floor(F.col("value") * 2.0**bits)
         middle = materialize(_middle_buckets(candidates, keys, bucket), "middle-buckets")
         candidates = join_lookup(
             candidates.select(*keys, "value", bucket.alias("bucket")), middle, [*keys, "bucket"]

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from beatbook.functions import ColumnOrName, as_column
 from beatbook.operators.skew import find_hot_keys
-from beatbook.session import shuffle_partitions
-from beatbook.workspace import materialize
 
 
 def integer_slices(number: ColumnOrName) -> list[Column]:
@@ -48,12 +46,6 @@ def hot_slices(sample: DataFrame, keys: Sequence[str], slices: Sequence[Column])
     return needed
 
 
-def with_range_slices(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Slice by any order, text included. The rows are written out, which fixes the cuts."""
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
-    return materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges"), ["_range"]
-
-
 def running(
     rows: DataFrame,
     keys: Sequence[str],

@@ -12,8 +12,8 @@ from beatbook.functions.numbers import digits_int
 from beatbook.functions.places import cell_no, point, position
 from beatbook.functions.text import clean_label, offense_code
 from beatbook.functions.times import parse_timestamp
+from beatbook.operators.ranking import rank_all
 from beatbook.operators.rows import count_by
-from beatbook.operators.running import running, with_range_slices
 from beatbook.operators.skew import join_lookup
 from beatbook.sources.tables import load
 from beatbook.workspace import materialize
@@ -36,7 +36,10 @@ _SQUARE_FEET = 4000
 
 
 def _facts(incidents: DataFrame) -> DataFrame:
-    """One row per record and `check`, with hashes of its `value` and what is `given`, or nulls."""
+    """One row per record and `check`, with hashes of what is `given` and of the whole `fact`.
+
+    The fact is null if either field is missing.
+    """
 
     def pair(first: Column, second: Column) -> Column:
         return F.when(first.isNotNull() & second.isNotNull(), F.array(first, second))
@@ -55,8 +58,8 @@ def _facts(incidents: DataFrame) -> DataFrame:
         **{zone: digits_int(zone) for zone in ("beat", "district", "ward")},
     }
     facts = (
-        f"named_struct('check', {number}, 'value', nvl2({value}, xxhash64({value}), NULL),"
-        f" 'given', nvl2({given}, xxhash64({given}), NULL))"
+        f"named_struct('check', {number}, 'given', xxhash64({number}, {given}), 'fact',"
+        f" if({given} IS NULL OR {value} IS NULL, NULL, xxhash64({number}, {given}, {value})))"
         for number, (value, given) in enumerate(CHECKS)
     )
     records = incidents.withColumns(parsed).withColumns(fields)
@@ -64,16 +67,16 @@ def _facts(incidents: DataFrame) -> DataFrame:
 
 
 def _surprises(facts: DataFrame) -> DataFrame:
-    """The `surprise` of each combination that occurs."""
-    alike = Window.partitionBy("check", "given")
+    """The `surprise` of each `fact` that occurs."""
+    alike = Window.partitionBy("given")
     count = F.col("incidents")
     total, values = F.sum(count).over(alike), F.count("*").over(alike)
     bits = F.log2((total - 1 + values / 2) / (count - 1 / 2))
     usual = F.sum(count * F.col("bits")).over(alike) / total
     return (
-        count_by(facts.dropna(), "check", "given", "value")
+        count_by(facts.dropna(subset=["fact"]), "given", "fact")
         .withColumn("bits", bits)
-        .select("check", "given", "value", (F.col("bits") - usual).alias("surprise"))
+        .select("fact", (F.col("bits") - usual).alias("surprise"))
     )
 
 
@@ -83,21 +86,16 @@ def unusual_records(incidents: DataFrame) -> DataFrame:
     surprises = materialize(_surprises(facts), "surprises")
     excess = F.greatest("surprise", F.lit(0.0))
     scores = (
-        join_lookup(facts, surprises, ["check", "given", "value"], "left")
+        join_lookup(facts.drop("given"), surprises, ["fact"], "left")
         .groupBy("row_no")
         .agg(
             F.round(F.sum(excess), 9).alias("score"),
             F.max_by("check", F.when(excess > 1e-9, excess)).alias("worst"),
         )
     )
-    order = ["lower", "row_no"]
-    scores, slices = with_range_slices(scores.withColumn("lower", -F.col("score")), order)
     reasons = F.lit([f"{value}_for_{given}" for value, given in CHECKS])
-    return running(scores, [], slices, order, totals={"higher": F.lit(1)}).select(
-        "row_no",
-        (F.col("higher") + 1).alias("place"),
-        "score",
-        F.get(reasons, "worst").alias("main_reason"),
+    return rank_all(scores, [F.desc("score"), "row_no"]).select(
+        "row_no", "place", "score", F.get(reasons, "worst").alias("main_reason")
     )
 
 

@@ -5,14 +5,9 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.text import clean_label
 from beatbook.functions.times import DAY, epoch_seconds, timestamp_of
+from beatbook.operators.ranking import rank_all
 from beatbook.operators.rows import count_by, select_usable
-from beatbook.operators.running import (
-    hot_slices,
-    running,
-    time_slices,
-    with_range_slices,
-    with_slices,
-)
+from beatbook.operators.running import hot_slices, running, time_slices, with_slices
 from beatbook.operators.skew import find_hot_keys, sample_of
 from beatbook.sources.tables import load
 
@@ -22,15 +17,13 @@ _TIE_SLICES = 65_536
 def concentration(incidents: DataFrame) -> DataFrame:
     """All blocks, busiest first, with the share of incidents that they hold together so far."""
     counts = count_by(select_usable(incidents, block=clean_label("block")), "block")
-    order = ["fewer", "block"]
-    blocks, slices = with_range_slices(counts.withColumn("fewer", -F.col("incidents")), order)
+    blocks = rank_all(counts, [F.desc("incidents"), "block"], totals=["incidents"])
     total = blocks.agg(F.sum("incidents")).scalar()
     before = F.col("incidents_before")
-    totals = {"blocks_before": F.lit(1), "incidents_before": "incidents"}
-    return running(blocks, [], slices, order, totals=totals).select(
+    return blocks.select(
         "block",
         "incidents",
-        (F.col("blocks_before") + 1).alias("place"),
+        "place",
         ((before + F.col("incidents")) / total).alias("cumulative_share"),
         (2 * before < total).alias("in_top_half"),
     )

@@ -1,4 +1,4 @@
-"""The Spark session of the command line. Library functions use whatever session they are given."""
+"""Session settings. Only the command line builds a session; jobs use the one they are given."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -10,10 +10,11 @@ DEFAULT_SETTINGS = {
     "spark.app.name": "beatbook",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # A task writes to only a few extracts or years, so it need not sort its rows by folder first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
+# A task that writes to a few extracts, years or buckets need not sort its rows by them first.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def build_session() -> SparkSession:
     """A session with `DEFAULT_SETTINGS`; master and sizing are left to `spark-submit`."""

@@ -13,6 +13,7 @@ from beatbook.functions.files import folder_number
 from beatbook.functions.numbers import strict_int
 from beatbook.operators.enrich import as_file_layout
 from beatbook.schemas import DATASETS, FIELDS, FILE_SCHEMAS
+from beatbook.session import UNSORTED_WRITES, with_defaults
 from beatbook.sinks.folders import VERSIONS, VersionedFolder
 from beatbook.sources.csv_files import union_extracts
 from beatbook.sources.urls import fetch_extracts
@@ -102,13 +103,14 @@ def refresh_raw_zone(records: DataFrame, root: str, dataset: str, fetched: Itera
     spark = records.sparkSession
     zone = RawZone(spark, root)
     zone.create()
+    writer = (
+        as_file_layout(records, dataset, keep=["source_id"])
+        .write.partitionBy("source_id")
+        .options(header=True, maxRecordsPerFile=_RECORDS_PER_FILE, **LOSSLESS_WRITE)
+    )
     with storage.staging_folder(spark, f"{root}/{VERSIONS}") as staged:
-        (
-            as_file_layout(records, dataset, keep=["source_id"])
-            .write.partitionBy("source_id")
-            .options(header=True, maxRecordsPerFile=_RECORDS_PER_FILE, **LOSSLESS_WRITE)
-            .csv(staged)
-        )
+        with with_defaults(spark, UNSORTED_WRITES):
+            writer.csv(staged)
         for source_id in fetched:
             storage.make_folder(spark, f"{staged}/source_id={source_id}")
         for source_id in _source_ids(spark, staged):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from beatbook import storage
+from beatbook.session import UNSORTED_WRITES, with_defaults
 from beatbook.sinks.folders import VERSIONS, VersionedFolder, create_folder
 from beatbook.workspace import new_folder
 
@@ -35,7 +36,8 @@ def write_overwrite(
     if format not in FILE_FORMATS:
         writer.mode("overwrite").save(target)
     elif not target.startswith(CATALOG_PREFIX):
-        VersionedFolder.at(rows.sparkSession, target).replace(writer.save)
+        with with_defaults(rows.sparkSession, UNSORTED_WRITES):
+            VersionedFolder.at(rows.sparkSession, target).replace(writer.save)
     elif partition_by:
         raise ValueError("a partitioned table needs a folder as its target")
     else:

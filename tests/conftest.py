@@ -7,8 +7,6 @@ from pyspark.sql import SparkSession
 from tests import made_up
 from tests.settings import STRAINED, overridden
 
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,8 +15,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        # Test queries end before the JVM's optimizing compiler would pay off.
-        .config("spark.driver.extraJavaOptions", _QUICK_START)
+        # Lets all tests and their sessions share the code that Spark has compiled.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -1,4 +1,4 @@
-"""Every job against the plain SQL statement of its result."""
+"""Every job on sample, messy and empty tables, against the plain SQL statement of its result."""
 
 import pytest
 
@@ -6,35 +6,66 @@ from beatbook.equivalents import jobs_with_sql
 from beatbook.jobs import find_jobs
 from tests.compare import assert_matches_sql
 from tests.plans import assert_scalable, recorded_writes
+from tests.settings import STRAINED, overridden
+from tests.side_by_side import side_by_side
 
 JOBS = find_jobs()
+STATED = jobs_with_sql()
 
 
 def test_every_statement_belongs_to_a_job():
-    assert set(jobs_with_sql()) <= set(JOBS)
+    assert set(STATED) <= set(JOBS)
 
 
-@pytest.mark.parametrize("job", jobs_with_sql())
-def test_matches_sql_on_the_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(JOBS[job](spark, sample_dir), sample_dir, job)
+def test_the_readme_lists_every_job(pytestconfig):
+    readme = (pytestconfig.rootpath / "README.md").read_text(encoding="utf-8")
+    assert [job for job in JOBS if f"- `{job}`: " not in readme] == []
 
 
-@pytest.mark.parametrize("job", jobs_with_sql())
-def test_matches_sql_on_messy_tables_without_broadcasts(spark, strained, messy_dir, job):
-    with recorded_writes() as written:
-        result = JOBS[job](spark, messy_dir)
-    assert_scalable(*written, result)
-    assert_matches_sql(result, messy_dir, job)
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample_dir):
+    def check(job):
+        assert_matches_sql(JOBS[job](spark.newSession(), sample_dir), sample_dir, job)
 
+    with side_by_side(request, check) as outcomes:
+        yield outcomes
 
-@pytest.mark.parametrize("job", sorted(set(JOBS) - set(jobs_with_sql())))
-def test_models_and_sketches_cope_with_messy_tables(spark, strained, messy_dir, job):
-    with recorded_writes() as written:
-        result = JOBS[job](spark, messy_dir)
-    assert_scalable(*written, result)
-    assert result.collect()
+
+@pytest.mark.parametrize("job", STATED)
+def test_matches_sql_on_the_sample_tables(request, sample_runs, job):
+    sample_runs[request.node.name].result()
+
+
+@pytest.fixture(scope="module")
+def messy_runs(request, spark, messy_dir):
+    def check(job):
+        session = spark.newSession()
+        with overridden(session, STRAINED):
+            result = JOBS[job](session, messy_dir)
+            assert_scalable(result, *(rows for rows in written if rows.sparkSession is session))
+            if job in STATED:
+                assert_matches_sql(result, messy_dir, job)
+            else:
+                assert result.collect()
+
+    with recorded_writes() as written, side_by_side(request, check) as outcomes:
+        yield outcomes
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_copes_with_messy_tables_without_broadcasts(request, messy_runs, job):
+    messy_runs[request.node.name].result()
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    def run(job):
+        return JOBS[job](spark.newSession(), empty_dir).collect()
+
+    with side_by_side(request, run) as outcomes:
+        yield outcomes
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_empty_tables_give_no_rows(spark, empty_dir, job):
-    assert JOBS[job](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(request, empty_runs, job):
+    assert empty_runs[request.node.name].result() == []

@@ -17,6 +17,7 @@ from beatbook.operators.heavy_hitters import heavy_hitters
 from beatbook.operators.latest_nearby import latest_nearby
 from beatbook.operators.medians import exact_medians
 from beatbook.operators.polygons import locate
+from beatbook.operators.ranking import rank_all
 from beatbook.operators.running import hot_slices, integer_slices, running, with_slices
 from beatbook.operators.skew import find_hot_keys, join_lookup, join_spread, sample_of
 from tests.compare import assert_rows, rows_of
@@ -88,6 +89,18 @@ def test_running_equals_a_loop(spark, strained, descending, only_hot):
     assert_rows(scanned.select("place", "total", "last"), expected)
 
 
+def test_ranking_equals_sorting(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    dice = random.Random(6)
+    rows = [(dice.choice([1, dice.randrange(50)]), f"name {number}") for number in range(2000)]
+    expected, before = [], 0
+    for place, (size, name) in enumerate(sorted(rows, key=lambda row: (-row[0], row[1])), 1):
+        expected.append((size, name, place, before))
+        before += size
+    table = frame(spark, "size bigint, name string", rows)
+    assert_rows(rank_all(table, [F.desc("size"), "name"], totals=["size"]), expected)
+
+
 @pytest.mark.parametrize("max_sorted", [0, 10_000])
 def test_medians_equal_sorting(spark, max_sorted):
     dice = random.Random(5)
