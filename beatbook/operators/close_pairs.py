@@ -2,7 +2,7 @@
 
 Equal points are merged into weights, and the rest are sorted into boxes of space and time. A point
 in a quiet box is compared with the points of the quiet boxes around it, whose number is bounded. A
-crowded box is never paired out: it is summed along its rows of whole feet, so that a point needs
+crowded box is never paired out: it is cut into rows of one foot, and a point nearby needs only
 two lookups per row however many points lie there. No pair ever becomes a row.
 """
 
@@ -24,6 +24,7 @@ from beatbook.workspace import materialize
 
 CROWDED_BOX = 2048
 
+_VISITORS_AT_ONCE = 128
 _BOX = ["kind", *CELL, "period"]
 _POINT = ["x", "y", "time", "weight"]
 # Some pairs are met from both ends, so every pair is counted as two halves.
@@ -93,41 +94,60 @@ def _among_quiet_boxes(points: DataFrame, bands: Bands) -> DataFrame:
     return bands.tiling.look_back(points, compare, _HALVES, tie_order=["x", "y"])
 
 
-def _spots(row: np.ndarray, along: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct positions, sorted by row and then along it, and which of them each point is."""
-    packed, spot = np.unique(row << 32 | along, return_inverse=True)
-    return packed >> 32, packed & 0xFFFFFFFF, spot
-
-
-def _sum_crowded_box(visitors: pa.Table, residents: pa.Table, bands: Bands) -> np.ndarray:
-    """The weight of one box's residents times that of its visitors, by band of feet and days."""
-    x, y, day, weight = (residents[name].to_numpy() for name in _POINT)
-    from_x, from_y, from_day, from_weight = (visitors[name].to_numpy() for name in _POINT)
-    if len(np.unique(x)) < len(np.unique(y)):
-        x, y, from_x, from_y = y, x, from_y, from_x
-    y, x, spot = _spots(y, x)
-    from_y, from_x, from_spot = _spots(from_y, from_x)
-
-    # before[s, d] is the weight on the first s spots and the box's first d days.
-    first_day, days = day.min(), np.ptp(day) + 1
-    before = np.zeros((len(x) + 1, days + 1), np.int64)
-    before[spot + 1, day - first_day + 1] = weight
-    before = before.cumsum(axis=0).cumsum(axis=1)
-    limits = np.array(bands.days)[:, None]
-    since, until = (np.clip(from_day - first_day + step, 0, days) for step in (-limits, limits + 1))
-    rows, row_starts = np.unique(y, return_index=True)
-
-    within = []
-    for feet in bands.feet:
-        in_disc = np.zeros((len(from_x), days + 1), np.int64)
-        for row, start, stop in zip(rows, row_starts, [*row_starts[1:], len(y)]):
-            near = slice(*np.searchsorted(from_y, [row - feet, row + feet + 1]))
-            half_chord = np.sqrt(feet**2 - (from_y[near] - row) ** 2).astype(np.int64)
-            left = np.searchsorted(x[start:stop], from_x[near] - half_chord)
-            right = np.searchsorted(x[start:stop], from_x[near] + half_chord + 1)
-            in_disc[near] += before[start + right] - before[start + left]
-        within.append((in_disc[from_spot, until] - in_disc[from_spot, since]) @ from_weight)
-    return np.diff(np.diff(within, axis=1, prepend=0), axis=0, prepend=0)
+class _CrowdedBox:
+    """The residents of one box. Their distinct positions, the *spots*, are numbered row by row."""
+
+    def __init__(self, residents: pa.Table):
+        x, y, self._day, self._weight = (residents[name].to_numpy() for name in _POINT)
+        self._west, self._width = x.min(), np.ptp(x) + 1
+        self._rows, row = np.unique(y, return_inverse=True)
+        taken = np.zeros((len(self._rows), self._width + 1), np.int32)
+        taken[row, x - self._west + 1] = 1
+        self._spots_before = taken.cumsum(dtype=np.int32)
+        self._spot = self._next_spot(row, x)
+
+    def _next_spot(self, row: np.ndarray, x: np.ndarray) -> np.ndarray:
+        """The number of the first spot that is not west of `x` in the row numbered `row`."""
+        column = np.minimum(np.maximum(x, self._west), self._west + self._width)
+        return self._spots_before.take(column + (row * (self._width + 1) - self._west))
+
+    def _cover(self, visitors: pa.Table, feet: int, days: range) -> np.ndarray:
+        """For each spot and each of the `days`, the half pairs that visitors within `feet` bring.
+
+        A visitor covers one run of spots in each row, and only the two ends of that run are marked.
+        One that `is_crowded` will be visited in return, so it need not look south.
+        """
+        ends = np.zeros((self._spots_before[-1] + 1, len(days)), np.int64)
+        for batch in visitors.to_batches(_VISITORS_AT_ONCE):
+            x, y, day, weight = (batch[name].to_numpy() for name in _POINT)
+            is_crowded = np.asarray(batch["is_crowded"])
+            south = np.where(is_crowded, y, y - feet).min()
+            row = np.arange(*np.searchsorted(self._rows, [south, y.max() + feet + 1]))[:, None]
+            rise = self._rows[row] - y
+            room = feet**2 - rise**2
+            half_chord = np.sqrt(np.maximum(room, 0)).astype(np.int64)
+            covering = ((room >= 0) * weight * np.where(is_crowded, 1 + np.sign(rise), 2)).ravel()
+            for mark, end in ((np.add, x - half_chord), (np.subtract, x + 1 + half_chord)):
+                place = self._next_spot(row, end) * len(days) + (day - days.start)
+                mark.at(ends.ravel(), place.ravel(), covering)
+        return ends.cumsum(axis=0, out=ends)
+
+    def meet(self, visitors: pa.Table, bands: Bands) -> np.ndarray:
+        """The half pairs of a resident and a visitor, by band of feet and of days."""
+        visitors = visitors.sort_by("y")
+        visits = visitors["time"].to_numpy()
+        days = range(visits.min() - 1, visits.max() + 1)
+        limits = np.array(bands.days)[:, None]
+        before, last = (
+            np.clip(self._day + step - days.start, 0, len(days) - 1)
+            for step in (-limits - 1, limits)
+        )
+        within = []
+        for feet in bands.feet:
+            cover = self._cover(visitors, feet, days)
+            so_far = cover.cumsum(axis=1, out=cover)
+            within.append((so_far[self._spot, last] - so_far[self._spot, before]) @ self._weight)
+        return np.diff(np.diff(within, axis=1, prepend=0), axis=0, prepend=0)
 
 
 def _around_crowded_boxes(points: DataFrame, crowded: DataFrame, bands: Bands) -> DataFrame:
@@ -137,12 +157,8 @@ def _around_crowded_boxes(points: DataFrame, crowded: DataFrame, bands: Bands) -
     """
     reach, span = bands.feet[-1], bands.days[-1]
     periods = (period_no(F.col("time") + lag, bands.box_days) for lag in (-span, span))
-    # A quiet point is never visited in return, so it brings both halves.
-    halves = F.col("weight") * F.when(F.col("is_crowded"), 1).otherwise(2)
     home = F.col("cell_x") % 3 * 3 + F.col("cell_y") % 3
-    travelling = points.withColumns({"home": home, "weight": halves}).withColumn(
-        "period", F.explode(F.sequence(*periods))
-    )
+    travelling = points.withColumns({"home": home, "period": F.explode(F.sequence(*periods))})
     in_reach = with_cells_in_reach(travelling, reach, reach)
     visitors = join_lookup(in_reach, crowded, _BOX, "left_semi")
     residents = points.where("is_crowded").selectExpr("*", "explode(sequence(0, 8)) AS home")
@@ -150,7 +166,7 @@ def _around_crowded_boxes(points: DataFrame, crowded: DataFrame, bands: Bands) -
     def meet(visiting: pa.Table, resident: pa.Table) -> pa.Table:
         met = np.zeros((1, len(bands.feet), len(bands.days)), np.int64)
         if len(visiting):
-            met[0] = _sum_crowded_box(visiting, resident, bands)
+            met[0] = _CrowdedBox(resident).meet(visiting, bands)
         return pa.Table.from_batches([_as_rows(resident["kind"][:1].combine_chunks(), met, bands)])
 
     def grouped(side: DataFrame) -> GroupedData:
@@ -176,8 +192,8 @@ def count_close_pairs(
     if crowded.isEmpty():
         met = _among_quiet_boxes(boxed, bands)
     else:
-        marked = join_lookup(boxed, crowded, _BOX, "left")
-        quiet = _among_quiet_boxes(marked.where("is_crowded IS NULL"), bands)
+        marked = join_lookup(boxed, crowded, _BOX, "left").fillna({"is_crowded": False})
+        quiet = _among_quiet_boxes(marked.where("NOT is_crowded"), bands)
         met = quiet.union(_around_crowded_boxes(marked, crowded, bands))
 
     met_itself = boxed.select("kind", F.lit(bands.feet[0]), F.lit(bands.days[0]), -F.col("weight"))

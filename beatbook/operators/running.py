@@ -77,8 +77,10 @@ def running(
         return scanned
 
     last_by = F.min_by if descending else F.max_by
+    # Naming every column lets the coarser levels share one computation of the summaries.
+    is_sliced = " AND ".join(f"`{name}` IS NOT NULL" for name in piece)
     summaries = (
-        rows.where(F.col(slices[0]).isNotNull())
+        rows.where(is_sliced)
         .groupBy(*piece)
         .agg(
             *(F.sum(value).alias(name) for name, value in totals.items()),

@@ -9,9 +9,9 @@ from beatbook.operators.ranking import rank_all
 from beatbook.operators.rows import count_by, select_usable
 from beatbook.operators.running import hot_slices, running, time_slices, with_slices
 from beatbook.operators.skew import find_hot_keys, sample_of
+from beatbook.session import shuffle_partitions
 from beatbook.sources.tables import load
-
-_TIE_SLICES = 65_536
+from beatbook.workspace import materialize
 
 
 def concentration(incidents: DataFrame) -> DataFrame:
@@ -67,12 +67,13 @@ def _events(records: DataFrame, seconds: int) -> DataFrame:
     return records.selectExpr("*", f"inline(array({', '.join(life)}))")
 
 
-def _look_back_in_slices(records: DataFrame, sample: DataFrame, seconds: int) -> DataFrame:
+def _look_back_in_slices(records: DataFrame, seconds: int) -> DataFrame:
     """The same as running totals of `_events`, which can be cut anywhere, even within a second."""
-    finer_and_finer = [*time_slices("tick"), F.col("tick"), F.hash("row_no") % _TIE_SLICES]
-    events, slices = with_slices(
-        _events(records, seconds), hot_slices(_events(sample, seconds), ["block"], finer_and_finer)
-    )
+    records = materialize(records, "hot-blocks")
+    tie_slice = F.pmod(F.hash("row_no"), 4 * shuffle_partitions(records.sparkSession))
+    finer_and_finer = [*time_slices("tick"), F.col("tick"), tie_slice]
+    needed = hot_slices(_events(sample_of(records), seconds), ["block"], finer_and_finer)
+    events, slices = with_slices(_events(records, seconds), needed)
     step = F.col("step")
     previous = {"previous_time": F.when(step > 0, F.col("time"))}
     events = running(events, ["block"], slices, ["tick"], totals={"prior": step}, previous=previous)
@@ -90,11 +91,7 @@ def repeat_intervals(incidents: DataFrame, days: int = 30) -> DataFrame:
     hot = find_hot_keys(sample_of(incidents), ["block"])
     records = _look_back_by_window(_timed_records(incidents.where(~hot.matches())), days * DAY)
     if hot:
-        busy = _look_back_in_slices(
-            _timed_records(incidents.where(hot.matches())),
-            _timed_records(sample_of(incidents)),
-            days * DAY,
-        )
+        busy = _look_back_in_slices(_timed_records(incidents.where(hot.matches())), days * DAY)
         records = records.union(busy.select(*records.columns))
     return records.select(
         "row_no",
