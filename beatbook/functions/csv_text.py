@@ -12,6 +12,8 @@ from beatbook.functions import ColumnOrName, as_column
 
 # RFC 4180 quoting: a quote is escaped by doubling it, and a backslash means nothing.
 DOUBLED_QUOTES = {"quote": '"', "escape": '"'}
+# Spark's reader fails the whole job on a line with more fields than `maxColumns`.
+READ_OPTIONS = {**DOUBLED_QUOTES, "maxColumns": "500000"}
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"[^,]*+|(?!")[^,]*+)'
@@ -20,7 +22,7 @@ _FIELD_BY_PARITY = r'(?:[^",]++|"[^"]*+"?+)*+'
 
 def parse_record(text: ColumnOrName, schema: StructType) -> Column:
     """A record's fields, bound to `schema` by position. Empty and missing fields are null."""
-    return F.from_csv(text, schema.toDDL(), DOUBLED_QUOTES)
+    return F.from_csv(text, schema.toDDL(), READ_OPTIONS)
 
 
 def split_fields(line: ColumnOrName) -> Column:

@@ -75,22 +75,27 @@ def join_spread(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Measure `lookup` and tell whether it is small enough to send to every executor."""
+def _measure_bytes(rows: DataFrame) -> int:
+    """The size in memory, which Spark's estimate from compressed files can miss many times over."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    (size,) = lookup.agg(F.sum(row_bytes)).first()
-    return (size or 0) <= _setting(lookup, BROADCAST_BYTES)
+    (size,) = rows.agg(F.sum(row_bytes)).first()
+    return size or 0
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join to a table that is usually small: by broadcast if it measures so, else `join_spread`.
+    """Join to a table that is usually small, in the cheapest way that its measured size allows.
 
-    Measuring evaluates `lookup` once more, so materialize one that is costly to compute.
+    It is broadcast if it is within the limit. Otherwise the join is a `join_spread`, which still
+    need not sort `rows` as long as each task's share of `lookup` is within the limit. Measuring
+    evaluates `lookup` once more, so materialize one that is costly to compute.
     """
-    if fits_broadcast(lookup):
+    size, limit = _measure_bytes(lookup), _setting(lookup, BROADCAST_BYTES)
+    if size <= limit:
         return rows.join(F.broadcast(lookup), list(on), how)
+    share = size / shuffle_partitions(rows.sparkSession)
+    lookup = lookup.hint("shuffle_hash" if share <= limit else "merge")
     if rows.isStreaming:
         return rows.join(lookup, list(on), how)
-    return join_spread(rows, lookup.hint("merge"), on, how)
+    return join_spread(rows, lookup, on, how)

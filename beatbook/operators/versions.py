@@ -61,7 +61,7 @@ def current_records(incidents: DataFrame) -> DataFrame:
     """The newest extract row of each id with its number of `copies`. Rows without an id all stay.
 
     The winners are found from three columns, and only for the few ids that repeat. Whole records
-    are then merely filtered: never sorted, and shuffled only if those ids outgrow a broadcast.
+    are then merely filtered, and shuffled only if those ids outgrow a broadcast.
     """
     contests = (
         versioned(incidents, [], is_update=False)

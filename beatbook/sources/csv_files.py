@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from beatbook.functions.csv_text import DOUBLED_QUOTES
+from beatbook.functions.csv_text import READ_OPTIONS
 from beatbook.schemas import AREAS, FILE_SCHEMAS, INCIDENTS
 
 
@@ -23,7 +23,7 @@ def union_extracts(
     """The rows of every file at or under `paths`, repeats included. Paths may be globs."""
     if not paths:
         return spark.createDataFrame([], schema)
-    options = {**DOUBLED_QUOTES, "recursiveFileLookup": True, **options}
+    options = {**READ_OPTIONS, "recursiveFileLookup": True, **options}
     return spark.read.schema(schema).options(**options).csv(list(paths))
 
 

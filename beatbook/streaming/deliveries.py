@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from beatbook.functions.csv_text import DOUBLED_QUOTES
+from beatbook.functions.csv_text import READ_OPTIONS
 from beatbook.functions.files import folder_number
 from beatbook.functions.times import epoch_micros, timestamp_of
 from beatbook.schemas import FILE_SCHEMAS, INCIDENTS
@@ -25,7 +25,7 @@ _ENTRY = "id string NOT NULL, first_seen timestamp_ntz, last_seen timestamp_ntz,
 
 def stream_snapshots(spark: SparkSession, inbox: str, **options: str | int) -> DataFrame:
     """The lines of the incident files that appear under `inbox`, with their `started_at`."""
-    options = {**DOUBLED_QUOTES, "recursiveFileLookup": True, "lineSep": "\n", **options}
+    options = {**READ_OPTIONS, "recursiveFileLookup": True, "lineSep": "\n", **options}
     lines = spark.readStream.schema(FILE_SCHEMAS[INCIDENTS]).options(**options).csv(inbox)
     return lines.withColumn("started_at", timestamp_of(folder_number("started"), "MICROSECOND"))
 

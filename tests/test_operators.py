@@ -19,7 +19,13 @@ from beatbook.operators.medians import exact_medians
 from beatbook.operators.polygons import locate
 from beatbook.operators.ranking import rank_all
 from beatbook.operators.running import hot_slices, integer_slices, running, with_slices
-from beatbook.operators.skew import find_hot_keys, join_lookup, join_spread, sample_of
+from beatbook.operators.skew import (
+    BROADCAST_BYTES,
+    find_hot_keys,
+    join_lookup,
+    join_spread,
+    sample_of,
+)
 from tests.compare import assert_rows, rows_of
 from tests.made_up import frame
 
@@ -36,7 +42,9 @@ def test_only_heavy_keys_are_hot(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_spread_join_equals_a_plain_join(spark, strained, how):
+@pytest.mark.parametrize("limit", ["0", "100"])
+def test_spread_join_equals_a_plain_join(spark, strained, configure, how, limit):
+    configure({BROADCAST_BYTES: limit})
     rows = _skewed(spark, 3000)
     lookup = frame(spark, "key bigint, name string", [(0, "a"), (0, "b"), (2, "c"), (None, "d")])
     assert_rows(join_lookup(rows, lookup, ["key"], how), rows_of(rows.join(lookup, ["key"], how)))

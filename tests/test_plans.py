@@ -17,6 +17,7 @@ from beatbook.plans.spatial.points import locate_points_in_areas
 from beatbook.schemas import INCIDENT_FIELDS, INCIDENTS
 from beatbook.sources.tables import load, load_all
 from beatbook.sources.urls import Extract
+from tests.compare import assert_matches_sql
 from tests.plans import assert_scalable, plan_of, recorded_writes, shuffled_columns, steps_of
 
 
@@ -65,9 +66,12 @@ def test_copies_of_an_id_are_dropped_before_the_shuffle(spark, sample_dir):
     assert re.search(r"Exchange hashpartitioning\(id.*\n.*WindowGroupLimit .*Partial", plan)
 
 
-def test_deduplication_neither_sorts_nor_shuffles_whole_records(spark, sample_dir):
+@pytest.mark.parametrize(("limit", "shuffles"), [(1_000_000, 0), (10_000, 2)])
+def test_deduplication_does_not_sort_whole_records(spark, configure, sample_dir, limit, shuffles):
+    configure({BROADCAST_BYTES: str(limit)})
     records = current_records(load(spark, sample_dir, "incidents"))
-    assert not steps_of(records, "Sort") and not steps_of(records, "Exchange")
+    assert not steps_of(records, "Sort") and len(steps_of(records, "Exchange")) == shuffles
+    assert_matches_sql(records, sample_dir, "deduplicate_incidents")
 
 
 def test_overlap_shuffles_fingerprints_instead_of_records(spark, strained, messy_dir):

@@ -23,6 +23,7 @@ def test_scan_binds_each_line_by_position(spark, tmp_path):
         "x,k,y": ("x", None, "y"),
         "short,2": ("short", 2, None),
         "long,3,b,c": ("long", 3, "b"),
+        "very long,3" + ",b" * 100_000: ("very long", 3, "b"),
         "bad,zz,b": ("bad", None, "b"),
         "space, 4,b": ("space", None, "b"),
         "decimal,5.0,b": ("decimal", None, "b"),
