@@ -95,10 +95,10 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process the files that have arrived in an inbox since the last run."""
-    needs = []
+    needs = {"horizon": args.horizon} if args.horizon else {}
     if args.job == "publish":
-        needs.append(scan_areas(spark, RawZone(spark, args.raw_root).folder(AREAS)))
-    job = _STREAM_JOBS[args.job](spark, args.folder, *needs)
+        needs["areas"] = scan_areas(spark, RawZone(spark, args.raw_root).folder(AREAS))
+    job = _STREAM_JOBS[args.job](spark, args.folder, **needs)
     open_stream = stream_snapshots if args.job == "deliveries" else stream_updates
     job.catch_up(open_stream(spark, args.inbox, maxFilesPerTrigger=args.files_per_batch))
     if args.output:
@@ -161,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--folder", required=True, help="the job's tables and checkpoints")
     stream.add_argument("--raw-root", help="the raw zone with the areas; for publish only")
     stream.add_argument("--files-per-batch", type=int, default=10_000)
+    stream.add_argument("--horizon", help="forget and drop older messages, such as '30 days'")
     stream.add_argument("--output", help=f"where to copy the result so far: {_TARGET_HELP}")
 
     run = command("run", _run)
@@ -171,14 +172,24 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _conflict(args: argparse.Namespace) -> str | None:
+    """What is wrong with arguments that are each valid alone."""
+    if args.action is _stream:
+        if args.job == "publish" and not args.raw_root:
+            return "stream publish needs --raw-root"
+        if args.horizon and "horizon" not in inspect.signature(_STREAM_JOBS[args.job]).parameters:
+            return f"stream {args.job} takes no --horizon"
+    if args.action is _run and args.destination and not has_destination(find_jobs()[args.job]):
+        return f"{args.job} takes no --destination; store its result with --output"
+    return None
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.action is None:
         _list_jobs()
         return 0
-    if args.action is _stream and args.job == "publish" and not args.raw_root:
-        parser.error("stream publish needs --raw-root")
-    if args.action is _run and args.destination and not has_destination(find_jobs()[args.job]):
-        parser.error(f"{args.job} takes no --destination; store its result with --output")
+    if conflict := _conflict(args):
+        parser.error(conflict)
     return args.action(spark or build_session(), args) or 0

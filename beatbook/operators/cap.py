@@ -1,37 +1,49 @@
 """The row limit that the source puts on every incident extract."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.operators.rows import count_by
 from beatbook.operators.running import integer_slices, running, with_slices
 from beatbook.operators.skew import join_lookup
 from beatbook.workspace import materialize
 
 ROW_CAP = 300_000
 
+_MAX_FILTER_TERMS = 100
+
+
+def _may_be_kept(wanted: DataFrame, order_by: str) -> Column:
+    """A filter by which a Parquet scan skips the rest of each extract, if extracts are few."""
+    ends = wanted.groupBy("source_id").max("last").take(_MAX_FILTER_TERMS + 1)
+    terms = [f"(source_id = {source_id} AND `{order_by}` <= {last})" for source_id, last in ends]
+    return F.expr(" OR ".join(terms)) if 0 < len(terms) <= _MAX_FILTER_TERMS else F.lit(True)
+
 
 def cap_rows_per_source(rows: DataFrame, order_by: str = "row_no", n: int = ROW_CAP) -> DataFrame:
-    """The first `n` rows of each `source_id` by the unique integer column `order_by`.
+    """The first `n` rows of each integer `source_id` by the unique integer column `order_by`.
 
     Adds `place`, counted from 1, and `source_rows`, the size of the extract before the cut. Rows
-    are counted per slice first, so only the slices that begin under the limit are shuffled.
+    are counted per slice first, so only the slices that begin under the limit are read in full.
     """
     sliced, slices = with_slices(rows, integer_slices(F.col(order_by).cast("long")))
     piece = ["source_id", slices[-1]]
-    sizes = materialize(count_by(sliced, "source_id", *slices, name="slice_rows"), "slice-sizes")
+    sizes = sliced.groupBy("source_id", *slices).agg(
+        F.count("*").alias("slice_rows"), F.max(order_by).alias("last")
+    )
+    sizes = materialize(sizes, "slice-sizes")
     starts = running(
         sizes, ["source_id"], slices[:-1], slices[-1:], totals={"rows_before": "slice_rows"}
     )
     source_sizes = sizes.groupBy("source_id").agg(F.sum("slice_rows").alias("source_rows"))
     wanted = (
         starts.where(F.col("rows_before") < n)
-        .join(source_sizes, "source_id", "left")
-        .select(*piece, "rows_before", "source_rows")
+        .join(source_sizes, "source_id")
+        .select(*piece, "rows_before", "source_rows", "last")
     )
+    wanted = materialize(wanted, "capped-slices")
     place = F.col("rows_before") + F.row_number().over(Window.partitionBy(*piece).orderBy(order_by))
     return (
-        join_lookup(sliced, materialize(wanted, "capped-slices"), piece)
+        join_lookup(sliced.where(_may_be_kept(wanted, order_by)), wanted.drop("last"), piece)
         .select(*rows.columns, place.alias("place"), "source_rows")
         .where(F.col("place") <= n)
     )

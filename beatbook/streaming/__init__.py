@@ -1,5 +1,5 @@
 """Structured Streaming jobs over arriving update messages and snapshot files.
 
-None of them uses a watermark: a late or repeated message never changes what the result should be.
+By default none uses a watermark, so no message is ever too late, and none is counted twice.
 Each keeps its tables and checkpoints in one folder, and resumes from there after a stop.
 """

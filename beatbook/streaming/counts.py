@@ -24,8 +24,9 @@ class DailyAreaCounts(StreamJob):
     live run and a late message is counted instead of dropped.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None):
         super().__init__(spark, folder)
+        self._horizon = horizon
         schema = "event_date date, community_area int, on_time bigint, late bigint"
         keys = ["event_date", "community_area"]
         self._counts = KeyedTable(spark, f"{folder}/counts", schema, keys)
@@ -36,11 +37,11 @@ class DailyAreaCounts(StreamJob):
         timed = select_usable(stream, "update_id", "received_at", "community_area", time=event_time)
         is_late = F.col("received_at") > F.col("time") + F.expr(LATE_AFTER)
         counts = (
-            first_deliveries(timed)
+            first_deliveries(timed, self._horizon)
             .groupBy(F.to_date("time").alias("event_date"), "community_area")
             .agg(F.count_if(~is_late).alias("on_time"), F.count_if(is_late).alias("late"))
         )
-        untimed = first_deliveries(stream.where(event_time.isNull()))
+        untimed = first_deliveries(stream.where(event_time.isNull()), self._horizon)
         return {
             "counts": upsert_into(self._counts, counts),
             "untimed": untimed.writeStream.format("parquet").option("path", self._untimed),
@@ -65,8 +66,9 @@ def stream_daily_area_counts(
 class SlidingDistrictCounts(StreamJob):
     """Keeps `folder/counts` per district and 24-hour window of arrival, one every six hours."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None):
         super().__init__(spark, folder)
+        self._horizon = horizon
         schema = "window_start timestamp_ntz, district int, messages bigint, domestic_cases bigint"
         self._counts = KeyedTable(spark, f"{folder}/counts", schema, ["window_start", "district"])
 
@@ -78,7 +80,7 @@ class SlidingDistrictCounts(StreamJob):
             is_set("domestic").alias("domestic"),
         )
         counts = (
-            first_deliveries(messages)
+            first_deliveries(messages, self._horizon)
             .groupBy(F.window("received_at", "24 hours", "6 hours"), "district")
             .agg(F.count("*").alias("messages"), F.count_if("domestic").alias("domestic_cases"))
             .withColumn("window_start", F.col("window.start"))

@@ -7,8 +7,10 @@ from contextlib import ExitStack, contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from beatbook.functions.times import epoch_micros
 from beatbook.session import with_defaults
 from beatbook.sinks.keyed_table import KeyedTable
 
@@ -56,9 +58,12 @@ class StreamJob(ABC):
                 query.awaitTermination()
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
+def first_deliveries(messages: DataFrame, horizon: str | None = None) -> DataFrame:
     """Each `update_id` of a stream once, however often and however late it is delivered.
 
+    That takes remembering every message. A `horizon` such as '30 days' bounds the memory: a message
+    whose `received_at` is that far behind the newest is dropped as a repeat without a check.
+
     Spark's streaming deduplication shuffles every row, so copies are thinned out in each task
     first. Otherwise one message caught in a redelivery loop would flood a single task.
     """
@@ -68,7 +73,15 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
             _, firsts = np.unique(batch["update_id"].to_numpy(), return_index=True)
             yield batch.take(firsts)
 
-    return messages.mapInArrow(thin, messages.schema).dropDuplicates(["update_id"])
+    thinned = messages.mapInArrow(thin, messages.schema)
+    if horizon is None:
+        return thinned.dropDuplicates(["update_id"])
+    return (
+        thinned.withColumn("_received", F.timestamp_micros(epoch_micros("received_at")))
+        .withWatermark("_received", horizon)
+        .dropDuplicates(["update_id", "_received"])
+        .drop("_received")
+    )
 
 
 def upsert_into(table: KeyedTable, aggregates: DataFrame) -> DataStreamWriter:

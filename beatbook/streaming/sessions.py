@@ -25,16 +25,16 @@ class BlockSessions(StreamJob):
     report of any age can still join two sessions, and a busy block's state grows only with time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None):
         super().__init__(spark, folder)
+        self._horizon = horizon
         self._slots = KeyedTable(spark, f"{folder}/slots", _SLOT, keys=["block", "slot"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        reports = select_usable(
-            stream, "update_id", block=clean_label("block"), time=epoch_seconds("date_text")
-        )
+        block, time = clean_label("block"), epoch_seconds("date_text")
+        reports = select_usable(stream, "update_id", "received_at", block=block, time=time)
         slots = (
-            first_deliveries(reports)
+            first_deliveries(reports, self._horizon)
             .groupBy("block", period_no("time", QUIET_SECONDS).alias("slot"))
             .agg(
                 F.min("time").alias("first"),

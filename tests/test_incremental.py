@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from beatbook.cli import main
 from beatbook.functions.times import epoch_micros
 from beatbook.plans.history.current import MergedIncidents, PublishedIncidents
-from beatbook.schemas import INCIDENTS
+from beatbook.schemas import INCIDENT_FIELDS, INCIDENTS
 from beatbook.sources.downloads import DownloadLog
 from beatbook.sources.tables import load
 from beatbook.sources.updates import arrival_batches, stream_updates
@@ -19,6 +19,7 @@ from beatbook.streaming.deliveries import DeliveryRegister
 from beatbook.streaming.follow_ups import ArrestFollowUps
 from beatbook.streaming.job import STATE_ON_DISK
 from beatbook.streaming.publish import PublishUpdates
+from beatbook.streaming.replay import replay_updates
 from beatbook.streaming.sessions import BlockSessions, stream_block_sessions
 from tests.compare import ask, assert_matches_sql, assert_rows
 from tests.faults import Stopped, stop_before_rename_to
@@ -151,3 +152,31 @@ def test_stream_state_is_kept_on_disk_without_changing_the_session(spark, tmp_pa
         states = query.lastProgress.stateOperators
     assert states and all("rocksdbPutCount" in state.customMetrics for state in states)
     assert not any(spark.conf.get(name, None) for name in STATE_ON_DISK)
+
+
+def test_a_horizon_forgets_old_messages_but_repeats_none(spark, configure, messy_dir, tmp_path):
+    configure(STATE_ON_DISK)
+    updates, inbox = load(spark, messy_dir, "incident_updates"), str(tmp_path / "inbox")
+    batches = list(arrival_batches(updates).values())
+    job = PublishUpdates(spark, str(tmp_path), load(spark, messy_dir, "areas"), horizon="5 days")
+    for batch in [*batches, batches[0]]:
+        batch.write.mode("append").parquet(inbox)
+        job.catch_up(stream_updates(spark, inbox))
+    assert_matches_sql(job.result(), messy_dir, "stream_publish_updates")
+    remembered = spark.read.format("statestore").load(str(tmp_path / "checkpoints" / "table"))
+    assert remembered.count() < updates.select("update_id").distinct().count() / 4
+
+
+@pytest.mark.parametrize(
+    ("kind", "statement"),
+    [
+        (DailyAreaCounts, "stream_daily_area_counts"),
+        (SlidingDistrictCounts, "stream_sliding_district_counts"),
+        (BlockSessions, "stream_block_sessions"),
+    ],
+)
+def test_a_horizon_changes_no_count_of_messages_that_come_in_order(
+    spark, messy_dir, tmp_path, kind, statement
+):
+    job = kind(spark, str(tmp_path), horizon="5 days")
+    assert_matches_sql(replay_updates(job, messy_dir, *INCIDENT_FIELDS), messy_dir, statement)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from beatbook.operators.cap import cap_rows_per_source
 from beatbook.operators.skew import BROADCAST_BYTES
 from beatbook.operators.versions import current_records, first_reports
 from beatbook.plans.history.current import MergedIncidents, PublishedIncidents
@@ -61,6 +62,11 @@ def test_the_ingest_shuffles_nothing(spark, tmp_path):
     assert [steps_of(rows, "Exchange") for rows in written] == [[]]
 
 
+def test_the_row_limit_reaches_the_scan(spark, sample_dir):
+    scan = steps_of(cap_rows_per_source(load(spark, sample_dir, "incidents")), "FileScan")[0]
+    assert "LessThanOrEqual(row_no," in scan.partition("PushedFilters")[2]
+
+
 def test_copies_of_an_id_are_dropped_before_the_shuffle(spark, sample_dir):
     plan = plan_of(first_reports(load(spark, sample_dir, "incidents"), "block"))
     assert re.search(r"Exchange hashpartitioning\(id.*\n.*WindowGroupLimit .*Partial", plan)
