@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.places import squared_length
 from beatbook.functions.times import period_no
 from beatbook.operators.grid import CELL, cell_is_in_reach, with_cell
-from beatbook.operators.skew import join_spread
+from beatbook.operators.skew import join_lookup, join_spread
 from beatbook.operators.tiles import Tiling
 from beatbook.workspace import materialize
 
@@ -76,21 +76,33 @@ def _offers(spots: DataFrame, side: int, feet: int, seconds: int) -> DataFrame:
     )
 
 
+def _with_parents(spots: DataFrame, feet: int, seconds: int) -> DataFrame:
+    """Give each spot the best offer in reach. Grouping by the join's keys too spares a shuffle."""
+    side = math.isqrt(feet * feet // 2) + 1
+    offers = _offers(spots.drop("has_twins"), side, feet, seconds)
+    distance = squared_length(F.col("offer.x") - F.col("x"), F.col("offer.y") - F.col("y"))
+    ranked = F.struct((-F.col("offer.time")).alias("age"), "offer.row_no")
+    best = F.min(F.when(distance <= feet * feet, ranked))
+    return (
+        join_spread(with_cell(spots, side), offers, ["time", *CELL, "kind"], "left")
+        .groupBy(*spots.columns, *CELL)
+        .agg(best["row_no"].alias("parent_row_no"))
+        .drop(*CELL)
+    )
+
+
 def latest_nearby(events: DataFrame, feet: int, seconds: int) -> DataFrame:
     """Add `parent_row_no`: the latest strictly earlier event of the same `kind` within reach.
 
-    `events` has `row_no`, `kind`, whole feet `x` and `y`, and a `time` in seconds, and is read more
-    than once. Among simultaneous candidates the smallest `row_no` wins.
+    `events` consists of `row_no`, `kind`, whole feet `x` and `y`, and a `time` in seconds, and is
+    read more than once. Among simultaneous candidates the smallest `row_no` wins. Events that agree
+    in all but `row_no` are one *spot*: the first takes part in the search, and its twins follow it.
     """
-    side = math.isqrt(feet * feet // 2) + 1
-    spots = materialize(events.groupBy(*_SPOT).agg(F.min("row_no").alias("row_no")), "spots")
-    askers = with_cell(spots.drop("row_no"), side)
-    distance = squared_length(F.col("offer.x") - F.col("x"), F.col("offer.y") - F.col("y"))
-    best = F.min(F.struct((-F.col("offer.time")).alias("age"), "offer.row_no"))
-    parents = (
-        join_spread(askers, _offers(spots, side, feet, seconds), ["time", *CELL, "kind"])
-        .where(distance <= feet * feet)
-        .groupBy(*_SPOT)
-        .agg(best["row_no"].alias("parent_row_no"))
+    spots = events.groupBy(*_SPOT).agg(
+        F.min("row_no").alias("row_no"), (F.count("*") > 1).alias("has_twins")
     )
-    return join_spread(events, parents, _SPOT, "left")
+    linked = materialize(_with_parents(materialize(spots, "spots"), feet, seconds), "links")
+    firsts = linked.where("has_twins").withColumnRenamed("row_no", "first_row_no")
+    twins = join_lookup(events, firsts, _SPOT).where("row_no > first_row_no")
+    columns = [*events.columns, "parent_row_no"]
+    return linked.select(*columns).union(twins.select(*columns))

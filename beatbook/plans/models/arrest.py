@@ -68,7 +68,7 @@ def fit_arrest_model(reports: DataFrame) -> PipelineModel:
         weightCol="weight",
         regParam=1 / (_PRIOR_VARIANCE * total_weight),
         standardization=False,
-        maxIter=50,
+        maxIter=25,
         tol=1e-4,
     )
     labelled = _with_traits(examples).withColumn("label", F.col("arrested").cast("double"))

@@ -36,7 +36,7 @@ def offense_chains(incidents: DataFrame, feet: int = 800, days: int = 7) -> Data
     links = latest_nearby(materialize(events, "events"), feet, days * DAY).selectExpr(
         "kind", "time", "row_no AS node", "parent_row_no AS parent"
     )
-    chains = trace_roots(materialize(links, "links"), locality=["kind", "time"])
+    chains = trace_roots(links, locality=["kind", "time"])
     return chains.toDF("row_no", "parent_row_no", "root_row_no", "hops")
 
 
