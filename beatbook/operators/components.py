@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.operators.skew import join_spread
-from beatbook.workspace import materialize
+from beatbook.workspace import materialize, release
 
 # A remainder of at most this many edges, 1.6 MB, is finished in memory instead of by more passes.
 IN_MEMORY_EDGES = 100_000
@@ -42,15 +42,20 @@ def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     return labelled.withColumn(column, F.coalesce("_component", column)).select(*rows.columns)
 
 
-def _label_in_memory(edges: pa.Table) -> pa.Table:
-    ends = np.stack([edges["a"].to_numpy(), edges["b"].to_numpy()])
-    nodes, places = np.unique(ends, return_inverse=True)
-    a, b = places.reshape(2, -1)
-    label = np.arange(len(nodes))
+def smallest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to `size` - 1 of a graph in memory, the smallest node of their component."""
+    label = np.arange(size)
     while (label[a] != label[b]).any():
         np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
         while (label != label[label]).any():
             label = label[label]
+    return label
+
+
+def _label_in_memory(edges: pa.Table) -> pa.Table:
+    ends = np.stack([edges["a"].to_numpy(), edges["b"].to_numpy()])
+    nodes, places = np.unique(ends, return_inverse=True)
+    label = smallest_reachable(len(nodes), *places.reshape(2, -1))
     return pa.table({"node": nodes, "component": nodes[label]})
 
 
@@ -63,10 +68,16 @@ def connected_components(edges: DataFrame, in_memory_edges: int = IN_MEMORY_EDGE
     passes = []
     while edges.count() > in_memory_edges:
         parents = materialize(_choose_parents(edges, len(passes)), "parents")
-        edges = _simple_edges(relabel(relabel(edges, "a", parents), "b", parents))
+        contracted = _simple_edges(relabel(relabel(edges, "a", parents), "b", parents))
+        release(edges)
+        edges = contracted
         passes.append(parents)
 
-    components = edges.groupBy().applyInArrow(_label_in_memory, "node bigint, component bigint")
+    labels = edges.groupBy().applyInArrow(_label_in_memory, "node bigint, component bigint")
+    components = materialize(labels, "components")
+    release(edges)
     for parents in reversed(passes):
-        components = relabel(parents, "component", materialize(components, "components"))
-    return materialize(components, "components")
+        expanded = materialize(relabel(parents, "component", components), "components")
+        release(parents, components)
+        components = expanded
+    return components

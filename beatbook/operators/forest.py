@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from beatbook.operators.skew import join_spread
 from beatbook.session import shuffle_partitions
-from beatbook.workspace import materialize
+from beatbook.workspace import materialize, release
 
 _BATCHES_IN_MEMORY = 200
 
@@ -66,5 +66,6 @@ def trace_roots(links: DataFrame, locality: Sequence[str]) -> DataFrame:
     exit_nodes = paths.where("NOT is_done").selectExpr("ancestor AS node").distinct()
     exits = materialize(paths.join(exit_nodes, "node", "left_semi"), "exits")
     while not exits.where("NOT is_done").isEmpty():
-        exits = materialize(_jump(exits, exits), "exits")
+        shorter, exits = exits, materialize(_jump(exits, exits), "exits")
+        release(shorter)
     return _jump(paths, exits).selectExpr("node", "parent", "ancestor AS root", "hops")

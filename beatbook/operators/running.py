@@ -30,20 +30,24 @@ def with_slices(rows: DataFrame, slices: Sequence[Column]) -> tuple[DataFrame, l
     return rows.withColumns(columns), list(columns)
 
 
-def hot_slices(sample: DataFrame, keys: Sequence[str], slices: Sequence[Column]) -> list[Column]:
-    """`slices`, applied only to hot groups and only as finely as it takes to cool them.
+def with_hot_slices(
+    rows: DataFrame, sample: DataFrame, keys: Sequence[str], slices: Sequence[Column]
+) -> tuple[DataFrame, list[str]]:
+    """Like `with_slices`, but only for hot groups and only as finely as it takes to cool them.
 
     All other groups stay in one piece and cost a plain window. Hot groups are found in `sample`,
     which is a `sample_of` the rows or of anything cheaper that is distributed like them.
     """
-    needed = []
+    names: list[str] = []
     for piece in slices:
-        sliced, names = with_slices(sample, needed)
-        hot = find_hot_keys(sliced.dropna(subset=[*keys, *names]), [*keys, *names])
+        hot = find_hot_keys(sample.dropna(subset=[*keys, *names]), [*keys, *names])
         if not hot:
             break
-        needed.append(F.when(hot.matches(), piece).otherwise(0 if needed else None))
-    return needed
+        needed = F.when(F.col("_tasks").isNotNull(), piece).otherwise(0 if names else None)
+        names.append(f"_slice_{len(names)}")
+        rows = hot.with_tasks(rows).withColumn(names[-1], needed).drop("_tasks")
+        sample = hot.with_tasks(sample).withColumn(names[-1], needed).drop("_tasks")
+    return rows, names
 
 
 def running(

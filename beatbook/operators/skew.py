@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.session import shuffle_partitions
@@ -11,10 +12,10 @@ from beatbook.session import shuffle_partitions
 # Session settings and their defaults.
 BROADCAST_BYTES = "spark.beatbook.broadcastBytes"
 SAMPLE_FRACTION = "spark.beatbook.hotKeySampleFraction"
-_DEFAULTS = {BROADCAST_BYTES: 64 * 1024 * 1024, SAMPLE_FRACTION: 0.01}
+TASK_ROWS = "spark.beatbook.taskRows"
+_DEFAULTS = {BROADCAST_BYTES: 64 * 1024 * 1024, SAMPLE_FRACTION: 0.01, TASK_ROWS: 250_000}
 
-_MIN_SAMPLE_HITS = 50
-_SALTS_PER_PARTITION = 4
+_SALTS_PER_PARTITION = 16
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -24,16 +25,27 @@ def _setting(rows: DataFrame, name: str) -> float:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of those values of `keys` that would overload the task they are sent to."""
+    """Those values of `keys` that would overload the task they are sent to.
+
+    `shares` has a row for each: the value's `_hash`, and the `_tasks` over which to deal its rows.
+    """
 
     keys: Sequence[str]
-    hashes: Sequence[int]
+    shares: pa.Table
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return self.shares.num_rows > 0
+
+    def with_tasks(self, rows: DataFrame) -> DataFrame:
+        """Add `_tasks`, which is null unless a row's key is hot."""
+        shares = F.broadcast(rows.sparkSession.createDataFrame(self.shares))
+        hashed = rows.withColumn("_hash", F.xxhash64(*self.keys))
+        return hashed.join(shares, "_hash", "left").drop("_hash")
 
-    def matches(self) -> Column:
-        return F.xxhash64(*self.keys).isin(list(self.hashes))
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with a hot key, and all others."""
+        rows, is_hot = self.with_tasks(rows), F.col("_tasks").isNotNull()
+        return rows.where(is_hot).drop("_tasks"), rows.where(~is_hot).drop("_tasks")
 
 
 def sample_of(rows: DataFrame) -> DataFrame:
@@ -42,11 +54,16 @@ def sample_of(rows: DataFrame) -> DataFrame:
 
 
 def find_hot_keys(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys that alone would fill half a shuffle partition, so at most two per partition."""
-    hits = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    half_partition = hits.agg(F.sum("count") / (2 * shuffle_partitions(sample.sparkSession)))
-    hot = hits.where(F.col("count") >= F.greatest(half_partition.scalar(), F.lit(_MIN_SAMPLE_HITS)))
-    return HotKeys(keys, [row.hash for row in hot.collect()])
+    """The keys with more rows than a task should hold, and than an average shuffle partition.
+
+    So there is at most one for each partition.
+    """
+    hits = sample.groupBy(F.xxhash64(*keys).alias("_hash")).count()
+    partition = hits.agg(F.sum("count") / shuffle_partitions(sample.sparkSession)).scalar()
+    task = F.lit(_setting(sample, TASK_ROWS) * _setting(sample, SAMPLE_FRACTION))
+    tasks = F.ceil(_SALTS_PER_PARTITION * F.col("count") / partition)
+    hot = hits.where(F.col("count") >= F.greatest(partition, task))
+    return HotKeys(keys, hot.select("_hash", tasks.alias("_tasks")).toArrow())
 
 
 def join_spread(
@@ -56,9 +73,9 @@ def join_spread(
     how: str = "inner",
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join that deals the rows of each hot key out over all tasks.
+    """An inner, left, semi or anti join that deals the rows of each hot key out over many tasks.
 
-    The matches of those keys in `lookup` are copied to every task. A row's task follows from its
+    The matches of such a key in `lookup` are copied to each of them. A row's task follows from its
     values and the partition it comes from, so exact copies are spread too, and a retried task sends
     each row to the same place. The keys must have equal types. Pass `hot` where the keys can be
     sampled more cheaply than by evaluating `rows`.
@@ -67,12 +84,14 @@ def join_spread(
         hot = find_hot_keys(sample_of(rows), on)
     if not hot:
         return rows.join(lookup, list(on), how)
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
-    last_salt = F.when(hot.matches(), salts - 1).otherwise(0)
-    dealt = rows.withColumn("_salt", F.when(hot.matches(), salt).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    tasks = F.coalesce("_tasks", F.lit(1))
+    values = F.struct(*(rows[number] for number in range(len(rows.columns))))
+    if "map<" in rows.schema.simpleString():  # Spark cannot hash a map.
+        values = values.cast("string")
+    salt = F.when(tasks > 1, F.pmod(F.hash(values, F.spark_partition_id()), tasks)).otherwise(0)
+    dealt = hot.with_tasks(rows).withColumn("_salt", salt)
+    copied = hot.with_tasks(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    return dealt.join(copied.drop("_tasks"), [*on, "_salt"], how).drop("_salt", "_tasks")
 
 
 def _measure_bytes(rows: DataFrame) -> int:
@@ -82,6 +101,16 @@ def _measure_bytes(rows: DataFrame) -> int:
     return size or 0
 
 
+def _hash_or_merge(rows: DataFrame, size: int) -> DataFrame:
+    share = size / shuffle_partitions(rows.sparkSession)
+    return rows.hint("shuffle_hash" if share <= _setting(rows, BROADCAST_BYTES) else "merge")
+
+
+def as_hashed_side(rows: DataFrame) -> DataFrame:
+    """Spare the other side of a join its sort, if each task's measured share of `rows` is small."""
+    return _hash_or_merge(rows, _measure_bytes(rows))
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -91,11 +120,10 @@ def join_lookup(
     need not sort `rows` as long as each task's share of `lookup` is within the limit. Measuring
     evaluates `lookup` once more, so materialize one that is costly to compute.
     """
-    size, limit = _measure_bytes(lookup), _setting(lookup, BROADCAST_BYTES)
-    if size <= limit:
+    size = _measure_bytes(lookup)
+    if size <= _setting(lookup, BROADCAST_BYTES):
         return rows.join(F.broadcast(lookup), list(on), how)
-    share = size / shuffle_partitions(rows.sparkSession)
-    lookup = lookup.hint("shuffle_hash" if share <= limit else "merge")
+    lookup = _hash_or_merge(lookup, size)
     if rows.isStreaming:
         return rows.join(lookup, list(on), how)
     return join_spread(rows, lookup, on, how)

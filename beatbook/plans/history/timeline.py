@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.text import fold_label, is_set
 from beatbook.functions.times import timestamp_of
 from beatbook.operators.rows import select_usable
-from beatbook.operators.running import hot_slices, running, time_slices, with_slices
+from beatbook.operators.running import running, time_slices, with_hot_slices
 from beatbook.operators.skew import sample_of
 from beatbook.operators.versions import all_versions
 from beatbook.sinks.tables import store
@@ -24,8 +24,8 @@ def version_history(incidents: DataFrame, updates: DataFrame) -> DataFrame:
         .groupBy("id", "time")
         .agg(F.max_by("state", "version").alias("state"))
     )
-    needed = hot_slices(sample_of(versions.select("id")), ["id"], time_slices("time"))
-    states, slices = with_slices(states, needed)
+    sample = sample_of(versions.select("id", time.alias("time")))
+    states, slices = with_hot_slices(states, sample, ["id"], time_slices("time"))
     in_time = (["id"], slices, ["time"])
 
     changes = running(states, *in_time, previous={"former": "state"}).where(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.text import clean_label
 from beatbook.functions.times import HOUR, epoch_seconds
-from beatbook.operators.running import hot_slices, integer_slices, running, time_slices, with_slices
+from beatbook.operators.running import integer_slices, running, time_slices, with_hot_slices
 from beatbook.operators.skew import sample_of
 from beatbook.operators.versions import first_reports
 from beatbook.sources.tables import load
@@ -18,9 +18,11 @@ def double_reports(incidents: DataFrame, max_gap_seconds: int = HOUR) -> DataFra
     parsed = {"block": clean_label("block"), "time": epoch_seconds("date_text")}
     reports = first_reports(incidents.withColumns(parsed), *_SERIES, "time", "case_number")
     finer_and_finer = [*time_slices("time"), F.col("time"), *integer_slices("row_no")]
-    reports, slices = with_slices(
+    reports, slices = with_hot_slices(
         reports.dropna(subset=[*_SERIES, "time"]),
-        hot_slices(sample_of(incidents).withColumns(parsed), _SERIES, finer_and_finer),
+        sample_of(incidents).withColumns(parsed),
+        _SERIES,
+        finer_and_finer,
     )
     report = F.struct("row_no", "id", "case_number", "time")
     same_case = F.col("case_number") == F.col("earlier.case_number")

@@ -7,7 +7,7 @@ from beatbook.functions.text import clean_label
 from beatbook.functions.times import DAY, epoch_seconds, timestamp_of
 from beatbook.operators.ranking import rank_all
 from beatbook.operators.rows import count_by, select_usable
-from beatbook.operators.running import hot_slices, running, time_slices, with_slices
+from beatbook.operators.running import running, time_slices, with_hot_slices
 from beatbook.operators.skew import find_hot_keys, sample_of
 from beatbook.session import shuffle_partitions
 from beatbook.sources.tables import load
@@ -72,8 +72,8 @@ def _look_back_in_slices(records: DataFrame, seconds: int) -> DataFrame:
     records = materialize(records, "hot-blocks")
     tie_slice = F.pmod(F.hash("row_no"), 4 * shuffle_partitions(records.sparkSession))
     finer_and_finer = [*time_slices("tick"), F.col("tick"), tie_slice]
-    needed = hot_slices(_events(sample_of(records), seconds), ["block"], finer_and_finer)
-    events, slices = with_slices(_events(records, seconds), needed)
+    events, sample = _events(records, seconds), _events(sample_of(records), seconds)
+    events, slices = with_hot_slices(events, sample, ["block"], finer_and_finer)
     step = F.col("step")
     previous = {"previous_time": F.when(step > 0, F.col("time"))}
     events = running(events, ["block"], slices, ["tick"], totals={"prior": step}, previous=previous)
@@ -89,10 +89,11 @@ def repeat_intervals(incidents: DataFrame, days: int = 30) -> DataFrame:
     """
     incidents = incidents.withColumn("block", clean_label("block")).dropna(subset=["block"])
     hot = find_hot_keys(sample_of(incidents), ["block"])
-    records = _look_back_by_window(_timed_records(incidents.where(~hot.matches())), days * DAY)
+    busy, ordinary = hot.split(incidents) if hot else (None, incidents)
+    records = _look_back_by_window(_timed_records(ordinary), days * DAY)
     if hot:
-        busy = _look_back_in_slices(_timed_records(incidents.where(hot.matches())), days * DAY)
-        records = records.union(busy.select(*records.columns))
+        sliced = _look_back_in_slices(_timed_records(busy), days * DAY)
+        records = records.union(sliced.select(*records.columns))
     return records.select(
         "row_no",
         "block",

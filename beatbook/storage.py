@@ -94,10 +94,15 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(path, True)
 
 
-def session_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a fresh folder under `parent` that is removed when the application ends."""
-    uri = f"{parent}/{unique_name(label)}"
-    system, path = _resolve(spark, uri)
-    system.mkdirs(path)
-    system.deleteOnExit(path)
-    return uri
+class SessionFolder:
+    """A fresh folder under `parent` that is removed when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.uri = f"{parent}/{unique_name(label)}"
+        self._system, self._path = _resolve(spark, self.uri)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

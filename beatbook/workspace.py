@@ -1,22 +1,20 @@
 """Working folders in the shared storage that the cluster names in `spark.checkpoint.dir`."""
 
-import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook import storage
 
+_MATERIALIZED: WeakKeyDictionary[DataFrame, storage.SessionFolder] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may fall back to its disk."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """A folder that every executor can reach: the checkpoint folder, else one in the warehouse."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="beatbook-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/beatbook-work"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -26,16 +24,28 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path for intermediate files, which are removed when the application ends."""
-    return f"{storage.session_folder(spark, shared_root(spark), label)}/files"
+    return f"{storage.SessionFolder(spark, shared_root(spark), label).uri}/files"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to shared storage and read them back.
 
     Later steps can then use them several times without recomputing them, and losing an executor
-    loses nothing.
+    loses nothing. The files stay until `release` is called or the application ends.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = storage.SessionFolder(spark, shared_root(spark), label)
+    rows.write.parquet(f"{folder.uri}/files")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.uri}/files")
+    _MATERIALIZED[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of results of `materialize` that nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if folder := _MATERIALIZED.pop(table, None):
+            folder.remove()

@@ -2,12 +2,13 @@
 
 from contextlib import contextmanager
 
-from beatbook.operators.skew import BROADCAST_BYTES, SAMPLE_FRACTION
+from beatbook.operators.skew import BROADCAST_BYTES, SAMPLE_FRACTION, TASK_ROWS
 
 # Makes small data take the paths of large data: nothing is broadcast and every hot key is split.
 STRAINED = {
     BROADCAST_BYTES: "0",
     SAMPLE_FRACTION: "1",
+    TASK_ROWS: "50",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",

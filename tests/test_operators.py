@@ -6,6 +6,7 @@ import statistics
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,9 +19,11 @@ from beatbook.operators.latest_nearby import latest_nearby
 from beatbook.operators.medians import exact_medians
 from beatbook.operators.polygons import locate
 from beatbook.operators.ranking import rank_all
-from beatbook.operators.running import hot_slices, integer_slices, running, with_slices
+from beatbook.operators.running import integer_slices, running, with_hot_slices, with_slices
 from beatbook.operators.skew import (
     BROADCAST_BYTES,
+    TASK_ROWS,
+    HotKeys,
     find_hot_keys,
     join_lookup,
     join_spread,
@@ -28,19 +31,31 @@ from beatbook.operators.skew import (
 )
 from tests.compare import assert_rows, rows_of
 from tests.made_up import frame
+from tests.plans import plan_of
 
 
 def _skewed(spark, rows: int):
     return spark.range(rows).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 1000, 1)) AS key")
 
 
-def test_only_heavy_keys_are_hot(spark):
+def test_only_keys_that_overfill_a_task_are_hot(spark, configure):
     rows = _skewed(spark, 300_000)
-    hot = find_hot_keys(sample_of(rows), ["key"])
-    assert_rows(rows.where(hot.matches()).select("key").distinct(), [(0,)])
+    assert not find_hot_keys(sample_of(rows), ["key"])
+    configure({TASK_ROWS: "50000"})
+    hot, others = find_hot_keys(sample_of(rows), ["key"]).split(rows)
+    assert_rows(hot.groupBy("key").count(), [(0, 100_200)])
+    assert others.count() == 199_800
     assert not find_hot_keys(sample_of(rows), ["id"])
 
 
+def test_many_hot_keys_do_not_swell_the_plan(spark):
+    hashes = spark.range(10_000).select(F.xxhash64("id")).toArrow()[0]
+    hot = HotKeys(["id"], pa.table({"_hash": hashes, "_tasks": [4] * 10_000}))
+    busy, _ = hot.split(spark.range(20_000))
+    assert "INSET" not in plan_of(busy) and len(plan_of(busy)) < 2000
+    assert busy.count() == 10_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("limit", ["0", "100"])
 def test_spread_join_equals_a_plain_join(spark, strained, configure, how, limit):
@@ -83,7 +98,9 @@ def test_running_equals_a_loop(spark, strained, descending, only_hot):
 
     table = frame(spark, "key string, place bigint, value int", rows)
     slices = integer_slices("place")
-    sliced, names = with_slices(table, hot_slices(table, ["key"], slices) if only_hot else slices)
+    sliced, names = (
+        with_hot_slices(table, table, ["key"], slices) if only_hot else with_slices(table, slices)
+    )
     assert len(names) == 2
     scanned = running(
         sliced,

@@ -181,12 +181,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in rows.inputFiles())
 
 
-@pytest.mark.parametrize("master", ["yarn", "local[2]"])
-def test_only_a_local_session_may_do_without_a_shared_folder(master):
-    session = Mock(**{"conf.get.return_value": None, "sparkContext.master": master})
-    session.sparkContext.getCheckpointDir.side_effect = [None, "set just now"]
-    if master == "yarn":
-        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-            workspace.shared_root(session)
-    else:
-        assert workspace.shared_root(session) == "set just now"
+def test_without_a_checkpoint_folder_the_warehouse_is_used():
+    session = Mock(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse/"})
+    session.sparkContext.getCheckpointDir.return_value = None
+    assert workspace.shared_root(session) == "hdfs:///warehouse/beatbook-work"
+    session.sparkContext.setCheckpointDir.assert_not_called()
+
+
+def test_only_intermediate_results_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    made = workspace.materialize(given, "copy")
+    workspace.release(given, made)
+    assert not any(storage.exists(spark, file) for file in made.inputFiles())
+    assert given.count() == 3
