@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from beatbook.llm.dom import parse
 from beatbook.llm.rows import pack, unpack
+from beatbook.llm.samples import draws_per_group
 from beatbook.llm.texts import whole_text
 from beatbook.llm.wrappers import Wrapper, induce_wrapper
 from beatbook.operators.skew import join_lookup
 from beatbook.workspace import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
+# Drawing more pages than are needed makes it unlikely that a small host loses one.
+_OVERDRAW = 16
 
 
 def _host() -> Column:
@@ -46,8 +49,7 @@ def induce_wrappers(pages: DataFrame, pages_per_host: int = 16) -> DataFrame:
     drawn = pages.select(_host(), F.xxhash64("html"), whole_text("html"))
     drawn = drawn.toDF("host", "draw", "html").where("host IS NOT NULL")
     chosen = (
-        drawn.select("host", "draw")
-        .distinct()
+        draws_per_group(drawn, "host", _OVERDRAW * pages_per_host)
         .withColumn("place", F.row_number().over(Window.partitionBy("host").orderBy("draw")))
         .where(F.col("place") <= pages_per_host)
         .drop("place")

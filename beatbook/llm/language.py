@@ -11,11 +11,12 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.llm.features import SPARSE_ROW, SparseRows, count_letter_grams
 from beatbook.llm.rows import pack, unpack
+from beatbook.llm.samples import draws_per_group
 from beatbook.llm.texts import chunks, map_texts, whole_text
 
 UNDETERMINED = "und"
@@ -136,12 +137,7 @@ def _centroids(labelled: DataFrame, vectorize: _Vectorizer) -> pa.Table:
         return pa.table({"lang": sample["lang"][:1], "centroids": [found.T.tobytes()]})
 
     drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    chosen = (
-        drawn.select("lang", "draw")
-        .distinct()
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("place") <= training.max_rows_per_language)
-    )
+    chosen = draws_per_group(drawn, "lang", training.max_rows_per_language)
     vector = map_texts(lambda texts: vectorize(texts).to_arrow(), SPARSE_ROW, "text")
     return (
         drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")

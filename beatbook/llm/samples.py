@@ -1,4 +1,4 @@
-"""Bounded samples of labelled documents, on which the classifiers are fitted."""
+"""Bounded samples on which models are fitted. They do not depend on how rows are partitioned."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,15 @@ def sample_order() -> list[Column]:
     return [F.xxhash64("doc_id"), F.col("doc_id")]
 
 
+def draws_per_group(rows: DataFrame, group: str, most: int) -> DataFrame:
+    """At `most` so many distinct values of the hash `draw` for each `group`.
+
+    They are the smallest of as many classes of hashes, so a group's rows never have to meet.
+    """
+    classes = rows.groupBy(group, F.pmod("draw", F.lit(most)))
+    return classes.agg(F.min("draw").alias("draw")).select(group, "draw")
+
+
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, flags: list[Column], max_rows: int
 ) -> DataFrame:
