@@ -4,9 +4,10 @@ The patterns use possessive quantifiers only, so their time is linear in the lin
 cannot overflow the stack.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from beatbook.functions import ColumnOrName, as_column
 
@@ -20,9 +21,30 @@ _CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"[^,]*+|(?!")[^,]*+)'
 _FIELD_BY_PARITY = r'(?:[^",]++|"[^"]*+"?+)*+'
 
 
-def parse_record(text: ColumnOrName, schema: StructType) -> Column:
-    """A record's fields, bound to `schema` by position. Empty and missing fields are null."""
-    return F.from_csv(text, schema.toDDL(), READ_OPTIONS)
+def _unquoted(field: Column) -> Column:
+    pattern = rf'(?s)"({_QUOTED_TEXT})"?+(.*+)'
+    inside, after = (F.regexp_extract(field, pattern, group) for group in (1, 2))
+    text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    is_empty = field.isin("", '"', '""')
+    return F.when(is_empty, None).when(field.startswith('"'), text).otherwise(field)
+
+
+def field_values(text: ColumnOrName) -> Column:
+    """The values of all fields of a record. Empty ones are null."""
+    return F.transform(split_fields(text), _unquoted)
+
+
+def parse_record(text: ColumnOrName, names: Sequence[str]) -> Column:
+    """A record's text fields, bound to `names` by position. Empty and missing fields are null.
+
+    Spark's `from_csv` would take U+FFFF for a line end and spill the rest into the next row.
+    """
+
+    def bind(values: Column) -> Column:
+        return F.struct(*(F.get(values, place).alias(name) for place, name in enumerate(names)))
+
+    # The one-element array makes Spark split the record once, not once per field.
+    return F.transform(F.array(field_values(text)), bind)[0]
 
 
 def split_fields(line: ColumnOrName) -> Column:

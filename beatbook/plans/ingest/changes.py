@@ -66,7 +66,7 @@ def diff_extract_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_changes(log: DownloadLog, incidents: DataFrame) -> DataFrame:
     """The area numbers that differ between consecutive area downloads, with their incidents."""
     log = log.of(AREAS).succeeded()
-    area = parse_record("line_text", FILE_SCHEMAS[AREAS])
+    area = parse_record("line_text", FILE_SCHEMAS[AREAS].names)
     entries = select_usable(
         log.lines.select("download_id", area.alias("area")),
         "download_id",

@@ -15,6 +15,7 @@ from beatbook.sinks.folders import VersionedFolder
 from beatbook.sinks.raw_zone import RawZone
 from beatbook.sources.downloads import DownloadLog
 from beatbook.sources.urls import Extract, fetch_extracts, read_lines
+from beatbook.sources.web import PAGE_LIMIT
 from beatbook.workspace import new_folder
 
 PARALLEL_EXTRACTS = 8
@@ -23,13 +24,19 @@ _log = logging.getLogger(__name__)
 
 
 def ingest(
-    spark: SparkSession, extracts: Iterable[Extract], raw_root: str, *, gated: bool = False
+    spark: SparkSession,
+    extracts: Iterable[Extract],
+    raw_root: str,
+    *,
+    gated: bool = False,
+    page_limit: int = PAGE_LIMIT,
 ) -> dict[Extract, Exception]:
     """Replace each extract's copy with the lines at its URL, and return the fetches that failed.
 
     Every extract is a Spark job of its own, so a failure keeps that extract's old copy and stops no
     other. An extract that is listed several times is fetched in that order. Content is checked only
-    if the ingest is `gated`; otherwise even an empty file replaces the copy.
+    if the ingest is `gated`; otherwise even an empty file replaces the copy. A paged URL is asked
+    for `page_limit` records at a time, and may answer with fewer.
     """
     zone = RawZone(spark, raw_root)
     zone.create()
@@ -39,7 +46,7 @@ def ingest(
     failures = {}
 
     def fetch(extract: Extract, in_place: str, staged: str) -> None:
-        _copy_lines(spark, extract.url, staged)
+        _copy_lines(read_lines(spark, extract.url, page_limit), staged)
         if gated:
             check_replacement(spark, extract.dataset, staged, in_place)
 
@@ -58,9 +65,9 @@ def ingest(
     return failures
 
 
-def _copy_lines(spark: SparkSession, url: str, folder: str) -> None:
+def _copy_lines(lines: DataFrame, folder: str) -> None:
     """Copy without a shuffle. One folder per piece keeps the lines in order by path."""
-    lines = read_lines(spark, url).sortWithinPartitions("piece", "line_no")
+    lines = lines.sortWithinPartitions("piece", "line_no")
     lines.select("piece", "line_text").write.partitionBy("piece").text(folder)
 
 

@@ -7,14 +7,14 @@ from beatbook.functions.csv_text import (
     count_of,
     field_by_parity,
     field_count_by_parity,
-    parse_record,
+    field_values,
     split_fields,
 )
 from beatbook.functions.numbers import strict_int
 from beatbook.functions.times import parse_either_timestamp
 from beatbook.operators.rows import select_usable
 from beatbook.operators.skew import join_lookup
-from beatbook.schemas import INCIDENT_FIELDS, INCIDENTS, text_schema
+from beatbook.schemas import INCIDENT_FIELDS, INCIDENTS
 from beatbook.sinks.tables import store
 from beatbook.sources.downloads import DownloadLog
 from beatbook.sources.tables import load
@@ -48,17 +48,14 @@ def bind_by_header(lines: DataFrame, columns: dict[str, str] = NAMED_COLUMNS) ->
         .select("download_id", "header_id", F.array(*places).cast("array<int>").alias("places"))
     )
     headers = materialize(headers, "headers")
-    (width,) = headers.agg(F.max(F.array_max("places"))).first()
-    record = parse_record("line_text", text_schema(f"_{place}" for place in range(width or 1)))
     values = (
         F.get("fields", F.col("places")[number] - 1).alias(name)
         for number, name in enumerate(columns)
     )
     records = join_lookup(lines, headers, ["download_id"]).where("line_id > header_id")
-    return (
-        select_usable(records, "line_id", "download_id", "places", record=record)
-        .withColumn("fields", F.array("record.*"))
-        .select("line_id", "download_id", *values)
+    parsed = records.withColumn("fields", field_values("line_text"))
+    return select_usable(parsed, "line_id", "download_id", record=F.struct(*values)).select(
+        "line_id", "download_id", "record.*"
     )
 
 

@@ -13,6 +13,7 @@ from beatbook.plans.publish.table import publish
 from beatbook.sinks.folders import create_folder
 from beatbook.sources.downloads import DownloadLog
 from beatbook.sources.urls import Extract
+from beatbook.sources.web import PAGE_LIMIT
 from beatbook.workspace import new_folder
 
 
@@ -28,6 +29,7 @@ def run_daily(
     target: str,
     *,
     gated: bool = False,
+    page_limit: int = PAGE_LIMIT,
     **options: Any,
 ) -> DailyRun:
     """Refresh `extracts`, then publish the whole raw zone. A failed extract's old copy is used.
@@ -35,7 +37,7 @@ def run_daily(
     Both stages can be repeated, so a stopped run is simply started again. `options` are those
     of `publish`.
     """
-    failures = ingest(spark, extracts, raw_root, gated=gated)
+    failures = ingest(spark, extracts, raw_root, gated=gated, page_limit=page_limit)
     return DailyRun(publish(spark, raw_root, target, **options), failures)
 
 

@@ -10,7 +10,7 @@ from beatbook.functions.times import parse_date
 from beatbook.operators.enrich import numbered_areas
 from beatbook.operators.rows import count_by
 from beatbook.operators.skew import join_lookup
-from beatbook.schemas import INCIDENT_FIELDS, INCIDENTS, text_schema
+from beatbook.schemas import INCIDENT_FIELDS, INCIDENTS
 from beatbook.sinks.tables import store
 from beatbook.sources.downloads import DownloadLog
 from beatbook.sources.tables import load, load_all
@@ -56,7 +56,7 @@ def incident_key_audit(lines: DataFrame, areas: DataFrame) -> DataFrame:
     The scan reads an incident's key more strictly than the join reads an area's. So besides
     'matched' and 'lost' there is 'recoverable': dropped today, though it plainly names an area.
     """
-    spelling = parse_record("line_text", text_schema(INCIDENT_FIELDS))["community_area"]
+    spelling = parse_record("line_text", INCIDENT_FIELDS)["community_area"]
     outcome = (
         F.when(F.col("fan_out").isNull(), "lost")
         .when(strict_int("key_text").isNull(), "recoverable")

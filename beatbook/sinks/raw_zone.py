@@ -16,7 +16,7 @@ from beatbook.schemas import DATASETS, FIELDS, FILE_SCHEMAS
 from beatbook.session import UNSORTED_WRITES, with_defaults
 from beatbook.sinks.folders import VERSIONS, VersionedFolder
 from beatbook.sources.csv_files import union_extracts
-from beatbook.sources.urls import fetch_extracts
+from beatbook.sources.urls import fetch_extracts, read_lines
 
 # CSV options under which values keep their spaces, quotes, backslashes and line breaks.
 LOSSLESS_WRITE = {
@@ -60,15 +60,20 @@ class RawZone:
             for source_id in _source_ids(self.spark, f"{self.root}/{VERSIONS}/{dataset}"):
                 self.extract(dataset, source_id).settle()
 
+    def copies(self, dataset: str) -> dict[int, str]:
+        """The folder of each stored extract, by `source_id`."""
+        source_ids = _source_ids(self.spark, self.folder(dataset))
+        return {source_id: self.extract(dataset, source_id).path for source_id in source_ids}
+
     def lines(self) -> DataFrame:
         """`dataset`, `source_id` and `line_text` of every stored line."""
-        incidents, areas = (
-            self.spark.read.text(self.folder(name), lineSep="\n", recursiveFileLookup=True)
-            .select(F.lit(name), folder_number("source_id"), "value")
-            .toDF("dataset", "source_id", "line_text")
-            for name in DATASETS
-        )
-        return incidents.union(areas)
+        schema = "dataset string, source_id bigint, line_text string"
+        stored = self.spark.read.schema(schema).parquet()
+        for dataset in DATASETS:
+            for source_id, folder in self.copies(dataset).items():
+                lines = read_lines(self.spark, folder)
+                stored = stored.union(lines.select(F.lit(dataset), F.lit(source_id), "line_text"))
+        return stored
 
     def records(self, dataset: str) -> DataFrame:
         """`source_id` and the fields of the records that `land_raw_zone` wrote."""
@@ -83,9 +88,7 @@ class RawZone:
         The ingest may cut a copy into files at any line, even in the middle of such a record, so a
         copy's files are read as one text.
         """
-        source_ids = _source_ids(self.spark, self.folder(dataset))
-        copies = [self.extract(dataset, source_id).path for source_id in source_ids]
-        schema = FILE_SCHEMAS[dataset]
+        copies, schema = self.copies(dataset), FILE_SCHEMAS[dataset]
         records = fetch_extracts(self.spark, copies or [self.folder(dataset)], schema.names)
         integers = (field.name for field in schema if field.dataType == IntegerType())
         return records.select(*schema.names).withColumns({n: strict_int(n) for n in integers})

@@ -5,18 +5,23 @@ may also name a folder, whose files in name order make up the extract. A URL wit
 `{limit}` in it is fetched page by page.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import urlsplit
+from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook import storage
 from beatbook.functions.csv_text import parse_record
 from beatbook.operators.records import assemble_records
-from beatbook.schemas import INCIDENT_FIELDS, text_schema
-from beatbook.sources.web import is_paged, read_web_lines
+from beatbook.schemas import INCIDENT_FIELDS
+from beatbook.sources.mounted import HIDDEN, MountedFiles
+from beatbook.sources.pieces import read_pieces
+from beatbook.sources.web import PAGE_LIMIT, describe, describe_pages, is_paged
 
 _WEB_SCHEMES = ("http", "https", "data")
 
@@ -30,11 +35,25 @@ class Extract:
     url: str
 
 
-def read_lines(spark: SparkSession, url: str) -> DataFrame:
+def read_lines(spark: SparkSession, url: str, page_limit: int = PAGE_LIMIT) -> DataFrame:
     """The lines at a URL as `line_text`; sorting by `piece` and `line_no` gives file order."""
-    if urlsplit(url).scheme in _WEB_SCHEMES or is_paged(url):
-        return read_web_lines(spark, url)
-    lines = spark.read.text(url, lineSep="\n", recursiveFileLookup=True)
+    if is_paged(url):
+        return read_pieces(spark, describe_pages(url, page_limit))
+    if urlsplit(url).scheme in _WEB_SCHEMES:
+        return read_pieces(spark, describe(url))
+
+    path = storage.qualify(spark, unquote(url) if url.startswith("file://") else url)
+    if path.startswith("file:"):
+        files = MountedFiles(Path(path.removeprefix("file:")))
+        if not files.suit_spark:
+            return read_pieces(spark, files)
+    elif path.rpartition("/")[2].startswith(HIDDEN):
+        raise OSError(f"Spark would take {url} for a hidden file, and so for an empty one")
+    return _read_text(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", path))
+
+
+def _read_text(spark: SparkSession, glob: str) -> DataFrame:
+    lines = spark.read.text(glob, lineSep="\n", recursiveFileLookup=True)
     return lines.selectExpr(
         # The parent folder is part of the name because the raw zone keeps one folder per piece.
         "concat_ws('-', replace(substring_index(_metadata.file_path, '/', -2), '/', '-'),"
@@ -44,6 +63,15 @@ def read_lines(spark: SparkSession, url: str) -> DataFrame:
     )
 
 
+def read_records(spark: SparkSession, urls: Mapping[int, str], key: str) -> DataFrame:
+    """The whole records of RFC 4180 files: their file's `key`, `record_no` and `record_text`."""
+    files = [read_lines(spark, urls[at]).selectExpr("*", f"{at:d}L AS {key}") for at in urls]
+    if not files:
+        no_lines = f"piece string, line_no bigint, line_text string, {key} bigint"
+        files.append(spark.createDataFrame([], no_lines))
+    return assemble_records(reduce(DataFrame.union, files), key)
+
+
 def fetch_extracts(
     spark: SparkSession,
     urls: Mapping[int, str] | Sequence[str],
@@ -55,16 +83,8 @@ def fetch_extracts(
     The key is a URL's key in a mapping, or its place in a list. Each file's first record is its
     header and is dropped; `row_no` counts the others from 1. Quoted line breaks stay in the value.
     """
-    numbered = urls.items() if isinstance(urls, Mapping) else enumerate(urls)
-    files = [
-        read_lines(spark, url).selectExpr("*", f"{number:d}L AS {key}") for number, url in numbered
-    ]
-    if not files:
-        no_lines = f"piece string, line_no bigint, line_text string, {key} bigint"
-        files.append(spark.createDataFrame([], no_lines))
-
-    records = assemble_records(reduce(DataFrame.union, files), key)
-    fields = parse_record("record_text", text_schema(columns))
+    records = read_records(spark, urls if isinstance(urls, Mapping) else dict(enumerate(urls)), key)
+    fields = parse_record("record_text", columns)
     return (
         records.where(F.col("record_no") > 1)
         .select(key, (F.col("record_no") - 1).alias("row_no"), fields.alias("fields"))

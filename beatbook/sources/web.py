@@ -1,24 +1,51 @@
 """Fetching a file from a web server in pieces, one per task: byte ranges or pages of records."""
 
 import math
+import re
+import time
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from http.client import HTTPResponse
-from itertools import groupby, islice
+from functools import partial
+from http.client import HTTPException, HTTPResponse
+from typing import TypeVar
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from beatbook.sources.pieces import PIECE_STRIDE
 
 RANGE_BYTES = 128 * 1024 * 1024
-PAGE_RECORDS = 300_000
+PAGE_LIMIT = 300_000
 TIMEOUT_SECONDS = 300
-_BATCH_BYTES = 8 * 1024 * 1024
+RETRY_SECONDS = (0.5, 2, 8)
 _MAX_PAGES = 2**22
-_MAX_PAGE_BYTES = 2**40
 _PARTIAL_CONTENT = 206
+_PASSING_STATUSES = (408, 429, 500, 502, 503, 504)
+_QUOTED_FIELD = re.compile(rb'(?:^|,)"[^"]*(?:""[^"]*)*("?)')
+
+_Answer = TypeVar("_Answer")
+
+
+def _may_pass(error: Exception) -> bool:
+    if isinstance(error, HTTPError):
+        return error.code in _PASSING_STATUSES
+    return not isinstance(getattr(error, "reason", error), FileNotFoundError)
+
+
+def _retrying(request: Callable[[], _Answer]) -> _Answer:
+    for pause in RETRY_SECONDS:
+        try:
+            return request()
+        except (OSError, HTTPException) as error:
+            if not _may_pass(error):
+                raise
+            time.sleep(pause)
+    return request()
+
+
+def _open(url: str, method: str = "GET", **headers: str) -> HTTPResponse:
+    request = Request(url, headers=headers, method=method)
+    return _retrying(partial(urlopen, request, timeout=TIMEOUT_SECONDS))
 
 
 @dataclass(frozen=True)
@@ -36,9 +63,9 @@ class WebFile:
 
     def _open(self, offset: int) -> HTTPResponse:
         if self.pieces == 1:
-            return urlopen(Request(self.url), timeout=TIMEOUT_SECONDS)
+            return _open(self.url)
         headers = {"Range": f"bytes={offset}-", "If-Range": self.edition}
-        response = urlopen(Request(self.url, headers=headers), timeout=TIMEOUT_SECONDS)
+        response = _open(self.url, **headers)
         if response.status != _PARTIAL_CONTENT:
             response.close()
             raise OSError(f"{self.url} changed while it was being fetched")
@@ -64,7 +91,7 @@ class WebFile:
 def describe(url: str, range_bytes: int = RANGE_BYTES) -> WebFile:
     """Ask the server whether it serves ranges of one fixed edition of the file."""
     try:
-        with urlopen(Request(url, method="HEAD"), timeout=TIMEOUT_SECONDS) as response:
+        with _open(url, "HEAD") as response:
             headers = response.headers
     except HTTPError:
         return WebFile(url)
@@ -76,67 +103,68 @@ def describe(url: str, range_bytes: int = RANGE_BYTES) -> WebFile:
     return WebFile(url)
 
 
+def is_paged(url: str) -> bool:
+    return "{offset}" in url
+
+
+def _page(url: str, offset: int, limit: int) -> Iterator[tuple[int, int, bytes]]:
+    """The record number, from 0 for the header, the position and the bytes of a page's lines."""
+    page = WebFile(url.replace("{offset}", str(offset)).replace("{limit}", str(limit)))
+    record_no, in_quotes = -1, False
+    for position, line in page.lines(0):
+        record_no += not in_quotes and line not in (b"", b"\r")
+        yield record_no, position, line
+        if b'"' in line:
+            in_quotes = b"" in _QUOTED_FIELD.findall(b'"' * in_quotes + line)
+
+
+def _count_records(url: str, offset: int, limit: int) -> int:
+    return _retrying(lambda: max([0, *(number for number, _, _ in _page(url, offset, limit))]))
+
+
 @dataclass(frozen=True)
 class PagedFile:
-    """A CSV file that an API hands out in pages, each under the same header line.
+    """A CSV file that an API hands out in pages, each under the same header.
 
     `url` has `{offset}` and `{limit}` for a page's first record and size. It must ask for a fixed
-    order, or pages may overlap.
+    order, or pages may overlap. Asked for `limit` records, the API gives `page_records`.
     """
 
     url: str
-    page_records: int = PAGE_RECORDS
-
-    def _page(self, page_no: int, limit: int) -> Iterator[tuple[int, bytes]]:
-        return WebFile(self.url.format(offset=page_no * self.page_records, limit=limit)).lines(0)
-
-    def _is_empty(self, page_no: int) -> bool:
-        return not any(line.strip() for _, line in islice(self._page(page_no, 1), 1, None))
+    limit: int
+    page_records: int
+    records: int
 
     @property
     def pieces(self) -> int:
-        """The number of pages, found by asking for single records in a binary search."""
-        empty = 1
-        while not self._is_empty(empty):
-            empty *= 2
-            if empty > _MAX_PAGES:
-                raise OSError(f"{self.url} has records at every offset")
-        return bisect_left(range(empty), True, lo=empty // 2 + 1, key=self._is_empty)
+        return math.ceil(self.records / self.page_records) if self.records else 1
 
     def lines(self, piece_no: int) -> Iterator[tuple[int, bytes]]:
         """Position and bytes of each line of a page. Only the first page keeps its header."""
-        lines = islice(self._page(piece_no, self.page_records), min(piece_no, 1), None)
-        return ((piece_no * _MAX_PAGE_BYTES + offset, line) for offset, line in lines)
-
-
-def is_paged(url: str) -> bool:
-    return "{offset}" in url
-
-
-def _line_batches(file: WebFile | PagedFile, piece_no: int) -> Iterator[pa.RecordBatch]:
-    for _, batch in groupby(file.lines(piece_no), key=lambda line: line[0] // _BATCH_BYTES):
-        offsets, lines = zip(*batch)
-        yield pa.record_batch(
-            {
-                "piece": pa.repeat(f"{piece_no:010d}", len(lines)),
-                "line_no": pa.array(offsets, pa.int64()),
-                "line_bytes": pa.array(lines, pa.binary()),
-            }
-        )
-
-
-def read_web_lines(spark: SparkSession, url: str) -> DataFrame:
-    """`piece`, `line_no` and `line_text` of a web file, fetched by as many tasks as it allows."""
-    file = PagedFile(url) if is_paged(url) else describe(url)
-    pieces = file.pieces
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece_no in batch["id"].to_pylist():
-                yield from _line_batches(file, piece_no)
-
-    return (
-        spark.range(0, pieces, numPartitions=pieces)
-        .mapInArrow(fetch, "piece string, line_no bigint, line_bytes binary")
-        .selectExpr("piece", "line_no", "CAST(line_bytes AS string) AS line_text")
-    )
+        offset, record_no = piece_no * self.page_records, 0
+        for record_no, position, line in _page(self.url, offset, self.limit):
+            if record_no > 0 or piece_no == 0:
+                yield piece_no * PIECE_STRIDE + position, line
+        if max(record_no, 0) != (due := min(self.page_records, self.records - offset)):
+            raise OSError(f"{self.url} gave {record_no} records at {offset} instead of {due}")
+
+
+def describe_pages(url: str, limit: int = PAGE_LIMIT) -> PagedFile:
+    """Learn the true page size from the first page, and the last page by a binary search."""
+    size = _count_records(url, 0, limit)
+    if not size:
+        return PagedFile(url, limit, 0, 0)
+
+    def is_empty(page_no: int) -> bool:
+        return not _count_records(url, page_no * size, 1)
+
+    beyond = 1
+    while not is_empty(beyond):
+        beyond *= 2
+        if beyond > _MAX_PAGES:
+            raise OSError(f"{url} has records at every offset")
+    last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_empty) - 1
+    records = last * size + (_count_records(url, last * size, limit) if last else size)
+    if _count_records(url, records, 1) or not is_empty(last + 2):
+        raise OSError(f"{url} gave a short page before its last")
+    return PagedFile(url, limit, size, records)

@@ -5,7 +5,6 @@ from datetime import date, datetime
 import pytest
 
 from beatbook.functions import csv_text, numbers, places, text, times
-from beatbook.schemas import text_schema
 from tests import made_up
 from tests.compare import assert_rows
 
@@ -151,12 +150,13 @@ def test_flags(check):
 
 def test_csv_lines_split_as_in_the_standard_library(spark):
     dice = random.Random(1)
+    awkward = [*'a ,"\\#é\uffff\ufeff\0\t', ",\r"]
     lines = ['a,"unclosed, to the end', 'a 5" pipe,b', '"' + 'long"",' * 50_000 + '",x']
     for _ in range(2000):
-        values = ["".join(dice.choices('a ,"\\#é', k=dice.randrange(4))) for _ in range(3)]
+        values = ["".join(dice.choices(awkward, k=dice.randrange(4))) for _ in range(3)]
         lines.append(made_up.csv_record(values))
     parsed = made_up.frame(spark, "v string", [(line,) for line in lines]).select(
-        "v", csv_text.split_fields("v"), csv_text.parse_record("v", text_schema("abc"))
+        "v", csv_text.split_fields("v"), csv_text.parse_record("v", list("abc"))
     )
     csv.field_size_limit(10**6)
     for line, fields, record in parsed.collect():

@@ -7,10 +7,14 @@ from urllib.error import HTTPError
 
 import pytest
 
+from beatbook.plans.ingest.fetch import ingest
 from beatbook.schemas import HEADERS, INCIDENTS, text_schema
+from beatbook.sinks.raw_zone import RawZone
 from beatbook.sources import web
 from beatbook.sources.csv_files import scan_incidents, union_extracts
-from beatbook.sources.urls import fetch_extracts, read_lines
+from beatbook.sources.mounted import MountedFiles
+from beatbook.sources.pieces import PiecedSource
+from beatbook.sources.urls import Extract, fetch_extracts, read_lines
 from tests import made_up
 from tests.compare import assert_rows
 
@@ -117,7 +121,7 @@ def site(monkeypatch):
     return fake
 
 
-def _all_lines(file: web.WebFile | web.PagedFile) -> list[bytes]:
+def _all_lines(file: PiecedSource) -> list[bytes]:
     return [line for number in range(file.pieces) for _, line in file.lines(number)]
 
 
@@ -146,29 +150,73 @@ def test_a_cut_transfer_fails(site):
         _all_lines(web.describe(site.URL))
 
 
-def _paged_site(folder, records: list[str], offsets: range, page_records: int) -> str:
-    """Write the pages that a made-up API would answer with as files, and return their URL."""
-    for number, offset in enumerate(offsets):
-        page = records[number * page_records :][:page_records]
-        for limit in (1, offsets.step):
-            (folder / f"{offset}-{limit}.csv").write_text("".join(["a,b\n", *page[:limit]]))
-    return folder.as_uri() + "/{offset}-{limit}.csv"
+def test_a_passing_error_is_retried(site, monkeypatch):
+    errors = [HTTPError(site.URL, 503, "busy", Message(), None), ConnectionResetError()]
+
+    def flaky(request, timeout):
+        if errors:
+            raise errors.pop()
+        return site(request, timeout)
+
+    monkeypatch.setattr(web, "urlopen", flaky)
+    monkeypatch.setattr(web, "RETRY_SECONDS", (0, 0))
+    assert web.describe(site.URL).size == len(site.content)
+
+
+def _paged_site(folder, records: list[str], cap: int, step: int = 1) -> str:
+    """Write the pages of a made-up API, which gives at most `cap` records, as files."""
+    for offset in range(0, 2 * len(records) + 3 * cap, step):
+        (folder / f"{offset}.csv").write_text("".join(["a,b\n", *records[offset:][:cap]]))
+    return folder.as_uri() + "/{offset}.csv#{limit}"
 
 
 @pytest.mark.parametrize("size", [0, 1, 3, 4, 6, 7, 12, 13, 20])
 def test_pages_hold_every_record_once_under_one_header(tmp_path, size):
-    records = [f"{number},x\n" for number in range(size)]
-    file = web.PagedFile(_paged_site(tmp_path, records, range(0, 30, 3), 3), page_records=3)
+    records = [f'{number},"x\n\n""y"\n' if number % 2 else '5" pipe\n' for number in range(size)]
+    file = web.describe_pages(_paged_site(tmp_path, records, cap=3))
     assert _all_lines(file) == "".join(["a,b\n", *records]).encode().splitlines()
 
 
-def test_pages_are_fetched_by_tasks_and_numbered_as_one_file(spark, tmp_path):
-    records = [f'{number},"x\ny"\n' for number in range(1, 6)]
-    url = _paged_site(tmp_path, records, range(0, 5 * web.PAGE_RECORDS, web.PAGE_RECORDS), 2)
-    expected = [(0, number, str(number), "x\ny") for number in range(1, 6)]
-    assert_rows(fetch_extracts(spark, [url], columns=["a", "b"]), expected)
+@pytest.mark.parametrize(("offset", "left"), [(1000, 999), (2000, 0), (3000, 0), (3000, None)])
+def test_a_capped_api_lands_whole_or_not_at_all(spark, tmp_path, offset, left):
+    records = [f"{number},x\n" for number in range(5000)]
+    extract = Extract(INCIDENTS, 0, _paged_site(tmp_path, records, cap=1000, step=1000))
+    zone = RawZone(spark, str(tmp_path / "raw"))
+    assert not ingest(spark, [extract], zone.root)
+
+    (tmp_path / f"{offset}.csv").unlink()
+    if left is not None:
+        (tmp_path / f"{offset}.csv").write_text("a,b\n" + "changed,x\n" * left)
+    assert list(ingest(spark, [extract], zone.root)) == [extract]
+    landed = fetch_extracts(spark, zone.copies(INCIDENTS), columns=["a"])
+    assert_rows(landed, [(0, number + 1, str(number)) for number in range(5000)])
 
 
 def test_an_api_that_ignores_the_offset_fails(site):
     with pytest.raises(OSError, match="every offset"):
-        _all_lines(web.PagedFile(site.URL + "?skip={offset}"))
+        web.describe_pages(site.URL + "?skip={offset}")
+
+
+def test_files_of_any_name_are_ingested_unchanged(spark, tmp_path):
+    names = ["_export.csv", ".a.csv", "my file.csv", "a[1]{2}*.csv", "50%25.csv", "marked.csv"]
+    extracts, expected = [], []
+    for number, name in enumerate(names):
+        lines = ["\ufeff" * (name == "marked.csv") + "a,b", name]
+        (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
+        extracts.append(Extract(INCIDENTS, number, (tmp_path / name).as_uri()))
+        expected += [(INCIDENTS, number, line) for line in lines]
+    assert not ingest(spark, extracts, str(tmp_path / "raw"))
+    assert_rows(RawZone(spark, str(tmp_path / "raw")).lines(), expected)
+
+
+def test_the_gate_sees_a_byte_order_mark(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADERS[INCIDENTS]}\n1\n", encoding="utf-8-sig")
+    extract = Extract(INCIDENTS, 0, str(tmp_path / "a.csv"))
+    failures = ingest(spark, [extract], str(tmp_path / "raw"), gated=True)
+    assert str(failures[extract]) == "wrong_header"
+
+
+@pytest.mark.parametrize("range_bytes", [1, 2, 7, 1000])
+def test_ranges_of_a_mounted_file_hold_every_line_once(site, tmp_path, range_bytes):
+    (tmp_path / "a").write_bytes(site.content)
+    assert _all_lines(MountedFiles(tmp_path, range_bytes)) == site.content.split(b"\n")
