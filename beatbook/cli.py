@@ -20,6 +20,7 @@ from beatbook.sinks.tables import read_table, write_overwrite
 from beatbook.sources.csv_files import scan_areas
 from beatbook.sources.updates import stream_updates
 from beatbook.sources.urls import Extract
+from beatbook.sources.web import PAGE_LIMIT
 from beatbook.streaming.corrections import CorrectedCounts
 from beatbook.streaming.counts import DailyAreaCounts, SlidingDistrictCounts
 from beatbook.streaming.deliveries import DeliveryRegister, stream_snapshots
@@ -56,6 +57,10 @@ def _option(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _ingest_options(args: argparse.Namespace) -> dict:
+    return {"gated": args.gate, "page_limit": args.page_limit}
+
+
 def _publish_options(args: argparse.Namespace) -> dict:
     return {
         "write_options": {"format": args.format, **dict(args.write_option)},
@@ -73,7 +78,7 @@ def _report(failures: dict[Extract, Exception]) -> int:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Fetch extracts into the raw zone. Exits with 1 if any kept its old copy."""
-    return _report(ingest(spark, args.extract, args.raw_root, gated=args.gate))
+    return _report(ingest(spark, args.extract, args.raw_root, **_ingest_options(args)))
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,8 +88,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> int:
     """Ingest, then publish. Exits with 1 if any extract kept its old copy."""
-    options = _publish_options(args)
-    run = run_daily(spark, args.extract, args.raw_root, args.target, gated=args.gate, **options)
+    options = _ingest_options(args) | _publish_options(args)
+    run = run_daily(spark, args.extract, args.raw_root, args.target, **options)
     return _report(run.failures)
 
 
@@ -95,7 +100,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process the files that have arrived in an inbox since the last run."""
-    needs = {"horizon": args.horizon} if args.horizon else {}
+    needs = {}
     if args.job == "publish":
         needs["areas"] = scan_areas(spark, RawZone(spark, args.raw_root).folder(AREAS))
     job = _STREAM_JOBS[args.job](spark, args.folder, **needs)
@@ -141,6 +146,9 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument(
             "--gate", action="store_true", help="refuse empty, shrunken and misshapen downloads"
         )
+        each.add_argument(
+            "--page-limit", type=int, default=PAGE_LIMIT, help="the records to ask a paged URL for"
+        )
     for each in (publishes, daily):
         each.add_argument("--target", required=True, help=_TARGET_HELP)
         each.add_argument("--time-pattern", default=TIME_PATTERN, help="how the files write times")
@@ -161,7 +169,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--folder", required=True, help="the job's tables and checkpoints")
     stream.add_argument("--raw-root", help="the raw zone with the areas; for publish only")
     stream.add_argument("--files-per-batch", type=int, default=10_000)
-    stream.add_argument("--horizon", help="forget and drop older messages, such as '30 days'")
     stream.add_argument("--output", help=f"where to copy the result so far: {_TARGET_HELP}")
 
     run = command("run", _run)
@@ -174,11 +181,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _conflict(args: argparse.Namespace) -> str | None:
     """What is wrong with arguments that are each valid alone."""
-    if args.action is _stream:
-        if args.job == "publish" and not args.raw_root:
-            return "stream publish needs --raw-root"
-        if args.horizon and "horizon" not in inspect.signature(_STREAM_JOBS[args.job]).parameters:
-            return f"stream {args.job} takes no --horizon"
+    if args.action is _stream and args.job == "publish" and not args.raw_root:
+        return "stream publish needs --raw-root"
     if args.action is _run and args.destination and not has_destination(find_jobs()[args.job]):
         return f"{args.job} takes no --destination; store its result with --output"
     return None

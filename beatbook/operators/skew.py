@@ -94,23 +94,19 @@ def join_spread(
     return dealt.join(copied.drop("_tasks"), [*on, "_salt"], how).drop("_salt", "_tasks")
 
 
-def _measure_bytes(rows: DataFrame) -> int:
+def measure_bytes(rows: DataFrame) -> int:
     """The size in memory, which Spark's estimate from compressed files can miss many times over."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
     (size,) = rows.agg(F.sum(row_bytes)).first()
     return size or 0
 
 
-def _hash_or_merge(rows: DataFrame, size: int) -> DataFrame:
+def as_hashed_side(rows: DataFrame, size: int) -> DataFrame:
+    """Spare the other side of a join its sort, if each task's share of `size` bytes is small."""
     share = size / shuffle_partitions(rows.sparkSession)
     return rows.hint("shuffle_hash" if share <= _setting(rows, BROADCAST_BYTES) else "merge")
 
 
-def as_hashed_side(rows: DataFrame) -> DataFrame:
-    """Spare the other side of a join its sort, if each task's measured share of `rows` is small."""
-    return _hash_or_merge(rows, _measure_bytes(rows))
-
-
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -120,10 +116,10 @@ def join_lookup(
     need not sort `rows` as long as each task's share of `lookup` is within the limit. Measuring
     evaluates `lookup` once more, so materialize one that is costly to compute.
     """
-    size = _measure_bytes(lookup)
+    size = measure_bytes(lookup)
     if size <= _setting(lookup, BROADCAST_BYTES):
         return rows.join(F.broadcast(lookup), list(on), how)
-    lookup = _hash_or_merge(lookup, size)
+    lookup = as_hashed_side(lookup, size)
     if rows.isStreaming:
         return rows.join(lookup, list(on), how)
     return join_spread(rows, lookup, on, how)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from beatbook.functions import ColumnOrName
 from beatbook.functions.times import epoch_seconds
-from beatbook.operators.skew import join_lookup
+from beatbook.operators.skew import as_hashed_side, join_lookup, measure_bytes
 from beatbook.workspace import materialize
 
 VERSION_TYPE = "struct<updated: bigint, is_update: boolean, serial: bigint>"
+_LISTED_IDS = 1000
 
 
 def version(*, is_update: bool) -> Column:
@@ -76,6 +77,19 @@ def current_records(incidents: DataFrame) -> DataFrame:
     )
 
 
+def may_be_among(arrived: DataFrame) -> Column:
+    """A condition on `id` that all arrived rows meet, by which a scan can skip stored files.
+
+    It lists the ids of a small batch, and is the range of those of a large one.
+    """
+    first, last, rows = arrived.agg(F.min("id"), F.max("id"), F.count("id")).first()
+    if not 0 < rows <= _LISTED_IDS:
+        return F.col("id").between(F.lit(first), F.lit(last))
+    ids = set(arrived.select("id").dropna().toArrow()[0].to_pylist())
+    listed = ", ".join(f"string(X'{id.encode().hex()}')" for id in sorted(ids))
+    return F.expr(f"id IN ({listed})")
+
+
 def newer_than_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The newest arrived row of each id, if it beats the version that is stored for that id.
 
@@ -83,8 +97,7 @@ def newer_than_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     comes once for each. A `stored` table that is bucketed by id is scanned but not moved or sorted.
     """
     return (
-        newest_per_id(arrived)
-        .hint("shuffle_hash")
+        as_hashed_side(newest_per_id(arrived), measure_bytes(arrived))
         .join(stored.select("id", F.struct("*").alias("stored")), "id", "left")
         .where(F.col("stored").isNull() | (F.col("version") > F.col("stored.version")))
     )

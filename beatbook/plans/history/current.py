@@ -8,6 +8,7 @@ from beatbook.operators.skew import join_lookup
 from beatbook.operators.versions import (
     VERSION_TYPE,
     current_records,
+    may_be_among,
     newer_than_stored,
     newest_per_id,
     versioned,
@@ -51,7 +52,7 @@ class MergedIncidents:
             return
         winners = newer_than_stored(
             versioned(updates, _FIELDS_AFTER_ID, is_update=True),
-            self._table.read().select("id", "version", "outcome"),
+            self._table.read(may_be_among(updates)).select("id", "version", "outcome"),
         )
         in_extracts = F.col("stored.outcome").isin("kept", "updated")
         outcome = F.when(in_extracts, "updated").otherwise("inserted")
@@ -107,7 +108,7 @@ class PublishedIncidents:
         """Insert, replace or delete the rows of the ids that a named batch has news about."""
         if self._table.has(batch):
             return
-        stored = self._table.read().select("ID", "version")
+        stored = self._table.read(may_be_among(updates)).select("ID", "version")
         winners = newer_than_stored(self._versions(updates, is_update=True), stored)
         self._table.upsert(batch, self._with_names(winners.drop("stored").distinct()))
 

@@ -1,11 +1,12 @@
 """An append-only Parquet table to which each numbered batch is added exactly once."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook import storage
-from beatbook.sinks.folders import create_folder
+from beatbook.sinks.folders import VERSIONS, create_folder
 
 
 @dataclass(frozen=True)
@@ -26,3 +27,28 @@ class BatchLog:
         """All rows, each with its `batch`."""
         folders = [self.path] if storage.exists(self.spark, self.path) else []
         return self.spark.read.schema(f"{self.schema}, batch bigint").parquet(*folders)
+
+
+@dataclass(frozen=True)
+class DailyBatchLog:
+    """A `BatchLog` that is partitioned by `day` first, so a reader lists only the days it needs."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def append(self, batch: int, rows: DataFrame) -> None:
+        """Add a batch to each of its days where it is missing. Repeat the call after a stop."""
+        with storage.staging_folder(self.spark, f"{self.path}/{VERSIONS}") as staged:
+            rows.write.partitionBy("day").parquet(staged)
+            for day in storage.list_folder(self.spark, staged):
+                if not storage.exists(self.spark, folder := f"{self.path}/{day}/batch={batch}"):
+                    storage.rename(self.spark, f"{staged}/{day}", folder)
+
+    def read(self, days: Iterable[int]) -> DataFrame:
+        """The rows of some days, each with its `day` and `batch`."""
+        present = storage.list_folder(self.spark, self.path).keys() & {f"day={day}" for day in days}
+        reader = self.spark.read.schema(f"{self.schema}, day bigint, batch bigint")
+        if present:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{day}" for day in present))

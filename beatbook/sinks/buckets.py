@@ -12,8 +12,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from beatbook.session import UNSORTED_WRITES, with_defaults
-
 
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
@@ -32,11 +30,11 @@ class Buckets:
     count: int
 
     def write(self, rows: DataFrame, folder: str) -> None:
-        """Write one file per bucket. Rows that are partitioned alike are not shuffled again."""
+        """Write one sorted file per bucket. Rows partitioned alike are not shuffled again."""
         spark = rows.sparkSession
         writer = rows.repartition(self.count, *self.keys).write.bucketBy(self.count, *self.keys)
-        with _catalog_entry(spark) as name, with_defaults(spark, UNSORTED_WRITES):
-            writer.saveAsTable(name, "parquet", path=folder)
+        with _catalog_entry(spark) as name:
+            writer.sortBy(*self.keys).saveAsTable(name, "parquet", path=folder)
 
     def read(self, spark: SparkSession, folders: str, schema: StructType) -> DataFrame:
         """Read a folder in this layout, or all that a glob names. The path must be absolute."""

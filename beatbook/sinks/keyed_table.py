@@ -2,8 +2,9 @@
 
 Each batch adds one folder, which appears whole or not at all. A folder holds either all rows of the
 table or only the new rows of the keys that changed. Reading lays the changes over the last full
-folder, and every so often the result is written as a new full folder to keep reads short. All these
-folders share one bucket layout, so the stored rows stay where they are in every join on the key.
+folder. Every so often the changes are merged with each other, and only once they have grown to a
+good part of the table is a new full folder written. All folders share one bucket layout and are
+sorted by key, so a join on the key moves no stored row, and a filter on it skips most files.
 """
 
 from collections.abc import Sequence
@@ -15,11 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatbook import storage
+from beatbook.operators.skew import as_hashed_side
 from beatbook.session import shuffle_partitions
 from beatbook.sinks.buckets import Buckets
 from beatbook.sinks.folders import create_folder
 
-_FULL, _CHANGES = "full", "changes"
+_FULL, _MERGED, _CHANGES = "full", "merged", "changes"
+_RETIRED = "_retired"
+_REWRITE_SHARE = 0.25
+# What Parquet may grow to in memory.
+_EXPANSION = 10
 
 
 class _Layer(NamedTuple):
@@ -38,6 +44,16 @@ class _Layer(NamedTuple):
         return f"{self.number:09d}-{self.buckets}-{self.kind}-{self.batch}"
 
 
+def _live(layers: Sequence[_Layer]) -> list[_Layer]:
+    """A full layer supersedes all before it, and a merged one all changes before it."""
+    live = []
+    for layer in layers:
+        if layer.kind != _CHANGES:
+            live = [base for base in live if base.kind == _FULL and layer.kind == _MERGED]
+        live.append(layer)
+    return live
+
+
 class KeyedTable:
     """The table in the folder `path`, with the columns of the DDL text `schema`.
 
@@ -65,17 +81,23 @@ class KeyedTable:
 
     def has(self, batch: str) -> bool:
         """Whether a batch of this name has been applied."""
-        return any(layer.batch == batch for layer in self._layers())
+        is_listed = any(layer.batch == batch for layer in self._layers())
+        return is_listed or storage.exists(self._spark, f"{self._path}/{_RETIRED}/{batch}")
 
-    def read(self) -> DataFrame:
-        """The current rows. The bulk of the table is only filtered against the changed keys."""
-        layers = self._live_layers()
-        rows = self._scan(layers)
+    def read(self, only: Column | None = None) -> DataFrame:
+        """The current rows, or `only` those that meet a condition on the keys."""
+        return self._overlay(self._live_layers(), only)
+
+    def _overlay(self, layers: Sequence[_Layer], only: Column | None = None) -> DataFrame:
+        """The bulk of the rows, in the first layer, is only filtered against the changed keys."""
+        only = F.lit(True) if only is None else only
+        rows = self._scan(layers).where(only)
         if len(layers) > 1:
             last = F.max("_layer").alias("_last")
-            changed = self._scan(layers[1:]).groupBy(*self._keys).agg(last)
+            changed = self._scan(layers[1:]).where(only).groupBy(*self._keys).agg(last)
             outdated = [*self._same_key(rows, changed), F.col("_layer") < F.col("_last")]
-            rows = rows.join(changed.hint("shuffle_hash"), outdated, "left_anti")
+            hashed = as_hashed_side(changed, _EXPANSION * self._bytes(layers[1:]))
+            rows = rows.join(hashed, outdated, "left_anti")
         return rows.drop("_layer")
 
     def written_by(self, batch: str) -> DataFrame:
@@ -92,16 +114,23 @@ class KeyedTable:
         """Replace all rows of the keys in `rows`, unless this batch has been applied."""
         if not self.has(batch):
             self._add(_CHANGES, batch, rows)
-        if len(self._live_layers()) > self._compact_after:
+        layers = self._live_layers()
+        if len(layers) <= self._compact_after:
+            return
+        changes = layers[1:] if layers[0].kind == _FULL else layers
+        self._add(_MERGED, f"merged-{batch}", self._overlay(changes))
+        *base, merged = self._live_layers()
+        if self._bytes([merged]) > _REWRITE_SHARE * self._bytes(base):
             self._add(_FULL, f"compacted-{batch}", self.read())
 
     def _layers(self) -> list[_Layer]:
         return [_Layer.parse(name) for name in storage.list_folder(self._spark, self._path)]
 
     def _live_layers(self) -> list[_Layer]:
-        layers = self._layers()
-        last_full = max((layer.number for layer in layers if layer.kind == _FULL), default=0)
-        return [layer for layer in layers if layer.number >= last_full]
+        return _live(self._layers())
+
+    def _bytes(self, layers: Sequence[_Layer]) -> int:
+        return sum(storage.size_of(self._spark, f"{self._path}/{own.folder}") for own in layers)
 
     def _same_key(self, left: DataFrame, right: DataFrame) -> list[Column]:
         return [
@@ -119,7 +148,14 @@ class KeyedTable:
         return layout.read(self._spark, f"{self._path}/{{{numbers}}}-*", self._schema)
 
     def _add(self, kind: str, batch: str, rows: DataFrame) -> None:
-        last = max(self._layers(), default=None)
+        layers = self._layers()
+        if kind != _CHANGES:
+            # What an earlier compaction superseded leaves the listing, which so stays short.
+            for old in set(layers) - set(_live(layers)):
+                if not batch.endswith(f"-{old.batch}"):
+                    retired = f"{self._path}/{_RETIRED}/{old.batch}"
+                    storage.rename(self._spark, f"{self._path}/{old.folder}", retired)
+        last = max(layers, default=None)
         buckets = last.buckets if last and kind == _CHANGES else shuffle_partitions(self._spark)
         layer = _Layer(last.number + 1 if last else 0, buckets, kind, batch)
         numbered = rows.withColumn("_layer", F.lit(layer.number)).select(*self._schema.names)

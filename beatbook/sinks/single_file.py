@@ -2,28 +2,25 @@
 
 The rows are written as parts by all tasks, and the parts are then joined in the cheapest way that
 the storage allows: by the storage itself, or by tasks that each fill their own stretch of the file.
-Only a store that can do neither, such as S3, needs a single task to write the file.
+Only a store that can do neither, such as S3, needs a single task, which copies finished bytes.
 """
 
 import csv
 import io
 import shutil
 from collections.abc import Iterator
-from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook import storage
-from beatbook.functions.csv_text import count_of
-from beatbook.schemas import text_schema
 from beatbook.sinks.folders import VersionedFolder
-from beatbook.sinks.raw_zone import LOSSLESS_READ, LOSSLESS_WRITE
-from beatbook.sources.csv_files import union_extracts
+from beatbook.sinks.raw_zone import LOSSLESS_WRITE
 from beatbook.sources.urls import fetch_extracts
 
 FILE_NAME = "export.csv"
+_RECORDS_PER_PART = 200_000
 
 
 def write_single_file(rows: DataFrame, target: str) -> str:
@@ -34,16 +31,15 @@ def write_single_file(rows: DataFrame, target: str) -> str:
     def write(staged: str) -> None:
         file = f"{staged}/{FILE_NAME}"
         with storage.staging_folder(spark, folder.versions) as parts:
+            sizes = _write_parts(rows, parts)
             if storage.can_concatenate(spark, parts):
-                storage.concatenate(spark, list(_write_parts(rows, parts)), f"{parts}/{FILE_NAME}")
+                storage.concatenate(spark, list(sizes), f"{parts}/{FILE_NAME}")
                 storage.rename(spark, f"{parts}/{FILE_NAME}", file)
             elif parts.startswith("file:"):
                 storage.make_folder(spark, staged)
-                _copy_into_place(spark, _write_parts(rows, parts), file)
+                _copy_into_place(spark, sizes, file)
             else:
-                rows.repartition(1).write.options(**LOSSLESS_WRITE).csv(parts, header=True)
-                (name,) = storage.list_folder(spark, parts)
-                storage.rename(spark, f"{parts}/{name}", file)
+                storage.rename(spark, _copy_in_one_task(spark, list(sizes), f"{parts}/all"), file)
 
     folder.replace(write)
     return f"{folder.path}/{FILE_NAME}"
@@ -52,7 +48,7 @@ def write_single_file(rows: DataFrame, target: str) -> str:
 def _write_parts(rows: DataFrame, folder: str) -> dict[str, int]:
     """Write the header and the rows as files of one folder; return their sizes, header first."""
     spark = rows.sparkSession
-    rows.write.options(**LOSSLESS_WRITE).csv(folder)
+    rows.write.options(maxRecordsPerFile=_RECORDS_PER_PART, **LOSSLESS_WRITE).csv(folder)
     header = io.StringIO()
     csv.writer(header, lineterminator="\n").writerow(rows.columns)
     storage.write_text(spark, f"{folder}/header", header.getvalue())
@@ -81,18 +77,17 @@ def _copy_into_place(spark: SparkSession, sizes: dict[str, int], file: str) -> N
     copied.write.format("noop").mode("overwrite").save()
 
 
-def read_single_file(
-    spark: SparkSession, file: str, columns: list[str], one_task_bytes: int = 32 * 1024 * 1024
-) -> DataFrame:
-    """Read an export back as text columns; a large one is read in parallel pieces.
-
-    Spark can split it at any line unless a value holds a line break, which shows as a line with an
-    odd number of quotes. Only then must the records be put together across lines.
-    """
-    read = partial(union_extracts, spark, [file], text_schema(columns), header=True)
-    if sum(storage.list_folder(spark, file).values()) <= one_task_bytes:
-        return read(**LOSSLESS_READ)
-    lines = spark.read.text(file, lineSep="\n")
-    if lines.where(count_of('"', "value") % 2 == 1).count() == 0:
-        return read(lineSep="\n")
+def _copy_in_one_task(spark: SparkSession, parts: list[str], folder: str) -> str:
+    """Pass the finished parts, header first, to one writer in `folder`; return its file."""
+    header, *others = parts
+    read = spark.read.format("binaryFile").load
+    contents = read(header).union(read(others)) if others else read(header)
+    texts = contents.selectExpr("string(substring(content, 1, length(content) - 1)) AS text")
+    texts.coalesce(1).write.text(folder, lineSep="\n")
+    (name,) = storage.list_folder(spark, folder)
+    return f"{folder}/{name}"
+
+
+def read_single_file(spark: SparkSession, file: str, columns: list[str]) -> DataFrame:
+    """Read an export back as text columns, in parallel pieces."""
     return fetch_extracts(spark, [file], columns).select(*columns)

@@ -5,12 +5,12 @@ A target is a folder, or `table:NAME` for a table in the session's catalog.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from beatbook import storage
 from beatbook.session import UNSORTED_WRITES, with_defaults
-from beatbook.sinks.folders import VERSIONS, VersionedFolder, create_folder
+from beatbook.sinks.catalog import CatalogTable, Layout
+from beatbook.sinks.folders import VersionedFolder
 from beatbook.workspace import new_folder
 
 CATALOG_PREFIX = "table:"
@@ -38,36 +38,9 @@ def write_overwrite(
     elif not target.startswith(CATALOG_PREFIX):
         with with_defaults(rows.sparkSession, UNSORTED_WRITES):
             VersionedFolder.at(rows.sparkSession, target).replace(writer.save)
-    elif partition_by:
-        raise ValueError("a partitioned table needs a folder as its target")
     else:
-        _replace_catalog_table(rows, writer, target.removeprefix(CATALOG_PREFIX), format, options)
-
-
-def _replace_catalog_table(
-    rows: DataFrame, writer: DataFrameWriter, name: str, format: str, options: dict
-) -> None:
-    """Write a new folder and point the table at it: one catalog call, atomic for its readers."""
-    spark, catalog = rows.sparkSession, rows.sparkSession.catalog
-    exists = catalog.tableExists(name)
-    if exists and (spark.table(name).dtypes, _provider(spark, name)) != (rows.dtypes, format):
-        raise ValueError(f"the table {name} exists with other columns or in another format")
-
-    database, _, table = name.rpartition(".")
-    home = catalog.getDatabase(database or catalog.currentDatabase()).locationUri
-    folder = f"{home}/{VERSIONS}/{table}/{storage.unique_name('from')}"
-    create_folder(spark, folder, writer.save)
-    if exists:
-        spark.sql("ALTER TABLE IDENTIFIER({name}) SET LOCATION {folder}", name=name, folder=folder)
-        catalog.refreshTable(name)
-    else:
-        settings = {key: str(value) for key, value in options.items()}
-        catalog.createTable(name, folder, format, rows.schema.toNullable(), **settings)
-
-
-def _provider(spark: SparkSession, name: str) -> str:
-    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER({name})", name=name)
-    return {row.col_name: row.data_type for row in details.collect()}.get("Provider", "").lower()
+        table = CatalogTable(rows.sparkSession, target.removeprefix(CATALOG_PREFIX))
+        table.replace(writer.save, Layout(rows.schema, format, partition_by, options))
 
 
 def read_table(
@@ -82,7 +55,8 @@ def read_table(
     if format.lower() not in FILE_FORMATS:
         return reader.load(target)
     if target.startswith(CATALOG_PREFIX):
-        return spark.table(target.removeprefix(CATALOG_PREFIX))
+        table = CatalogTable(spark, target.removeprefix(CATALOG_PREFIX)).read()
+        return table.select(*schema.names) if schema else table
     folder = VersionedFolder.at(spark, target).current()
     if schema is None:
         return reader.load(folder)

@@ -44,6 +44,12 @@ def list_folder(spark: SparkSession, uri: str) -> dict[str, int]:
     return {name: sizes[name] for name in sorted(sizes) if not name.startswith(("_", "."))}
 
 
+def size_of(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, path = _resolve(spark, uri)
+    return system.getContentSummary(path).getLength()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a name that is not taken."""
     system, source_path = _resolve(spark, source)

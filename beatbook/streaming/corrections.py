@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from beatbook.functions.text import is_set
 from beatbook.operators.rows import sums
-from beatbook.operators.versions import VERSION_TYPE, newer_than_stored, versioned
+from beatbook.operators.versions import VERSION_TYPE, may_be_among, newer_than_stored, versioned
 from beatbook.sinks.keyed_table import KeyedTable
 from beatbook.streaming.job import StreamJob
 from beatbook.streaming.replay import replay_updates
@@ -45,7 +45,8 @@ class CorrectedCounts(StreamJob):
 
     def _apply(self, versions: DataFrame, batch_id: int) -> None:
         batch = str(batch_id)
-        winners = newer_than_stored(versions, self._newest.read().drop("former"))
+        stored = self._newest.read(may_be_among(versions))
+        winners = newer_than_stored(versions, stored.drop("former"))
         self._newest.upsert(batch, winners.withColumn("former", F.col("stored.state")))
 
         changes = self._newest.written_by(batch)

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from beatbook.functions.text import parse_flag
-from beatbook.functions.times import DAY, MICROS, epoch_micros
-from beatbook.operators.skew import join_spread
-from beatbook.sinks.batch_log import BatchLog
+from beatbook.functions.times import DAY, MICROS, epoch_micros, period_no
+from beatbook.operators.skew import join_lookup, join_spread
+from beatbook.sinks.batch_log import BatchLog, DailyBatchLog
 from beatbook.streaming.job import StreamJob
 from beatbook.streaming.replay import replay_updates
 from beatbook.workspace import new_folder
 
-MAX_WAIT_MICROS = 14 * DAY * MICROS
+MAX_WAIT_DAYS = 14
+MAX_WAIT_MICROS = MAX_WAIT_DAYS * DAY * MICROS
 
 _MESSAGE = "update_id bigint, id string, primary_type string, arrested boolean, received bigint"
 _PAIR = (
@@ -59,14 +60,14 @@ def _new_pairs(messages: DataFrame) -> DataFrame:
 class ArrestFollowUps(StreamJob):
     """Appends each message once to `folder/messages`, and each pair once to `folder/pairs`.
 
-    A batch is matched against the stored messages that arrived within two weeks of it. A join of
+    A batch is matched against its own ids' messages of the days within two weeks of it. A join of
     two streams would instead need a watermark, which drops late messages, or keep every message in
     its state for good, with all of a busy id in one task.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._messages = BatchLog(spark, f"{folder}/messages", _MESSAGE)
+        self._messages = DailyBatchLog(spark, f"{folder}/messages", _MESSAGE)
         self._pairs = BatchLog(spark, f"{folder}/pairs", _PAIR)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -80,14 +81,16 @@ class ArrestFollowUps(StreamJob):
         return {"pairs": messages.writeStream.foreachBatch(self._apply)}
 
     def _apply(self, arrived: DataFrame, batch_id: int) -> None:
-        first, last = arrived.agg(F.min("received"), F.max("received")).first()
-        if first is None:
+        arrived = arrived.withColumn("day", period_no("received", DAY * MICROS))
+        (days,) = arrived.agg(F.collect_set("day")).first()
+        if not days:
             return
-        known = self._messages.read().where(F.col("received").between(first, last))
+        known = self._messages.read(days).where(F.col("batch") != batch_id)
         self._messages.append(batch_id, arrived.distinct().join(known, "update_id", "left_anti"))
 
-        in_reach = F.col("received").between(first - MAX_WAIT_MICROS, last + MAX_WAIT_MICROS)
-        nearby = self._messages.read().where(in_reach)
+        in_reach = {day + gap for day in days for gap in range(-MAX_WAIT_DAYS, MAX_WAIT_DAYS + 1)}
+        ids = arrived.select("id").distinct()
+        nearby = join_lookup(self._messages.read(in_reach), ids, ["id"], "left_semi")
         pairs = _new_pairs(nearby.withColumn("is_new", F.col("batch") == batch_id))
         self._pairs.append(batch_id, pairs)
 

@@ -15,19 +15,15 @@ from beatbook.workspace import new_folder
 class PublishUpdates(StreamJob):
     """Appends the published form of every message, exactly once, to `folder/table`."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, areas: DataFrame, horizon: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, folder: str, areas: DataFrame):
         super().__init__(spark, folder)
         self._areas = areas
-        self._horizon = horizon
         self._table = f"{folder}/table"
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        envelope = ["update_id", "received_at"]
-        records = rename_columns(as_file_layout(stream, INCIDENTS, keep=envelope))
-        projected = project_output(records, keep=[*envelope, "community_area"])
-        messages = first_deliveries(projected, self._horizon)
+        records = rename_columns(as_file_layout(stream, INCIDENTS, keep=["update_id"]))
+        projected = project_output(records, keep=["update_id", "community_area"])
+        messages = first_deliveries(projected)
         published = join_areas(messages, self._areas).select("update_id", *PUBLISHED_COLUMNS)
         return {"table": published.writeStream.format("parquet").option("path", self._table)}
 

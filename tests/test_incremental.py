@@ -1,6 +1,9 @@
 """Merges and streams must not care how messages are batched, ordered, repeated or interrupted."""
 
+import re
+from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +12,9 @@ from pyspark.sql import functions as F
 from beatbook.cli import main
 from beatbook.functions.times import epoch_micros
 from beatbook.plans.history.current import MergedIncidents, PublishedIncidents
-from beatbook.schemas import INCIDENT_FIELDS, INCIDENTS
+from beatbook.plans.publish.star import DIMENSIONS, IncidentStar
+from beatbook.schemas import INCIDENTS
+from beatbook.sinks.catalog import CatalogTable
 from beatbook.sources.downloads import DownloadLog
 from beatbook.sources.tables import load
 from beatbook.sources.updates import arrival_batches, stream_updates
@@ -19,10 +24,11 @@ from beatbook.streaming.deliveries import DeliveryRegister
 from beatbook.streaming.follow_ups import ArrestFollowUps
 from beatbook.streaming.job import STATE_ON_DISK
 from beatbook.streaming.publish import PublishUpdates
-from beatbook.streaming.replay import replay_updates
 from beatbook.streaming.sessions import BlockSessions, stream_block_sessions
+from tests import made_up
 from tests.compare import ask, assert_matches_sql, assert_rows
 from tests.faults import Stopped, stop_before_rename_to
+from tests.plans import recorded_writes
 
 
 @pytest.fixture
@@ -154,29 +160,40 @@ def test_stream_state_is_kept_on_disk_without_changing_the_session(spark, tmp_pa
     assert not any(spark.conf.get(name, None) for name in STATE_ON_DISK)
 
 
-def test_a_horizon_forgets_old_messages_but_repeats_none(spark, configure, messy_dir, tmp_path):
-    configure(STATE_ON_DISK)
-    updates, inbox = load(spark, messy_dir, "incident_updates"), str(tmp_path / "inbox")
-    batches = list(arrival_batches(updates).values())
-    job = PublishUpdates(spark, str(tmp_path), load(spark, messy_dir, "areas"), horizon="5 days")
-    for batch in [*batches, batches[0]]:
+def test_a_follow_up_batch_opens_only_the_days_in_its_reach(spark, tmp_path):
+    job, inbox = ArrestFollowUps(spark, str(tmp_path)), str(tmp_path / "inbox")
+    for days in ([1, 16, 17], [31]):
+        rows = [
+            {"update_id": day, "received_at": datetime(1970, 1, day), "arrest": str(day == 31)}
+            for day in days
+        ]
+        batch = made_up.table(spark, "incident_updates", rows).withColumn("id", F.lit("1"))
         batch.write.mode("append").parquet(inbox)
-        job.catch_up(stream_updates(spark, inbox))
-    assert_matches_sql(job.result(), messy_dir, "stream_publish_updates")
-    remembered = spark.read.format("statestore").load(str(tmp_path / "checkpoints" / "table"))
-    assert remembered.count() < updates.select("update_id").distinct().count() / 4
-
-
-@pytest.mark.parametrize(
-    ("kind", "statement"),
-    [
-        (DailyAreaCounts, "stream_daily_area_counts"),
-        (SlidingDistrictCounts, "stream_sliding_district_counts"),
-        (BlockSessions, "stream_block_sessions"),
-    ],
-)
-def test_a_horizon_changes_no_count_of_messages_that_come_in_order(
-    spark, messy_dir, tmp_path, kind, statement
-):
-    job = kind(spark, str(tmp_path), horizon="5 days")
-    assert_matches_sql(replay_updates(job, messy_dir, *INCIDENT_FIELDS), messy_dir, statement)
+        with recorded_writes() as written:
+            job.catch_up(stream_updates(spark, inbox))
+    assert set(re.findall(r"day=(\d+)", " ".join(written[-1].inputFiles()))) == {"16", "30"}
+    assert_rows(job.result(), [(17, 31, "1", None, 14 * 86_400)])
+
+
+def test_a_star_keeps_its_keys_through_stops_and_repeated_loads(spark, messy_dir, monkeypatch):
+    incidents, areas = load(spark, messy_dir, "incidents"), load(spark, messy_dir, "areas")
+    star = IncidentStar(spark, "incident_star")
+    star.load(incidents.where("source_id <= 1"), areas)
+    before = star.read().collect()
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(CatalogTable, "replace_partition", Mock(side_effect=Stopped))
+        star.load(incidents.where("source_id >= 1"), areas)
+    assert_rows(star.read(), before)
+
+    star.load(incidents.where("source_id >= 1"), areas)
+    facts = star.read()
+    assert_rows(facts.where("source_id <= 1"), before)
+    expected = """SELECT row_no, source_id, id, occurred_on, arrest, domestic, iucr, primary_type,
+        description, fbi_code, block, beat, district, ward, community_area,
+        (SELECT min(community) FROM numbered_areas WHERE area_number = community_area)
+        FROM reports"""
+    assert_rows(facts.drop("offense_key", "place_key"), ask(messy_dir, expected))
+    for dimension, fields in DIMENSIONS.items():
+        keys = spark.table(f"incident_star.{dimension}").select(f"{dimension}_key")
+        combinations = incidents.select(*fields).distinct().count()
+        assert_rows(keys, [(key + 1,) for key in range(combinations)])

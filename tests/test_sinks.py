@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatbook import storage, workspace
+from beatbook.operators.versions import may_be_among
 from beatbook.schemas import HEADERS, INCIDENT_FIELDS, INCIDENTS
 from beatbook.sinks import single_file
 from beatbook.sinks.batch_log import BatchLog
+from beatbook.sinks.catalog import CatalogTable
 from beatbook.sinks.folders import VersionedFolder
 from beatbook.sinks.keyed_table import KeyedTable
 from beatbook.sinks.raw_zone import RawZone, land_raw_zone, refresh_raw_zone
@@ -16,10 +18,11 @@ from beatbook.sinks.tables import read_table, write_overwrite
 from tests import made_up
 from tests.compare import assert_rows
 from tests.faults import Stopped, failing_rows, stop_before_rename_to
+from tests.plans import plan_of
 
 
 def _awkward_text(dice: random.Random) -> str:
-    return "".join(dice.choices('a ,"\\\n\r\t#é\ufeff', k=3))
+    return "".join(dice.choices('a ,"\\\n\r\t#é\ufeff\uffff', k=3))
 
 
 @pytest.fixture(params=["folder", "catalog"])
@@ -42,10 +45,43 @@ def test_failed_overwrite_keeps_the_table(spark, target):
     assert_rows(read_table(spark, target), [(0,), (1,)])
 
 
-def test_catalog_table_with_other_columns_is_refused(spark):
-    write_overwrite(spark.range(1), "table:default.fixed_columns")
-    with pytest.raises(ValueError, match="other columns"):
-        write_overwrite(spark.range(1).toDF("other"), "table:default.fixed_columns")
+@pytest.mark.parametrize("layout", ["partitioned", "bucketed", "other_columns", "other_format"])
+def test_a_catalog_table_of_any_layout_is_replaced(spark, layout):
+    old, new = (spark.range(start, start + 4).selectExpr("id % 2 AS n", "id") for start in (0, 9))
+    writers = {
+        "partitioned": old.write.partitionBy("id"),
+        "bucketed": old.write.bucketBy(2, "id"),
+        "other_columns": old.toDF("a", "b").write,
+        "other_format": old.write.format("json"),
+    }
+    writers[layout].saveAsTable(layout)
+    with pytest.raises(Exception, match="made-up failure"):
+        write_overwrite(failing_rows(spark), f"table:{layout}")
+    assert_rows(spark.table(layout), old.collect())
+
+    for partition_by in ([], ["n"], []):
+        write_overwrite(new, f"table:default.{layout}", partition_by=partition_by)
+        assert_rows(spark.table(layout).select("n", "id"), new.collect())
+        columns = spark.catalog.listColumns(layout)
+        assert [own.name for own in columns if own.isPartition or own.isBucket] == partition_by
+
+
+@pytest.mark.parametrize(("step", "visible"), [("ready", "old"), ("stopped", "new")])
+def test_a_stop_at_any_catalog_rename_leaves_one_whole_table(spark, monkeypatch, step, visible):
+    name, rename = f"{visible}_stopped", CatalogTable._rename
+
+    def stopping_rename(table, new):
+        if new.name.endswith(step):
+            raise Stopped
+        rename(table, new)
+
+    write_overwrite(spark.sql("SELECT 'old' AS a"), f"table:{name}")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(CatalogTable, "_rename", stopping_rename)
+        write_overwrite(spark.sql("SELECT 'new' AS b"), f"table:{name}")
+    assert_rows(read_table(spark, f"table:{name}"), [(visible,)])
+    write_overwrite(spark.sql("SELECT 'newest' AS c"), f"table:{name}")
+    assert_rows(spark.table(name), [("newest",)])
 
 
 def test_formats_and_options_pass_through(spark, tmp_path):
@@ -142,7 +178,7 @@ def test_large_export_is_read_back_in_pieces(spark, configure, tmp_path, line_br
     rows = made_up.frame(spark, "n string, text string", values)
     file = single_file.write_single_file(rows, str(tmp_path / "export"))
     configure({"spark.sql.files.maxPartitionBytes": "512"})
-    assert_rows(single_file.read_single_file(spark, file, rows.columns, one_task_bytes=0), values)
+    assert_rows(single_file.read_single_file(spark, file, rows.columns), values)
 
 
 def test_keyed_table_follows_a_dictionary(spark, tmp_path):
@@ -160,6 +196,22 @@ def test_keyed_table_follows_a_dictionary(spark, tmp_path):
     assert any("-full-" in folder.name for folder in (tmp_path / "t").iterdir())
 
 
+def test_small_batches_neither_read_nor_rewrite_the_whole_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id string NOT NULL, v int", ["id"], compact_after=2)
+    table.overwrite("base", spark.range(50_000).selectExpr("string(id) AS id", "0 AS v"))
+    for number in range(6):
+        batch = spark.sql(f"SELECT '{number}' AS id, 1 AS v")
+        table.upsert(str(number), batch)
+    assert [folder.name[-4:] for folder in tmp_path.glob("*-full-*")] == ["base"]
+    assert len(list(tmp_path.glob("0*"))) <= 4 and all(map(table.has, "012345"))
+    assert len(list(tmp_path.glob("*-changes-5/*.parquet"))) == 1
+    assert_rows(table.read().groupBy("v").count(), [(0, 49_994), (1, 6)])
+
+    stored = table.read(may_be_among(batch))
+    assert plan_of(stored).count("SelectedBucketsCount: 1 out of 8") == 2
+    assert_rows(stored, [("5", 1)])
+
+
 def test_failed_upsert_leaves_no_trace(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"), "id bigint", ["id"])
     table.overwrite("first", spark.range(2))
