@@ -1,6 +1,13 @@
 """Models fitted to the incident records. Those that predict are trained on the past only."""
 
+import warnings
 from datetime import date
 
 # Records before this day train the models; later ones are what they are scored on.
 TRAINING_END = date(2023, 1, 1)
+
+
+def warn_unless(converged: bool, model: str, max_passes: int) -> None:
+    """Tell the caller that a fit was cut short, and may be improved by allowing more passes."""
+    if not converged:
+        warnings.warn(f"the {model} has not converged in {max_passes} passes", stacklevel=3)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +13,13 @@ from beatbook.functions.numbers import digits_int
 from beatbook.functions.text import clean_label, offense_code, parse_flag
 from beatbook.functions.times import DAY, day_no_of, epoch_seconds, hour_of_day
 from beatbook.operators.rows import count_by, select_usable
-from beatbook.plans.models import TRAINING_END
+from beatbook.plans.models import TRAINING_END, warn_unless
 from beatbook.sinks.folders import VersionedFolder
 from beatbook.sources.tables import load
 from beatbook.workspace import materialize, new_folder
 
 FEATURES = ["offense_class", "offense_code", "premises", "district", "domestic", "watch"]
 
-# Only the commonest traits get a weight of their own, which bounds the size of the model.
-_MAX_TRAITS = 2**16
 _PRIOR_VARIANCE = 0.5
 _LEAST_CHANCE = 1e-6
 
@@ -50,11 +48,14 @@ def _with_traits(reports: DataFrame) -> DataFrame:
     return reports.withColumn("traits", F.array(*words))
 
 
-def fit_arrest_model(reports: DataFrame) -> PipelineModel:
+def fit_arrest_model(
+    reports: DataFrame, weights: int = 2**16, max_passes: int = 100
+) -> PipelineModel:
     """Fit on the distinct feature combinations, weighted by their counts.
 
     The optimizer's passes then read a table that stops growing once every combination has
     occurred. One featureless example of each outcome is the prior that keeps the intercept finite.
+    Every trait is hashed to one of the `weights`, which bounds the model without dropping any.
     """
     prior = reports.sparkSession.range(0, 2, numPartitions=1).selectExpr(
         "id = 1 AS arrested", "1L AS weight"
@@ -63,16 +64,18 @@ def fit_arrest_model(reports: DataFrame) -> PipelineModel:
     examples = materialize(counted.unionByName(prior, allowMissingColumns=True), "examples")
     (total_weight,) = examples.agg(F.sum("weight")).first()
 
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
+    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=weights)
     regression = LogisticRegression(
         weightCol="weight",
         regParam=1 / (_PRIOR_VARIANCE * total_weight),
         standardization=False,
-        maxIter=25,
+        maxIter=max_passes,
         tol=1e-4,
     )
     labelled = _with_traits(examples).withColumn("label", F.col("arrested").cast("double"))
-    return Pipeline(stages=[encoder, regression]).fit(labelled)
+    model = Pipeline(stages=[encoder, regression]).fit(labelled)
+    warn_unless(model.stages[-1].summary.totalIterations < max_passes, "arrest model", max_passes)
+    return model
 
 
 def score_arrests(model: PipelineModel, reports: DataFrame) -> DataFrame:

@@ -1,17 +1,18 @@
 """Kinds of street block, by k-means on each block's mix of offenses."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from beatbook.functions.text import clean_label, fold_label
+from beatbook.operators.ranking import rank_all
 from beatbook.operators.rows import count_by, select_usable
+from beatbook.operators.skew import join_lookup
+from beatbook.plans.models import warn_unless
 from beatbook.sources.tables import load
-from beatbook.workspace import materialize
-
-# Classes beyond this many share one axis while clustering. Distances still use every class.
-_OWN_AXES = 256
+from beatbook.workspace import materialize, scratch_folder
 
 
 def offense_shares(incidents: DataFrame, min_incidents: int) -> DataFrame:
@@ -25,16 +26,29 @@ def offense_shares(incidents: DataFrame, min_incidents: int) -> DataFrame:
     )
 
 
-def _profiles(shares: DataFrame, types: list[str]) -> DataFrame:
-    is_common = F.col("type").isin(types)
-    common = F.map_from_entries(F.collect_list(F.when(is_common, F.struct("type", "share"))))
-    axes = F.transform(F.lit(types), lambda name: F.zeroifnull(F.col("common")[name]))
-    rest = F.sum(F.when(is_common, 0).otherwise(F.col("share")))
-    return (
-        shares.groupBy("block")
-        .agg(common.alias("common"), rest.alias("rest"))
-        .select("block", array_to_vector(F.array_append(axes, F.col("rest"))).alias("features"))
+def _profiles(shares: DataFrame) -> DataFrame:
+    """Each block's shares as a sparse vector with an axis for every class.
+
+    Spark has no function that builds one, so its fields are written and read back as a vector.
+    """
+    axes = rank_all(shares.select("type").distinct(), ["type"])
+    entry = F.struct((F.col("place") - 1).cast("int").alias("axis"), "share")
+    vector = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(axes.count()).alias("size"),
+        F.col("entries.axis").alias("indices"),
+        F.col("entries.share").alias("values"),
+    )
+    folder = scratch_folder(shares.sparkSession, "profiles")
+    (
+        join_lookup(shares, axes, ["type"])
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select("block", vector.alias("features"))
+        .write.parquet(folder)
     )
+    schema = StructType().add("block", "string").add("features", VectorUDT())
+    return shares.sparkSession.read.schema(schema).parquet(folder)
 
 
 def _use_every_cluster(members: DataFrame, sizes: list[int], clusters: int) -> DataFrame:
@@ -49,21 +63,23 @@ def _use_every_cluster(members: DataFrame, sizes: list[int], clusters: int) -> D
     return members.withColumn("cluster_no", F.coalesce(moved, "cluster_no"))
 
 
-def _assign_clusters(shares: DataFrame, clusters: int) -> DataFrame:
-    weights = shares.groupBy("type").agg(F.sum("share").alias("weight"))
-    types = sorted(row.type for row in weights.orderBy(F.desc("weight"), "type").take(_OWN_AXES))
-    if not types:
+def _assign_clusters(shares: DataFrame, clusters: int, max_passes: int) -> DataFrame:
+    if shares.isEmpty():
         return shares.select("block", F.lit(1).alias("cluster_no"))
-    profiles = materialize(_profiles(shares, types), "profiles")
-    model = KMeans(k=clusters, seed=1, maxIter=100, tol=1e-3).fit(profiles)
+    profiles = _profiles(shares)
+    model = KMeans(k=clusters, seed=1, maxIter=max_passes, tol=1e-3).fit(profiles)
+    warn_unless(model.summary.numIter < max_passes, "clustering", max_passes)
     members = model.transform(profiles).selectExpr("block", "prediction + 1 AS cluster_no")
     return _use_every_cluster(members, model.summary.clusterSizes, clusters)
 
 
-def block_clusters(incidents: DataFrame, clusters: int = 5, min_incidents: int = 5) -> DataFrame:
+def block_clusters(
+    incidents: DataFrame, clusters: int = 5, min_incidents: int = 5, max_passes: int = 100
+) -> DataFrame:
     """Each block's `cluster_no`, from 1, and its `distance` from that cluster's mean profile."""
     shares = materialize(offense_shares(incidents, min_incidents), "offense-shares")
-    shares = materialize(shares.join(_assign_clusters(shares, clusters), "block"), "clustered")
+    members = _assign_clusters(shares, clusters, max_passes)
+    shares = materialize(shares.join(members, "block"), "clustered")
 
     # A block's shares add up to 1, so a cluster's add up to its number of blocks.
     cluster = Window.partitionBy("cluster_no")

@@ -29,6 +29,7 @@ from beatbook.operators.rows import count_by
 from beatbook.operators.skew import join_lookup
 from beatbook.operators.tiles import Tiling
 from beatbook.operators.versions import first_reports
+from beatbook.plans.models import warn_unless
 from beatbook.sinks.tables import store, write_overwrite
 from beatbook.sources.tables import load
 from beatbook.workspace import materialize, new_folder
@@ -54,7 +55,6 @@ _TILING = Tiling(ring=1, span=max(band.last_day for band in BANDS))
 _SEASON_DAYS = 28
 # Every background and offspring number is credited this many incidents, which keeps it above 0.
 _PRIOR_INCIDENTS = 0.01
-_MAX_PASSES = 40
 
 
 @dataclass(frozen=True)
@@ -163,10 +163,12 @@ def _derivatives(histories: DataFrame, offspring: np.ndarray) -> np.ndarray:
     return totals
 
 
-def _fit_offspring(histories: DataFrame, parents: np.ndarray) -> tuple[np.ndarray, bool]:
+def _fit_offspring(
+    histories: DataFrame, parents: np.ndarray, max_passes: int
+) -> tuple[np.ndarray, bool]:
     """Newton's method, scaled so that a number which is pushed towards 0 never crosses it."""
     offspring = np.full(len(BANDS), 0.01)
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         totals = _derivatives(histories, offspring)
         slope = totals[0] - parents - 1 + _PRIOR_INCIDENTS / offspring
         braking = (_PRIOR_INCIDENTS / offspring + np.maximum(-slope, 0)) / offspring
@@ -199,7 +201,9 @@ def _divide_incidents(histories: DataFrame, offspring: np.ndarray, years: float)
     )
 
 
-def fit_contagion(incidents: DataFrame, cell_feet: int = 500) -> ContagionModel:
+def fit_contagion(
+    incidents: DataFrame, cell_feet: int = 500, max_passes: int = 40
+) -> ContagionModel:
     """Fit the model to each id's first report, if that has a position and a time."""
     columns = {**position(), "day": day_no("date_text")}
     events = first_reports(incidents.withColumns(columns), *columns).dropna()
@@ -208,7 +212,8 @@ def fit_contagion(incidents: DataFrame, cell_feet: int = 500) -> ContagionModel:
     first, last, total = extent.fillna(1).first()
 
     histories = materialize(_cell_histories(counts, first, last, total), "cell-histories")
-    offspring, converged = _fit_offspring(histories, _observed_parents(counts, last))
+    offspring, converged = _fit_offspring(histories, _observed_parents(counts, last), max_passes)
+    warn_unless(converged, "contagion model", max_passes)
     kernel = [{**band._asdict(), "offspring": number} for band, number in zip(BANDS, offspring)]
     return ContagionModel(
         kernel=incidents.sparkSession.createDataFrame(pa.Table.from_pylist(kernel)),

@@ -4,7 +4,7 @@ import math
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.places import position
@@ -19,7 +19,8 @@ from beatbook.workspace import materialize
 FIRST_FORECAST_MONDAY = date(2023, 10, 2)
 
 _YEAR_WEEKS = 52
-_SEASON_YEARS = 5
+_BACKTEST_QUARTERS = 4
+_QUARTER_WEEKS = 13
 _HALF_LIFE_YEARS = 3
 _NEIGHBOR_WEIGHT = 0.15
 
@@ -38,24 +39,55 @@ def _city_forecast(history: np.ndarray, weeks: int) -> list[float]:
     return (level * seasons / past_levels).tolist()
 
 
+def _memories(age: Column) -> list[Column]:
+    """Ways to weigh a week by its age: evenly over one year, or fading with some half-life."""
+    fading = [F.pow(0.5, age / weeks) for weeks in (6, 13, 26, 52, 156)]
+    return [(age <= _YEAR_WEEKS).cast("double"), *fading]
+
+
+def _best_memory(past: DataFrame) -> int:
+    """Which of the `_memories` would have divided the last quarters among the areas best."""
+    origins = [_QUARTER_WEEKS * (number + 1) for number in range(_BACKTEST_QUARTERS)]
+    age, incidents = F.col("age") - F.col("origin"), F.col("incidents")
+    weight, actual = F.col("weight"), F.col("actual")
+    scale = F.try_divide(F.sum(actual), F.sum(weight))
+    error = scale**2 * F.sum(weight**2) - 2 * scale * F.sum(weight * actual) + F.sum(actual**2)
+    (best,) = (
+        past.withColumn("origin", F.explode(F.lit(origins)))
+        .select("*", F.posexplode(F.array(*_memories(age))).alias("memory", "recall"))
+        .where(age > -_QUARTER_WEEKS)
+        .groupBy("memory", "origin", "community_area")
+        .agg(
+            F.sum(F.when(age > 0, incidents * F.col("recall")).otherwise(0)).alias("weight"),
+            F.sum(F.when(age > 0, 0).otherwise(incidents)).alias("actual"),
+        )
+        .groupBy("memory", "origin")
+        .agg(error.alias("error"))
+        .groupBy("memory")
+        .agg(F.round(F.sum("error"), 3).alias("error"))
+        .agg(F.min_by("memory", F.struct("error", "memory")))
+        .first()
+    )
+    return best or 0
+
+
 def weekly_forecasts(
     incidents: DataFrame, first_monday: date = FIRST_FORECAST_MONDAY, weeks: int = 13
 ) -> DataFrame:
     """Each area's forecast and actual count for up to 52 `weeks`, from earlier weeks alone.
 
     Season and growth are estimated for the whole city, where counts are large. Each area gets its
-    share of that, with recent weeks weighing more.
+    share of that, with past weeks weighted in the way that did best in the last year.
     """
     origin = week_no_of(first_monday)
     counts = materialize(area_weeks(incidents), "area-weeks")
     past = counts.withColumn("age", origin - F.col("week")).where(F.col("age") > 0)
 
-    recent = past.where(F.col("age") <= _SEASON_YEARS * _YEAR_WEEKS)
-    totals = dict(recent.groupBy("age").sum("incidents").collect())
+    totals = dict(past.groupBy("age").sum("incidents").collect())
     history = np.array([totals.get(age, 0) for age in range(max(totals, default=0), 0, -1)], float)
     city = F.posexplode(F.lit(_city_forecast(history, weeks))).alias("ahead", "city")
 
-    weight = F.sum(F.col("incidents") * F.pow(0.5, F.col("age") / (_HALF_LIFE_YEARS * _YEAR_WEEKS)))
+    weight = F.sum(F.col("incidents") * _memories(F.col("age"))[_best_memory(past)])
     share = F.zeroifnull(F.try_divide("weight", past.agg(weight).scalar()))
     return (
         past.groupBy("community_area")

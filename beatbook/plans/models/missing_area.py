@@ -37,6 +37,7 @@ def _with_clues(records: DataFrame, *kept: str) -> DataFrame:
         {
             "block": clean_label("block"),
             "point": point(),
+            "beat_text": F.col("beat"),
             **{zone: digits_int(zone) for zone in ("beat", "district", "ward")},
             **position(),
         }
@@ -44,7 +45,7 @@ def _with_clues(records: DataFrame, *kept: str) -> DataFrame:
     degrees = (F.floor(F.col("point")[axis] / _CELL_DEGREES) for axis in ("latitude", "longitude"))
     clues = F.array(
         _clue("city"),
-        *(_clue(name, F.col(name)) for name in ("block", "beat", "district", "ward")),
+        *(_clue(name, F.col(name)) for name in ("block", "beat", "beat_text", "district", "ward")),
         _clue("beat and ward", F.col("beat"), F.col("ward")),
         *(_clue(f"{feet} feet", cell_no("x", feet), cell_no("y", feet)) for feet in _CELL_FEET),
         _clue("degrees", *degrees),

@@ -90,6 +90,18 @@ def test_weekly_forecasts_hold_up_against_last_years_mean(spark, data_dir):
     assert_rows(blind.drop("actual"), forecasts.drop("actual").collect())
 
 
+def test_weekly_forecasts_follow_an_area_that_is_renumbered(spark, large_dir):
+    incidents, area = load(spark, large_dir, "incidents"), F.col("community_area")
+    first, second = incidents.groupBy(area).count().dropna().orderBy(F.desc("count")).take(2)
+    moved = (area == first[0]) & (parse_date("date_text") >= "2022-01-01")
+    incidents = incidents.withColumn("community_area", F.when(moved, second[0]).otherwise(area))
+    last_year = incidents.where(parse_date("date_text").between("2022-10-03", "2023-10-01"))
+    means = last_year.groupBy(area).agg((F.count("*") / 52).alias("mean"))
+    weeks = weekly_forecasts(incidents).join(means, "community_area", "left").fillna(0).toPandas()
+    errors = [np.sqrt(((weeks[name] - weeks.actual) ** 2).mean()) for name in ("forecast", "mean")]
+    assert errors[0] <= 1.1 * errors[1]
+
+
 def test_hot_cells_hold_up_against_the_busiest_so_far(spark, data_dir):
     incidents = load(spark, data_dir, "incidents")
     forecasts = hot_cell_forecast(incidents)
@@ -133,6 +145,29 @@ def test_a_record_without_any_clue_still_gets_an_area(spark, tmp_path):
     assert_rows(predicted, [(2, None, 4)])
 
 
+def test_beats_need_not_be_numbers(spark, tmp_path):
+    rows = [
+        {"row_no": number, "beat": f"B{number % 10}", "community_area": number % 10}
+        | {"date_text": made_up.time_text(datetime(2020 if number >= 10 else 2023, 1, 1))}
+        for number in range(200)
+    ]
+    predicted = predict_missing_area(spark, made_up.write_tables(tmp_path, incidents=rows))
+    assert_rows(predicted, [(number,) * 3 for number in range(10)])
+
+
+def test_rare_classes_tell_blocks_apart(spark):
+    common = [f"COMMON {number}" for number in range(256)]
+    rows = [
+        {"block": f"{block % 5} {block}", "primary_type": name}
+        for block in range(20)
+        for name in [*common, *[f"RARE {block % 5}"] * 4]
+    ]
+    with pytest.warns(UserWarning, match="not converged in 1 passes"):
+        blocks = block_clusters(made_up.incidents(spark, rows), max_passes=1).collect()
+    assert len({(row.block[0], row.cluster_no) for row in blocks}) == 5
+    assert max(row.distance for row in blocks) < 1e-6
+
+
 def test_block_clusters_are_tight_and_settled(spark, data_dir):
     counts = _frame(
         data_dir,
