@@ -23,6 +23,7 @@ from beatbook.operators.tiles import Tiling
 from beatbook.workspace import materialize
 
 CROWDED_BOX = 2048
+GROUP_POINTS = 100_000
 
 _VISITORS_AT_ONCE = 128
 _BOX = ["kind", *CELL, "period"]
@@ -150,34 +151,50 @@ class _CrowdedBox:
         return np.diff(np.diff(within, axis=1, prepend=0), axis=0, prepend=0)
 
 
-def _around_crowded_boxes(points: DataFrame, crowded: DataFrame, bands: Bands) -> DataFrame:
+def _around_crowded_boxes(
+    points: DataFrame, crowded: DataFrame, bands: Bands, group_points: int
+) -> DataFrame:
     """The half pairs with an end in a crowded box.
 
-    A box's visitors are taken one home cell at a time, so the size of a cell bounds both sides.
+    Counts add up, so a box's rows are dealt into strips and its visitors into parties, each of
+    about `group_points`, and every party visits every strip in a group of its own.
     """
     reach, span = bands.feet[-1], bands.days[-1]
     periods = (period_no(F.col("time") + lag, bands.box_days) for lag in (-span, span))
-    home = F.col("cell_x") % 3 * 3 + F.col("cell_y") % 3
-    travelling = points.withColumns({"home": home, "period": F.explode(F.sequence(*periods))})
+    travelling = points.withColumn("period", F.explode(F.sequence(*periods)))
     in_reach = with_cells_in_reach(travelling, reach, reach)
-    visitors = join_lookup(in_reach, crowded, _BOX, "left_semi")
-    residents = points.where("is_crowded").selectExpr("*", "explode(sequence(0, 8)) AS home")
+    shares = (
+        join_lookup(in_reach, crowded, _BOX)
+        .groupBy(*_BOX, F.ceil(F.col("residents") / group_points).alias("strips"))
+        .agg(F.ceil(F.count("*") / group_points).alias("parties"))
+    )
+    shares = materialize(shares, "box-shares")
+    columns = [*_BOX, *_POINT, "is_crowded"]
+    visitors = join_lookup(in_reach, shares, _BOX).selectExpr(
+        *columns, "explode(sequence(0, strips - 1)) AS strip", "pmod(hash(x, y), parties) AS party"
+    )
+    residents = join_lookup(points.where("is_crowded"), shares, _BOX).selectExpr(
+        *columns, "pmod(hash(y), strips) AS strip", "explode(sequence(0, parties - 1)) AS party"
+    )
 
     def meet(visiting: pa.Table, resident: pa.Table) -> pa.Table:
         met = np.zeros((1, len(bands.feet), len(bands.days)), np.int64)
-        if len(visiting):
+        if len(visiting) and len(resident):
             met[0] = _CrowdedBox(resident).meet(visiting, bands)
         return pa.Table.from_batches([_as_rows(resident["kind"][:1].combine_chunks(), met, bands)])
 
     def grouped(side: DataFrame) -> GroupedData:
         # Both sides stem from one table, and a cogroup cannot tell shared columns apart.
-        return side.toDF(*side.columns).groupBy(*_BOX, "home")
+        return side.toDF(*side.columns).groupBy(*_BOX, "strip", "party")
 
     return grouped(visitors).cogroup(grouped(residents)).applyInArrow(meet, _HALVES)
 
 
 def count_close_pairs(
-    points: DataFrame, bands: Bands = Bands(), crowded_box: int = CROWDED_BOX
+    points: DataFrame,
+    bands: Bands = Bands(),
+    crowded_box: int = CROWDED_BOX,
+    group_points: int = GROUP_POINTS,
 ) -> DataFrame:
     """The number of unordered `pairs` of rows of one `kind`, by `max_feet` and `max_days`.
 
@@ -187,14 +204,15 @@ def count_close_pairs(
     boxed = with_cell(materialize(merged, "points"), bands.feet[-1]).withColumn(
         "period", period_no("time", bands.box_days)
     )
-    boxes = boxed.groupBy(*_BOX).agg((F.count("*") > crowded_box).alias("is_crowded"))
-    crowded = materialize(boxes.where("is_crowded"), "crowded-boxes")
+    boxes = count_by(boxed, *_BOX, name="residents")
+    crowded = materialize(boxes.where(F.col("residents") > crowded_box), "crowded-boxes")
     if crowded.isEmpty():
         met = _among_quiet_boxes(boxed, bands)
     else:
-        marked = join_lookup(boxed, crowded, _BOX, "left").fillna({"is_crowded": False})
+        marked = join_lookup(boxed, crowded, _BOX, "left")
+        marked = marked.withColumn("is_crowded", F.isnotnull("residents")).drop("residents")
         quiet = _among_quiet_boxes(marked.where("NOT is_crowded"), bands)
-        met = quiet.union(_around_crowded_boxes(marked, crowded, bands))
+        met = quiet.union(_around_crowded_boxes(marked, crowded, bands, group_points))
 
     met_itself = boxed.select("kind", F.lit(bands.feet[0]), F.lit(bands.days[0]), -F.col("weight"))
     return (

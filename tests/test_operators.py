@@ -206,7 +206,7 @@ def test_close_pairs_equal_all_pairs(spark, tiny_batches, crowded_box):
             expected[kind, feet[0], days[0]] += 1
 
     table = frame(spark, "kind string, x bigint, y bigint, day int", points)
-    counted = count_close_pairs(table, bands, crowded_box)
+    counted = count_close_pairs(table, bands, crowded_box, group_points=60)
     assert_rows(counted, [(*band, pairs) for band, pairs in expected.items()])
 
 
