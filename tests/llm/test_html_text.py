@@ -27,7 +27,8 @@ _LAYOUTS = {
         <tr><td>All rights reserved</table>""",
     "named": """<body class="has-sidebar"><form><div class="page with-sidebar">
         <div id=mainNav>{noise}</div><div class=post>{article}
-        <div class="ad-slot">{noise}</div></div><div id="comments"><p>{noise}<p>{noise}</div></div></form>""",
+        <div class="ad-slot">{noise}</div></div>
+        <div id="comments"><p>{noise}<p>{noise}</div></div></form>""",
     "semantic": """<header><h1>{noise}</h1></header><main><article>{article}<aside>{noise}</aside>
         <footer>{noise}</footer></article><section><p>{noise}</p></section></main>""",
 }
