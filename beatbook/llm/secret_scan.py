@@ -103,14 +103,13 @@ def _matches(text: Column, kind: Kind) -> Column:
             ),
         )
 
-    return F.struct(
-        F.lit(_KINDS.index(kind)).alias("kind"),
-        F.arrays_zip(
-            lengths(F.split(text, kind.pattern)).alias("gap"),
-            lengths(F.regexp_extract_all(text, F.lit(kind.pattern), 0)).alias("whole"),
-            lengths(F.regexp_extract_all(text, F.lit(kind.pattern), 1)).alias("value"),
-        ).alias("matches"),
+    matches = F.arrays_zip(
+        lengths(F.split(text, kind.pattern)).alias("gap"),
+        lengths(F.regexp_extract_all(text, F.lit(kind.pattern), 0)).alias("whole"),
+        lengths(F.regexp_extract_all(text, F.lit(kind.pattern), 1)).alias("value"),
     )
+    if_any = F.when(text.rlike(kind.pattern), matches)
+    return F.struct(F.lit(_KINDS.index(kind)).alias("kind"), if_any.alias("matches"))
 
 
 def _of_kind(attribute: str) -> Column:
