@@ -159,7 +159,8 @@ def _mark_furniture(node: Node, page_chars: int, in_main: bool) -> bool:
         is_named = child.tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(child.names)
         is_menu = child.links >= 3 and child.link_chars >= 0.7 * child.chars
         # Neither an article's own heading nor a frame around most of the page is furniture.
-        is_part = holds_headline and (in_main or 2 * child.chars > page_chars)
+        is_frame = (holds_headline or child.tag in MAIN) and 2 * child.chars > page_chars
+        is_part = is_frame or holds_headline and in_main
         is_banner = child.tag in ("header", "nav", "aside", "footer") and not in_main
         child.is_furniture = child.is_hidden or is_banner or (is_named or is_menu) and not is_part
     return has_headline

@@ -110,6 +110,7 @@ def test_a_notice_within_every_article_is_template():
         ('<p title="a > b">a<span hidden>b <span>c</span> d</span> e<script>unclosed', "a e"),
         ("<article><header><h1>a</h1></header><ul><li>b<li>c</ul><form>d</form>", "a b c"),
         ("<p>a <a href=x>link</a></p><p><a>one</a> | <a>two</a> | <a>three more</a>", "a link"),
+        ("<nav>menu</nav><article class='has-comments'>the story</article>", "the story"),
         ("</div></p><nav>menu</nav><p>a<div class='cut", "a"),
         ("<div>" * 5000 + "deep" + "</div>" * 5000, "deep"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
