@@ -12,6 +12,8 @@ _MAX_STEPS = 100
 _TOLERANCE = 1e-3
 # The G statistic that a column exceeds by chance once in 2,000 times.
 _SIGNIFICANT = 12.1
+# Below this, a word tends to mark the language or topic of the positive rows and not their class.
+_MIN_RATIO = 4
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
@@ -35,7 +37,7 @@ class LinearModel:
 def _telling_columns(
     rows: SparseRows, positive: np.ndarray, negative: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The columns that positive rows hold significantly more often, and their log count ratios.
+    """The columns that positive rows hold several times more often, and their log count ratios.
 
     Scaling a column by that ratio lets rare but decisive words outweigh the penalty (Wang and
     Manning, 2012).
@@ -49,7 +51,7 @@ def _telling_columns(
     expected = observed.sum(axis=1, keepdims=True) * sizes / max(sizes.sum(), 1)
     surprise = 2 * (observed * np.log((observed + 1e-9) / (expected + 1e-9))).sum(axis=(0, 1))
     ratio = np.subtract(*np.log((held + 0.5) / (sizes + 1)))
-    is_telling = (surprise > _SIGNIFICANT) & (ratio > 0)
+    is_telling = (surprise > _SIGNIFICANT) & (ratio > np.log(_MIN_RATIO))
     return columns[is_telling], ratio[is_telling]
 
 
