@@ -49,6 +49,17 @@ def tiny_batches(configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
 
 
+@pytest.fixture
+def run_job(spark, tmp_path_factory):
+    """Runs a job on a data folder that holds only the given incidents and areas."""
+
+    def run(job, incidents, areas=()):
+        tables = {"incidents": made_up.numbered(incidents), "areas": list(areas)}
+        return job(spark, made_up.write_tables(tmp_path_factory.mktemp("tables"), **tables))
+
+    return run
+
+
 def _data_dir(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)

@@ -31,16 +31,24 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(_arrow(name, rows), TABLE_SCHEMAS[name])
 
 
-def incidents(spark: SparkSession, rows: list[dict]) -> DataFrame:
+def numbered(rows: list[dict]) -> list[dict]:
     """Incident records of one extract, numbered from 1 unless they say otherwise."""
-    numbered = [{"row_no": number, "source_id": 0, **row} for number, row in enumerate(rows, 1)]
-    return table(spark, "incidents", numbered)
+    return [{"row_no": number, "source_id": 0, **row} for number, row in enumerate(rows, 1)]
+
+
+def named(fields: str, *rows: tuple) -> list[dict]:
+    """Rows of values for the space-separated `fields`."""
+    return [dict(zip(fields.split(), row, strict=True)) for row in rows]
+
+
+def incidents(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    return table(spark, "incidents", numbered(rows))
 
 
 def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     fields = StructType.fromDDL(schema)
-    named = [dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+    dicts = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(dicts, to_arrow_schema(fields)), fields)
 
 
 def time_text(time: datetime) -> str:
