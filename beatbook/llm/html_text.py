@@ -1,36 +1,62 @@
-"""The main text of web pages, by a wrapper that is induced for each host.
+"""The main text of web pages, by a wrapper that is induced from all pages of each host.
 
-A wrapper is learned from a few pages of its host and then joined to all of them. So the pages of a
-host never have to meet, and a host with a third of the crawl is no harder than any other.
+Only skeletons are shuffled, never the pages themselves. A host's trees are aligned in small groups,
+and the results again, until one is left. So a host with a third of the crawl takes a few more
+rounds, but no larger tasks than any other.
 """
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.llm.dom import parse
 from beatbook.llm.rows import pack, unpack
-from beatbook.llm.samples import draws_per_group
-from beatbook.llm.texts import whole_text
-from beatbook.llm.wrappers import Wrapper, induce_wrapper
+from beatbook.llm.texts import map_texts, whole_text
+from beatbook.llm.wrappers import (
+    CONSTANT_SHARE,
+    Slot,
+    Wrapper,
+    align,
+    as_wrapper,
+    outline_of,
+    skeleton_of,
+)
 from beatbook.operators.skew import join_lookup
-from beatbook.workspace import materialize
+from beatbook.session import shuffle_partitions
+from beatbook.workspace import materialize, release
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
-# Drawing more pages than are needed makes it unlikely that a small host loses one.
-_OVERDRAW = 16
 
 
 def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
 
 
-def _induce(samples: pa.Array) -> pa.Array:
-    wrappers = [induce_wrapper(list(map(parse, sample.as_py()))) for sample in samples]
-    return pa.array(wrappers, pa.string())
+def _parse_pages(pages: pa.Array) -> pa.Array:
+    skeletons = (skeleton_of(parse(html)) for html in pages.to_pylist())
+    rows = [{"digests": page.digests(), "skeleton": page.to_json()} for page in skeletons]
+    return pa.array(rows, pa.struct({"digests": pa.list_(pa.int64()), "skeleton": pa.string()}))
+
+
+def _outline_pages(skeletons: pa.Array, constants: pa.Array) -> pa.Array:
+    outlines = [
+        outline_of(Slot.from_json(skeleton.as_py()), set(common.as_py() or ())).to_json()
+        for skeleton, common in zip(skeletons, constants)
+    ]
+    return pa.array(outlines, pa.string())
+
+
+def _align_groups(groups: pa.Array) -> pa.Array:
+    aligned = [align(map(Slot.from_json, trees.as_py())).to_json() for trees in groups]
+    return pa.array(aligned, pa.string())
+
+
+def _as_wrappers(trees: pa.Array) -> pa.Array:
+    return pa.array([as_wrapper(Slot.from_json(tree.as_py())) for tree in trees], pa.string())
 
 
 def _extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -41,27 +67,69 @@ def _extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
         yield pa.array(texts, pa.string())
 
 
-def induce_wrappers(pages: DataFrame, pages_per_host: int = 16) -> DataFrame:
-    """The `wrapper` of each `host` that has two different pages, from `url` and `html`.
+def _distinct_skeletons(pages: DataFrame) -> DataFrame:
+    """One `skeleton` for each set of `digests` on a `host`, at a random `place` among them."""
+    page = map_texts(_parse_pages, "struct<digests: array<bigint>, skeleton: string>", "html")
+    return (
+        pages.where(_host().isNotNull())
+        .select(_host().alias("host"), page.alias("page"))
+        .groupBy("host", F.xxhash64("page.digests").alias("place"))
+        .agg(F.min("page").alias("page"))
+        .select("host", "place", "page.*")
+        .where(F.size("digests") > 0)
+    )
+
 
-    It is learned from at most `pages_per_host` distinct pages, chosen by their hash.
+def _hosts(skeletons: DataFrame) -> DataFrame:
+    """The hosts with several `trees`, and the `constants` that most of those hold.
+
+    A host has fewer than twice as many constants as its average page has blocks.
     """
-    drawn = pages.select(_host(), F.xxhash64("html"), whole_text("html"))
-    drawn = drawn.toDF("host", "draw", "html").where("host IS NOT NULL")
-    chosen = (
-        draws_per_group(drawn, "host", _OVERDRAW * pages_per_host)
-        .withColumn("place", F.row_number().over(Window.partitionBy("host").orderBy("draw")))
-        .where(F.col("place") <= pages_per_host)
-        .drop("place")
-    )
-    sample = F.sort_array(F.collect_set(F.struct("draw", "html")))["html"]
-    wrappers = (
-        join_lookup(drawn, materialize(chosen, "sample-pages"), ["host", "draw"], "left_semi")
+    sizes = skeletons.groupBy("host").agg(F.count("*").alias("trees")).where("trees > 1")
+    blocks = skeletons.select("host", F.explode("digests").alias("digest"))
+    repeated = blocks.groupBy("host", "digest").count().where("count > 1")
+    constants = (
+        join_lookup(repeated, sizes, ["host"])
+        .where(F.col("count") >= CONSTANT_SHARE * F.col("trees"))
         .groupBy("host")
-        .agg(sample.alias("sample"))
-        .select("host", F.arrow_udf(_induce, "string")("sample").alias("wrapper"))
+        .agg(F.collect_list("digest").alias("constants"))
     )
-    return materialize(wrappers, "wrappers").where("wrapper IS NOT NULL")
+    return sizes.join(constants, "host", "left")
+
+
+def _align_once(trees: DataFrame, fan_in: int) -> DataFrame:
+    """Align about `fan_in` trees of a host at a time, in an order that every run repeats."""
+    groups = F.ceil(F.col("trees") / fan_in)
+    in_order = F.sort_array(F.collect_list("member"))["tree"]
+    return (
+        trees.select("host", groups, F.pmod("place", groups), F.struct("place", "tree"))
+        .toDF("host", "trees", "place", "member")
+        # Aligning costs far more than the bytes suggest, so partitions must not be merged.
+        .repartition(shuffle_partitions(trees.sparkSession), "host", "place")
+        .groupBy("host", "trees", "place")
+        .agg(F.arrow_udf(_align_groups, "string")(in_order).alias("tree"))
+    )
+
+
+def induce_wrappers(pages: DataFrame, fan_in: int = 32) -> DataFrame:
+    """The `wrapper` of each `host` that has two different pages, from `url` and `html`.
+
+    Every page takes part, but pages with the same texts count once, and those without a host or a
+    text not at all. `fan_in` is the number of trees that are aligned in one step.
+    """
+    if fan_in < 2:
+        raise ValueError("at least two trees must be aligned in a step")
+    skeletons = materialize(_distinct_skeletons(pages), "skeletons")
+    hosts = materialize(_hosts(skeletons), "hosts")
+    outline = F.arrow_udf(_outline_pages, "string")("skeleton", "constants")
+    trees = join_lookup(skeletons, hosts, ["host"]).withColumn("tree", outline)
+    (most_trees,) = hosts.agg(F.zeroifnull(F.max("trees"))).first()
+    while most_trees > 1:
+        trees, most_trees = _align_once(trees, fan_in), math.ceil(most_trees / fan_in)
+    wrapper = F.arrow_udf(_as_wrappers, "string")("tree")
+    wrappers = materialize(trees.select("host", wrapper.alias("wrapper")), "wrappers")
+    release(skeletons, hosts)
+    return wrappers
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:

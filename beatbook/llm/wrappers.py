@@ -1,65 +1,100 @@
 """A site's wrapper: the merged tree of its pages, which tells their template from their content.
 
-Pages are aligned one after another with the wrapper so far. A block with the same text at the same
-node of most pages is *template*. The other nodes are slots whose text varies, and the slot that
-gathers most of that text is the *content*.
+A page is reduced to a *skeleton*, with digests for its texts, and then to an *outline*, which keeps
+only the digests that are common on its site. Outlines are aligned into one tree, and so are trees
+that were aligned before. A block with the same text at the same node of most pages is *template*.
+The other nodes are slots whose text varies, and the one that gathers most of it is the *content*.
 """
 
 import json
-from collections import Counter
-from collections.abc import Container, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Container, Iterable, Iterator
+from dataclasses import dataclass, field, replace
+
+import xxhash
 
 from beatbook.llm.dom import MAIN, PROSE, Node
 from beatbook.llm.tree_matching import Match, match
 
+CONSTANT_SHARE = 0.6
+
 _TEMPLATE, _CONTENT = "template", "content"
-_CONSTANT_SHARE = 0.6
 # Articles share sentences by chance, so a plain paragraph within one takes more to be template.
 _PROSE_CONSTANT_SHARE, _PROSE_CONSTANT_PAGES = 0.9, 4
+# A node of fewer pages is no part of the layout. Its text counts as that of its parent.
+_LAYOUT_SHARE = 0.05
 _MAIN_BONUS = 10
 _SHAPE_CHILDREN = 4
 
 
 @dataclass(eq=False)
 class Slot:
-    """A node of the aligned trees. Its `text` is empty unless it may be constant.
+    """A node of the aligned trees. A block that may be constant has a `digest` and `chars`.
 
     `weight` is the varying text below it, and `pages` is the number of pages that have it.
     """
 
     tag: str
     names: str
-    text: str
-    role: str = ""
-    children: list["Slot"] = field(default_factory=list)
+    digest: int = 0
+    chars: int = 0
     weight: int = 0
     pages: int = 1
+    role: str = ""
+    children: list["Slot"] = field(default_factory=list)
     node: Node | None = None
 
     def __post_init__(self) -> None:
-        self.key = (self.tag, self.names, self.text)
-        self.worth = 4 if self.text else 1
+        self.key = (self.tag, self.names, self.digest)
+        self.worth = 4 if self.digest else 1
 
     def walk(self) -> Iterator["Slot"]:
         yield self
         for child in self.children:
             yield from child.walk()
 
+    def digests(self) -> list[int]:
+        return sorted({slot.digest for slot in self.walk() if slot.digest})
+
     def is_paragraph(self) -> bool:
-        return all(not child.tag and not child.text for child in self.children) and not self.text
+        return not self.digest and not any(child.tag or child.digest for child in self.children)
+
+    def _as_lists(self) -> list:
+        children = [child._as_lists() for child in self.children]
+        return [*self.key, self.chars, self.weight, self.pages, self.role, children]
+
+    def to_json(self) -> str:
+        return json.dumps(self._as_lists(), separators=(",", ":"))
+
+    @classmethod
+    def _from_lists(cls, values: list) -> "Slot":
+        return cls(*values[:-1], list(map(cls._from_lists, values[-1])))
 
+    @classmethod
+    def from_json(cls, text: str) -> "Slot":
+        return cls._from_lists(json.loads(text))
 
-def _outline(node: Node, constants: Container[str], bonus: int = 1) -> Slot:
-    """A page as slots, in which successive varying paragraphs of one kind are a single slot."""
-    text = node.text if node.text in constants else ""
-    slot = Slot(node.tag, " ".join(node.names), text, node=node)
+
+def skeleton_of(node: Node, bonus: int = 1) -> Slot:
+    """A page as slots, with a positive digest for each block and nothing inside its furniture."""
+    names = " ".join(node.names)
     if node.is_furniture:
-        return slot
-    if node.text and not text:
-        slot.weight = bonus * max(node.chars - node.link_chars, 0)
-    for child in node.children:
-        inner = _outline(child, constants, _MAIN_BONUS if node.tag in MAIN else bonus)
+        return Slot(node.tag, names, node=node)
+    if node.text:
+        digest = xxhash.xxh64_intdigest(node.text.encode()) >> 1 | 1
+        weight = bonus * max(node.chars - node.link_chars, 0)
+        return Slot(node.tag, names, digest, node.chars, weight, node=node)
+    bonus = _MAIN_BONUS if node.tag in MAIN else bonus
+    children = [skeleton_of(child, bonus) for child in node.children]
+    return Slot(node.tag, names, children=children, node=node)
+
+
+def outline_of(skeleton: Slot, constants: Container[int]) -> Slot:
+    """Keep only the digests of `constants`, and join successive varying paragraphs of one kind."""
+    if skeleton.digest in constants:
+        return replace(skeleton, weight=0)
+    slot = Slot(skeleton.tag, skeleton.names, weight=skeleton.weight, node=skeleton.node)
+    for child in skeleton.children:
+        inner = outline_of(child, constants)
         slot.weight += inner.weight
         last = slot.children[-1] if slot.children else None
         is_repeat = last and last.key == inner.key and inner.tag in PROSE
@@ -70,16 +105,32 @@ def _outline(node: Node, constants: Container[str], bonus: int = 1) -> Slot:
     return slot
 
 
-def _merge(wrapper: Slot, page: Slot, matched: Match) -> None:
-    """Count the page at every matched node, and insert its other nodes where they belong."""
-    wrapper.pages += 1
-    wrapper.weight += page.weight
+def _merge(merged: Slot, tree: Slot, matched: Match) -> None:
+    """Add the counts of `tree` at every matched node, and insert its other nodes in their place."""
+    merged.pages += tree.pages
+    merged.weight += tree.weight
     children, ours, theirs = [], 0, 0
     for our_match, their_match, inner in matched.children:
-        _merge(wrapper.children[our_match], page.children[their_match], inner)
-        children += page.children[theirs:their_match] + wrapper.children[ours : our_match + 1]
+        _merge(merged.children[our_match], tree.children[their_match], inner)
+        children += tree.children[theirs:their_match] + merged.children[ours : our_match + 1]
         ours, theirs = our_match + 1, their_match + 1
-    wrapper.children = children + wrapper.children[ours:] + page.children[theirs:]
+    merged.children = children + merged.children[ours:] + tree.children[theirs:]
+
+
+def align(trees: Iterable[Slot]) -> Slot:
+    """Merge outlines, or results of this function, into the first of them.
+
+    Rare nodes dissolve in their parent, so the result is at most twenty times the size of an
+    average page, however many pages it stands for.
+    """
+    trees = iter(trees)
+    merged = next(trees)
+    for tree in trees:
+        _merge(merged, tree, match(merged, tree))
+    needed = _LAYOUT_SHARE * merged.pages
+    for slot in merged.walk():
+        slot.children = [child for child in slot.children if child.pages >= needed]
+    return merged
 
 
 def _content_slot(slot: Slot) -> Slot:
@@ -98,51 +149,36 @@ def _content_slot(slot: Slot) -> Slot:
     return slot
 
 
-def _mark_template(wrapper: Slot, content: Slot, needed: float) -> None:
+def _mark_template(wrapper: Slot, content: Slot) -> None:
     plain = [
         block
         for slot in content.walk()
         if slot.tag in PROSE and not slot.names
         for block in slot.children
-        if block.text
+        if block.digest
     ]
     bonus = _MAIN_BONUS if content.tag in MAIN else 1
-    are_copies = bonus * sum(len(block.text) * block.pages for block in plain) > content.weight
+    are_copies = bonus * sum(block.chars * block.pages for block in plain) > content.weight
     needed_in_prose = max(_PROSE_CONSTANT_PAGES, _PROSE_CONSTANT_SHARE * wrapper.pages)
     spared = {block for block in plain if are_copies or block.pages < needed_in_prose}
     for slot in wrapper.walk():
-        if slot.text and slot.pages >= needed and slot not in spared:
+        if slot.digest and slot.pages >= CONSTANT_SHARE * wrapper.pages and slot not in spared:
             slot.role = _TEMPLATE
 
 
-def _as_lists(slot: Slot) -> list:
-    """Of a part without template or content, only enough is kept to recognize it."""
-    children = [child for child in slot.children if child.pages > 1]
-    if not any(inner.role for child in children for inner in child.walk()):
-        children = children[:_SHAPE_CHILDREN]
-    return [*slot.key, slot.role, list(map(_as_lists, children))]
-
-
-def induce_wrapper(pages: list[Node]) -> str | None:
-    """The wrapper of some pages of one site, as JSON. There is none without two different pages."""
-    distinct = {frozenset(block.text for block in page.blocks()): page for page in pages}
-    distinct.pop(frozenset(), None)
-    if len(distinct) < 2:
-        return None
-    needed = max(2, _CONSTANT_SHARE * len(distinct))
-    counts = Counter(text for texts in distinct for text in texts)
-    common = {text for text, count in counts.items() if count >= needed}
-    wrapper, *others = (_outline(page, common) for page in distinct.values())
-    for page in others:
-        _merge(wrapper, page, match(wrapper, page))
-    content = _content_slot(wrapper)
-    content.role = _CONTENT
-    _mark_template(wrapper, content, needed)
-    return json.dumps(_as_lists(wrapper), separators=(",", ":"))
-
+def as_wrapper(aligned: Slot) -> str:
+    """Mark template and content in the aligned tree of two or more pages, and give it as JSON.
 
-def _from_lists(tag: str, names: str, text: str, role: str, children: list) -> Slot:
-    return Slot(tag, names, text, role, [_from_lists(*child) for child in children])
+    Of a part that has neither, only enough is kept to recognize it.
+    """
+    content = _content_slot(aligned)
+    content.role = _CONTENT
+    _mark_template(aligned, content)
+    for slot in aligned.walk():
+        slot.children = [child for child in slot.children if child.pages > 1]
+        if not any(inner.role for child in slot.children for inner in child.walk()):
+            del slot.children[_SHAPE_CHILDREN:]
+    return aligned.to_json()
 
 
 def _pairs(wrapper: Slot, page: Slot, matched: Match) -> Iterator[tuple[Slot, Slot]]:
@@ -152,15 +188,15 @@ def _pairs(wrapper: Slot, page: Slot, matched: Match) -> Iterator[tuple[Slot, Sl
 
 
 class Wrapper:
-    """Extracts pages with what `induce_wrapper` returned."""
+    """Extracts pages with what `as_wrapper` returned."""
 
     def __init__(self, induced: str | None) -> None:
-        self._root = _from_lists(*json.loads(induced)) if induced else Slot("body", "", "")
-        self._constants = {slot.text for slot in self._root.walk() if slot.text}
+        self._root = Slot.from_json(induced) if induced else Slot("body", "")
+        self._constants = set(self._root.digests())
 
     def main_text(self, page: Node) -> str:
         """A page that lacks the content slot is searched for one of its own."""
-        outline = _outline(page, self._constants)
+        outline = outline_of(skeleton_of(page), self._constants)
         pairs = _pairs(self._root, outline, match(self._root, outline))
         roles = {theirs.node: ours.role for ours, theirs in pairs}
         marked = (node for node, role in roles.items() if role == _CONTENT and node.chars)

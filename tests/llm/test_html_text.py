@@ -1,6 +1,7 @@
 import html
 import random
 import re
+from collections import Counter
 from functools import cache
 
 import pytest
@@ -9,7 +10,15 @@ from beatbook.llm.dom import parse
 from beatbook.llm.html_text import extract_main_text, induce_wrappers
 from beatbook.llm.queries import load, page_texts
 from beatbook.llm.tree_matching import match
-from beatbook.llm.wrappers import Slot, Wrapper, induce_wrapper
+from beatbook.llm.wrappers import (
+    CONSTANT_SHARE,
+    Slot,
+    Wrapper,
+    align,
+    as_wrapper,
+    outline_of,
+    skeleton_of,
+)
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import prose, with_clashes
 from tests.made_up import frame
@@ -46,7 +55,12 @@ def _site(layout, pages, seed=1):
 
 
 def _extracted(sample, pages):
-    wrapper = Wrapper(induce_wrapper(list(map(parse, sample))))
+    """The texts of `pages`, by the wrapper that aligning the whole `sample` in one step gives."""
+    distinct = {tuple(page.digests()): page for page in map(skeleton_of, map(parse, sample))}
+    counts = Counter(digest for digests in distinct for digest in digests)
+    constants = {digest for digest in counts if counts[digest] >= CONSTANT_SHARE * len(distinct)}
+    outlines = [outline_of(page, constants) for page in distinct.values()]
+    wrapper = Wrapper(as_wrapper(align(outlines)) if len(outlines) > 1 else None)
     return [wrapper.main_text(parse(page)) for page in pages]
 
 
@@ -56,7 +70,7 @@ def test_tree_matching_equals_its_definition(seed):
 
     def tree(depth, tags="a"):
         children = [tree(depth - 1, "abc") for _ in range(dice.randint(1, 5) if depth else 0)]
-        return Slot(dice.choice(tags), "", "", children=children)
+        return Slot(dice.choice(tags), "", children=children)
 
     @cache
     def best(ours, theirs):
@@ -143,6 +157,27 @@ def test_hosts_hot_hosts_and_odd_rows(spark, strained):
     assert_scalable(extracted, *written)
 
 
+@pytest.mark.parametrize("with_notice, kept", [(119, 119), (120, 0)])
+def test_one_page_of_a_large_host_can_decide_what_is_template(spark, with_notice, kept):
+    cases = [
+        (number, "http://large.test/", "<div>On sale</div>" * (number < with_notice) + page)
+        for number, (page, _) in enumerate(_site("flat", 200))
+    ]
+    pages = frame(spark, _PAGES, cases)
+    wrappers = induce_wrappers(pages, fan_in=6)
+    assert [Slot.from_json(wrapper).pages for _, wrapper in rows_of(wrappers)] == [200]
+    assert extract_main_text(pages, wrappers).where("text LIKE 'On sale%'").count() == kept
+
+
+def test_an_aligned_tree_does_not_grow_with_nodes_of_single_pages():
+    dice = random.Random(1)
+    names = ["".join(dice.choices("bcdfghjklm", k=9)) for _ in range(100)]
+    pages = [f"<div class=a><div class={name}>On {name}</div></div><div>x</div>" for name in names]
+    aligned = align(outline_of(skeleton_of(parse(page)), ()) for page in pages)
+    assert [slot.tag for slot in aligned.walk()] == ["body", "div", "div", ""]
+    assert _extracted(pages, pages) == [f"On {name}" for name in names]
+
+
 def test_an_empty_table_has_no_texts(spark):
     pages = frame(spark, _PAGES, [])
     assert extract_main_text(pages, induce_wrappers(pages)).isEmpty()
