@@ -4,6 +4,7 @@ import pytest
 
 from beatbook.equivalents import jobs_with_sql
 from beatbook.jobs import find_jobs
+from tests import made_up
 from tests.compare import assert_matches_sql
 from tests.plans import assert_scalable, recorded_writes
 from tests.settings import STRAINED, overridden
@@ -11,6 +12,8 @@ from tests.side_by_side import side_by_side
 
 JOBS = find_jobs()
 STATED = jobs_with_sql()
+ANALYSIS_PACKAGES = tuple(f"beatbook.plans.{name}" for name in ("quality", "reports", "spatial"))
+ANALYSES = [job for job in STATED if JOBS[job].__module__.startswith(ANALYSIS_PACKAGES)]
 
 
 def test_every_statement_belongs_to_a_job():
@@ -57,6 +60,23 @@ def test_copes_with_messy_tables_without_broadcasts(request, messy_runs, job):
     messy_runs[request.node.name].result()
 
 
+@pytest.fixture(scope="module")
+def reseeded_runs(request, spark, tmp_path_factory):
+    tables = made_up.messy_tables(seed=8)
+    data_dir = made_up.write_tables(tmp_path_factory.mktemp("reseeded"), **tables)
+
+    def check(job):
+        assert_matches_sql(JOBS[job](spark.newSession(), data_dir), data_dir, job)
+
+    with side_by_side(request, check) as outcomes:
+        yield outcomes
+
+
+@pytest.mark.parametrize("job", ANALYSES)
+def test_analyses_match_sql_on_other_messy_tables(request, reseeded_runs, job):
+    reseeded_runs[request.node.name].result()
+
+
 @pytest.fixture(scope="module")
 def empty_runs(request, spark, empty_dir):
     def run(job):
