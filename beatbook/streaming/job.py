@@ -4,9 +4,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from beatbook.session import with_defaults
@@ -59,16 +58,12 @@ class StreamJob(ABC):
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """Each `update_id` of a stream once, however often and however late it is delivered.
 
-    Spark's streaming deduplication shuffles every row, so copies are thinned out in each task
-    first. Otherwise one message caught in a redelivery loop would flood a single task.
+    Spark's streaming deduplication shuffles every row, so one message caught in a redelivery loop
+    would flood a single task. A first round therefore leaves one copy per input partition.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["update_id"].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return messages.mapInArrow(thin, messages.schema).dropDuplicates(["update_id"])
+    salted = messages.withColumn("_origin", F.spark_partition_id())
+    thinned = salted.dropDuplicates(["update_id", "_origin"]).drop("_origin")
+    return thinned.dropDuplicates(["update_id"])
 
 
 def upsert_into(table: KeyedTable, aggregates: DataFrame) -> DataStreamWriter:

@@ -22,7 +22,7 @@ from beatbook.streaming.corrections import CorrectedCounts
 from beatbook.streaming.counts import DailyAreaCounts, SlidingDistrictCounts
 from beatbook.streaming.deliveries import DeliveryRegister
 from beatbook.streaming.follow_ups import ArrestFollowUps
-from beatbook.streaming.job import STATE_ON_DISK
+from beatbook.streaming.job import STATE_ON_DISK, first_deliveries
 from beatbook.streaming.publish import PublishUpdates
 from beatbook.streaming.sessions import BlockSessions, stream_block_sessions
 from tests import made_up
@@ -197,3 +197,16 @@ def test_a_star_keeps_its_keys_through_stops_and_repeated_loads(spark, messy_dir
         keys = spark.table(f"incident_star.{dimension}").select(f"{dimension}_key")
         combinations = incidents.select(*fields).distinct().count()
         assert_rows(keys, [(key + 1,) for key in range(combinations)])
+
+
+def test_a_redelivery_loop_is_thinned_out_without_python(spark, tmp_path):
+    inbox, kept, checkpoint = (str(tmp_path / name) for name in ("inbox", "kept", "checkpoint"))
+    messages = spark.range(0, 4000, 1, 4).selectExpr("if(id % 1000 = 0, id, 7) AS update_id")
+    messages.write.parquet(inbox)
+    writer = first_deliveries(spark.readStream.schema(messages.schema).parquet(inbox)).writeStream
+    query = writer.trigger(availableNow=True).start(kept, checkpointLocation=checkpoint)
+    query.awaitTermination()
+
+    assert_rows(spark.read.parquet(kept), [(0,), (7,), (1000,), (2000,), (3000,)])
+    by_id, _ = query.lastProgress.stateOperators
+    assert by_id.customMetrics["numDroppedDuplicateRows"] < 4
