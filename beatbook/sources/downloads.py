@@ -3,6 +3,7 @@
 Serving the log as files lets the ingest be replayed, to rebuild a raw zone or to try a change.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -83,26 +84,28 @@ class DownloadLog:
         )
         return folder
 
-    def serve(self) -> list[ServedDownload]:
-        """Give each download a URL, oldest first. A failed one's leads nowhere."""
-        known = self._where(F.col("dataset").isin(*DATASETS))
-        attempts = known.downloads.take(_MAX_SERVED_DOWNLOADS + 1)
+    def _served(self, folder: str) -> Iterator[ServedDownload]:
+        attempts = self.downloads.take(_MAX_SERVED_DOWNLOADS + 1)
         if len(attempts) > _MAX_SERVED_DOWNLOADS:
-            raise ValueError("the download log is too long to replay at once; split it by date")
-        folder = known.succeeded().write_files()
-
-        served = []
+            raise ValueError(f"one run cannot fetch more than {_MAX_SERVED_DOWNLOADS:,} downloads")
         for row in sorted(attempts, key=lambda row: (row.started_at, row.download_id)):
             url = f"{folder}/download_id={row.download_id}"
             if row.succeeded:
                 storage.make_folder(self.downloads.sparkSession, url)
             day = row.started_at.date()
-            served.append(ServedDownload(row.dataset, row.source_id, url, row.download_id, day))
-        return served
-
-    def serve_by_day(self) -> dict[date, list[ServedDownload]]:
-        """`serve`, grouped into daily runs in date order."""
-        runs = {}
-        for download in self.serve():
-            runs.setdefault(download.run_date, []).append(download)
-        return runs
+            yield ServedDownload(row.dataset, row.source_id, url, row.download_id, day)
+
+    def serve(self) -> list[ServedDownload]:
+        """Give each download a URL, oldest first. A failed one's leads nowhere."""
+        known = self._where(F.col("dataset").isin(*DATASETS))
+        return list(known._served(known.succeeded().write_files()))
+
+    def serve_by_day(self) -> dict[date, Iterator[ServedDownload]]:
+        """`serve`, as daily runs in date order.
+
+        A day's downloads are looked up when its turn comes, so the log may be of any length.
+        """
+        known, day = self._where(F.col("dataset").isin(*DATASETS)), F.to_date("started_at")
+        folder = known.succeeded().write_files()
+        days = sorted(run_date for (run_date,) in known.downloads.select(day).distinct().collect())
+        return {run_date: known._where(day == run_date)._served(folder) for run_date in days}

@@ -2,7 +2,7 @@
 
 import gzip
 import json
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -12,6 +12,7 @@ from beatbook.plans.publish.daily import catch_up, run_daily
 from beatbook.plans.publish.table import publish
 from beatbook.schemas import AREAS, HEADERS, INCIDENTS, PUBLISHED_COLUMNS
 from beatbook.sinks.raw_zone import RawZone
+from beatbook.sources import downloads
 from beatbook.sources.urls import Extract, read_lines
 from tests import made_up
 from tests.compare import assert_rows
@@ -227,3 +228,17 @@ def test_command_line_publishes_through_a_connector(spark, serve, raw, tmp_path)
         assert main([*command, "--write-option", f"home={tmp_path}"], spark) == 0
     (row,) = json.loads((tmp_path / "city.incidents").read_text())
     assert (row["ID"], row["COMMUNITY"]) == ("new", "SEVEN")
+
+
+def test_a_log_too_long_for_one_run_is_replayed_day_by_day(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(downloads, "_MAX_SERVED_DOWNLOADS", 2)
+    times = [datetime(2024, 1, 2, 23, 59), datetime(2024, 1, 2), datetime(2024, 1, 1, 23, 59)]
+    attempts = made_up.named(
+        "download_id dataset source_id started_at succeeded",
+        *((number, INCIDENTS, 1, time, True) for number, time in enumerate(times)),
+    )
+    log = downloads.DownloadLog.load(spark, made_up.write_tables(tmp_path, downloads=attempts))
+    runs = [(day, [item.download_id for item in run]) for day, run in log.serve_by_day().items()]
+    assert runs == [(date(2024, 1, 1), [2]), (date(2024, 1, 2), [1, 0])]
+    with pytest.raises(ValueError, match="one run"):
+        log.serve()
