@@ -4,6 +4,8 @@ A message and each of its calls is an *event*. Calls and results are hash-joined
 identifier, so a result may be logged anywhere. An argument `{"$result": ID}` makes a call depend on
 another. The calls of one message are sorted topologically, and a dependency beyond the message
 must lead to an earlier one. Nothing is dropped for being wrong; it is marked with its problem.
+
+A plain message is shuffled only once, to its conversation, and its copies are dropped there.
 """
 
 import heapq
@@ -13,7 +15,7 @@ from contextlib import suppress
 from graphlib import CycleError, TopologicalSorter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -21,7 +23,7 @@ from beatbook.llm import json_values
 from beatbook.llm.json_values import Schema, canonical
 from beatbook.llm.rows import null_safe
 from beatbook.operators.running import integer_slices, running, with_hot_slices
-from beatbook.operators.skew import join_lookup, sample_of
+from beatbook.operators.skew import find_hot_keys, join_lookup, sample_of
 from beatbook.workspace import materialize
 
 REFERENCE = "$result"
@@ -34,6 +36,7 @@ _CHECKED_CALL = pa.struct(
 )
 _KEY = ["conversation", "id"]
 _PLACE = ["turn", "digest", "step"]
+_EVENT = ["conversation", *_PLACE]
 _LAST_TURN = 2**63 - 1
 
 
@@ -85,7 +88,7 @@ def _check_calls(messages: pa.Array, tools: Mapping[str, Schema]) -> pa.Array:
 
 
 def _events(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    """Each distinct message as step 0, followed by its calls."""
+    """Each message as step 0, followed by its calls."""
 
     def optional(name: str, kind: str) -> Column:
         return F.col(name) if name in messages.columns else F.lit(None).cast(kind).alias(name)
@@ -96,12 +99,12 @@ def _events(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         optional("tool_calls", TOOL_CALLS),
         optional("tool_call_id", "string"),
     ]
-    distinct = messages.select(
+    keyed = messages.select(
         null_safe("conv_id").alias("conversation"),
         F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
         F.xxhash64(F.to_json(F.struct(*said))).alias("digest"),
         *said,
-    ).dropDuplicates(["conversation", "turn", "digest"])
+    )
 
     returns = from_arrow_type(pa.list_(_CHECKED_CALL))
     calls = F.arrow_udf(lambda batch: _check_calls(batch, tools), returns)("tool_calls")
@@ -109,9 +112,18 @@ def _events(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     itself = F.struct("tool_call_id", F.lit(None), "text", none, none).cast(returns.elementType)
     is_result = F.col("tool_call_id").isNotNull() | (F.col("role") == "tool")
     kind = F.when(F.col("step") > 0, "call").when(is_result, "result").otherwise("message")
-    return distinct.select(
+    return keyed.select(
         "*", F.posexplode(F.array_prepend(calls, itself)).alias("step", "event")
-    ).select("conversation", *_PLACE, kind.alias("kind"), "role", "event.*")
+    ).select(*_EVENT, kind.alias("kind"), "role", "event.*")
+
+
+def _thinned(events: DataFrame) -> DataFrame:
+    """Drop early the copies of an event that has more of them than one task should receive."""
+    hot = find_hot_keys(sample_of(events), _EVENT)
+    if not hot:
+        return events
+    floods, others = hot.split(events)
+    return others.union(floods.dropDuplicates(_EVENT))
 
 
 def _links(events: DataFrame) -> DataFrame:
@@ -126,11 +138,11 @@ def _links(events: DataFrame) -> DataFrame:
 
 def _unmet(events: DataFrame, links: DataFrame) -> DataFrame:
     """The places of the calls that need a call which no earlier message makes."""
-    needs = events.select("conversation", *_PLACE, F.explode("needs").alias("id"))
+    needs = events.select(*_EVENT, F.explode("needs").alias("id"))
     return (
         join_lookup(needs, links.drop("result"), _KEY, "left")
         .where(F.col("call").isNull() | (F.col("call") > F.struct(*_PLACE)))
-        .select("conversation", *_PLACE, F.lit("unmet_dependency").alias("unmet"))
+        .select(*_EVENT, F.lit("unmet_dependency").alias("unmet"))
         .distinct()
     )
 
@@ -140,22 +152,30 @@ def _placed(events: DataFrame) -> DataFrame:
     links, here = _links(events), F.struct(*_PLACE)
     is_call, is_linked = F.col("kind") == "call", F.col("is_linked")
     problem = (
-        F.when(F.col("kind") == "message", None)
-        .when(F.col("id").isNull(), "missing_id")
+        F.when(F.col("id").isNull(), "missing_id")
         .when(is_call & (here != F.col("call")), "duplicate_call")
         .when(is_call & F.col("result").isNull(), "missing_result")
         .when(~is_call & F.col("call").isNull(), "orphan_result")
         .when(~is_call & ~is_linked, "duplicate_result")
     )
     place = F.when(is_linked, F.col("call")).otherwise(here)
-    linked = join_lookup(events, links, _KEY, "left")
-    return (
-        join_lookup(linked, _unmet(events, links), ["conversation", *_PLACE], "left")
+    linked = join_lookup(events.where("kind != 'message'"), links, _KEY, "left")
+    tool_use = (
+        join_lookup(linked, _unmet(events, links), _EVENT, "left")
         .withColumn("is_linked", here.eqNullSafe(F.col("result")))
         .withColumn("problems", F.concat("problems", F.array_compact(F.array(problem, "unmet"))))
         .withColumns({name: place[name] for name in _PLACE})
-        .drop("needs", "call", "result", "unmet")
+        .drop("call", "result", "unmet")
     )
+    plain = events.where("kind = 'message'").withColumn("is_linked", F.lit(False))
+    return plain.unionByName(tool_use).drop("needs")
+
+
+def _without_copies(events: DataFrame, piece: list[str], order: list[str]) -> DataFrame:
+    """Keep one of the events that tie, by the same shuffle and sort that will number them."""
+    in_order = Window.partitionBy(*piece).orderBy(*order)
+    is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+    return events.withColumn("is_first", is_first).where("is_first").drop("is_first")
 
 
 def _entry(event: dict) -> dict:
@@ -193,14 +213,14 @@ def format_chats(
     """
     for schema in tools.values():
         json_values.check_schema(schema)
-    events = materialize(_events(messages, tools), "chat-events")
+    events = _thinned(materialize(_events(messages, tools), "chat-events"))
     finer_and_finer = [*integer_slices("turn"), F.col("turn"), F.shiftright("digest", 48)]
     placed, slices = with_hot_slices(
         _placed(events), sample_of(events), ["conversation"], finer_and_finer
     )
-    numbered = running(
-        placed, ["conversation"], slices, [*_PLACE, "is_linked"], totals={"position": F.lit(1)}
-    )
+    order = [*_PLACE, "is_linked"]
+    distinct = _without_copies(placed, ["conversation", *slices], order)
+    numbered = running(distinct, ["conversation"], slices, order, totals={"position": F.lit(1)})
 
     event = F.struct("position", "kind", "role", "id", "name", "body", "problems")
     part = F.floor(F.col("position") / events_per_record)

@@ -10,7 +10,7 @@ from beatbook.llm.tool_calls import TOOL_CALLS, format_chats
 from tests.compare import assert_rows
 from tests.llm.corpus import with_clashes
 from tests.made_up import frame
-from tests.plans import assert_scalable, recorded_writes
+from tests.plans import assert_scalable, recorded_writes, shuffled_columns, steps_of
 
 _PLAIN = "conv_id bigint, turn bigint, role string, text string"
 _MESSAGES = f"{_PLAIN}, tool_calls {TOOL_CALLS}, tool_call_id string"
@@ -140,6 +140,23 @@ def test_a_huge_conversation_continues_in_bounded_parts(spark, strained):
         answered.add(call["id"])
 
 
+def test_copies_count_once_even_if_they_are_most_of_the_rows(spark, strained):
+    said = [(1, 0, "user", "hi"), _calls(1, 1, _needing("a")), _result(1, 2, "a")]
+    others = [(number, 0, "user", "hi") for number in range(2, 20)]
+    once = format_chats(frame(spark, _MESSAGES, said + others), _TOOLS)
+    flooded = format_chats(frame(spark, _MESSAGES, 400 * said + 3 * others), _TOOLS)
+    assert sorted(flooded.collect()) == sorted(once.collect())
+
+
+def test_texts_are_shuffled_and_sorted_once(spark):
+    rows = frame(spark, _MESSAGES, 2 * [_calls(1, 1, _needing("a")), _result(1, 2, "a")])
+    with recorded_writes() as written:
+        chats = format_chats(rows, _TOOLS)
+    assert not any({"text", "body"} & shuffled_columns(step) for step in written)
+    assert len([step for step in steps_of(chats, "Exchange") if "turn" not in step]) == 1
+    assert len(steps_of(chats, "Sort ")) == 1
+
+
 def test_plain_chats_need_no_tool_columns(spark):
     long = 'é"\n' * 200_000
     turns = [(1, None, None, None), (1, 1, "assistant", long), (1, 0, "user", "")]
