@@ -12,7 +12,8 @@ SPARSE_ROW = "struct<columns: array<int>, values: array<float>>"
 
 _MIX_32 = np.uint32(0x9E3779B1)
 _MIX_64 = np.uint64(0x9E3779B97F4A7C15)
-_STEM_LETTERS = 5
+# The forms of a word share its beginning, whose length differs from word to word.
+_STEM_LETTERS = (3, 5, 7)
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,7 @@ def count_letter_grams(texts: pa.Array, longest: int, bits: int) -> SparseRows:
 
 
 def count_words_and_stems(texts: pa.Array, bits: int) -> SparseRows:
-    """Runs of letters, and the first five letters of the longer ones, in 2**`bits` columns."""
+    """Runs of letters, and the first 3, 5 and 7 letters of longer ones, in 2**`bits` columns."""
     letters, rows = _letters(texts)
     starts, stops = (np.flatnonzero(np.diff(letters > 0)) + 1).reshape(-1, 2).T
     word_start = np.zeros(len(letters), np.int64)
@@ -109,7 +110,8 @@ def count_words_and_stems(texts: pa.Array, bits: int) -> SparseRows:
     place = np.arange(len(letters)) - np.maximum.accumulate(word_start)
     sums = np.cumsum(letters * np.cumprod(np.full(64, _MIX_64))[place & 63])
 
-    long = starts[stops - starts > _STEM_LETTERS]
-    starts, stops = np.concatenate([starts, long]), np.concatenate([stops, long + _STEM_LETTERS])
+    longer = {length: starts[stops - starts > length] for length in _STEM_LETTERS}
+    stops = np.concatenate([stops, *(first + length for length, first in longer.items())])
+    starts = np.concatenate([starts, *longer.values()])
     hashes = sums[stops - 1] - sums[starts - 1]
     return SparseRows.counted(len(texts), rows[starts], hashes * _MIX_64 >> (64 - bits), bits)

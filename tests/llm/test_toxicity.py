@@ -1,4 +1,5 @@
 import random
+import string
 
 import numpy as np
 import pytest
@@ -42,6 +43,22 @@ def test_categories_of_unseen_texts_are_told_apart(spark, chain):
     assert not shuffled_columns(scored)
 
 
+@pytest.mark.parametrize("stem", ["zug", "taremix"])
+def test_unseen_forms_of_an_abusive_word_are_caught(spark, stem):
+    # The stems are made up for the test. The longer one begins like the harmless words.
+    dice = random.Random(4)
+
+    def text(number):
+        begins = stem if number % 5 == 0 else "taremil"
+        forms = (begins + "".join(dice.choices(string.ascii_lowercase, k=4)) for _ in range(3))
+        return f"{prose(dice, 60)} {' '.join(forms)}"
+
+    rows = documents(spark, [(number, text(number)) for number in range(300)])
+    labels = spark.range(200).selectExpr("id AS doc_id", "int(id % 5 = 0) AS toxic")
+    scored = score_toxicity(rows.where("doc_id >= 200"), train_chain_from_flag(rows, labels))
+    assert_rows(scored.select("doc_id", "is_toxic"), [(at, at % 5 == 0) for at in range(200, 300)])
+
+
 def test_the_last_link_leans_on_the_earlier_ones(chain):
     assert [len(model.dense_weights) for model in chain.links.values()] == [1, 2, 3]
     assert min(chain.links["toxic"].dense_weights[1:]) > 0
@@ -81,7 +98,7 @@ def test_without_labels_nothing_is_toxic(spark, rows):
 
 
 def test_the_sample_keeps_its_bounds(spark, monkeypatch):
-    rows = documents(spark, [(number % 50, "one two three") for number in range(200)])
+    rows = documents(spark, [(number % 50, "one two six") for number in range(200)])
     labels = spark.range(100).selectExpr("id AS doc_id", "1 AS toxic")
     assert labelled_sample(rows, labels, [labels.toxic == 1], 20).count() == 20
     monkeypatch.setattr(ChainTraining, "fit", lambda self, sample, targets: sample.size)
