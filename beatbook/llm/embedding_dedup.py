@@ -8,6 +8,10 @@
    confidence bound reaches the threshold, and only those pairs are recomputed.
 
 A tile returns a link count and one spanning edge per node, so no pair ever becomes a row.
+
+A crowd of near copies would fill tiles by the square of its size. So the nodes within half the
+threshold's angle of one pivot form a *core*. By the triangle inequality they all link with each
+other, so their links are counted without tiles, in which they meet only the nodes outside.
 """
 
 import math
@@ -30,6 +34,7 @@ from beatbook.workspace import materialize, release
 _GROUP = ["label", "dimensions"]
 _BUCKET = [*_GROUP, "band", "key"]
 _TILE = [*_BUCKET, "left_block", "right_block"]
+_ROUNDING_MARGIN = 1e-9
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -45,6 +50,15 @@ def _scaled(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return rows, np.linalg.norm(rows, axis=1)
 
 
+def _cosines(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The exact cosine of the two vectors of each row, which are equally long."""
+    cosines, dimensions = np.zeros(len(left)), left.value_lengths().to_numpy()
+    for alike in (dimensions == size for size in np.unique(dimensions)):
+        (a, a_lengths), (b, b_lengths) = _scaled(left.filter(alike)), _scaled(right.filter(alike))
+        cosines[alike] = (a * b).sum(axis=1) / (a_lengths * b_lengths)
+    return pa.array(cosines)
+
+
 @dataclass(frozen=True)
 class CosineSearch:
     """Which vectors link, and how surely they are found.
@@ -64,6 +78,11 @@ class CosineSearch:
         if not 0 < self.threshold < 1:
             raise ValueError("the threshold must lie between 0 and 1")
 
+    @property
+    def core_cosine(self) -> float:
+        """Any two vectors that are this close to a third one reach the threshold."""
+        return math.cos(math.acos(self.threshold) / 2) + _ROUNDING_MARGIN
+
     def band_shape(self, nodes: int) -> tuple[int, int]:
         """The cheapest number of bands, and of bits in each, for a group of so many nodes."""
         agreement = 1 - math.acos(self.threshold) / math.pi
@@ -92,7 +111,7 @@ class CosineSearch:
                 yield coded.append_column("keys", self._band_keys(units, 2**size_class))
 
     def _open_pairs(self, tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-        """Rows of a tile, each with the other rows that the codes cannot rule out as links."""
+        """Rows of a tile, each with the rows outside its core that the codes cannot rule out."""
         block = tile["block"].to_numpy()
         left_block, right_block = (tile[name][0].as_py() for name in _TILE[-2:])
         left, right = np.flatnonzero(block == left_block), np.flatnonzero(block == right_block)
@@ -101,6 +120,8 @@ class CosineSearch:
         codes = tile["code"].combine_chunks()
         ours, theirs = Codes.from_arrow(codes.take(left)), Codes.from_arrow(codes.take(right))
         is_open = ours.may_reach(theirs, self.threshold, self.deviations)
+        core = tile["core"].fill_null(-1).to_numpy()
+        is_open &= np.not_equal.outer(core[left], core[right]) | (core[right] < 0)
         if left_block == right_block:
             is_open &= np.less.outer(tile["node"].to_numpy(), tile["node"].to_numpy())
         for row in np.flatnonzero(is_open.any(axis=1)):
@@ -161,18 +182,71 @@ def _coded_nodes(rows: DataFrame, search: CosineSearch) -> DataFrame:
     return nodes
 
 
+def _dealt(nodes: DataFrame, *columns: str) -> DataFrame:
+    return nodes.select(*_GROUP, F.posexplode("keys").alias("band", "key"), "node", *columns)
+
+
+def _cores(nodes: DataFrame, search: CosineSearch) -> DataFrame:
+    """Each `node` that is in a core, with its `copies` and the pivot that names the `core`.
+
+    A bucket of more than one block proposes its node with the smallest hash. Most buckets of a
+    crowd then propose the same one, and a node tries the pivot that it is offered most often.
+    """
+    proposals = (
+        _dealt(nodes)
+        .groupBy(*_BUCKET)
+        .agg(F.count("*").alias("size"), F.min_by("node", F.xxhash64("node")).alias("core"))
+        .where(F.col("size") > search.block_rows)
+    )
+    proposals = materialize(proposals, "crowded-buckets")
+    offers = join_lookup(_dealt(nodes), proposals, _BUCKET)
+    chosen = offers.groupBy("node").agg(F.mode("core", deterministic=True).alias("core"))
+    pivots = nodes.selectExpr("node AS core", "vector AS pivot")
+    pivots = join_lookup(pivots, proposals.select("core"), ["core"], "left_semi")
+    cosine = F.arrow_udf(_cosines, "double")("vector", "pivot")
+    paired = join_lookup(nodes.join(chosen, "node"), pivots, ["core"])
+    members = paired.where(cosine >= search.core_cosine).select("node", "core", "copies")
+    cores = materialize(members, "cores")
+    release(proposals)
+    return cores
+
+
+def _blocks(dealt: DataFrame, block_rows: int) -> DataFrame:
+    """For each bucket with pairs to screen, its largest core `main`, and the blocks in and out."""
+    shares = dealt.where("core IS NOT NULL").groupBy(*_BUCKET, "core").count()
+    largest = shares.groupBy(*_BUCKET).agg(F.max(F.struct("count", "core")).alias("largest"))
+    inside = F.zeroifnull("largest.count")
+    return (
+        dealt.groupBy(*_BUCKET)
+        .count()
+        .join(largest, _BUCKET, "left")
+        .where(F.col("count") > F.greatest(inside, F.lit(1)))
+        .select(
+            *_BUCKET,
+            F.col("largest.core").alias("main"),
+            F.ceil(inside / block_rows).alias("blocks_in"),
+            F.ceil((F.col("count") - inside) / block_rows).alias("blocks_out"),
+        )
+    )
+
+
 def _tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
-    """Each node's code, once for every tile in which it takes part."""
-    dealt = nodes.select(*_GROUP, F.posexplode("keys").alias("band", "key"), "node", "code")
-    buckets = dealt.groupBy(*_BUCKET).count().where("count > 1")
-    buckets = buckets.select(*_BUCKET, F.ceil(F.col("count") / block_rows).alias("blocks"))
+    """Each node's code, once for every tile in which it takes part.
+
+    The blocks of a bucket's main core come last, and form no tiles with each other.
+    """
+    dealt = _dealt(nodes, "core", "code")
+    in_main, draw = F.col("core") == F.col("main"), F.xxhash64("node")
+    inside, outside = F.col("blocks_in"), F.col("blocks_out")
+    block = F.when(in_main, outside + F.pmod(draw, inside)).otherwise(F.pmod(draw, outside))
+    partners = F.when(in_main, outside).otherwise(outside + inside)
     return (
-        join_lookup(dealt, buckets, _BUCKET)
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        join_lookup(dealt, materialize(_blocks(dealt, block_rows), "blocks"), _BUCKET)
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("left_block", F.least("block", "other"))
         .withColumn("right_block", F.greatest("block", "other"))
-        .select(*_TILE, "block", "node", "code")
+        .select(*_TILE, "block", "node", "core", "code")
     )
 
 
@@ -206,11 +280,16 @@ def near_duplicate_vectors(
     rows = rows.withColumn("digest", _digest())
     usable = rows.where("digest IS NOT NULL")
     nodes = _coded_nodes(usable, search)
-    links = _links(nodes, search)
+    cores = _cores(nodes, search)
+    links = _links(join_lookup(nodes, cores.drop("copies"), ["node"], "left"), search)
 
+    edges = links.select("node", "hub").union(cores.select("node", "core")).toDF("a", "b")
+    core_sizes = cores.groupBy("core").agg(F.sum("copies").alias("size"))
+    in_cores = join_lookup(cores, core_sizes, ["core"]).selectExpr("node", "size - copies")
+    counts = links.select("node", "links").union(in_cores)
     outcomes = (
-        with_component_id(nodes, links.selectExpr("node AS a", "hub AS b"))
-        .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        with_component_id(nodes, edges)
+        .join(counts.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .selectExpr("digest", "copies - 1 + coalesce(links, 0) AS n_links", "component_id")
     )
     linked = join_spread(usable.select("vec_id", "digest"), outcomes, ["digest"]).drop("digest")

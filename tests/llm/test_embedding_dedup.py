@@ -5,11 +5,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from beatbook.llm import embedding_dedup
 from beatbook.llm.binary_codes import Codes, Encoder
 from beatbook.llm.embedding_dedup import CosineSearch, near_duplicate_vectors
 from beatbook.llm.queries import EMBEDDING_DUPLICATES_SQL, embedding_duplicates
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import with_clashes
+from tests.llm.corpus import smallest_linked, with_clashes
 from tests.made_up import frame
 from tests.plans import assert_scalable, recorded_writes
 
@@ -70,6 +71,41 @@ def test_bounds_keep_close_pairs_and_rule_out_nearly_all_others(dimensions):
     assert is_open.diagonal().all() and is_open.sum() < 1010
 
 
+@pytest.fixture
+def tiles(monkeypatch):
+    """Gathers the tiles of every search."""
+    made, make = [], embedding_dedup._tiles
+
+    def record(*arguments):
+        made.append(make(*arguments))
+        return made[-1]
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", record)
+    return made
+
+
+def test_a_crowd_of_near_copies_is_counted_without_pairing_it(spark, strained, tiles):
+    dice = np.random.default_rng(3)
+    lone = _units(dice.standard_normal((100, 24)))
+    neighbor = _turned(dice, lone[:1], 0.98)
+    crowds = [_turned(dice, lone[[0] * 800], 0.9995), _turned(dice, neighbor[[0] * 40], 0.9999)]
+    fringe = [_turned(dice, lone[[0] * 3], cosine) for cosine in (0.995, 0.99, 0.981, 0.979)]
+    vectors = np.concatenate([lone, *crowds, *fringe, crowds[0][:20]]).tolist()
+    rows = frame(spark, _EMBEDDINGS, [(at, vector, 0) for at, vector in enumerate(vectors)])
+    search = CosineSearch(block_rows=32)
+    with recorded_writes() as written:
+        found = near_duplicate_vectors(rows, search=search)
+    assert_scalable(found, *written)
+
+    units = _units(np.float32(vectors).astype(np.float64))
+    is_link = units @ units.T >= search.threshold
+    names = smallest_linked(list(range(len(units))), np.argwhere(is_link).tolist())
+    counts = (is_link.sum(axis=1) - 1).tolist()
+    assert_rows(found, [(at, counts[at], name, at == name) for at, name in enumerate(names)])
+    bands, _ = search.band_shape(1024)
+    assert tiles[0].count() < 4 * bands * len(vectors)
+
+
 def test_the_stored_table_equals_brute_force(spark, tmp_path):
     vectors = frame(spark, _EMBEDDINGS, _planted_rows())
     with_clashes(vectors, "kept", "n_links").write.parquet(f"{tmp_path}/embeddings.parquet")
