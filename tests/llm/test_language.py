@@ -40,7 +40,8 @@ def test_hashed_counts_equal_plain_counts():
         )
         del runs[" "]
         assert sorted(gram_counts) == sorted(runs.values())
-        with_stems = Counter(words + [word[:5] for word in words if len(word) > 5])
+        beginnings = [word[:size] for word in words for size in (3, 5, 7) if len(word) > size]
+        with_stems = Counter(words + beginnings)
         assert sorted(stem_counts) == sorted(with_stems.values())
 
 
