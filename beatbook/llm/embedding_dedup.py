@@ -201,13 +201,14 @@ def _cores(nodes: DataFrame, search: CosineSearch) -> DataFrame:
     proposals = materialize(proposals, "crowded-buckets")
     offers = join_lookup(_dealt(nodes), proposals, _BUCKET)
     chosen = offers.groupBy("node").agg(F.mode("core", deterministic=True).alias("core"))
+    chosen = materialize(chosen, "chosen-pivots")
     pivots = nodes.selectExpr("node AS core", "vector AS pivot")
     pivots = join_lookup(pivots, proposals.select("core"), ["core"], "left_semi")
     cosine = F.arrow_udf(_cosines, "double")("vector", "pivot")
-    paired = join_lookup(nodes.join(chosen, "node"), pivots, ["core"])
+    paired = join_lookup(join_lookup(nodes, chosen, ["node"]), pivots, ["core"])
     members = paired.where(cosine >= search.core_cosine).select("node", "core", "copies")
     cores = materialize(members, "cores")
-    release(proposals)
+    release(proposals, chosen)
     return cores
 
 
@@ -257,10 +258,14 @@ def _links(nodes: DataFrame, search: CosineSearch) -> DataFrame:
     needed = tiles.groupBy(*_TILE).applyInArrow(
         lambda tile: search.screen(tile), tiles.drop("code").schema
     )
-    filled = needed.join(nodes.select("node", "code", "keys", "vector", "copies"), "node")
-    links = filled.repartition(tasks, *_TILE).groupBy(*_TILE)
+    needed = materialize(needed, "open-nodes")
+    vectors = nodes.select("node", "code", "keys", "vector", "copies")
+    vectors = join_lookup(vectors, needed.select("node").distinct(), ["node"], "left_semi")
+    filled = needed.join(vectors, "node").repartition(tasks, *_TILE).groupBy(*_TILE)
     schema = "node bigint, links bigint, hub bigint"
-    return materialize(links.applyInArrow(lambda tile: search.confirm(tile), schema), "links")
+    links = materialize(filled.applyInArrow(lambda tile: search.confirm(tile), schema), "links")
+    release(needed)
+    return links
 
 
 def near_duplicate_vectors(
