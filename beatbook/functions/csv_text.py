@@ -49,8 +49,9 @@ def parse_record(text: ColumnOrName, names: Sequence[str]) -> Column:
 
 def split_fields(line: ColumnOrName) -> Column:
     """All fields of a line, still quoted. An unclosed quote runs to the end of the line."""
-    pattern = rf',((?:"{_QUOTED_TEXT}"?+)?+[^,]*+)'
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(pattern), 1)
+    line, pattern = as_column(line), rf',((?:"{_QUOTED_TEXT}"?+)?+[^,]*+)'
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(pattern), 1)
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
 def ends_in_quotes(line: ColumnOrName, *, starts_in_quotes: bool) -> Column:

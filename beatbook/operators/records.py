@@ -12,7 +12,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.csv_text import ends_in_quotes
@@ -90,6 +90,20 @@ def _piece_starts(scanned: DataFrame, file_key: str) -> DataFrame:
     )
 
 
+def _record_text(text: str) -> Column:
+    return F.rtrim(text, F.lit("\r")).alias("record_text")
+
+
+def has_broken_records(lines: DataFrame) -> bool:
+    """Whether any record spans several lines. The scan stops at the first one."""
+    return not lines.where(ends_in_quotes("line_text", starts_in_quotes=False)).isEmpty()
+
+
+def one_line_records(lines: DataFrame) -> DataFrame:
+    """The `record_text` that `assemble_records` gives if no record is broken, in a plain scan."""
+    return lines.where(~F.col("line_text").isin(_EMPTY_LINES)).select(_record_text("line_text"))
+
+
 def assemble_records(lines: DataFrame, file_key: str) -> DataFrame:
     """`file_key`, `record_no` from 1 and `record_text` for lines that come from `read_lines`.
 
@@ -127,5 +141,5 @@ def assemble_records(lines: DataFrame, file_key: str) -> DataFrame:
         .agg(F.array_join(parts["text"], "\n").alias("text"))
     )
     whole = placed.where(~F.col("is_part") & ~F.col("text").isin(_EMPTY_LINES))
-    text = F.rtrim("text", F.lit("\r")).alias("record_text")
-    return whole.select(*rejoined.columns).union(rejoined).select(file_key, "record_no", text)
+    records = whole.select(*rejoined.columns).union(rejoined)
+    return records.select(file_key, "record_no", _record_text("text"))

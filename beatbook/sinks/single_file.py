@@ -15,9 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook import storage
+from beatbook.functions.csv_text import parse_record
+from beatbook.operators.records import has_broken_records, one_line_records
 from beatbook.sinks.folders import VersionedFolder
 from beatbook.sinks.raw_zone import LOSSLESS_WRITE
-from beatbook.sources.urls import fetch_extracts
+from beatbook.sources.urls import fetch_extracts, read_lines
 
 FILE_NAME = "export.csv"
 _RECORDS_PER_PART = 200_000
@@ -89,5 +91,12 @@ def _copy_in_one_task(spark: SparkSession, parts: list[str], folder: str) -> str
 
 
 def read_single_file(spark: SparkSession, file: str, columns: list[str]) -> DataFrame:
-    """Read an export back as text columns, in parallel pieces."""
-    return fetch_extracts(spark, [file], columns).select(*columns)
+    """Read an export back as text columns, in parallel pieces.
+
+    Lines are joined into records only if a value holds a line feed. The parser is always the same.
+    """
+    lines = read_lines(spark, file)
+    if has_broken_records(lines):
+        return fetch_extracts(spark, [file], columns).select(*columns)
+    records = one_line_records(lines.where("line_no > 0"))
+    return records.select(parse_record("record_text", columns).alias("fields")).select("fields.*")

@@ -36,7 +36,10 @@ class Extract:
 
 
 def read_lines(spark: SparkSession, url: str, page_limit: int = PAGE_LIMIT) -> DataFrame:
-    """The lines at a URL as `line_text`; sorting by `piece` and `line_no` gives file order."""
+    """The lines at a URL as `line_text`; sorting by `piece` and `line_no` gives file order.
+
+    In a single file, the first line and no other has the `line_no` 0.
+    """
     if is_paged(url):
         return read_pieces(spark, describe_pages(url, page_limit))
     if urlsplit(url).scheme in _WEB_SCHEMES:

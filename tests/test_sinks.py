@@ -18,7 +18,7 @@ from beatbook.sinks.tables import read_table, write_overwrite
 from tests import made_up
 from tests.compare import assert_rows
 from tests.faults import Stopped, failing_rows, stop_before_rename_to
-from tests.plans import plan_of
+from tests.plans import plan_of, recorded_writes, steps_of
 
 
 def _awkward_text(dice: random.Random) -> str:
@@ -181,6 +181,19 @@ def test_large_export_is_read_back_in_pieces(spark, configure, tmp_path, line_br
     assert_rows(single_file.read_single_file(spark, file, rows.columns), values)
 
 
+@pytest.mark.parametrize("piece_bytes", ["16", "100", "1000000"])
+def test_an_export_without_line_feeds_is_read_in_one_scan(spark, configure, tmp_path, piece_bytes):
+    values = 20 * [("n", "text"), ("1", 'a\uffffb,"'), ("2", "\r"), (None, None)]
+    rows = made_up.frame(spark, "n string, text string", values)
+    file = single_file.write_single_file(rows, str(tmp_path / "export"))
+    sizes = {"maxPartitionBytes": piece_bytes, "openCostInBytes": "0"}
+    configure({f"spark.sql.files.{name}": size for name, size in sizes.items()})
+    with recorded_writes() as written:
+        read = single_file.read_single_file(spark, file, rows.columns)
+    assert not written and not steps_of(read, "Exchange") and not steps_of(read, "MapInArrow")
+    assert_rows(read, values)
+
+
 def test_keyed_table_follows_a_dictionary(spark, tmp_path):
     dice = random.Random(6)
     table = KeyedTable(spark, str(tmp_path / "t"), "k int, v int", ["k"], compact_after=3)
