@@ -1,9 +1,17 @@
-"""Simple tree matching (Yang, 1991): the best top-down alignment of two ordered trees."""
+"""Simple tree matching (Yang, 1991): the best top-down alignment of two ordered trees.
+
+The alignment is exact at every size. As in Hirschberg's method, long lists of siblings are divided
+at a point that their best alignment passes through. Memory then grows with the sum of their
+lengths, and time with the product.
+"""
 
 from collections.abc import Sequence
+from itertools import takewhile
 from typing import NamedTuple, Protocol
 
-# Longer lists of siblings are aligned half by half, so that the work stays linear.
+import numpy as np
+
+# Longer lists of siblings are divided before a table of their matches is filled.
 _MAX_CELLS = 10_000
 
 
@@ -23,13 +31,78 @@ class Match(NamedTuple):
 _NO_MATCH = Match(0, [])
 
 
+class _Forest:
+    """Trees as arrays, level by level, so that another tree is scored against all at once."""
+
+    def __init__(self, trees: Sequence[Tree]) -> None:
+        self._numbers = {tree.key: number for number, tree in enumerate(trees)}
+        self._keys = np.array([self._numbers[tree.key] for tree in trees])
+        children = [child for tree in trees for child in tree.children]
+        self._children = _Forest(children) if children else None
+        sizes = np.array([len(tree.children) for tree in trees])
+        self._parents = np.flatnonzero(sizes)
+        self._ends = np.cumsum(sizes)[self._parents]
+        # Each family's scores start above all earlier ones, so one running maximum serves them all.
+        self._floor = np.repeat(np.arange(len(trees)) << 32, sizes)
+
+    def worths(self, tree: Tree) -> np.ndarray:
+        """The worth of matching `tree` with each of the trees."""
+        if tree.key not in self._numbers:
+            return np.zeros_like(self._keys)
+        worths = np.full_like(self._keys, tree.worth)
+        if tree.children and self._children:
+            best = np.append(0, self._floor)
+            for child in tree.children:
+                together = np.maximum(best[:-1], self._floor) + self._children.worths(child)
+                np.maximum.accumulate(np.maximum(together, best[1:]), out=best[1:])
+            worths[self._parents] += best[self._ends] - (self._parents << 32)
+        return worths * (self._keys == self._numbers[tree.key])
+
+
+def _crossing(front: Sequence[Tree], back: Sequence[Tree], right: Sequence[Tree]) -> int:
+    """How many of `right` the best alignment with `front` and `back` has passed after `front`.
+
+    The table of `_align` is filled from its end, keeping one row. Each cell of `front` inherits the
+    crossing of the cell that it leads to, so ties fall as they would in the whole table.
+    """
+    forest, columns = _Forest(right), np.arange(len(right) + 1)
+    best, crossing = np.zeros_like(columns), columns
+    for number, tree in enumerate(reversed([*front, *back])):
+        below, worths = best, forest.worths(tree)
+        together = np.append(below[1:] + worths, 0)
+        best = np.maximum.accumulate(np.maximum(together, below)[::-1])[::-1]
+        if number >= len(back):
+            is_pair = np.append(worths > 0, False) & (best == together)
+            steps = np.where(is_pair | (best == below), columns + is_pair, len(right))
+            crossing = crossing[np.minimum.accumulate(steps[::-1])[::-1]]
+    return int(crossing[0])
+
+
+def _are_equal(left: Tree, right: Tree) -> bool:
+    is_alike = left.key == right.key and len(left.children) == len(right.children)
+    return is_alike and all(map(_are_equal, left.children, right.children))
+
+
+def _align_long(
+    left: Sequence[Tree], right: Sequence[Tree], rows: range, columns: range
+) -> list[tuple[int, int, Match]]:
+    """Pair the equal trees at the start, which have no better partner, and divide the rest."""
+    equal = takewhile(lambda at: _are_equal(left[at[0]], right[at[1]]), zip(rows, columns))
+    pairs = [(row, column, match(left[row], right[column])) for row, column in equal]
+    rows, columns = rows[len(pairs) :], columns[len(pairs) :]
+    if rows and columns:
+        ours, row = left[rows.start : rows.stop], len(rows) // 2
+        column = _crossing(ours[:row], ours[row:], right[columns.start : columns.stop])
+        pairs += _align(left, right, rows[:row], columns[:column])
+        pairs += _align(left, right, rows[row:], columns[column:])
+    return pairs
+
+
 def _align(
     left: Sequence[Tree], right: Sequence[Tree], rows: range, columns: range
 ) -> list[tuple[int, int, Match]]:
     if len(rows) * len(columns) > _MAX_CELLS and min(len(rows), len(columns)) > 30:
-        row, column = len(rows) // 2, len(columns) // 2
-        front = _align(left, right, rows[:row], columns[:column])
-        return front + _align(left, right, rows[row:], columns[column:])
+        return _align_long(left, right, rows, columns)
 
     matches = [[match(left[row], right[column]) for column in columns] for row in rows]
     best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]

@@ -1,4 +1,5 @@
 import html
+import math
 import random
 import re
 from collections import Counter
@@ -6,6 +7,7 @@ from functools import cache
 
 import pytest
 
+from beatbook.llm import tree_matching
 from beatbook.llm.dom import parse
 from beatbook.llm.html_text import extract_main_text, induce_wrappers
 from beatbook.llm.queries import load, page_texts
@@ -85,6 +87,22 @@ def test_tree_matching_equals_its_definition(seed):
     assert match(left, right).worth == best((left,), (right,))
 
 
+@pytest.mark.parametrize("sizes", [(110, 200), (300, 150), (35, 700), (700, 35)])
+@pytest.mark.parametrize("depth, shared", [(0, 0), (1, 20), (3, 0)])
+def test_long_sibling_lists_are_aligned_as_in_one_table(monkeypatch, sizes, depth, shared):
+    dice = random.Random(depth)
+
+    def tree(depth):
+        children = [tree(depth - 1) for _ in range(dice.randint(0, 3) if depth else 0)]
+        return Slot(dice.choice("abc"), "", dice.choice([0, 0, 1]), children=children)
+
+    start = [tree(depth) for _ in range(shared)]
+    left, right = (Slot("a", "", children=start + [tree(depth) for _ in range(n)]) for n in sizes)
+    found = match(left, right)
+    monkeypatch.setattr(tree_matching, "_MAX_CELLS", math.inf)
+    assert found == match(left, right)
+
+
 @pytest.mark.parametrize("sample_size", [2, 16])
 @pytest.mark.parametrize("layout", _LAYOUTS)
 def test_a_wrapper_extracts_pages_that_it_has_not_seen(layout, sample_size):
@@ -142,6 +160,15 @@ def test_very_long_pages_lose_nothing():
     assert _extracted(pages, pages) == expected
 
 
+@pytest.mark.parametrize("sizes", [(40, 130), (130, 40), (5, 400)])
+@pytest.mark.parametrize("block", ["<div>{}</div>", "<tr><td>{}</td></tr>"])
+def test_long_pages_of_unequal_length_lose_their_whole_template(block, sizes):
+    template = [f"Notice {number}" for number in range(70)]
+    articles = [[f"Line {number} of {size}" for number in range(size)] for size in sizes]
+    pages = ["".join(map(block.format, article + template)) for article in articles]
+    assert _extracted(pages, pages) == [" ".join(article) for article in articles]
+
+
 def test_hosts_hot_hosts_and_odd_rows(spark, strained):
     cases = [
         (number, f"https://{'Ann@' * (number % 2)}{layout}.test:80/{number}", page, text)
