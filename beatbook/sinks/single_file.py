@@ -1,8 +1,8 @@
 """Exporting a table as one CSV file.
 
 The rows are written as parts by all tasks, and the parts are then joined in the cheapest way that
-the storage allows: by the storage itself, or by tasks that each fill their own stretch of the file.
-Only a store that can do neither, such as S3, needs a single task, which copies finished bytes.
+the storage allows: by the storage itself, or by tasks that each fill or upload their own stretch of
+the file. Only a store that allows none of this needs a single task, which copies finished bytes.
 """
 
 import csv
@@ -18,6 +18,7 @@ from beatbook import storage
 from beatbook.functions.csv_text import parse_record
 from beatbook.operators.records import has_broken_records, one_line_records
 from beatbook.sinks.folders import VersionedFolder
+from beatbook.sinks.multipart import join_by_upload
 from beatbook.sinks.raw_zone import LOSSLESS_WRITE
 from beatbook.sources.urls import fetch_extracts, read_lines
 
@@ -40,6 +41,9 @@ def write_single_file(rows: DataFrame, target: str) -> str:
             elif parts.startswith("file:"):
                 storage.make_folder(spark, staged)
                 _copy_into_place(spark, sizes, file)
+            elif storage.can_upload_parts(spark, parts):
+                storage.make_folder(spark, staged)
+                join_by_upload(spark, sizes, file)
             else:
                 storage.rename(spark, _copy_in_one_task(spark, list(sizes), f"{parts}/all"), file)
 

@@ -84,6 +84,12 @@ def concatenate(spark: SparkSession, parts: Sequence[str], uri: str) -> None:
     system.concat(path, sources)
 
 
+def can_upload_parts(spark: SparkSession, uri: str) -> bool:
+    """Whether the storage at `uri` takes a file in parts from several machines, as S3 does."""
+    system, path = _resolve(spark, uri)
+    return system.hasPathCapability(path, "fs.capability.multipart.uploader")
+
+
 def unique_name(label: str) -> str:
     """A fresh folder name that sorts by the time it was made."""
     return f"{label}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"

@@ -1,5 +1,6 @@
 import csv
 import random
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from beatbook import storage, workspace
 from beatbook.operators.versions import may_be_among
 from beatbook.schemas import HEADERS, INCIDENT_FIELDS, INCIDENTS
-from beatbook.sinks import single_file
+from beatbook.sinks import multipart, single_file
 from beatbook.sinks.batch_log import BatchLog
 from beatbook.sinks.catalog import CatalogTable
 from beatbook.sinks.folders import VersionedFolder
@@ -137,9 +138,24 @@ def test_refresh_replaces_clears_and_keeps_extracts(spark, tmp_path):
     assert_rows(stored.select("source_id", "id"), [(0, "new"), (2, "old")])
 
 
-@pytest.fixture(params=["mounted", "concatenating", "write-once"])
+@pytest.fixture
+def multipart_folder(spark, tmp_path, monkeypatch):
+    """The local folder as a store with multipart upload, to which parts of 500 bytes are sent."""
+    hadoop, source = spark._jvm.org.apache.hadoop, Path(__file__).with_name("MultipartStore.java")
+    store = multipart._load_class(spark.sparkContext, source)
+    settings = hadoop.conf.Configuration()
+    settings.setClassLoader(store.getClassLoader())
+    settings.set("fs.multipart.impl", store.getName())
+    hadoop.fs.Path("multipart:/").getFileSystem(settings)
+    monkeypatch.setattr(multipart, "_PART_BYTES", 500)
+    return f"multipart:{tmp_path}"
+
+
+@pytest.fixture(params=["mounted", "concatenating", "multipart", "write-once"])
 def export_folder(request, spark, tmp_path, monkeypatch):
-    """The same local folder, reached as each of the three kinds of storage."""
+    """The same local folder, reached as each of the four kinds of storage."""
+    if request.param == "multipart":
+        return f"{request.getfixturevalue('multipart_folder')}/export"
     if request.param == "write-once":
         hadoop = spark._jsc.hadoopConfiguration()
         hadoop.set("fs.viewfs.mounttable.plain.link./disk", tmp_path.parent.as_uri())
@@ -171,6 +187,29 @@ def test_export_is_one_standard_csv_file(spark, tmp_path, export_folder):
     assert_rows(single_file.read_single_file(spark, file, rows.columns), values)
 
 
+@pytest.mark.parametrize("max_parts, tasks", [(10_000, 13), (4, 4)])
+def test_each_task_uploads_one_part(
+    spark, tmp_path, monkeypatch, multipart_folder, max_parts, tasks
+):
+    monkeypatch.setattr(multipart, "_MAX_PARTS", max_parts)
+    rows = spark.range(0, 1000, numPartitions=3).selectExpr("format_string('é%03d', id) AS text")
+    single_file.write_single_file(rows, f"{multipart_folder}/export")
+
+    expected = "text\n" + "".join(f"é{number:03}\n" for number in range(1000))
+    assert (tmp_path / "export" / single_file.FILE_NAME).read_bytes() == expected.encode()
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    (stage,) = tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds
+    assert tracker.getStageInfo(stage).numTasks == tasks
+
+
+def test_a_failed_upload_leaves_nothing(spark, tmp_path, multipart_folder):
+    missing = {f"{multipart_folder}/missing": 100}
+    with pytest.raises(Exception, match="FileNotFoundException"):
+        multipart.join_by_upload(spark, missing, f"{multipart_folder}/joined.csv")
+    assert not list(tmp_path.iterdir())
+
+
 @pytest.mark.parametrize("line_break", ["\n", "_"])
 def test_large_export_is_read_back_in_pieces(spark, configure, tmp_path, line_break):
     dice = random.Random(5)
